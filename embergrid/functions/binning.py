@@ -1,53 +1,53 @@
 """Two ways to cut the plane: analysis cells and index tiles.
 
 *Cells* have a step chosen by the analyst and appear in results. *Tiles* only serve as join
-keys. They form a pyramid: a tile of level 0 is one unit of about a millionth of a degree, and
+keys. They form a pyramid: a tile of level 0 is one *unit* of about a millionth of a degree, and
 each further level doubles the side.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+Like :mod:`embergrid.functions.formats`, these functions take and return Spark SQL text.
+"""
 
 UNITS_PER_DEGREE = 2**20
 TOP_LEVEL = 29
-HALF_WORLD = 2 ** (TOP_LEVEL - 1)
 
+_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+_HALF_WORLD = 2 ** (TOP_LEVEL - 1)
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """``value`` moved into ``low..high``; null stays null."""
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
-
-def cell_index(coordinate: Column, step: float) -> Column:
+def cell_index(coordinate: str, step: float) -> str:
     """``floor(coordinate / step)`` in doubles, clamped to the 32-bit range.
 
     The quotient is binary, so 40.76 with a step of 0.01 falls in cell 4075.
     """
-    return clamp(F.floor(coordinate / float(step)), INT_MIN, INT_MAX).cast("int")
+    index = f"least(greatest(floor({coordinate} / {float(step)!r}D), {_INT_MIN}), {_INT_MAX})"
+    return f"if({coordinate} IS NULL, NULL, int({index}))"
 
 
-def unit(coordinate: Column) -> Column:
+def unit(coordinate: str) -> str:
     """Index of the level-0 tile of a coordinate, from 0 to ``2**TOP_LEVEL - 1``.
 
     Coordinates beyond 256 degrees share the outermost tiles. The function never decreases, which
     is all that joins on tiles need in order to lose no pair.
     """
-    units = F.floor(coordinate * float(UNITS_PER_DEGREE))
-    return F.least(F.greatest(units, F.lit(-HALF_WORLD)), F.lit(HALF_WORLD - 1)) + HALF_WORLD
+    units = f"floor({coordinate} * {UNITS_PER_DEGREE})"
+    return f"(least(greatest({units}, {-_HALF_WORLD}), {_HALF_WORLD - 1}) + {_HALF_WORLD})"
+
+
+def tile_index(coordinate: str, level: str | int) -> str:
+    """The column or row of the tile of ``level`` that holds a coordinate."""
+    return f"shiftright({unit(coordinate)}, {level})"
 
 
-def coarsen(index: Column, levels: Column | int) -> Column:
-    """``index`` halved ``levels`` times, towards minus infinity."""
-    return F.call_function("shiftright", index, F.lit(levels))
+def tile_center(index: str, level: int) -> str:
+    """The coordinate in the middle of a tile column or row."""
+    return f"(({index} + 0.5D) * {2**level} - {_HALF_WORLD}) / {UNITS_PER_DEGREE}"
 
 
-def tile_key(level: Column | int, column: Column, row: Column) -> Column:
+def tile_key(level: str | int, column: str, row: str) -> str:
     """One long that names a tile of any level, so that joins hash a single number."""
-    return (F.lit(level).cast("long") * 2**TOP_LEVEL + column) * 2**TOP_LEVEL + row
+    return f"shiftleft(shiftleft(bigint({level}), {TOP_LEVEL}) + {column}, {TOP_LEVEL}) + {row}"
 
 
-def tile_of(unit_x: Column, unit_y: Column, level: Column | int) -> Column:
-    """Key of the tile of ``level`` that holds a unit."""
-    return tile_key(level, coarsen(unit_x, level), coarsen(unit_y, level))
+def tile_of(lon: str, lat: str, level: str | int) -> str:
+    """Key of the tile of ``level`` that holds a point."""
+    return tile_key(level, tile_index(lon, level), tile_index(lat, level))

@@ -1,44 +1,55 @@
-"""The text formats of numbers, points, rectangles and times.
+"""The text formats of numbers, points and times.
 
-Spark's casts accept more than these formats do (``1d``, ``0x1p3``, ``NaN``, a date without a
-time), so a text is matched against its pattern before it is cast.
-"""
+The functions take and return Spark SQL text, so that the DataFrame operators and the registered
+SQL functions share one definition.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Spark's casts accept more than these formats do (``1d``, ``0x1p3``, a date without a time), so a
+text must also match a pattern. Matching costs more than all the rest of parsing. It is therefore
+skipped for *plain* texts: those whose shape leaves the cast no room for anything else.
+"""
 
-_NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
-TIME_PATTERN = r"\A\s*+(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(?:\.\d++)?\s*+\z"
+_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_TIME = r"\A\s*(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(?:\.\d+)?\s*\z"
+_PLAIN_TIME = "yyyy-mm-dd hh:mm:ss"
 
 
-def numbers_pattern(count: int) -> str:
-    """Pattern of a text whose first ``count`` comma-separated fields are numbers."""
-    return r"\A" + ",".join([_NUMBER] * count) + r"(?:,|\z)"
+def point_text(text: str) -> str:
+    """The text of a point with every bracket removed and nothing else changed."""
+    return f"replace(replace({text}, '('), ')')"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities. Spark orders NaN above infinity, so one test does it."""
-    return F.abs(value) < float("inf")
+def leading_fields(text: str, count: int) -> str:
+    """An array that starts with the first ``count`` comma-separated fields, as far as they exist."""
+    return f"split({text}, ',', {count + 1})"
 
 
-def point_text(text: Column) -> Column:
-    """The text of a point with every bracket removed and nothing else changed."""
-    return F.replace(F.replace(text, F.lit("(")), F.lit(")"))
+def to_double(text: str) -> str:
+    """The nearest double to the number in a text, or null. It is infinite for ``4e999``."""
+    # ':' is the character after '9'. A hexadecimal number would have to start with a zero.
+    starts_with_digit = f"{text} >= '1' AND {text} < ':' OR {text} >= '-1' AND {text} < '-:'"
+    plain = f"({starts_with_digit}) AND {_ends_with_digit(text)}"
+    return f"if({plain} OR {text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
 
 
-def comma_field(text: Column, position: int) -> Column:
-    """Field ``position``, counted from 0, of a text that is known to have that many fields."""
-    head = F.substring_index(text, ",", position + 1)
-    return F.substring_index(head, ",", -1) if position else head
+def to_time(text: str) -> str:
+    """The zoneless time in a text, without its fraction of a second, or null."""
+    separators = " AND ".join(
+        f"substr({text}, {at}, 1) = '{mark}'"
+        for at, mark in enumerate(_PLAIN_TIME, start=1)
+        if not mark.isalpha()
+    )
+    length = f"octet_length({text}) = {len(_PLAIN_TIME)}"
+    plain = f"{length} AND {text} >= '0001' AND {separators} AND {_ends_with_digit(text)}"
+    return (
+        f"try_cast(CASE WHEN {plain} THEN {text} "
+        f"WHEN {text} RLIKE r'{_TIME}' THEN substring_index({text}, '.', 1) END AS TIMESTAMP_NTZ)"
+    )
 
 
-def to_number(text: Column) -> Column:
-    """The finite double that a text spells, or null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{_NUMBER}\z") & is_finite(value), value)
+def all_finite(*values: str) -> str:
+    """Whether no value is NaN or infinite. Spark orders NaN above infinity, so one test does it."""
+    return " AND ".join(f"abs({value}) < double('Infinity')" for value in values)
 
 
-def to_time(text: Column) -> Column:
-    """The zoneless time, in whole seconds, that a text spells, or null."""
-    whole_seconds = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(TIME_PATTERN), whole_seconds.try_cast("timestamp_ntz"))
+def _ends_with_digit(text: str) -> str:
+    return f"contains('0123456789', substr({text}, -1))"

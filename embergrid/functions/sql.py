@@ -20,14 +20,13 @@ alias first.
 
 from pyspark.sql import SparkSession
 
-from embergrid.functions.binning import HALF_WORLD, INT_MAX, INT_MIN, TOP_LEVEL, UNITS_PER_DEGREE
-from embergrid.functions.formats import TIME_PATTERN, numbers_pattern
+from embergrid.functions import binning, formats
 from embergrid.functions.geometry import BOUNDS
 from embergrid.grid import CELL_STEP
 
 # Tile levels for SQL range joins: sides of about 0.016, 0.5 and 16 degrees. A box is listed on the
 # finest level where it spans no more tiles than make up one tile of the next.
-_FINE, _MEDIUM, _COARSE = 14, 19, 24
+_FINE, _MEDIUM, _COARSE = _LEVELS = (14, 19, 24)
 
 
 def register_functions(spark: SparkSession, step: float = CELL_STEP) -> list[str]:
@@ -38,39 +37,29 @@ def register_functions(spark: SparkSession, step: float = CELL_STEP) -> list[str
     return [signature.partition("(")[0] for signature in definitions]
 
 
-def _struct_type(names: tuple[str, ...]) -> str:
-    return f"STRUCT<{', '.join(f'{name}: DOUBLE' for name in names)}>"
-
-
 def _parsers() -> dict[str, str]:
+    """A parser is a chain of functions, because an argument is evaluated only once."""
     definitions = {
-        "point_text(point STRING)": "replace(replace(point, '('), ')')",
-        "parse_time(text STRING)": (
-            f"if(text RLIKE r'{TIME_PATTERN}', "
-            "try_cast(substring_index(text, '.', 1) AS TIMESTAMP_NTZ), NULL)"
-        ),
+        "point_text(point STRING)": formats.point_text("point"),
+        "parse_time(text STRING)": formats.to_time("text"),
     }
-    for kind, names, text in (("point", ("lon", "lat"), "point_text(text)"), ("rectangle", BOUNDS, "text")):
-        fields = ", ".join(
-            f"try_cast(substring_index(substring_index({text}, ',', {count}), ',', -1) AS DOUBLE)"
-            for count in range(1, len(names) + 1)
-        )
+    shapes = {"point": ("point_text(text)", ("lon", "lat")), "rectangle": ("text", BOUNDS)}
+    for shape, (text, names) in shapes.items():
         parameters = ", ".join(f"{name} DOUBLE" for name in names)
-        finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in names)
         struct = f"named_struct({', '.join(f'{name!r}, {name}' for name in names)})"
-        definitions[f"make_{kind}({parameters})"] = f"if({finite}, {struct}, NULL)"
-        definitions[f"parse_{kind}(text STRING)"] = (
-            f"if({text} RLIKE r'{numbers_pattern(len(names))}', make_{kind}({fields}), NULL)"
-        )
+        numbers = ", ".join(formats.to_double(f"get(fields, {at})") for at in range(len(names)))
+        fields = formats.leading_fields(text, len(names))
+        definitions |= {
+            f"make_{shape}({parameters})": f"if({formats.all_finite(*names)}, {struct}, NULL)",
+            f"{shape}_from_fields(fields ARRAY<STRING>)": f"make_{shape}({numbers})",
+            f"parse_{shape}(text STRING)": f"{shape}_from_fields({fields})",
+        }
     return definitions
 
 
 def _cell_functions(step: float) -> dict[str, str]:
     return {
-        "cell_index(coordinate DOUBLE)": (
-            "if(coordinate IS NULL, NULL, "
-            f"int(least(greatest(floor(coordinate / {float(step)!r}D), {INT_MIN}), {INT_MAX})))"
-        ),
+        "cell_index(coordinate DOUBLE)": binning.cell_index("coordinate", step),
         "cell_x(point STRING)": "cell_index(parse_point(point).lon)",
         "cell_y(point STRING)": "cell_index(parse_point(point).lat)",
         "cell_z(text STRING)": "dayofmonth(parse_time(text))",
@@ -81,16 +70,9 @@ def _cell_functions(step: float) -> dict[str, str]:
 
 
 def _range_functions() -> dict[str, str]:
-    box = f"box {_struct_type(BOUNDS)}"
-
-    def key(level: int | str, column: str, row: str) -> str:
-        return f"shiftleft(shiftleft(bigint({level}), {TOP_LEVEL}) + {column}, {TOP_LEVEL}) + {row}"
-
-    point_keys = (
-        key(level, f"shiftright(tile_unit(lon), {level})", f"shiftright(tile_unit(lat), {level})")
-        for level in (_FINE, _MEDIUM, _COARSE)
-    )
-    longer_side = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {UNITS_PER_DEGREE}"
+    box = f"box STRUCT<{', '.join(f'{name}: DOUBLE' for name in BOUNDS)}>"
+    side = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {binning.UNITS_PER_DEGREE}"
+    left, bottom, right, top = (binning.tile_index(f"box.{name}", "level") for name in BOUNDS)
     return {
         f"box_contains({box}, lon DOUBLE, lat DOUBLE)": (
             "box.xmin <= lon AND lon <= box.xmax AND box.ymin <= lat AND lat <= box.ymax"
@@ -99,20 +81,17 @@ def _range_functions() -> dict[str, str]:
             "box_contains(parse_rectangle(rectangle), "
             "parse_point(point).lon, parse_point(point).lat)"
         ),
-        "tile_unit(coordinate DOUBLE)": (
-            f"least(greatest(floor(coordinate * {UNITS_PER_DEGREE}), {-HALF_WORLD}), "
-            f"{HALF_WORLD - 1}) + {HALF_WORLD}"
+        "point_tiles(lon DOUBLE, lat DOUBLE) RETURNS ARRAY<LONG>": (
+            f"array({', '.join(binning.tile_of('lon', 'lat', level) for level in _LEVELS)})"
         ),
-        "point_tiles(lon DOUBLE, lat DOUBLE) RETURNS ARRAY<LONG>": f"array({', '.join(point_keys)})",
-        "tiles_between(x0 BIGINT, y0 BIGINT, x1 BIGINT, y1 BIGINT, level INT) RETURNS ARRAY<LONG>": (
-            "flatten(transform(sequence(shiftright(x0, level), shiftright(x1, level)), i -> "
-            "transform(sequence(shiftright(y0, level), shiftright(y1, level)), j -> "
-            f"{key('level', 'i', 'j')})))"
+        f"box_tiles_at({box}, level INT) RETURNS ARRAY<LONG>": (
+            "if(box.xmin <= box.xmax AND box.ymin <= box.ymax, "
+            f"flatten(transform(sequence({left}, {right}), i -> "
+            f"transform(sequence({bottom}, {top}), j -> {binning.tile_key('level', 'i', 'j')}))), "
+            "array())"
         ),
         f"box_tiles({box}) RETURNS ARRAY<LONG>": (
-            "if(box.xmin <= box.xmax AND box.ymin <= box.ymax, "
-            f"tiles_between({', '.join(f'tile_unit(box.{name})' for name in BOUNDS)}, "
-            f"CASE WHEN {longer_side} <= {2**_MEDIUM} THEN {_FINE} "
-            f"WHEN {longer_side} <= {2**_COARSE} THEN {_MEDIUM} ELSE {_COARSE} END), array())"
+            f"box_tiles_at(box, CASE WHEN {side} <= {2**_MEDIUM} THEN {_FINE} "
+            f"WHEN {side} <= {2**_COARSE} THEN {_MEDIUM} ELSE {_COARSE} END)"
         ),
     }

@@ -30,11 +30,6 @@ def gi_star_score(
     return F.try_divide(local_sum - mean * w, std * F.sqrt(spread))
 
 
-def exact_product(left: Column, right: Column) -> Column:
-    """The product of two longs as a decimal. Squared counts outgrow a long at 3 billion trips."""
-    return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
-
-
 def two_sided_normal_tail(z: Column) -> Column:
     """The chance that a standard normal value is further from 0 than ``z``.
 

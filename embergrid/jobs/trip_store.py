@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import cell_index, clamp, unit
+from embergrid.functions.binning import unit
 from embergrid.functions.geometry import Box
+from embergrid.functions.numeric import clamp
 from embergrid.grid import STUDY_AREA, Grid, Period
 from embergrid.sources.tables import replace_table
 
@@ -68,12 +69,12 @@ class TripStore:
 
     def _district(self, axis: str, coordinate: Column) -> Column:
         span = self._districts.spans[axis]
-        return clamp(cell_index(coordinate, self._districts.step), span.first, span.last)
+        return clamp(F.floor(coordinate / self._districts.step), span.first, span.last).cast("int")
 
 
 def _with_curve(points: DataFrame) -> DataFrame:
     """Adds ``curve``: the bits of a point's two unit coordinates, interleaved."""
-    spread = points.withColumns({"even": unit(F.col("lon")), "odd": unit(F.col("lat"))})
+    spread = points.withColumns({"even": F.expr(unit("lon")), "odd": F.expr(unit("lat"))})
     for run in (16, 8, 4, 2, 1):
         mask = int(("0" * run + "1" * run) * (32 // run), 2)
         spread = spread.withColumns(

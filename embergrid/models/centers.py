@@ -12,7 +12,7 @@ from embergrid.functions.geometry import squared_length
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.models.summary import starting_centers, summarize
 from embergrid.operators.cells import events_in_grid
-from embergrid.operators.parsing import evaluate_once
+from embergrid.operators.projection import evaluate_once
 from embergrid.sources.scratch import cached, small_frame
 
 Position = tuple[float, float]

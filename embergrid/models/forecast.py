@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import clamp
+from embergrid.functions.numeric import clamp
 from embergrid.functions.statistics import CRITICAL_Z
 from embergrid.grid import Grid
 from embergrid.operators.getis_ord import gi_star

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.statistics import exact_product
+from embergrid.functions.numeric import exact_product
 from embergrid.grid import STUDY_GRID, Grid
 from embergrid.operators.cells import grid_stats, with_grid_stats
 from embergrid.operators.neighborhoods import block_size, neighborhood_sums

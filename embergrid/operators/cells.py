@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.binning import cell_index
 from embergrid.functions.geometry import Box
-from embergrid.functions.statistics import exact_product
+from embergrid.functions.numeric import exact_product
 from embergrid.grid import CELL_STEP, DAY_OF_MONTH, STUDY_GRID, Grid, TimeAxis
+from embergrid.operators.projection import evaluate_once
+
+
+def cell_indexes(step: float) -> dict[str, Column]:
+    """``x`` and ``y`` of the cell of a row's point."""
+    return {"x": F.expr(cell_index("lon", step)), "y": F.expr(cell_index("lat", step))}
 
 
 def bin_space(points: DataFrame, step: float = CELL_STEP) -> DataFrame:
     """Adds the cell indexes ``x`` and ``y``."""
-    return points.withColumns(
-        {"x": cell_index(F.col("lon"), step), "y": cell_index(F.col("lat"), step)}
-    )
+    return points.withColumns(cell_indexes(step))
 
 
 def bin_time(events: DataFrame, axis: TimeAxis = DAY_OF_MONTH, into: str = "z") -> DataFrame:
@@ -25,8 +29,8 @@ def bin_time(events: DataFrame, axis: TimeAxis = DAY_OF_MONTH, into: str = "z")
 
 def assign_cells(events: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     """Adds an index for each axis of the grid, whether or not the cell lies within its bounds."""
-    placed = bin_space(events, grid.step)
-    return bin_time(placed, grid.time) if grid.time else placed
+    in_time = {"z": grid.time.step_of(F.col("ts"))} if grid.time else {}
+    return evaluate_once(events, cell_indexes(grid.step) | in_time)
 
 
 def clip_to_grid(cells: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:

@@ -15,6 +15,7 @@ from embergrid.operators.joins import lookup_join
 from embergrid.operators.neighborhoods import block_size, reached_cells
 from embergrid.operators.range_count import count_per_row
 from embergrid.operators.rectangle_index import RectangleIndex
+from embergrid.operators.sampling import hash_sample
 from embergrid.sources.scratch import checkpoint, measured
 
 # Sampling errors are allowed for up to this many standard deviations.
@@ -45,11 +46,6 @@ def snapped_counts(points: DataFrame, rectangles: DataFrame, tolerance: float) -
     return counted.drop(*BOUNDS).withColumnRenamed("pickups", "pickups_estimate")
 
 
-def hash_sample(rows: DataFrame, key: str, fraction: float) -> DataFrame:
-    """A sample by a unique key. It is repeatable, and Catalyst takes it before any parsing."""
-    return rows if fraction >= 1 else rows.where(F.xxhash64(key) < int((2 * fraction - 1) * 2**63))
-
-
 def preview_hot_cells(
     events: DataFrame,
     key: str,

@@ -6,16 +6,21 @@ that water and parks do not cool the streets beside them. :func:`gi_star_full` i
 form, in which every cell of the grid takes part.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import cell_index
 from embergrid.functions.statistics import gi_star_score
 from embergrid.grid import STUDY_GRID, Grid
 from embergrid.operators import neighborhoods
-from embergrid.operators.cells import cell_counts, events_in_grid, grid_stats, with_grid_stats
+from embergrid.operators.cells import (
+    cell_counts,
+    cell_indexes,
+    events_in_grid,
+    grid_stats,
+    with_grid_stats,
+)
 from embergrid.operators.joins import lookup_join
 from embergrid.operators.ordering import top_rows, with_position
 from embergrid.sources.scratch import Measured, measured
@@ -92,21 +97,14 @@ def hot_cells_by_grid(
     if first.time is None or any(grid.time != first.time for grid in grids.values()):
         raise ValueError("The grids must share one time axis")
 
-    def per_grid(value_of) -> Column:
+    def per_grid(value_of: Callable[[Grid], Column | int]) -> Column:
         choices = (F.when(F.col(label) == key, value_of(grid)) for key, grid in grids.items())
         return F.coalesce(*choices)
 
-    places = (
-        F.struct(
-            F.lit(key).alias(label),
-            cell_index(F.col("lon"), grid.step).alias("x"),
-            cell_index(F.col("lat"), grid.step).alias("y"),
-        )
-        for key, grid in grids.items()
-    )
+    places = (F.struct(F.lit(key), *cell_indexes(g.step).values()) for key, g in grids.items())
     cube = (
         events.withColumn("z", first.time.step_of(F.col("ts")))
-        .select(F.inline(F.array(*places)), "z")
+        .select(F.inline(F.array(*places)).alias(label, "x", "y"), "z")
         .where(per_grid(Grid.contains))
         .groupBy(label, *first.axes)
         .agg(F.count("*").alias("trips"))

@@ -43,6 +43,8 @@ def salted_join(
     The rows of such a key are dealt out over several tasks, and its rows in ``lookup`` are copied
     to each of them. A sample finds the keys; it only steers the layout, and every row is joined.
     """
+    if rows.isStreaming:
+        return _join_stream(rows, lookup, keys, how)
     hot = _hot_keys(rows, keys, ROWS_PER_SALT)
     rows, lookup, salts = _spread(rows, lookup, keys, hot, "_salt")
     return _shuffle_join(rows, lookup, keys, salts, how)
@@ -51,9 +53,7 @@ def salted_join(
 def many_to_many_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join like :func:`salted_join`, where a key may be hot on either side or on both."""
     if rows.isStreaming:
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SALTS)))
-        copied = partners.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
-        return _shuffle_join(dealt, copied, keys, ["_salt"], "inner")
+        return _join_stream(rows, partners, keys, "inner")
     hot_rows = _hot_keys(rows, keys, ROWS_PER_SALT)
     hot_partners = _hot_keys(partners, keys, PARTNERS_PER_SALT)
     rows, partners, first = _spread(rows, partners, keys, hot_rows, "_salt")
@@ -61,6 +61,12 @@ def many_to_many_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str])
     return _shuffle_join(rows, partners, keys, first + second, "inner")
 
 
+def _join_stream(stream: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    dealt = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(_STREAM_SALTS)))
+    copied = table.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+    return _shuffle_join(dealt, copied, keys, ["_salt"], how)
+
+
 def _shuffle_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], salts: list[str], how: str
 ) -> DataFrame:

@@ -9,8 +9,8 @@ their members contain and lie within, and only if those leave doubt, member by m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import clamp
 from embergrid.functions.geometry import BOUNDS, Box
+from embergrid.functions.numeric import clamp
 from embergrid.operators.components import connected_components
 from embergrid.operators.joins import lookup_join, many_to_many_join
 from embergrid.operators.neighborhoods import block_offsets
@@ -111,8 +111,9 @@ def _possible_pairs(bundles: DataFrame) -> DataFrame:
 
     Each of two linked rectangles contains the other's centre. So a bundle is listed under the
     tiles of its own size class that it covers, and looks for partners under those of its centre.
+    If two meet on several tiles, only the first of these reports the pair.
     """
-    whole = F.struct(*bundles.columns)
+    whole = F.struct(*bundles.columns, "columns_before", "rows_before")
     inner, outer = Box.from_struct(F.col("inner")), Box.from_struct(F.col("outer"))
     slack_x, slack_y = (F.least(side, F.lit(_LARGEST)) / 1024 for side in (outer.width, outer.height))
     centers = Box(
@@ -143,6 +144,7 @@ def _possible_pairs(bundles: DataFrame) -> DataFrame:
     return (
         many_to_many_join(looking, listed, keys)
         .where(~F.col("own_class") | (a["id"] < b["id"]))
+        .where("a.columns_before * b.columns_before = 0 AND a.rows_before * b.rows_before = 0")
         .where(test("outer", "least_area"))
         .withColumn("is_sure", test("inner", "most_area"))
         .select("is_sure", F.inline(F.array(directed(a, b), directed(b, a))))
@@ -162,12 +164,12 @@ def _on_tiles(bundles: DataFrame, box: Box, class_shifts: list[tuple[int, ...]])
     def tiles(low: Column, high: Column, size_class: str) -> Column:
         side = F.pow(_CLASS_RATIO, F.col(size_class) + 1)
         ends = (F.floor(clamp(end, -_LARGEST, _LARGEST) / side) for end in (low, high))
-        return F.explode(F.sequence(*ends))
+        return F.posexplode(F.sequence(*ends))
 
     return (
         bundles.select("*", F.inline(F.array(*classes)))
-        .withColumn("column", tiles(box.xmin, box.xmax, "width_class"))
-        .withColumn("row", tiles(box.ymin, box.ymax, "height_class"))
+        .select("*", tiles(box.xmin, box.xmax, "width_class").alias("columns_before", "column"))
+        .select("*", tiles(box.ymin, box.ymax, "height_class").alias("rows_before", "row"))
     )
 
 

@@ -7,6 +7,7 @@ ones, and blocks that stay crowded are shared among tasks, so no task's input is
 """
 
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 from embergrid.functions.clock import epoch_seconds
 from embergrid.functions.geometry import padded, squared_radius
 from embergrid.operators.joins import lookup_join
+from embergrid.operators.sampling import hash_sample
 from embergrid.sources.scratch import Measured, checkpoint, measured
 
 ROWS_PER_TASK = 100_000
+# Crowded blocks are found in a sample, which steers only the layout and never the counts.
+_SAMPLED_ROWS_PER_TASK = 200
 
 # Sides of the blocks, in radii and in time windows: first for all events, then for crowded blocks.
 _BLOCK_SIDES = (32, 4)
+_BLOCK_ID_BYTES = 24
 # A part of a block with this few events in the time window is searched event by event.
-_FEW_EVENTS = 16
+_FEW_EVENTS = 48
 # Events counted together. It bounds the size of the intermediate arrays.
-_ASKING_AT_ONCE = 4_096
+_ASKING_AT_ONCE = 1_024
 
 
 def nearby_counts(events: DataFrame, key: str, radius: float, seconds: int) -> DataFrame:
@@ -35,6 +40,7 @@ def nearby_counts(events: DataFrame, key: str, radius: float, seconds: int) -> D
     """
     # A row with a key asks for its count. A row with a weight is counted. Most rows do both.
     rows = events.select(
+        F.col(key).alias("event"),
         F.col(key).alias("key"),
         "lon",
         "lat",
@@ -42,17 +48,19 @@ def nearby_counts(events: DataFrame, key: str, radius: float, seconds: int) -> D
         F.lit(1).cast("long").alias("weight"),
         F.lit(0).cast("long").alias("block"),
     )
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK)
     counts = []
     for side in _BLOCK_SIDES:
+        sample = _copy_to_blocks(hash_sample(rows, "event", fraction), side, radius, seconds)
+        crowded, calm_rows = _crowded_blocks(sample, fraction)
         rows = _copy_to_blocks(rows, side, radius, seconds)
-        crowded, calm_rows = _crowded_blocks(rows)
         calm = lookup_join(rows, crowded, ["block"], "anti") if crowded.rows else rows
         counts.append(_count_in_blocks(calm, calm_rows, radius, seconds))
         if not crowded.rows:
             break
         rows = checkpoint(lookup_join(rows, crowded, ["block"], "semi"))
     else:
-        shares = measured(_share_out(rows))
+        shares = measured(_share_out(rows.drop("event")))
         partial = _count_in_blocks(shares.frame, shares.rows, radius, seconds)
         counts.append(partial.groupBy("key").agg(F.sum("close").alias("close")))
     everything = reduce(DataFrame.unionByName, counts)
@@ -73,13 +81,13 @@ def _copy_to_blocks(rows: DataFrame, side: int, radius: float, seconds: int) ->
     return placed.select(*rows.columns)
 
 
-def _crowded_blocks(rows: DataFrame) -> tuple[Measured, int]:
-    """The blocks that are too much for one task, and the number of rows in all the others."""
-    if_crowded = F.when(F.col("count") > ROWS_PER_TASK, F.col("block")).alias("block")
-    loads = measured(rows.groupBy("block").count().groupBy(if_crowded).agg(F.sum("count")))
-    calm = loads.frame.where(F.col("block").isNull()).first()
-    crowded = loads.frame.select("block").where(F.col("block").isNotNull())
-    return Measured(crowded, loads.rows - bool(calm), loads.bytes), calm[1] if calm else 0
+def _crowded_blocks(sample: DataFrame, fraction: float) -> tuple[Measured, int]:
+    """The blocks that are too much for one task, and about how many rows all the others have."""
+    loads = checkpoint(sample.groupBy("block").agg((F.count("*") / fraction).alias("rows")))
+    is_crowded = F.col("rows") > ROWS_PER_TASK
+    blocks, calm_rows = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("rows")))).first()
+    crowded = Measured(loads.where(is_crowded).select("block"), blocks, blocks * _BLOCK_ID_BYTES)
+    return crowded, int(calm_rows or 0)
 
 
 def _share_out(rows: DataFrame) -> DataFrame:
@@ -119,84 +127,87 @@ def _count_in_blocks(rows: DataFrame, row_count: int, radius: float, seconds: in
     limit = squared_radius(radius)
     schema = f"key {rows.schema['key'].dataType.simpleString()}, close long"
     return (
-        rows.withColumn("bundle", F.pmod("block", F.lit(bundles)))
+        rows.drop("event")
+        .withColumn("bundle", F.pmod("block", F.lit(bundles)))
         .groupBy("bundle")
         .applyInArrow(lambda bundle: _count_bundle(bundle, limit, seconds), schema)
     )
 
 
+class _Events(NamedTuple):
+    """Columns of events. ``part`` numbers, from 0, the pieces of space that they lie in."""
+
+    part: np.ndarray
+    second: np.ndarray
+    lon: np.ndarray
+    lat: np.ndarray
+    weight: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Events":
+        return _Events(*(column[rows] for column in self))
+
+
 class _Parts:
-    """Counted events, sorted by the part of space that they lie in and then by time."""
+    """Counted events sorted by part and then by time, with the extent of each part."""
 
-    def __init__(self, part: np.ndarray, events: np.ndarray, position: np.ndarray, duration: int):
-        second, _ = events
-        order = np.argsort(part * duration + second, kind="stable")
-        self.part, self.events, self.position = part[order], events[:, order], position[:, order]
+    def __init__(self, events: _Events, duration: int):
         self.duration = duration
-        self.sort_key = self.part * duration + self.events[0]
-        self.running_weight = np.concatenate([[0], np.cumsum(self.events[1])])
-        starts = np.flatnonzero(np.diff(self.part, prepend=-1))
-        self.low = np.minimum.reduceat(self.position, starts, axis=1)
-        self.high = np.maximum.reduceat(self.position, starts, axis=1)
+        self.events = events.take(np.argsort(events.part * duration + events.second, kind="stable"))
+        self.moments = self.events.part * duration + self.events.second
+        self.running_weight = np.concatenate([[0], np.cumsum(self.events.weight)])
+        starts = np.flatnonzero(np.diff(self.events.part, prepend=-1))
+        self.extents = [
+            (np.minimum.reduceat(axis, starts), np.maximum.reduceat(axis, starts))
+            for axis in (self.events.lon, self.events.lat)
+        ]
 
     @cached_property
     def quarters(self) -> tuple["_Parts", np.ndarray]:
         """The parts cut at their middles, and the number of each part's first piece."""
-        middle = self.low / 2 + self.high / 2
-        beyond = self.position > np.where(middle < self.high, middle, self.low)[:, self.part]
-        code = self.part * 4 + beyond[0] * 2 + beyond[1]
-        used = np.bincount(code, minlength=4 * self.low.shape[1]) > 0
-        numbers = np.concatenate([[0], np.cumsum(used)])
-        return _Parts(numbers[code], self.events, self.position, self.duration), numbers[::4]
+        code = part = self.events.part
+        for axis, (low, high) in zip((self.events.lon, self.events.lat), self.extents):
+            middle = low / 2 + high / 2
+            code = code * 2 + (axis > np.where(middle < high, middle, low)[part])
+        numbers = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=4 * part[-1] + 4) > 0)])
+        return _Parts(self.events._replace(part=numbers[code]), self.duration), numbers[::4]
 
 
 def _count_bundle(bundle: pa.Table, limit: float, seconds: int) -> pa.Table:
-    weight, block = bundle["weight"].to_numpy(), bundle["block"].to_numpy()
-    position = np.stack([bundle["lon"].to_numpy(), bundle["lat"].to_numpy()])
-    second = bundle["second"].to_numpy()
-    second = second - second.min() + seconds
-    part = np.unique(block, return_inverse=True)[1]
-    counted = weight > 0
-    events = np.stack([second, weight])
-    blocks = _Parts(part[counted], events[:, counted], position[:, counted], second.max() + seconds + 1)
+    block, second, *rest = (bundle[name].to_numpy() for name in ("block", *_Events._fields[1:]))
+    events = _Events(np.unique(block, return_inverse=True)[1], second - second.min() + seconds, *rest)
+    blocks = _Parts(events.take(events.weight > 0), duration=events.second.max() + seconds + 1)
 
     asking = np.flatnonzero(bundle["key"].is_valid())
-    asking = asking[np.lexsort((second[asking], part[asking]))]
+    asking = asking[np.argsort((events.part * blocks.duration + events.second)[asking])]
     close = [
-        _weight_near(blocks, part[some], position[:, some], second[some], limit, seconds)
+        _weight_near(events.take(some), blocks, limit, seconds)
         for some in np.array_split(asking, len(asking) // _ASKING_AT_ONCE + 1)
     ]
     return pa.table({"key": bundle["key"].take(asking), "close": np.concatenate(close)})
 
 
-def _weight_near(
-    parts: _Parts,
-    part: np.ndarray,
-    position: np.ndarray,
-    second: np.ndarray,
-    limit: float,
-    seconds: int,
-) -> np.ndarray:
+def _weight_near(asking: _Events, parts: _Parts, limit: float, seconds: int) -> np.ndarray:
     """Adds parts that lie wholly inside a circle, skips those outside, and quarters the rest."""
-    close = np.zeros(len(part), dtype=np.int64)
-    asker = np.arange(len(part))
+    close = np.zeros(len(asking.part), dtype=np.int64)
+    asker, part = np.arange(len(close)), asking.part
     while True:
-        below = parts.low[:, part] - position[:, asker]
-        above = position[:, asker] - parts.high[:, part]
-        touches = np.square(np.maximum(np.maximum(below, above), 0)).sum(axis=0) <= limit
-        inside = (np.square(np.minimum(below, above)).sum(axis=0) <= limit)[touches]
-        asker, part = asker[touches], part[touches]
-
-        moment = part * parts.duration + second[asker]
-        start = parts.sort_key.searchsorted(moment - seconds)
-        stop = parts.sort_key.searchsorted(moment + seconds, side="right")
-        in_window = parts.running_weight[stop] - parts.running_weight[start]
-        np.add.at(close, asker[inside], in_window[inside])
+        nearest = farthest = 0
+        for axis, (low, high) in zip((asking.lon[asker], asking.lat[asker]), parts.extents):
+            below, above = low[part] - axis, axis - high[part]
+            nearest = nearest + np.square(np.maximum(np.maximum(below, above), 0))
+            farthest = farthest + np.square(np.minimum(below, above))
+        touched = np.flatnonzero(nearest <= limit)
+        asker, part, inside = asker[touched], part[touched], farthest[touched] <= limit
+
+        moment = part * parts.duration + asking.second[asker]
+        start = parts.moments.searchsorted(moment - seconds)
+        stop = parts.moments.searchsorted(moment + seconds, side="right")
+        np.add.at(close, asker, (parts.running_weight[stop] - parts.running_weight[start]) * inside)
 
         few = ~inside & (stop - start <= _FEW_EVENTS)
-        who, event = _expand(asker[few], start[few], stop[few])
-        hit = np.square(parts.position[:, event] - position[:, who]).sum(axis=0) <= limit
-        np.add.at(close, who[hit], parts.events[1, event[hit]])
+        who, row = _expand(asker[few], start[few], stop[few])
+        dx, dy = parts.events.lon[row] - asking.lon[who], parts.events.lat[row] - asking.lat[who]
+        np.add.at(close, who, parts.events.weight[row] * (dx * dx + dy * dy <= limit))
 
         many = ~inside & ~few
         if not many.any():
@@ -205,7 +216,7 @@ def _weight_near(
         asker, part = _expand(asker[many], first_piece[part[many]], first_piece[part[many] + 1])
 
 
-def _expand(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _expand(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
     """Pairs each owner with every number of its range."""
     sizes = stop - start
     return np.repeat(owner, sizes), np.arange(sizes.sum()) + np.repeat(stop - sizes.cumsum(), sizes)

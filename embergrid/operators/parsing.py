@@ -8,8 +8,6 @@ Every parser takes ``on_error``, which says what a null or malformed text does:
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,24 +15,14 @@ from pyspark.sql import functions as F
 
 from embergrid.functions import formats
 from embergrid.functions.geometry import BOUNDS
+from embergrid.operators.projection import evaluate_once, quoted
 
 OnError = Literal["fail", "drop", "null"]
 
 
-def evaluate_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns`` for new names, but later filters use the values as they are.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into every
-    condition, which would parse a text once per comparison. It does not look through a generator,
-    and a generator of one row stays inside whole-stage code generation.
-    """
-    row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
-
-
 def clean_points(frame: DataFrame, column: str = "pickup_point", into: str = "point") -> DataFrame:
     """Adds the text of a point without its brackets."""
-    return frame.withColumn(into, formats.point_text(F.col(column)))
+    return frame.withColumn(into, F.expr(formats.point_text(quoted(column))))
 
 
 def parse_points(
@@ -44,7 +32,7 @@ def parse_points(
     into: Sequence[str] = ("lon", "lat"),
 ) -> DataFrame:
     """Adds the two numbers of a text like ``(-73.985,40.755)``. Further fields are ignored."""
-    parsed, valid = _with_numbers(frame, formats.point_text(F.col(column)), into)
+    parsed, valid = _with_numbers(frame, formats.point_text(quoted(column)), into)
     return _apply_policy(parsed, into, valid, on_error, _complaint("point", column))
 
 
@@ -52,7 +40,7 @@ def parse_zones(
     frame: DataFrame, column: str = "rectangle", on_error: OnError = "fail"
 ) -> DataFrame:
     """Adds the bounds of a text ``xmin,ymin,xmax,ymax``. Corners are never reordered."""
-    parsed, valid = _with_numbers(frame, F.col(column), BOUNDS)
+    parsed, valid = _with_numbers(frame, quoted(column), BOUNDS)
     return _apply_policy(parsed, BOUNDS, valid, on_error, _complaint("rectangle", column))
 
 
@@ -60,15 +48,15 @@ def parse_times(
     frame: DataFrame, column: str = "pickup_time", on_error: OnError = "fail", into: str = "ts"
 ) -> DataFrame:
     """Adds the zoneless time, in whole seconds, of a text like ``2012-01-05 13:05:09``."""
-    parsed = evaluate_once(frame, {into: formats.to_time(F.col(column))})
+    parsed = evaluate_once(frame, {into: F.expr(formats.to_time(quoted(column)))})
     valid = F.col(into).isNotNull()
     return _apply_policy(parsed, [into], valid, on_error, _complaint("time", column))
 
 
 def parse_number(frame: DataFrame, column: str, into: str, on_error: OnError = "fail") -> DataFrame:
     """Adds the finite double that a text spells."""
-    parsed = evaluate_once(frame, {into: formats.to_number(F.col(column))})
-    valid = F.col(into).isNotNull()
+    parsed = evaluate_once(frame, {into: F.expr(formats.to_double(quoted(column)))})
+    valid = F.expr(formats.all_finite(quoted(into)))
     return _apply_policy(parsed, [into], valid, on_error, _complaint("number", column))
 
 
@@ -89,22 +77,17 @@ def parse_events(
     return _apply_policy(parsed, ["lon", "lat", "ts"], valid, on_error, complaint)
 
 
-def _with_numbers(frame: DataFrame, text: Column, names: Sequence[str]) -> tuple[DataFrame, Column]:
+def _with_numbers(frame: DataFrame, text: str, names: Sequence[str]) -> tuple[DataFrame, Column]:
     """Adds the leading numbers of ``text`` and tells whether they are all there and finite."""
-    source = F.col("_text")
-    numbers = F.struct(
-        *(
-            formats.comma_field(source, position).try_cast("double").alias(name)
-            for position, name in enumerate(names)
-        )
-    )
-    row = F.when(source.rlike(formats.numbers_pattern(len(names))), numbers)
-    parsed = frame.withColumn("_text", text).select("*", F.inline(F.array(row))).drop("_text")
-    return parsed, reduce(and_, (formats.is_finite(F.col(name)) for name in names))
+    split = frame.withColumn("_fields", F.expr(formats.leading_fields(text, len(names))))
+    numbers = (F.expr(formats.to_double(f"get(_fields, {at})")) for at in range(len(names)))
+    parsed = evaluate_once(split, dict(zip(names, numbers))).drop("_fields")
+    return parsed, F.expr(formats.all_finite(*map(quoted, names)))
 
 
 def _complaint(kind: str, column: str) -> Column:
-    return F.concat(F.lit(f"Malformed {kind} in {column}: "), F.coalesce(column, F.lit("null")))
+    text = F.coalesce(quoted(column), F.lit("null"))
+    return F.concat(F.lit(f"Malformed {kind} in {column}: "), text)
 
 
 def _apply_policy(
@@ -116,6 +99,6 @@ def _apply_policy(
         return parsed.withColumns({name: F.when(valid, F.col(name)) for name in names})
     if on_error == "fail":
         checked = F.when(valid, F.struct(*names)).otherwise(F.raise_error(complaint))
-        others = [name for name in parsed.columns if name not in names]
+        others = [quoted(name) for name in parsed.columns if name not in names]
         return parsed.select(*others, F.inline(F.array(checked)))
     raise ValueError(f"on_error must be 'fail', 'drop' or 'null', not {on_error!r}")

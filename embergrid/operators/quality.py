@@ -29,27 +29,42 @@ def trip_quality(trips: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
     those, ``at_origin`` counts pickups at (0, 0), ``other_month`` those whose month is not in the
     file's name, and ``repeated`` the records that equal an earlier one in all but ``trip_id``.
     """
-    fields = [name for name in trips.columns if name != "trip_id"]
-    distinct = trips.groupBy(*fields).agg(F.count("*").alias("copies"))
-    judged = assign_cells(parse_events(distinct, on_error="null"), grid)
+    status = event_status()
+    fate = F.when(status != "ok", status).when(grid.contains(), "usable").otherwise("outside_grid")
+    month = F.substring(F.col("ts").cast("date").cast("string"), 1, len("yyyy-mm"))
+    distinct = (
+        assign_cells(parse_events(trips, on_error="null"), grid)
+        .groupBy(
+            "source_file",
+            _digest([name for name in trips.columns if name not in ("trip_id", "source_file")]),
+            fate.alias("fate"),
+            ((F.col("lon") == 0) & (F.col("lat") == 0)).alias("at_origin"),
+            (~F.col("source_file").contains(month)).alias("other_month"),
+        )
+        .agg(F.count("*").alias("copies"))
+    )
 
     def records(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    status = event_status()
-    month = F.substring(F.col("ts").cast("date").cast("string"), 1, len("yyyy-mm"))
-    return judged.groupBy("source_file").agg(
+    fates = ("bad_point", "bad_time", "outside_grid", "usable")
+    return distinct.groupBy("source_file").agg(
         F.sum("copies").alias("records"),
-        records(status == "bad_point").alias("bad_point"),
-        records(status == "bad_time").alias("bad_time"),
-        records((status == "ok") & ~grid.contains()).alias("outside_grid"),
-        records((status == "ok") & grid.contains()).alias("usable"),
-        records((F.col("lon") == 0) & (F.col("lat") == 0)).alias("at_origin"),
-        records(~F.col("source_file").contains(month)).alias("other_month"),
+        *(records(F.col("fate") == name).alias(name) for name in fates),
+        *(records(F.col(name)).alias(name) for name in ("at_origin", "other_month")),
         F.sum(F.col("copies") - 1).alias("repeated"),
     )
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of the texts, so that 32 bytes are shuffled in place of a record of any length.
+
+    The lengths go first. They keep the fields apart, and tell null from the empty text.
+    """
+    lengths = (F.coalesce(F.octet_length(name), F.lit(-1)) for name in columns)
+    return F.unhex(F.sha2(F.concat_ws(";", *lengths, *columns), 256)).alias("digest")
+
+
 def validate_rectangles(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``rectangle`` text, with its bounds and what is wrong with it.
 

@@ -7,7 +7,6 @@ repeats, because a rectangle lives on a single level.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.binning import TOP_LEVEL, tile_of, unit
 from embergrid.functions.geometry import BOUNDS, Box
 from embergrid.operators.joins import lookup_join
-from embergrid.operators.parsing import evaluate_once
-from embergrid.operators.tiling import Tiled, cover
+from embergrid.operators.tiling import Tiled, cover, is_inner_tile
 from embergrid.sources.scratch import Measured, checkpoint, row_bytes
 
 # Up to this many rectangles, those that hold one point are few enough to list in a single row.
@@ -25,10 +23,14 @@ FEW_RECTANGLES = 2_000
 
 # The very smallest rectangles, up to this number, go to a coarser level and need none of their own.
 _STRAYS = 32
-# Every level costs a lookup per point, so rectangles of one size share a finer level while that
-# takes no more than the larger of these budgets.
-_SPARE_TILES = 30_000
-_TILES_PER_RECTANGLE = 8
+# Every level costs a lookup per point, so rectangles of one size share a finer level as long as
+# that adds no more than SPARE_TILES rows, or one row per rectangle of the whole index.
+SPARE_TILES = 40_000
+
+_NOT_INVERTED = "xmin <= xmax AND ymin <= ymax"
+_WIDTH = f"({unit('xmax')} - {unit('xmin')})"
+_HEIGHT = f"({unit('ymax')} - {unit('ymin')})"
+_SIZE_BITS = f"length(bin(greatest({_WIDTH}, {_HEIGHT})))"
 
 
 class _SizeClass(NamedTuple):
@@ -67,10 +69,8 @@ class RectangleIndex:
             level_by_bits[size.bits] = level
             rows_by_level[level] = rows_by_level.get(level, 0) + size.most_tiles(level)
 
-        level = F.expr(f"array({', '.join(map(str, level_by_bits))})")[_size_bits()]
-        self._leveled = self.rectangles.where(~Box.from_columns().is_inverted).select(
-            "box_id", *BOUNDS, level.alias("level")
-        )
+        level = f"array({', '.join(map(str, level_by_bits))})[{_SIZE_BITS}] AS level"
+        self._leveled = self.rectangles.where(_NOT_INVERTED).selectExpr("box_id", *BOUNDS, level)
         self.tiles = Tiled(cover(self._leveled), rows_by_level)
 
     @property
@@ -92,28 +92,31 @@ class RectangleIndex:
         return lookup_join(rows, details, ["box_id"], "left").drop("box_id")
 
     def with_matches(self, points: DataFrame, label: str = "box_id") -> DataFrame:
-        """Adds ``matches``, the sorted values of a numeric column of the rectangles at a point.
+        """Adds ``matches``, the values of a numeric column of the rectangles that hold a point.
 
         This needs no shuffle, but only a small index can offer it.
         """
         if not self.is_small:
             raise ValueError(f"{self.count} rectangles are too many to list for each point")
         labels = F.broadcast(self.rectangles.select("box_id", F.col(label).alias("label")))
-        lists = (
-            self.tiles.frame.join(labels, "box_id")
-            .groupBy("tile")
-            .agg(F.sort_array(F.collect_list(F.struct("label", *BOUNDS))))
+        inner = is_inner_tile()
+        per_tile = F.struct(
+            F.collect_list(F.when(inner, F.col("label"))).alias("sure"),
+            F.collect_list(F.when(~inner, F.struct("label", *BOUNDS))).alias("possible"),
         )
-        lon, lat = F.col("lon"), F.col("lat")
+        lists = self.tiles.frame.join(labels, "box_id").groupBy("tile").agg(per_tile)
+
+        def holds(box: Column) -> Column:
+            return Box.from_struct(box).contains(F.col("lon"), F.col("lat"))
+
         listed, found = points, []
         for level in self.tiles.rows_by_level or [TOP_LEVEL]:
             name = f"_level_{level}"
-            listed = listed.withColumn("_tile", tile_of(unit(lon), unit(lat), level))
+            listed = listed.withColumn("_tile", F.expr(tile_of("lon", "lat", level)))
             listed = listed.join(F.broadcast(lists.toDF("_tile", name)), "_tile", "left")
-            holding = F.filter(name, lambda box: Box.from_struct(box).contains(lon, lat))
-            found.append(F.coalesce(holding["label"], F.array()))
-        matches = found[0] if len(found) == 1 else F.sort_array(F.concat(*found))
-        return evaluate_once(listed, {"matches": matches}).select(*points.columns, "matches")
+            holding = F.concat(f"{name}.sure", F.filter(f"{name}.possible", holds)["label"])
+            found.append(F.coalesce(holding, F.array()))
+        return listed.select(*points.columns, F.concat(*found).alias("matches"))
 
     def with_first_match(self, points: DataFrame, key: str, label: str = "box_id") -> DataFrame:
         """Adds ``match_count`` and ``first_match``, the least ``label`` among those rectangles.
@@ -124,7 +127,7 @@ class RectangleIndex:
             return self.with_matches(points, label).select(
                 *points.columns,
                 F.size("matches").alias("match_count"),
-                F.get("matches", 0).alias("first_match"),
+                F.array_min("matches").alias("first_match"),
             )
         pairs = self.join(points.select(key, "lon", "lat"))
         found = (
@@ -156,42 +159,41 @@ class RectangleIndex:
         return (
             self.tiles.join(on_tiles)
             .where((own_level < F.col("level")) | (F.col("other_id") < F.col("box_id")))
-            .where(~common.is_inverted)
-            .where(tile_of(unit(common.xmin), unit(common.ymin), F.col("level")) == F.col("tile"))
-            .select("box_id", "other_id", *(side.alias(name) for name, side in zip(BOUNDS, common)))
+            .withColumns(dict(zip(BOUNDS, common)))
+            .where(f"{_NOT_INVERTED} AND tile = {tile_of('xmin', 'ymin', 'level')}")
+            .select("box_id", "other_id", *BOUNDS)
         )
 
 
-def _in_units() -> Box:
-    return Box(*map(unit, Box.from_columns()))
-
-
-def _size_bits() -> Column:
-    box = _in_units()
-    return F.length(F.bin(F.greatest(box.width, box.height)))
-
-
 def _size_classes(rectangles: DataFrame) -> list[_SizeClass]:
     """At most one entry per level, and one without ``bits`` for the inverted rectangles."""
-    box = _in_units()
-    width, height = box.width.cast("double"), box.height.cast("double")
-    totals = rectangles.groupBy(F.when(~Box.from_columns().is_inverted, _size_bits())).agg(
-        F.count("*"), F.sum(row_bytes(rectangles)), F.sum(width * height), F.sum(width + height)
+    totals = rectangles.groupBy(F.expr(f"if({_NOT_INVERTED}, {_SIZE_BITS}, NULL)")).agg(
+        F.count("*"),
+        F.sum(row_bytes(rectangles)),
+        F.expr(f"sum(double({_WIDTH} * {_HEIGHT}))"),
+        F.expr(f"sum(double({_WIDTH} + {_HEIGHT}))"),
     )
     return [_SizeClass(*row) for row in totals.collect()]
 
 
 def _choose_levels(classes: list[_SizeClass]) -> list[int]:
     """A level for each size class, given from small to large."""
-    seen = list(accumulate(size.rectangles for size in classes))
-    if not seen:
-        return []
-    budget = max(_SPARE_TILES, _TILES_PER_RECTANGLE * seen[-1])
-    strays = min(_STRAYS, seen[-1] // 4)
-    level = next(size.bits for size, so_far in zip(classes, seen) if so_far > strays)
-    levels = []
+    total = sum(size.rectangles for size in classes)
+    groups: list[tuple[int, list[_SizeClass]]] = []
+    waiting: list[_SizeClass] = []
     for size in classes:
-        if size.bits > level and size.most_tiles(level) > budget:
-            level = size.bits
-        levels.append(level)
+        if groups and size.most_tiles(groups[-1][0]) <= max(SPARE_TILES, total) + 8 * size.rectangles:
+            groups[-1][1].append(size)
+            continue
+        waiting.append(size)
+        if groups or sum(stray.rectangles for stray in waiting) > min(_STRAYS, total // 4):
+            groups.append((min(size.bits + 1, TOP_LEVEL), waiting))
+            waiting = []
+
+    levels = []
+    for level, members in groups:
+        # Finer tiles mean fewer candidates per point, so a group takes them while they are cheap.
+        while level and sum(size.most_tiles(level - 1) for size in members) <= SPARE_TILES:
+            level -= 1
+        levels += [level] * len(members)
     return levels

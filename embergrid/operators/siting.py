@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import coarsen
 from embergrid.functions.geometry import BOUNDS, Box
+from embergrid.functions.numeric import halve, power_of_two
 from embergrid.grid import Grid
 from embergrid.operators.cells import total_trips
 from embergrid.operators.neighborhoods import scatter
@@ -47,8 +47,9 @@ def _merge_equivalent(points: DataFrame, zones: RectangleIndex) -> DataFrame:
     weight = F.count("*").alias("weight")
     if not zones.is_small:
         return points.groupBy("lon", "lat").agg(weight)
-    alike = zones.with_matches(points.select("lon", "lat")).groupBy("matches")
-    return alike.agg(F.first("lon").alias("lon"), F.first("lat").alias("lat"), weight).drop("matches")
+    alike = zones.with_matches(points.select("lon", "lat")).groupBy(F.sort_array("matches"))
+    merged = alike.agg(F.first("lon").alias("lon"), F.first("lat").alias("lat"), weight)
+    return merged.select("lon", "lat", "weight")
 
 
 def _sure_picks(ranked: list[Row]) -> list[Row]:
@@ -104,7 +105,7 @@ def balanced_zones(cube: DataFrame, grid: Grid, one_in: int = 200) -> DataFrame:
     cells = cube.select(
         (F.col("x") - grid.x.first).alias("x"), (F.col("y") - grid.y.first).alias("y"), "trips"
     )
-    district = [(coarsen(F.col(axis), middle) * 2**middle).alias(axis) for axis in ("x", "y")]
+    district = [(halve(F.col(axis), middle) * 2**middle).alias(axis) for axis in ("x", "y")]
     districts = cells.groupBy(*district).agg(F.sum("trips").alias("trips"))
     total = total_trips(districts)
     too_full = districts.where(F.col("trips") * one_in > total).select(F.struct("x", "y").alias("at"))
@@ -119,19 +120,19 @@ def balanced_zones(cube: DataFrame, grid: Grid, one_in: int = 200) -> DataFrame:
     )
 
 
-def _final_quarters(counts: DataFrame, levels: range, most_trips) -> DataFrame:
+def _final_quarters(counts: DataFrame, levels: range, most_trips: Column) -> DataFrame:
     """The squares of side ``2^level`` that are not split, although their parents are."""
     level = F.col("level")
-    x, y = coarsen(F.col("x"), level), coarsen(F.col("y"), level)
+    x, y = halve(F.col("x"), level), halve(F.col("y"), level)
     quarter = x.bitwiseAND(1) * 2 + y.bitwiseAND(1)
     loads = (
         F.struct(F.lit(dx), F.lit(dy), F.sum(F.when(quarter == dx * 2 + dy, F.col("trips"))))
         for dx, dy in _QUARTERS
     )
-    side = F.call_function("shiftleft", F.lit(1), level)
+    side = power_of_two(level)
     return (
         counts.withColumn("level", F.explode(F.lit(list(levels))))
-        .groupBy(level, coarsen(x, 1).alias("x"), coarsen(y, 1).alias("y"))
+        .groupBy(level, halve(x, 1).alias("x"), halve(y, 1).alias("y"))
         .agg(F.sum("trips").alias("whole"), F.array(*loads).alias("quarters"))
         .where(F.col("whole") > most_trips)
         .select("level", "x", "y", F.inline("quarters").alias("dx", "dy", "pickups"))

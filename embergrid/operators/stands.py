@@ -5,23 +5,25 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import HALF_WORLD, TOP_LEVEL, UNITS_PER_DEGREE, tile_of, unit
+from embergrid.functions.binning import TOP_LEVEL, UNITS_PER_DEGREE, tile_center, tile_of
 from embergrid.functions.geometry import padded, squared_length, squared_radius
-from embergrid.operators.joins import lookup_join
-from embergrid.operators.parsing import evaluate_once
-from embergrid.operators.tiling import Tiled, cover
-from embergrid.sources.scratch import measured
+from embergrid.operators.joins import fits_broadcast, lookup_join
+from embergrid.operators.tiling import Tiled, cover, subdivide
+from embergrid.sources.scratch import Measured, checkpoint, measured
 
-# If no tile has more candidate stands than this, they are searched as an array within the row.
-LISTED_CANDIDATES = 1_000
+# A tile with more possibly nearest stands than this is split, by this many levels.
+_CANDIDATES_PER_TILE = 4
+_LEVELS_PER_SPLIT = 3
+_STAND = ["stand_id", "stand_lon", "stand_lat"]
 
 
 def stand_catchments(points: DataFrame, stands: DataFrame, radius: float) -> DataFrame:
     """For each stand, the ``pickups`` within ``radius`` degrees and their ``mean_distance``."""
-    tiles = Tiled.measure(_tiles_in_reach(stands, radius, _level_for(radius / 2)))
+    in_reach = _tiles_in_reach(stands, radius, _level_for(radius / 2))
+    tiles = Tiled.measure(in_reach.select("level", "tile", *_STAND))
     catchments = measured(
         tiles.join_points(points.select("lon", "lat"))
-        .withColumn("gap", _squared_gap(F.col("stand_lon"), F.col("stand_lat")))
+        .withColumn("gap", _squared_gap("stand"))
         .where(F.col("gap") <= squared_radius(radius))
         .groupBy(F.col("stand_lon").alias("lon"), F.col("stand_lat").alias("lat"))
         .agg(F.count("*").alias("pickups"), F.avg(F.sqrt("gap")).alias("mean_distance"))
@@ -37,35 +39,42 @@ def nearest_stand(points: DataFrame, stands: DataFrame, reach: float, key: str)
     only the stands that can be nearest to some position in it, which are seldom more than a few,
     so the points normally need no shuffle.
     """
-    level = _level_for(reach / 4)
-    candidates = Tiled.measure(_possibly_nearest(_tiles_in_reach(stands, reach, level), level))
-    per_tile = candidates.frame.groupBy("tile")
-    crowded = per_tile.count().where(F.col("count") > LISTED_CANDIDATES)
-    points = points.select(key, "lon", "lat")
-
-    def bid(stand: Column) -> Column:
-        gap = _squared_gap(stand["stand_lon"], stand["stand_lat"])
-        return F.struct(gap.alias("gap"), stand["stand_id"].alias("stand_id"))
-
-    stand = F.struct("stand_id", "stand_lon", "stand_lat")
-    if candidates.fits_broadcast and crowded.isEmpty():
-        lists = F.broadcast(per_tile.agg(F.collect_list(stand).alias("stands")))
-        tiled = points.withColumn("tile", tile_of(unit(F.col("lon")), unit(F.col("lat")), level))
-        best = F.array_min(F.transform("stands", bid))
-        found = evaluate_once(tiled.join(lists, "tile", "left"), {"best": best})
-    else:
-        bids = candidates.join_points(points).groupBy(key).agg(F.min(bid(stand)).alias("best"))
-        found = points.join(bids, key, "left")
-    in_reach = F.col("best.gap") <= squared_radius(reach)
-    return found.select(
+    level = max(_level_for(reach / 2), _LEVELS_PER_SPLIT)
+    fine_level = level - _LEVELS_PER_SPLIT
+    coarse = checkpoint(_possibly_nearest(_tiles_in_reach(stands, reach, level), level))
+    crowded = measured(coarse.groupBy("tile").count().where(F.col("count") > _CANDIDATES_PER_TILE))
+    fine = subdivide(lookup_join(coarse, crowded, ["tile"], "semi"), _LEVELS_PER_SPLIT)
+    candidates = measured(
+        lookup_join(coarse, crowded, ["tile"], "anti")
+        .unionByName(_possibly_nearest(fine, fine_level))
+        .select("tile", *_STAND)
+    )
+
+    placed = points.select(key, "lon", "lat", F.expr(tile_of("lon", "lat", level)).alias("tile"))
+    tile = F.expr(f"if(count IS NULL, tile, {tile_of('lon', 'lat', fine_level)})")
+    placed = lookup_join(placed, crowded, ["tile"], "left").withColumn("tile", tile)
+    bids = lookup_join(placed, candidates, ["tile"], "left").withColumn("gap", _squared_gap("stand"))
+    in_reach = F.col("gap") <= squared_radius(reach)
+    return _best_bids(bids, candidates, key).select(
         key,
-        F.when(in_reach, F.col("best.stand_id")).alias("stand_id"),
-        F.when(in_reach, F.sqrt("best.gap")).alias("distance"),
+        F.when(in_reach, F.col("stand_id")).alias("stand_id"),
+        F.when(in_reach, F.sqrt("gap")).alias("distance"),
     )
 
 
-def _squared_gap(stand_lon: Column, stand_lat: Column) -> Column:
-    return squared_length(F.col("lon") - stand_lon, F.col("lat") - stand_lat)
+def _best_bids(bids: DataFrame, candidates: Measured, key: str) -> DataFrame:
+    """Keeps, for each point, the stand that no other candidate of its tile beats."""
+    if not fits_broadcast(candidates.bytes):
+        best = F.min(F.struct("gap", "stand_id")).alias("best")
+        return bids.groupBy(key).agg(best).select(key, "best.*")
+    rivals = F.broadcast(candidates.frame.toDF("rival_tile", "rival_id", "rival_lon", "rival_lat"))
+    gap, rival_gap = F.col("gap"), _squared_gap("rival")
+    beats = F.when(F.col("rival_id") < F.col("stand_id"), rival_gap <= gap).otherwise(rival_gap < gap)
+    return bids.join(rivals, (F.col("tile") == F.col("rival_tile")) & beats, "anti")
+
+
+def _squared_gap(role: str) -> Column:
+    return squared_length(F.col("lon") - F.col(f"{role}_lon"), F.col("lat") - F.col(f"{role}_lat"))
 
 
 def _level_for(side: float) -> int:
@@ -86,7 +95,7 @@ def _tiles_in_reach(stands: DataFrame, reach: float, level: int) -> DataFrame:
             "level": F.lit(level),
         }
     )
-    return cover(squares).select("level", "tile", "column", "row", "stand_id", lon, lat)
+    return cover(squares)
 
 
 def _possibly_nearest(tiles: DataFrame, level: int) -> DataFrame:
@@ -94,7 +103,7 @@ def _possibly_nearest(tiles: DataFrame, level: int) -> DataFrame:
     half_side = 2**level / UNITS_PER_DEGREE / 2
     last_index = 2 ** (TOP_LEVEL - level) - 1
     offsets = [
-        F.abs((2 * F.col(index) + 1) * half_side - HALF_WORLD / UNITS_PER_DEGREE - F.col(position))
+        F.expr(f"abs({tile_center(index, level)} - {position})")
         for index, position in (("column", "stand_lon"), ("row", "stand_lat"))
     ]
     least = squared_length(*(F.greatest(offset - padded(half_side), F.lit(0)) for offset in offsets))
@@ -103,4 +112,4 @@ def _possibly_nearest(tiles: DataFrame, level: int) -> DataFrame:
     bounded = F.col("column").between(1, last_index - 1) & F.col("row").between(1, last_index - 1)
     sure = measured(tiles.groupBy("tile").agg(F.min(most).alias("sure_within")))
     kept = lookup_join(tiles, sure, ["tile"]).where(~bounded | (least <= F.col("sure_within")))
-    return kept.drop("column", "row", "sure_within")
+    return kept.drop("sure_within")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import coarsen
+from embergrid.functions.numeric import halve
 from embergrid.grid import Grid
 from embergrid.operators.cells import bin_space, clip_to_grid
 from embergrid.operators.neighborhoods import block_offsets
@@ -61,7 +61,7 @@ def tile_pyramid(points: DataFrame, step: float = 0.001, levels: int = 8) -> Dat
     level = F.col("level")
     tiles = (
         finest.withColumn("level", F.explode(F.lit(list(range(levels)))))
-        .groupBy(level, *(coarsen(F.col(axis), level).alias(axis) for axis in ("x", "y")))
+        .groupBy(level, *(halve(F.col(axis), level).alias(axis) for axis in ("x", "y")))
         .agg(F.sum("count").alias("pickups"))
     )
     one_row_per_level = tiles.groupBy(level).agg(F.max("pickups").alias("highest"))

@@ -9,17 +9,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.binning import TOP_LEVEL, coarsen, tile_key, tile_of, unit
-from embergrid.functions.geometry import Box
+from embergrid.functions.binning import TOP_LEVEL, tile_index, tile_key, tile_of
+from embergrid.functions.geometry import BOUNDS, Box
+from embergrid.functions.numeric import power_of_two
 from embergrid.operators.joins import fits_broadcast, many_to_many_join
 from embergrid.sources.scratch import checkpoint
 
 _TILE_ROW_BYTES = 64
 
 
-def tile_range(box: Box, level: Column) -> Box:
-    """The first and last tile column and row that ``box`` touches at ``level``."""
-    return Box(*(coarsen(unit(bound), level) for bound in box))
+def tile_range() -> Box:
+    """The first and last tile column and row that a row's rectangle touches at its ``level``."""
+    return Box(*(F.expr(tile_index(bound, "level")) for bound in BOUNDS))
 
 
 def explode_tiles(rows: DataFrame, tiles: Box) -> DataFrame:
@@ -27,13 +28,32 @@ def explode_tiles(rows: DataFrame, tiles: Box) -> DataFrame:
     return (
         rows.withColumn("column", F.explode(F.sequence(tiles.xmin, tiles.xmax)))
         .withColumn("row", F.explode(F.sequence(tiles.ymin, tiles.ymax)))
-        .withColumn("tile", tile_key(F.col("level"), F.col("column"), F.col("row")))
+        .withColumn("tile", F.expr(tile_key("level", "column", "row")))
     )
 
 
 def cover(rectangles: DataFrame) -> DataFrame:
     """Repeats each rectangle, which must not be inverted, for its tiles at its ``level``."""
-    return explode_tiles(rectangles, tile_range(Box.from_columns(), F.col("level")))
+    return explode_tiles(rectangles, tile_range())
+
+
+def is_inner_tile() -> Column:
+    """Whether a row's tile lies strictly between the corner tiles of its rectangle, so within it."""
+    left, bottom, right, top = tile_range()
+    column, row = F.col("column"), F.col("row")
+    return (left < column) & (column < right) & (bottom < row) & (row < top)
+
+
+def subdivide(rows: DataFrame, levels: int) -> DataFrame:
+    """Replaces each row's tile by the tiles, ``levels`` further down, that its rectangle touches."""
+    step = F.least("level", F.lit(levels))
+    side, column, row = power_of_two(step), F.col("column"), F.col("row")
+    children = Box(column * side, row * side, (column + 1) * side - 1, (row + 1) * side - 1)
+    lowered = rows.withColumns(
+        {"level": F.col("level") - step, **{f"{n}_child": end for n, end in zip(BOUNDS, children)}}
+    )
+    touched = tile_range().intersection(Box.from_columns("_child"))
+    return explode_tiles(lowered, touched).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -55,12 +75,11 @@ class Tiled:
 
     def join_points(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Pairs each point with the rows of the tiles that hold it, one tile per level."""
-        placed = points.withColumns({"_unit_x": unit(F.col(lon)), "_unit_y": unit(F.col(lat))})
 
         def on_tiles(levels: Sequence[int]) -> DataFrame:
-            keys = [tile_of(F.col("_unit_x"), F.col("_unit_y"), level) for level in levels]
+            keys = [F.expr(tile_of(lon, lat, level)) for level in levels]
             tile = keys[0] if len(keys) == 1 else F.explode(F.array(*keys))
-            return placed.select(*points.columns, tile.alias("tile"))
+            return points.withColumn("tile", tile)
 
         return self.join(on_tiles)
 

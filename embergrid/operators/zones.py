@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.formats import is_finite
 from embergrid.functions.geometry import BOUNDS, Box
-from embergrid.functions.statistics import exact_product, gi_star_score
+from embergrid.functions.numeric import exact_product, is_finite
+from embergrid.functions.statistics import gi_star_score
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.operators.cells import events_in_grid
 from embergrid.operators.joins import lookup_join

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions.clock import seconds_interval, to_instant
-from embergrid.functions.formats import is_finite
+from embergrid.functions.numeric import is_finite
 from embergrid.sources.tables import FEED_SCHEMA
 
 

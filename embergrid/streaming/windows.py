@@ -178,11 +178,13 @@ class SurgeAlerts(WindowedJob):
     def _aggregate(self, events: DataFrame) -> DataFrame:
         window = F.window("event_time", f"{self._past_hours + 1} hours", "1 hour")
         in_last_hour = F.unix_seconds("window.end") - F.col("second") <= HOUR_SECONDS
+        # A sum, since the state reader cannot tell two buffers called "count" apart.
+        pickups = F.sum(in_last_hour.cast("long"))
         return (
             events_in_grid(events, self._plane)
             .select(window, "x", "y", F.unix_seconds("event_time").alias("second"))
             .groupBy("window", "x", "y")
-            .agg(F.count("*").alias("all_hours"), F.count_if(in_last_hour).alias("pickups"))
+            .agg(F.count("*").alias("all_hours"), pickups.alias("pickups"))
         )
 
     def _from_state(self, state: DataFrame) -> DataFrame:

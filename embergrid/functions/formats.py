@@ -13,13 +13,18 @@ _TIME = r"\A\s*(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(?:\.\d+)?\s*\z"
 _PLAIN_TIME = "yyyy-mm-dd hh:mm:ss"
 
 
+def quoted(column: str) -> str:
+    """A column name as it must be written inside SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def point_text(text: str) -> str:
     """The text of a point with every bracket removed and nothing else changed."""
     return f"replace(replace({text}, '('), ')')"
 
 
 def leading_fields(text: str, count: int) -> str:
-    """An array that starts with the first ``count`` comma-separated fields, as far as they exist."""
+    """An array that starts with the first ``count`` comma-separated fields, or all if fewer."""
     return f"split({text}, ',', {count + 1})"
 
 

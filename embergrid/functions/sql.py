@@ -8,7 +8,8 @@ On text:
     ``cell_y(point)``, ``cell_z(time)``
 To parse once and work on numbers:
     ``parse_point(point)``, ``parse_rectangle(rectangle)``, ``parse_time(time)``,
-    ``cell_index(coordinate)``, ``box_contains(box, lon, lat)``
+    ``make_point(lon, lat)``, ``make_rectangle(xmin, ymin, xmax, ymax)``,
+    ``cell_index(coordinate)``, ``box_contains(box, point)``
 To turn a range join into an equi-join, by exploding both and joining on the tile:
     ``box_tiles(box)``, ``point_tiles(lon, lat)``
 To score:
@@ -74,12 +75,11 @@ def _range_functions() -> dict[str, str]:
     side = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {binning.UNITS_PER_DEGREE}"
     left, bottom, right, top = (binning.tile_index(f"box.{name}", "level") for name in BOUNDS)
     return {
-        f"box_contains({box}, lon DOUBLE, lat DOUBLE)": (
-            "box.xmin <= lon AND lon <= box.xmax AND box.ymin <= lat AND lat <= box.ymax"
+        f"box_contains({box}, p STRUCT<lon: DOUBLE, lat: DOUBLE>)": (
+            "box.xmin <= p.lon AND p.lon <= box.xmax AND box.ymin <= p.lat AND p.lat <= box.ymax"
         ),
         "rect_contains(rectangle STRING, point STRING)": (
-            "box_contains(parse_rectangle(rectangle), "
-            "parse_point(point).lon, parse_point(point).lat)"
+            "box_contains(parse_rectangle(rectangle), parse_point(point))"
         ),
         "point_tiles(lon DOUBLE, lat DOUBLE) RETURNS ARRAY<LONG>": (
             f"array({', '.join(binning.tile_of('lon', 'lat', level) for level in _LEVELS)})"

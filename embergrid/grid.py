@@ -120,6 +120,12 @@ class Grid:
     def wraps(self) -> bool:
         return bool(self.time and self.time.wraps)
 
+    def surroundings(self, margin: int) -> tuple[float, ...]:
+        """``xmin, ymin, xmax, ymax`` in degrees, ``margin`` cells beyond the grid on each side."""
+        low = (self.x.first - margin, self.y.first - margin)
+        high = (self.x.last + 1 + margin, self.y.last + 1 + margin)
+        return tuple(index * self.step for index in low + high)
+
     def contains(self) -> Column:
         """Whether the cell in a row's axis columns belongs to the grid."""
         inside = (F.col(axis).between(span.first, span.last) for axis, span in self.spans.items())

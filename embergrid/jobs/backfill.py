@@ -28,7 +28,7 @@ def backfill_hot_cells(
     k: int = TOP_CELLS,
     files_per_scan: int = 24,
 ) -> list[str]:
-    """Writes the hot cells of each ``source_file`` that has no finished folder; returns those files.
+    """Writes the hot cells of each ``source_file`` without a finished folder; returns those.
 
     A folder is finished only once it has Spark's success marker. Several files share a scan of the
     trips, and ``files_per_scan`` bounds the work that a stop can waste.

@@ -55,5 +55,8 @@ class CubeStore:
 
     def load_table(self, trips: DataFrame) -> list[str]:
         """Loads each ``source_file`` of a table as a delivery, in order; returns the new ones."""
-        source = F.col("source_file")
-        return [name for name in source_files(trips) if self.load(name, trips.where(source == name))]
+        return [
+            name
+            for name in source_files(trips)
+            if self.load(name, trips.where(F.col("source_file") == name))
+        ]

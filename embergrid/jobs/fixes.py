@@ -35,7 +35,10 @@ def winning_fixes(fixes: DataFrame) -> DataFrame:
 
 
 class CorrectedTrips:
-    """A stored table of ``trip_id``, ``pickup_time``, ``pickup_point`` and the ``fix_id`` applied."""
+    """A stored table of ``trip_id``, ``pickup_time``, ``pickup_point`` and the winning ``fix_id``.
+
+    A merge rewrites the table in one pass, so it pays to gather fixes into large batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = SnapshotStore(spark, path)
@@ -90,7 +93,7 @@ class ZoneCountStore:
             self._store.publish({"counts": counts, "winners": no_fixes}, None)
 
     def apply(self, fixes: DataFrame) -> None:
-        """Takes back the old pickup and adds the new one for each trip whose winning fix changes."""
+        """For each trip whose winning fix changes, takes back the old pickup and adds the new."""
         snapshot = self._store.current()
         applied = snapshot.table("winners")
         winners = checkpoint(winning_fixes(fixes.unionByName(applied)))

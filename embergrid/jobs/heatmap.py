@@ -6,7 +6,9 @@ from embergrid.operators.surfaces import tile_pyramid
 from embergrid.sources.tables import replace_table
 
 
-def write_heatmap(points: DataFrame, output: str, step: float = 0.001, levels: int = 8) -> DataFrame:
+def write_heatmap(
+    points: DataFrame, output: str, step: float = 0.001, levels: int = 8
+) -> DataFrame:
     """Replaces ``output`` with the tiles, a folder per zoom level, and returns the stored table."""
     tiles = tile_pyramid(points, step, levels)
     replace_table(tiles, output, ["level"])

@@ -9,7 +9,6 @@ from embergrid.functions.binning import unit
 from embergrid.functions.geometry import Box
 from embergrid.functions.numeric import clamp
 from embergrid.grid import STUDY_AREA, Grid, Period
-from embergrid.sources.tables import replace_table
 
 _SCHEMA = (
     "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double, day date, "
@@ -35,7 +34,7 @@ class TripStore:
         self._districts = districts
 
     def write(self, events: DataFrame) -> None:
-        """Replaces the store with events that have a ``trip_id``."""
+        """Creates the store, whose folder must be new, from events that have a ``trip_id``."""
         lon, lat, day = F.col("lon"), F.col("lat"), F.col("ts").cast("date")
         rows = events.select(
             "trip_id",
@@ -51,8 +50,8 @@ class TripStore:
         # With trip_id last, even the pickups of a single position can be split among tasks.
         order = [*folders, "curve", "trip_id"]
         laid_out = _with_curve(rows).repartitionByRange(*order).sortWithinPartitions(*order)
-        options = {"parquet.block.size": str(_ROW_GROUP_BYTES)}
-        replace_table(laid_out.select(*rows.columns), self._path, folders, **options)
+        writer = laid_out.select(*rows.columns).write.partitionBy(*folders)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._path)
 
     def query(self, bounds: Sequence[float], period: Period | None = None) -> DataFrame:
         """The pickups in ``xmin, ymin, xmax, ymax``, edges included, during ``period`` or ever."""

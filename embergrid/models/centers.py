@@ -4,11 +4,13 @@ MLlib's ``KMeans`` takes no starting centres from Python and may leave a centre
 Here each of Lloyd's steps is one aggregation over the points, from a start that is nearly final.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.geometry import squared_length
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.models.summary import starting_centers, summarize
 from embergrid.operators.cells import events_in_grid
@@ -22,6 +24,18 @@ _SCHEMA = "center_id int, lon double, lat double, pickups bigint, squared_error
 _STARTING_POSITIONS = 5_000
 
 
+class _Cluster(NamedTuple):
+    center: Position
+    pickups: int
+    error: float
+    mean: Position
+    farthest: Position
+
+    @property
+    def shift(self) -> float:
+        return math.dist(self.center, self.mean)
+
+
 def fit_centers(
     points: DataFrame,
     k: int = 20,
@@ -38,27 +52,28 @@ def fit_centers(
     points' mean and moving them there would save less than ``min_gain`` of the error.
     """
     with cached(events_in_grid(points, grid).select("lon", "lat")) as kept:
-        centers = _start(kept, k, grid, seed)
-        rows = []
-        for _ in range(max_passes if centers else 0):
-            centers = sorted(set(centers))
-            clusters = _assign(kept, centers)
-            rows = [
-                (number, *centers[cluster.center], cluster.pickups, cluster.error)
-                for number, cluster in enumerate(clusters)
-            ]
-            shifts = np.array([np.hypot(*np.subtract(c.mean, centers[c.center])) for c in clusters])
-            gain = np.square(shifts) @ [cluster.pickups for cluster in clusters]
-            # A centre that got no point starts again where a point is served worst.
-            strained = sorted((c for c in clusters if c.error > 0), key=lambda c: -c.error)
-            restarts = [tuple(cluster.farthest) for cluster in strained[: k - len(clusters)]]
-            settled = shifts.max() <= max_shift and gain <= min_gain * sum(c.error for c in clusters)
-            if not strained or (settled and not restarts):
+        clusters = _assign(kept, _start(kept, k, grid, seed))
+        for _ in range(max_passes - 1):
+            if _is_final(clusters, k, max_shift, min_gain):
                 break
-            centers = [tuple(cluster.mean) for cluster in clusters] + restarts
+            clusters = _assign(kept, _next_centers(clusters, k))
+    rows = [(number, *c.center, c.pickups, c.error) for number, c in enumerate(clusters)]
     return small_frame(points.sparkSession, rows, _SCHEMA)
 
 
+def _is_final(clusters: list[_Cluster], k: int, max_shift: float, min_gain: float) -> bool:
+    error = sum(cluster.error for cluster in clusters)
+    gain = sum(cluster.pickups * cluster.shift**2 for cluster in clusters)
+    settled = all(cluster.shift <= max_shift for cluster in clusters) and gain <= min_gain * error
+    return error == 0 or (settled and len(clusters) == k)
+
+
+def _next_centers(clusters: list[_Cluster], k: int) -> list[Position]:
+    """The means. A centre that got no point starts again where a point is served badly."""
+    worst = sorted(clusters, key=lambda cluster: -cluster.error)[: k - len(clusters)]
+    return [cluster.mean for cluster in clusters] + [cluster.farthest for cluster in worst]
+
+
 def _start(points: DataFrame, k: int, grid: Grid, seed: int) -> list[Position]:
     clumps = summarize(points, grid)
     positions, weights = clumps.offsets + clumps.origin, clumps.weights
@@ -69,15 +84,21 @@ def _start(points: DataFrame, k: int, grid: Grid, seed: int) -> list[Position]:
     return list(map(tuple, starting_centers(positions, weights, k, seed).tolist()))
 
 
-def _assign(points: DataFrame, centers: list[Position]) -> list[Row]:
-    """Gives each point to its nearest centre, the first among equals, and sums up per centre."""
-    lon, lat = F.col("lon"), F.col("lat")
-    gaps = F.array(*(squared_length(lon - x, lat - y) for x, y in centers))
-    with_gap = evaluate_once(points, {"gaps": gaps}).withColumn("gap", F.array_min("gaps"))
-    clusters = with_gap.groupBy((F.array_position("gaps", F.col("gap")) - 1).alias("center")).agg(
-        F.count("*").alias("pickups"),
-        F.sum("gap").alias("error"),
-        F.array(F.avg(lon), F.avg(lat)).alias("mean"),
-        F.array(F.max_by(lon, "gap"), F.max_by(lat, "gap")).alias("farthest"),
+def _assign(points: DataFrame, centers: list[Position]) -> list[_Cluster]:
+    """Gives each point to its nearest centre, the least among equals, and sums up per centre."""
+    centers = sorted(set(centers))
+    if not centers:
+        return []
+    gaps = (f"(lon - {x}D) * (lon - {x}D) + (lat - {y}D) * (lat - {y}D)" for x, y in centers)
+    sums = (
+        evaluate_once(points, {"gaps": F.array(*map(F.expr, gaps))})
+        .withColumn("gap", F.array_min("gaps"))
+        .groupBy(F.array_position("gaps", F.col("gap")) - 1)
+        .agg(
+            F.count("*"),
+            F.sum("gap"),
+            F.struct(F.avg("lon"), F.avg("lat")),
+            F.struct(F.max_by("lon", "gap"), F.max_by("lat", "gap")),
+        )
     )
-    return sorted(clusters.collect())
+    return [_Cluster(centers[number], *rest) for number, *rest in sorted(sums.collect())]

@@ -7,7 +7,7 @@ their row, so a forecast never sees its own day or the future.
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from embergrid.functions.numeric import clamp
@@ -20,32 +20,36 @@ from embergrid.sources.scratch import checkpoint
 WEEK = 7
 # The first days have too little history to learn from.
 _WARM_UP_DAYS = 4 * WEEK
-# A place's weekday factor starts at 1, with the weight of this many trips.
-_PRIOR_TRIPS = 10
+# Counts this small say little: weekday factors start from them, and no day is capped below them.
+_FEW_TRIPS = 10
+# A day is learned from as if it had at most this many times the trips of the place's busy days.
+_MAX_SURGE = 3
 
 
 def forecast_demand(cube: DataFrame, grid: Grid, first_test_day: int) -> DataFrame:
     """``actual`` trips, the ``baseline`` of a week earlier and the ``predicted`` trips.
 
-    The forecast blends a place's mean levels over the last week, the last four and its whole
-    history, each scaled by how that weekday compares with the others at this place.
+    The forecast blends a place's mean levels over several spans, each scaled by how that weekday
+    compares with the others at this place.
     """
-    trips = F.col("trips")
-    same_weekdays = F.floor((F.col("z") - grid.time.span.first) / WEEK)
-    on_weekday, on_any_day = _past_mean(trips, same_weekday=True), _past_mean(trips)
-    factor = (on_weekday * same_weekdays + _PRIOR_TRIPS) / (on_any_day * same_weekdays + _PRIOR_TRIPS)
+    panel = _known_places(checkpoint(cube), grid, first_test_day).withColumns(
+        {
+            "baseline": F.lag("trips", WEEK, 0).over(_days_of_place()),
+            "ordinary": _without_surges(first_test_day),
+        }
+    )
+    ordinary = F.col("ordinary")
+    weeks = F.floor((F.col("z") - grid.time.span.first) / WEEK)
+    on_weekday, on_any_day = _past_mean(ordinary, same_weekday=True), _past_mean(ordinary)
+    factor = (on_weekday * weeks + _FEW_TRIPS) / (on_any_day * weeks + _FEW_TRIPS)
     features = {
-        "week": _past_mean(trips, WEEK) * factor,
-        "four_weeks": _past_mean(trips, 4 * WEEK) * factor,
-        "eight_weeks": _past_mean(trips, 8 * WEEK) * factor,
+        "week": _past_mean(ordinary, WEEK) * factor,
+        "four_weeks": _past_mean(ordinary, 4 * WEEK) * factor,
         "history": on_any_day * factor,
     }
-    panel = _known_places(checkpoint(cube), grid, first_test_day).withColumn(
-        "baseline", F.lag(trips, WEEK, 0).over(Window.partitionBy("x", "y").orderBy("z"))
-    )
-    return _fit_and_apply(panel, features, trips, grid, first_test_day).select(
+    return _fit_and_apply(panel, features, ordinary, grid, first_test_day).select(
         *grid.axes,
-        trips.alias("actual"),
+        F.col("trips").alias("actual"),
         "baseline",
         F.greatest("prediction", F.lit(0.0)).alias("predicted"),
     )
@@ -61,7 +65,8 @@ def predict_hot_cells(cube: DataFrame, grid: Grid, first_test_day: int) -> DataF
     panel = (
         _known_places(scores, grid, first_test_day)
         .withColumn("hot", F.coalesce(F.col("g_score") >= CRITICAL_Z, F.lit(False)))
-        .withColumn("hot_before", F.lag("hot", 1, False).over(Window.partitionBy("x", "y").orderBy("z")))
+        .withColumn("hot_before", F.lag("hot", 1, False).over(_days_of_place()))
+        .select(*grid.axes, "hot", "hot_before")
     )
     hot = F.col("hot").cast("long")
     features = {
@@ -77,18 +82,31 @@ def predict_hot_cells(cube: DataFrame, grid: Grid, first_test_day: int) -> DataF
     return tested.select(*grid.axes, "hot", "hot_before", probability)
 
 
+def _days_of_place(*alike: Column) -> WindowSpec:
+    return Window.partitionBy("x", "y", *alike).orderBy("z")
+
+
 def _known_places(cube: DataFrame, grid: Grid, first_test_day: int) -> DataFrame:
     """Every day of the places that had a trip before the test."""
-    first_trip = F.min(F.when(F.col("trips") > 0, F.col("z"))).over(Window.partitionBy("x", "y"))
-    panel = fill_empty_steps(cube, grid).withColumn("first_trip", first_trip)
-    return panel.where(F.col("first_trip") < first_test_day).drop("first_trip")
+    known = cube.where(F.col("z") < first_test_day)
+    return fill_empty_steps(cube, grid, places=known)
+
+
+def _without_surges(first_test_day: int) -> Column:
+    """``trips``, capped so that one wild day, such as that of a stuck clock, skews no mean.
+
+    The cap follows the place's busy days before the test, or a new level that has held for a week.
+    """
+    before_test = F.when(F.col("z") < first_test_day, F.col("trips"))
+    busy_day = F.percentile(before_test, 0.9).over(Window.partitionBy("x", "y"))
+    new_level = F.min("trips").over(_days_of_place().rowsBetween(-WEEK, -1))
+    return F.least("trips", F.greatest(busy_day, new_level) * _MAX_SURGE + _FEW_TRIPS)
 
 
 def _past_mean(value: Column, days: int | None = None, same_weekday: bool = False) -> Column:
     """The mean of ``value`` over a place's last ``days`` days or all earlier ones; 0 if none."""
-    weekday = [F.pmod("z", F.lit(WEEK))] if same_weekday else []
-    start = Window.unboundedPreceding if days is None else -days
-    past = Window.partitionBy("x", "y", *weekday).orderBy("z").rowsBetween(start, -1)
+    series = _days_of_place(F.pmod("z", F.lit(WEEK))) if same_weekday else _days_of_place()
+    past = series.rowsBetween(Window.unboundedPreceding if days is None else -days, -1)
     return F.coalesce(F.avg(value).over(past), F.lit(0.0))
 
 
@@ -103,8 +121,8 @@ def _fit_and_apply(
 
     prediction = F.lit(0.0)
     if not training.isEmpty():
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(assembler.transform(training))
         # Six decimals hide the noise that the order of summation leaves in the coefficients.
         terms = (F.col(name) * round(float(c), 6) for name, c in zip(features, model.coefficients))
         prediction = sum(terms, F.lit(round(model.intercept, 6)))

@@ -101,7 +101,9 @@ def _warm_up(clumps: Clumps, k: int, min_variance: float, seed: int) -> _Mixture
     return model
 
 
-def _expectation(points: DataFrame, model: _Mixture, origin: np.ndarray) -> tuple[float, np.ndarray]:
+def _expectation(
+    points: DataFrame, model: _Mixture, origin: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The mean log density of the points, and their moments as shared among the components."""
     terms = {f"term_{i}": term for i, term in enumerate(moment_terms(origin))}
     logs = {

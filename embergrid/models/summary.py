@@ -79,7 +79,8 @@ def starting_centers(positions: np.ndarray, weights: np.ndarray, k: int, seed: i
     if len(positions) <= k:
         return positions
     random = np.random.default_rng(seed)
-    runs = [_lloyd(positions, weights, _spread_out(positions, weights, k, random)) for _ in range(_RESTARTS)]
+    seeds = [_spread_out(positions, weights, k, random) for _ in range(_RESTARTS)]
+    runs = [_lloyd(positions, weights, centers) for centers in seeds]
     return min(runs, key=lambda centers: weights @ nearest(positions, centers)[1])
 
 
@@ -97,8 +98,8 @@ def _lloyd(positions: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> n
     for _ in range(_LLOYD_STEPS):
         owner = nearest(positions, centers)[0]
         load = np.bincount(owner, weights, len(centers))[:, None]
-        sums = np.column_stack([np.bincount(owner, weights * axis, len(centers)) for axis in positions.T])
-        moved = np.divide(sums, load, out=centers.copy(), where=load > 0)
+        sums = [np.bincount(owner, weights * axis, len(centers)) for axis in positions.T]
+        moved = np.divide(np.column_stack(sums), load, out=centers.copy(), where=load > 0)
         if np.array_equal(moved, centers):
             break
         centers = moved

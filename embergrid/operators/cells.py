@@ -44,8 +44,7 @@ def events_in_grid(events: DataFrame, grid: Grid = STUDY_GRID) -> DataFrame:
     A filter on cell indexes cannot reach a Parquet scan, so the raw coordinates are first held
     to a box one cell wider than the grid. That also rejects NaN and infinite coordinates.
     """
-    corners = (grid.x.first - 1, grid.y.first - 1, grid.x.last + 2, grid.y.last + 2)
-    surroundings = Box.from_numbers([index * grid.step for index in corners])
+    surroundings = Box.from_numbers(grid.surroundings(margin=1))
     close = events.where(surroundings.contains(F.col("lon"), F.col("lat")))
     return clip_to_grid(assign_cells(close, grid), grid)
 

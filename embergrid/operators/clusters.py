@@ -17,7 +17,7 @@ from embergrid.operators.neighborhoods import (
     scatter,
     stayed,
 )
-from embergrid.sources.scratch import Measured, checkpoint, measured
+from embergrid.sources.scratch import checkpoint, measured
 
 # Pointers followed between two checkpoints. Each pass multiplies the distance covered by one more.
 _JUMPS_PER_PASS = 7
@@ -32,7 +32,7 @@ def label_connected_cells(cells: DataFrame, grid: Grid, offsets: Sequence[Offset
     forward = [offset for offset in offsets if offset > (0,) * len(offset)]
     places = nodes.frame.select(*grid.axes, "node")
     steps = scatter(places.withColumnRenamed("node", "src"), grid, forward)
-    targets = nodes._replace(frame=places.withColumnRenamed("node", "dst"))
+    targets = nodes.derive(places.withColumnRenamed("node", "dst"))
     components = connected_components(lookup_join(steps, targets, grid.axes))
     labeled = nodes.frame.join(components, "node", "left")
     return labeled.select(*cells.columns, F.coalesce("component", "node").alias("component"))
@@ -86,7 +86,10 @@ def density_clusters(
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
     name = grid.cell_at(F.col("cluster"))
     return cube.join(claims, ["x", "y"], "left").select(
-        *cube.columns, role.alias("role"), name["x"].alias("cluster_x"), name["y"].alias("cluster_y")
+        *cube.columns,
+        role.alias("role"),
+        name["x"].alias("cluster_x"),
+        name["y"].alias("cluster_y"),
     )
 
 
@@ -97,16 +100,16 @@ def peak_basins(cube: DataFrame, grid: Grid) -> DataFrame:
     occupied square of that block, the first by x and y among equals.
     """
     heights = neighborhood_sums(cube, grid).withColumnRenamed("neighbor_trips", "height")
-    squares = measured(heights.select("x", "y", "trips", "height", grid.cell_number().alias("node")))
+    squares = measured(heights.withColumn("node", grid.cell_number()))
     offer = F.struct((-F.col("height")).alias("depth"), F.col("node").alias("target"))
     offers = scatter(squares.frame.select("x", "y", offer.alias("offer")), grid, block_offsets(2))
     first_steps = (
         clip_to_grid(offers, grid)
         .groupBy(grid.cell_number().alias("node"))
-        .agg(F.min("offer")["target"].alias("target"), F.bool_or(stayed(grid.axes)).alias("occupied"))
+        .agg(F.min("offer").alias("best"), F.bool_or(stayed(grid.axes)).alias("occupied"))
         .where("occupied")
     )
-    climbs = _follow_pointers(first_steps.select("node", "target"))
+    climbs = _follow_pointers(first_steps.select("node", "best.target"))
     peak = grid.cell_at(F.col("target"))
     return lookup_join(climbs, squares, ["node"]).select(
         "x", "y", "trips", "height", peak["x"].alias("peak_x"), peak["y"].alias("peak_y"), "hops"
@@ -116,9 +119,9 @@ def peak_basins(cube: DataFrame, grid: Grid) -> DataFrame:
 def _follow_pointers(pointers: DataFrame) -> DataFrame:
     """Moves each ``target`` to the node that points at itself, in logarithmically many passes."""
     at_end = F.col("target") == F.col("node")
-    paths: Measured = measured(pointers.withColumns({"hops": (~at_end).cast("int"), "done": at_end}))
+    paths = measured(pointers.withColumns({"hops": (~at_end).cast("int"), "done": at_end}))
     while not paths.frame.where(~F.col("done")).isEmpty():
-        onward = paths._replace(frame=paths.frame.toDF("target", "next", "more_hops", "arrived"))
+        onward = paths.derive(paths.frame.toDF("target", "next", "more_hops", "arrived"))
         longer = paths.frame
         for _ in range(_JUMPS_PER_PASS):
             longer = lookup_join(longer, onward, ["target"]).select(
@@ -127,5 +130,5 @@ def _follow_pointers(pointers: DataFrame) -> DataFrame:
                 (F.col("hops") + F.col("more_hops")).alias("hops"),
                 F.col("arrived").alias("done"),
             )
-        paths = paths._replace(frame=checkpoint(longer))
+        paths = paths.derive(checkpoint(longer))
     return paths.frame.drop("done")

@@ -5,6 +5,7 @@ a task merges everything that its own share of the edges connects, not just dire
 graph shrinks by a constant factor per pass at worst, and usually collapses in one or two.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions = []
     while remaining.rows > EDGES_PER_TASK:
         # Ranges of both ends keep close nodes together and still split the edges of a hub.
-        tasks = -(-remaining.rows // EDGES_PER_TASK)
+        tasks = math.ceil(remaining.rows / EDGES_PER_TASK)
         shares = remaining.frame.repartitionByRange(tasks, "src", "dst")
         offers = _merge_within_tasks(shares, scramble=True)
         contractions.append(measured(offers.groupBy("node").agg(F.min("label").alias("label"))))
@@ -39,14 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for contraction in reversed(contractions):
         above = measured(labels.toDF("label", "root"))
         resolved = lookup_join(contraction.frame, above, ["label"], "left")
-        labels = _name_by_least_node(resolved.select("node", F.coalesce("root", "label").alias("root")))
+        labels = _name_by_least_node(resolved.withColumn("root", F.coalesce("root", "label")))
     return labels.toDF("node", "component")
 
 
 def _contract(edges: DataFrame, labels: Measured) -> DataFrame:
     """The distinct edges between different labels."""
     for end in ("src", "dst"):
-        renamed = labels._replace(frame=labels.frame.toDF(end, f"{end}_label"))
+        renamed = labels.derive(labels.frame.toDF(end, f"{end}_label"))
         edges = lookup_join(edges, renamed, [end])
     ends = ("src_label", "dst_label")
     ordered = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
@@ -54,7 +55,7 @@ def _contract(edges: DataFrame, labels: Measured) -> DataFrame:
 
 
 def _name_by_least_node(rooted: DataFrame) -> DataFrame:
-    rooted = checkpoint(rooted)
+    rooted = checkpoint(rooted.select("node", "root"))
     names = measured(rooted.groupBy("root").agg(F.min("node").alias("label")))
     return lookup_join(rooted, names, ["root"]).select("node", "label")
 

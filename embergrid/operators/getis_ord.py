@@ -130,7 +130,7 @@ def top_cell_overlap(ranked: DataFrame, group: str) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
     )
     shared = F.size(F.array_intersect("cells_a", "cells_b"))
-    return lookup_join(later, sets._replace(frame=earlier), ["number"]).select(
+    return lookup_join(later, sets.derive(earlier), ["number"]).select(
         "group_a",
         "group_b",
         shared.alias("shared_cells"),

@@ -1,4 +1,4 @@
-"""How places change along the time axis of a grid: trends, streaks, classes and surges.
+"""How places change along the time axis of a grid: trends, streaks and classes.
 
 A place is a cell's ``x`` and ``y``. Its series has one entry per time step, so the groups here
 are bounded by the calendar, whatever the number of trips.
@@ -9,29 +9,26 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.statistics import CRITICAL_Z, mann_kendall
 from embergrid.grid import Grid
-from embergrid.operators.cells import total_trips
 from embergrid.operators.getis_ord import gi_star_full
-from embergrid.operators.joins import lookup_join
-from embergrid.operators.neighborhoods import block_offsets, scatter
-from embergrid.operators.ordering import top_rows
-from embergrid.sources.scratch import checkpoint, measured
+from embergrid.sources.scratch import checkpoint
 
 # The share of all time steps from which a place counts as hot, or cold, nearly always.
 LASTING_SHARE = 0.9
 
 
-def fill_empty_steps(cube: DataFrame, grid: Grid) -> DataFrame:
-    """Gives every place of the cube a row for every time step, with 0 ``trips`` if it had none."""
+def fill_empty_steps(cube: DataFrame, grid: Grid, places: DataFrame) -> DataFrame:
+    """Every time step of the places that occur in ``places``, with 0 ``trips`` where empty."""
     span = grid.time.span
     steps = F.explode(F.sequence(F.lit(span.first), F.lit(span.last)))
-    panel = cube.select("x", "y").distinct().withColumn("z", steps)
+    panel = places.select("x", "y").distinct().withColumn("z", steps)
     return panel.join(cube.hint("merge"), grid.axes, "left").fillna(0, ["trips"])
 
 
 def cell_trends(cube: DataFrame, grid: Grid) -> DataFrame:
     """A Mann-Kendall test on each place's counts: ``rising``, ``falling`` or ``none``."""
+    cube = checkpoint(cube)
     tested = (
-        fill_empty_steps(checkpoint(cube), grid)
+        fill_empty_steps(cube, grid, places=cube)
         .groupBy("x", "y")
         .agg(F.sum("trips").alias("trips"), _in_time_order("trips").alias("series"))
         .select("x", "y", "trips", mann_kendall(F.col("series")).alias("test"))
@@ -127,63 +124,5 @@ def classify_histories(scores: DataFrame, grid: Grid, threshold: float = CRITICA
     )
 
 
-def space_time_scan(
-    cube: DataFrame, grid: Grid, max_radius: int = 2, max_steps: int = 3
-) -> DataFrame:
-    """The most surprising window around each place, by the scan statistic of Kulldorff (2005).
-
-    A window is the square of cells up to ``radius`` from a place, over ``steps`` time steps from
-    ``first_z``. It is ``expected`` to hold its square's share of the trips of those steps, and its
-    ``score`` is the log likelihood ratio of holding more. Ties go to the smallest, then the
-    shortest, then the earliest window.
-    """
-    cube = checkpoint(cube)
-    radii, lengths = range(max_radius + 1), range(1, max_steps + 1)
-    span = grid.time.span
-
-    def squares(counts: DataFrame, *keys: str) -> DataFrame:
-        ring = F.greatest(F.abs("dx"), F.abs("dy"))
-        sums = (F.sum(F.when(ring <= r, F.col("trips")).otherwise(0)) for r in radii)
-        spread = scatter(counts, grid, block_offsets(2, max_radius))
-        return spread.groupBy(*keys).agg(F.array(*sums).alias("by_radius"))
-
-    def starts(counts: DataFrame) -> DataFrame:
-        """Repeats each row for the first steps of the windows that can include it."""
-        lagged = counts.withColumn("lag", F.explode(F.lit(list(range(max_steps)))))
-        moved = lagged.withColumn("first_z", F.col("z") - F.col("lag"))
-        return moved.where(F.col("first_z") >= span.first)
-
-    def by_length(value: Column) -> Column:
-        return F.array(*(F.sum(F.when(F.col("lag") < n, value).otherwise(0)) for n in lengths))
-
-    trips = F.sum("trips").alias("trips")
-    places = squares(cube.groupBy("x", "y").agg(trips), "x", "y").toDF("x", "y", "in_square")
-    centers = measured(places.where(F.col("in_square")[0] > 0))
-    times = starts(cube.groupBy("z").agg(trips)).groupBy("first_z")
-    periods = measured(times.agg(by_length(F.col("trips")).alias("in_period")))
-
-    # One shuffle by place serves both the sums over time and the choice of the best window.
-    local = lookup_join(squares(cube, *grid.axes), centers, ["x", "y"], "semi").repartition("x", "y")
-    sums = F.array(*(by_length(F.col("by_radius")[r]) for r in radii))
-    windows = starts(local).groupBy("x", "y", "first_z").agg(sums.alias("sums"))
-    windows = lookup_join(lookup_join(windows, centers, ["x", "y"]), periods, ["first_z"])
-
-    total, observed, expected = F.col("total"), F.col("observed"), F.col("expected")
-    in_square = F.col("in_square")[F.col("radius")].cast("double")
-    rest = total - observed
-    score = observed * F.log(observed / expected) + rest * F.log(rest / (total - expected))
-    scored = (
-        windows.withColumn("total", total_trips(cube))
-        .select("*", F.posexplode("sums").alias("radius", "by_length"))
-        .select("*", F.posexplode("by_length").alias("last_lag", "observed"))
-        .withColumn("expected", in_square * F.col("in_period")[F.col("last_lag")] / total)
-        .where((F.col("first_z") + F.col("last_lag") <= span.last) & (observed > expected))
-        .withColumns({"steps": F.col("last_lag") + 1, "score": score})
-        .select("x", "y", "radius", "first_z", "steps", "observed", "expected", "score")
-    )
-    order = [F.desc("score"), F.col("radius"), F.col("steps"), F.col("first_z")]
-    return top_rows(scored, order, 1, by=["x", "y"]).drop("rank")
-
-
 def _in_time_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("z", column)))[column]

@@ -50,8 +50,12 @@ def salted_join(
     return _shuffle_join(rows, lookup, keys, salts, how)
 
 
-def many_to_many_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join like :func:`salted_join`, where a key may be hot on either side or on both."""
+def many_to_many_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner_bytes: int
+) -> DataFrame:
+    """An inner join like :func:`lookup_join`, where a key may be hot on either side or on both."""
+    if fits_broadcast(partner_bytes):
+        return rows.join(F.broadcast(partners), list(keys))
     if rows.isStreaming:
         return _join_stream(rows, partners, keys, "inner")
     hot_rows = _hot_keys(rows, keys, ROWS_PER_SALT)

@@ -6,6 +6,8 @@ and never paired, however many there are. Two bundles are compared through the b
 their members contain and lie within, and only if those leave doubt, member by member.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,18 @@ from embergrid.functions.geometry import BOUNDS, Box
 from embergrid.functions.numeric import clamp
 from embergrid.operators.components import connected_components
 from embergrid.operators.joins import lookup_join, many_to_many_join
-from embergrid.operators.neighborhoods import block_offsets
-from embergrid.sources.scratch import checkpoint, measured
+from embergrid.operators.neighborhoods import Offset, block_offsets
+from embergrid.sources.scratch import Measured, checkpoint, measured
 
 # Linked rectangles differ by at most a factor of 2 in width and in height. With size classes a
 # little wider than that, they are in the same class or in adjacent ones.
 _CLASS_RATIO = 2.01
+_CLASSES = ["width_class", "height_class"]
 _STEPS_PER_SIDE = 16
+# A tile is as large as the largest rectangle of its class, and a bundle is barely larger.
+_MAX_TILES_PER_BUNDLE = 9
 # Sizes and coordinates are held to this range for bucketing, where doubles are precise enough.
 _SMALLEST, _LARGEST = 1e-9, 1e3
-_CLASSES = ["width_class", "height_class"]
 
 
 def near_copy_groups(rectangles: DataFrame, key: str) -> DataFrame:
@@ -32,34 +36,28 @@ def near_copy_groups(rectangles: DataFrame, key: str) -> DataFrame:
     the other rectangles directly linked to this one.
     """
     usable = rectangles.where(Box.from_columns().has_area).select(F.col(key).alias("id"), *BOUNDS)
-    members = _with_bundle(usable)
-    bundles = checkpoint(_summarize(members))
+    members = checkpoint(_with_bundle(usable))
+    bundles = measured(_summarize(members))
     pairs = checkpoint(_possible_pairs(bundles))
-    member_links = _compare_members(pairs.where(~F.col("is_sure")), members)
-
     sure = pairs.where("is_sure")
-    edges = sure.select("src", "dst").union(member_links.select("src", "dst"))
-    groups = connected_components(edges.where(F.col("src") < F.col("dst")))
-    shared_links = sure.groupBy("src").agg(F.sum("dst_size").alias("outside"))
-    grouped = checkpoint(
-        bundles.join(groups.toDF("id", "component"), "id", "left")
-        .join(shared_links.withColumnRenamed("src", "id"), "id", "left")
-        .select(
-            "bundle",
-            "size",
-            F.coalesce("component", "id").alias("group_id"),
-            (F.col("size") - 1 + F.coalesce("outside", F.lit(0))).alias("links"),
-        )
-    )
-    sizes = measured(grouped.groupBy("group_id").agg(F.sum("size").alias("group_size")))
-    own_links = measured(member_links.groupBy(*BOUNDS).agg(F.sum("linked").alias("own_links")))
-
-    result = lookup_join(members, measured(lookup_join(grouped, sizes, ["group_id"])), ["bundle"])
-    return lookup_join(result, own_links, BOUNDS, "left").select(
+    doubtful = measured(pairs.where("NOT is_sure"))
+
+    edges = sure.select("src", "dst")
+    members = members.withColumn("own_links", F.lit(0))
+    if doubtful.rows:
+        member_links = checkpoint(_compare_members(doubtful, members))
+        edges = edges.union(member_links.select("src", "dst"))
+        own_links = measured(member_links.groupBy(*BOUNDS).agg(F.sum("linked").alias("own_links")))
+        members = lookup_join(members.drop("own_links"), own_links, BOUNDS, "left")
+
+    groups = connected_components(edges.where("src < dst"))
+    company = measured(_bundles_in_company(bundles.frame, sure, groups))
+    links = F.coalesce("shared_links", F.lit(0)) + F.coalesce("own_links", F.lit(0))
+    return lookup_join(members, company, ["bundle"], "left").select(
         F.col("id").alias(key),
-        "group_id",
-        "group_size",
-        (F.col("links") + F.coalesce("own_links", F.lit(0))).alias("links"),
+        F.coalesce("group_id", "id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        links.alias("links"),
     )
 
 
@@ -79,9 +77,9 @@ def _with_bundle(rectangles: DataFrame) -> DataFrame:
     )
     ordinary = F.least(box.width, box.height) >= _SMALLEST
     ordinary &= F.greatest(*map(F.abs, box)) <= _LARGEST
-    steps = [F.pow(_CLASS_RATIO, name) / _STEPS_PER_SIDE for name in _CLASSES * 2]
+    steps = [F.pow(_CLASS_RATIO, name) / _STEPS_PER_SIDE for name in _CLASSES] * 2
     snapped = (
-        F.when(ordinary, F.floor(bound / step)).otherwise(bound + 0.0).alias(name)
+        F.when(ordinary, F.floor(bound / step)).otherwise(bound).alias(name)
         for name, bound, step in zip(BOUNDS, box, steps)
     )
     bundle = F.struct(*_CLASSES, ordinary.alias("ordinary"), *snapped)
@@ -89,9 +87,9 @@ def _with_bundle(rectangles: DataFrame) -> DataFrame:
 
 
 def _summarize(members: DataFrame) -> DataFrame:
-    """Per bundle: its least id, its size, the extremes of its areas, and its inner and outer box."""
+    """Per bundle: its least id, its size, its extreme areas, and its inner and outer box."""
 
-    def box(low, high) -> Column:
+    def box(low: Callable[[str], Column], high: Callable[[str], Column]) -> Column:
         sides = zip((low, low, high, high), BOUNDS)
         return F.struct(*(extreme(name).alias(name) for extreme, name in sides))
 
@@ -106,28 +104,25 @@ def _summarize(members: DataFrame) -> DataFrame:
     )
 
 
-def _possible_pairs(bundles: DataFrame) -> DataFrame:
+def _possible_pairs(bundles: Measured) -> DataFrame:
     """The ordered pairs of bundles that may hold a link; ``is_sure`` if all members are linked.
 
     Each of two linked rectangles contains the other's centre. So a bundle is listed under the
     tiles of its own size class that it covers, and looks for partners under those of its centre.
     If two meet on several tiles, only the first of these reports the pair.
     """
-    whole = F.struct(*bundles.columns, "columns_before", "rows_before")
-    inner, outer = Box.from_struct(F.col("inner")), Box.from_struct(F.col("outer"))
-    slack_x, slack_y = (F.least(side, F.lit(_LARGEST)) / 1024 for side in (outer.width, outer.height))
-    centers = Box(
-        outer.xmin / 2 + inner.xmax / 2 - slack_x,
-        outer.ymin / 2 + inner.ymax / 2 - slack_y,
-        inner.xmin / 2 + outer.xmax / 2 + slack_x,
-        inner.ymin / 2 + outer.ymax / 2 + slack_y,
-    )
     keys = [*_CLASSES, "column", "row"]
-    listed = _on_tiles(bundles, outer, [(0, 0)]).select(*keys, whole.alias("b"))
+    whole = F.struct(*bundles.frame.columns, "columns_before", "rows_before")
     upward = [shift for shift in block_offsets(2) if shift >= (0, 0)]
-    looking = _on_tiles(bundles, centers, upward).select(*keys, "own_class", whole.alias("a"))
-
-    a, b = F.col("a"), F.col("b")
+    looking = _on_tiles(bundles.frame, _member_centers(), upward)
+    listed = _on_tiles(bundles.frame, Box.from_struct(F.col("outer")), [(0, 0)])
+    meetings = many_to_many_join(
+        looking.select(*keys, "own_class", whole.alias("a")),
+        listed.select(*keys, whole.alias("b")),
+        keys,
+        partner_bytes=_MAX_TILES_PER_BUNDLE * bundles.bytes,
+    )
+    a, b, in_doubt = F.col("a"), F.col("b"), ~F.col("is_sure")
 
     def test(box: str, area: str) -> Column:
         return _linked(Box.from_struct(a[box]), Box.from_struct(b[box]), a[area] + b[area])
@@ -137,13 +132,12 @@ def _possible_pairs(bundles: DataFrame) -> DataFrame:
             src["id"].alias("src"),
             dst["id"].alias("dst"),
             dst["size"].alias("dst_size"),
-            F.when(~F.col("is_sure"), src["bundle"]).alias("bundle"),
-            F.when(~F.col("is_sure"), dst["bundle"]).alias("bundle_other"),
+            F.when(in_doubt, src["bundle"]).alias("bundle"),
+            F.when(in_doubt, dst["bundle"]).alias("bundle_other"),
         )
 
     return (
-        many_to_many_join(looking, listed, keys)
-        .where(~F.col("own_class") | (a["id"] < b["id"]))
+        meetings.where("NOT own_class OR a.id < b.id")
         .where("a.columns_before * b.columns_before = 0 AND a.rows_before * b.rows_before = 0")
         .where(test("outer", "least_area"))
         .withColumn("is_sure", test("inner", "most_area"))
@@ -151,11 +145,24 @@ def _possible_pairs(bundles: DataFrame) -> DataFrame:
     )
 
 
-def _on_tiles(bundles: DataFrame, box: Box, class_shifts: list[tuple[int, ...]]) -> DataFrame:
+def _member_centers() -> Box:
+    """A box around the centres of a bundle's members, with some slack for inexact arithmetic."""
+    inner, outer = Box.from_struct(F.col("inner")), Box.from_struct(F.col("outer"))
+    slack_x = F.least(outer.width, F.lit(_LARGEST)) / 1024
+    slack_y = F.least(outer.height, F.lit(_LARGEST)) / 1024
+    return Box(
+        outer.xmin / 2 + inner.xmax / 2 - slack_x,
+        outer.ymin / 2 + inner.ymax / 2 - slack_y,
+        inner.xmin / 2 + outer.xmax / 2 + slack_x,
+        inner.ymin / 2 + outer.ymax / 2 + slack_y,
+    )
+
+
+def _on_tiles(bundles: DataFrame, box: Box, class_shifts: Sequence[Offset]) -> DataFrame:
     """Repeats each bundle for the tiles that ``box`` touches, in size classes near its own."""
     classes = (
         F.struct(
-            *((F.col("bundle")[name] + step).alias(name) for name, step in zip(_CLASSES, shift)),
+            *(F.expr(f"bundle.{name} + {step} AS {name}") for name, step in zip(_CLASSES, shift)),
             F.lit(shift == (0, 0)).alias("own_class"),
         )
         for shift in class_shifts
@@ -173,16 +180,34 @@ def _on_tiles(bundles: DataFrame, box: Box, class_shifts: list[tuple[int, ...]])
     )
 
 
-def _compare_members(doubtful: DataFrame, members: DataFrame) -> DataFrame:
+def _compare_members(doubtful: Measured, members: DataFrame) -> DataFrame:
     """For distinct bounds in bundle ``src``, how many members of bundle ``dst`` are ``linked``."""
-    involved = measured(doubtful.select("bundle").distinct())
-    shapes = measured(lookup_join(members, involved, ["bundle"], "semi").groupBy("bundle", *BOUNDS).count())
+    involved = lookup_join(members, doubtful, ["bundle"], "semi")
+    shapes = measured(involved.groupBy("bundle", *BOUNDS).count())
     others = shapes.frame.toDF(*(f"{name}_other" for name in shapes.frame.columns))
     a, b = Box.from_columns(), Box.from_columns("_other")
-    facing = lookup_join(shapes.frame, measured(doubtful), ["bundle"])
-    return checkpoint(
-        many_to_many_join(facing, others, ["bundle_other"])
+    facing = lookup_join(shapes.frame, doubtful, ["bundle"])
+    return (
+        many_to_many_join(facing, others, ["bundle_other"], shapes.bytes)
         .where(_linked(a, b, a.area + b.area))
         .groupBy("src", "dst", *BOUNDS)
         .agg(F.sum("count_other").alias("linked"))
     )
+
+
+def _bundles_in_company(bundles: DataFrame, sure: DataFrame, groups: DataFrame) -> DataFrame:
+    """The group and the links that all members share, except for bundles of one lone rectangle."""
+    outside = sure.groupBy(F.col("src").alias("id")).agg(F.sum("dst_size").alias("outside"))
+    grouped = checkpoint(
+        bundles.join(groups.toDF("id", "component"), "id", "left")
+        .where("size > 1 OR component IS NOT NULL")
+        .join(outside, "id", "left")
+        .select(
+            "bundle",
+            "size",
+            F.coalesce("component", "id").alias("group_id"),
+            (F.col("size") - 1 + F.coalesce("outside", F.lit(0))).alias("shared_links"),
+        )
+    )
+    sizes = measured(grouped.groupBy("group_id").agg(F.sum("size").alias("group_size")))
+    return lookup_join(grouped, sizes, ["group_id"])

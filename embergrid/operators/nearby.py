@@ -85,7 +85,8 @@ def _crowded_blocks(sample: DataFrame, fraction: float) -> tuple[Measured, int]:
     """The blocks that are too much for one task, and about how many rows all the others have."""
     loads = checkpoint(sample.groupBy("block").agg((F.count("*") / fraction).alias("rows")))
     is_crowded = F.col("rows") > ROWS_PER_TASK
-    blocks, calm_rows = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("rows")))).first()
+    if_calm = F.when(~is_crowded, F.col("rows"))
+    blocks, calm_rows = loads.agg(F.count_if(is_crowded), F.sum(if_calm)).first()
     crowded = Measured(loads.where(is_crowded).select("block"), blocks, blocks * _BLOCK_ID_BYTES)
     return crowded, int(calm_rows or 0)
 
@@ -168,13 +169,15 @@ class _Parts:
         for axis, (low, high) in zip((self.events.lon, self.events.lat), self.extents):
             middle = low / 2 + high / 2
             code = code * 2 + (axis > np.where(middle < high, middle, low)[part])
-        numbers = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=4 * part[-1] + 4) > 0)])
+        in_use = np.bincount(code, minlength=4 * (part[-1] + 1)) > 0
+        numbers = np.concatenate([[0], np.cumsum(in_use)])
         return _Parts(self.events._replace(part=numbers[code]), self.duration), numbers[::4]
 
 
 def _count_bundle(bundle: pa.Table, limit: float, seconds: int) -> pa.Table:
     block, second, *rest = (bundle[name].to_numpy() for name in ("block", *_Events._fields[1:]))
-    events = _Events(np.unique(block, return_inverse=True)[1], second - second.min() + seconds, *rest)
+    _, part = np.unique(block, return_inverse=True)
+    events = _Events(part, second - second.min() + seconds, *rest)
     blocks = _Parts(events.take(events.weight > 0), duration=events.second.max() + seconds + 1)
 
     asking = np.flatnonzero(bundle["key"].is_valid())

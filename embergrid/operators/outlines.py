@@ -65,7 +65,7 @@ def _polygons(cells: DataFrame, step: float) -> DataFrame:
         texts = [_polygon_text(rings, step) for rings in polygons]
         return pd.DataFrame({"holes": [len(rings) - 1 for rings in polygons], "outline": texts})
 
-    return borders.select("region_id", trace("border").alias("shape")).select("region_id", "shape.*")
+    return borders.withColumn("shape", trace("border")).select("region_id", "shape.*")
 
 
 def _rings(sides: Iterable[list[int]]) -> Iterator[list[Corner]]:
@@ -125,4 +125,5 @@ def _with_lineage(regions: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame
         "successors": F.array(),
         "fate": F.when(F.col("z") == grid.time.span.last, "open").otherwise("vanishes"),
     }
-    return regions.withColumns({name: F.coalesce(name, value) for name, value in when_unlinked.items()})
+    filled = {name: F.coalesce(name, value) for name, value in when_unlinked.items()}
+    return regions.withColumns(filled)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import formats
+from embergrid.functions.formats import quoted
 from embergrid.functions.geometry import BOUNDS
-from embergrid.operators.projection import evaluate_once, quoted
+from embergrid.operators.projection import evaluate_once
 
 OnError = Literal["fail", "drop", "null"]
 

@@ -1,12 +1,9 @@
-"""Helpers for adding computed columns."""
+"""Adding computed columns without having Catalyst repeat their expressions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(column: str) -> str:
-    """A column name as it must be written inside SQL text."""
-    return "`" + column.replace("`", "``") + "`"
+from embergrid.functions.formats import quoted
 
 
 def evaluate_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -23,8 +23,9 @@ FEW_RECTANGLES = 2_000
 
 # The very smallest rectangles, up to this number, go to a coarser level and need none of their own.
 _STRAYS = 32
-# Every level costs a lookup per point, so rectangles of one size share a finer level as long as
-# that adds no more than SPARE_TILES rows, or one row per rectangle of the whole index.
+# Every level costs a lookup per point, so rectangles of one size share a finer level while they
+# need few tiles each, plus SPARE_TILES or one tile per rectangle of the whole index.
+_TILES_PER_RECTANGLE = 8
 SPARE_TILES = 40_000
 
 _NOT_INVERTED = "xmin <= xmax AND ymin <= ymax"
@@ -153,7 +154,8 @@ class RectangleIndex:
                 .where(F.col("level") >= own_level)
             )
             bounds = (F.col(name).alias(f"{name}_other") for name in BOUNDS)
-            return cover(visits).select("tile", own_level, F.col("box_id").alias("other_id"), *bounds)
+            other_id = F.col("box_id").alias("other_id")
+            return cover(visits).select("tile", own_level, other_id, *bounds)
 
         common = Box.from_columns().intersection(Box.from_columns("_other"))
         return (
@@ -178,22 +180,27 @@ def _size_classes(rectangles: DataFrame) -> list[_SizeClass]:
 
 def _choose_levels(classes: list[_SizeClass]) -> list[int]:
     """A level for each size class, given from small to large."""
+    levels = []
+    for level, members in _group_classes(classes):
+        # Finer tiles mean fewer candidates per point, so a group takes them while they are cheap.
+        while level and sum(size.most_tiles(level - 1) for size in members) <= SPARE_TILES:
+            level -= 1
+        levels += [level] * len(members)
+    return levels
+
+
+def _group_classes(classes: list[_SizeClass]) -> list[tuple[int, list[_SizeClass]]]:
+    """Runs of size classes that can share a level, each with the coarsest level that suits it."""
     total = sum(size.rectangles for size in classes)
     groups: list[tuple[int, list[_SizeClass]]] = []
     waiting: list[_SizeClass] = []
     for size in classes:
-        if groups and size.most_tiles(groups[-1][0]) <= max(SPARE_TILES, total) + 8 * size.rectangles:
+        budget = _TILES_PER_RECTANGLE * size.rectangles + max(SPARE_TILES, total)
+        if groups and size.most_tiles(groups[-1][0]) <= budget:
             groups[-1][1].append(size)
             continue
         waiting.append(size)
         if groups or sum(stray.rectangles for stray in waiting) > min(_STRAYS, total // 4):
             groups.append((min(size.bits + 1, TOP_LEVEL), waiting))
             waiting = []
-
-    levels = []
-    for level, members in groups:
-        # Finer tiles mean fewer candidates per point, so a group takes them while they are cheap.
-        while level and sum(size.most_tiles(level - 1) for size in members) <= SPARE_TILES:
-            level -= 1
-        levels += [level] * len(members)
-    return levels
+    return groups

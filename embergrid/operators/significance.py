@@ -29,7 +29,7 @@ def control_false_discoveries(scores: DataFrame, rate: float = 0.05) -> DataFram
     ranked = with_running_sum(distinct, [p], F.col("count"), "at_or_below", tested.rows)
     adjusted = p * tested.rows / F.col("at_or_below")
     q_values = with_running_min(ranked, [p.desc()], adjusted, "q_value", tested.rows)
-    lookup = tested._replace(frame=q_values.select(p, "q_value"))
+    lookup = tested.derive(q_values.select(p, "q_value"))
     return lookup_join(tested.frame, lookup, ["p_value"]).select(
         *tested.frame.columns, "q_value", (F.col("q_value") <= rate).alias("significant")
     )
@@ -74,7 +74,7 @@ def _trial_sums(cells: Measured, grid: Grid, trials: int, seed: int) -> DataFram
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(max(sizes[-1], 1)))))
         .withColumn("cell", F.pmod(F.xxhash64("id", "draw", F.lit(seed)), F.lit(grid.cells)))
     )
-    counts = cells._replace(frame=cells.frame.select(grid.cell_number().alias("cell"), "trips"))
+    counts = cells.derive(cells.frame.select(grid.cell_number().alias("cell"), "trips"))
     prefixes = (
         F.struct(
             F.lit(size).cast("long").alias("draws"),

@@ -1,7 +1,5 @@
 """Choosing and drawing zones from the pickups themselves."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,8 +27,8 @@ def best_zone_cover(points: DataFrame, zones: RectangleIndex, k: int = 10) -> Da
     picks: list[tuple[int, str, int, int]] = []
     covered = 0
     while len(picks) < k:
-        gains = count_points(uncovered, zones, F.col("weight")).where(F.col("pickups") > 0)
-        fresh = _sure_picks(gains.orderBy(F.desc("pickups"), "rectangle").take(_SHORTLIST))
+        ranked = _gains(uncovered, zones).orderBy(F.desc("pickups"), "rectangle")
+        fresh = _sure_picks(ranked.take(_SHORTLIST))
         if not fresh:
             break
         for zone in fresh[: k - len(picks)]:
@@ -47,9 +45,19 @@ def _merge_equivalent(points: DataFrame, zones: RectangleIndex) -> DataFrame:
     weight = F.count("*").alias("weight")
     if not zones.is_small:
         return points.groupBy("lon", "lat").agg(weight)
-    alike = zones.with_matches(points.select("lon", "lat")).groupBy(F.sort_array("matches"))
-    merged = alike.agg(F.first("lon").alias("lon"), F.first("lat").alias("lat"), weight)
-    return merged.select("lon", "lat", "weight")
+    return (
+        zones.with_matches(points.select("lon", "lat"))
+        .groupBy(F.sort_array("matches").alias("matches"))
+        .agg(F.first("lon").alias("lon"), F.first("lat").alias("lat"), weight)
+    )
+
+
+def _gains(merged: DataFrame, zones: RectangleIndex) -> DataFrame:
+    """The zones that hold some of the merged points, with their bounds and ``pickups``."""
+    if not zones.is_small:
+        return count_points(merged, zones, F.col("weight")).where(F.col("pickups") > 0)
+    per_zone = merged.select(F.explode("matches").alias("box_id"), "weight").groupBy("box_id")
+    return zones.describe(per_zone.agg(F.sum("weight").alias("pickups")), "rectangle", *BOUNDS)
 
 
 def _sure_picks(ranked: list[Row]) -> list[Row]:
@@ -107,17 +115,15 @@ def balanced_zones(cube: DataFrame, grid: Grid, one_in: int = 200) -> DataFrame:
     )
     district = [(halve(F.col(axis), middle) * 2**middle).alias(axis) for axis in ("x", "y")]
     districts = cells.groupBy(*district).agg(F.sum("trips").alias("trips"))
-    total = total_trips(districts)
-    too_full = districts.where(F.col("trips") * one_in > total).select(F.struct("x", "y").alias("at"))
-    busy_cells = cells.withColumn("at", F.struct(*district)).join(F.broadcast(too_full), "at", "semi")
-
-    leaves = (
-        _final_quarters(districts, range(middle, top), total / one_in),
-        _final_quarters(busy_cells, range(middle), total / one_in),
-    )
-    return reduce(DataFrame.union, leaves).withColumns(
-        {"x": F.col("x") + grid.x.first, "y": F.col("y") + grid.y.first}
-    )
+    most_trips = total_trips(districts) / one_in
+    too_full = districts.where(F.col("trips") > most_trips).select(F.struct("x", "y").alias("at"))
+    located = cells.withColumn("at", F.struct(*district))
+    busy_cells = located.join(F.broadcast(too_full), "at", "semi")
+
+    large = _final_quarters(districts, range(middle, top), most_trips)
+    small = _final_quarters(busy_cells, range(middle), most_trips)
+    corner = {"x": F.col("x") + grid.x.first, "y": F.col("y") + grid.y.first}
+    return large.union(small).withColumns(corner)
 
 
 def _final_quarters(counts: DataFrame, levels: range, most_trips: Column) -> DataFrame:

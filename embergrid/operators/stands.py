@@ -53,7 +53,8 @@ def nearest_stand(points: DataFrame, stands: DataFrame, reach: float, key: str)
     placed = points.select(key, "lon", "lat", F.expr(tile_of("lon", "lat", level)).alias("tile"))
     tile = F.expr(f"if(count IS NULL, tile, {tile_of('lon', 'lat', fine_level)})")
     placed = lookup_join(placed, crowded, ["tile"], "left").withColumn("tile", tile)
-    bids = lookup_join(placed, candidates, ["tile"], "left").withColumn("gap", _squared_gap("stand"))
+    bids = lookup_join(placed, candidates, ["tile"], "left")
+    bids = bids.withColumn("gap", _squared_gap("stand"))
     in_reach = F.col("gap") <= squared_radius(reach)
     return _best_bids(bids, candidates, key).select(
         key,
@@ -69,7 +70,8 @@ def _best_bids(bids: DataFrame, candidates: Measured, key: str) -> DataFrame:
         return bids.groupBy(key).agg(best).select(key, "best.*")
     rivals = F.broadcast(candidates.frame.toDF("rival_tile", "rival_id", "rival_lon", "rival_lat"))
     gap, rival_gap = F.col("gap"), _squared_gap("rival")
-    beats = F.when(F.col("rival_id") < F.col("stand_id"), rival_gap <= gap).otherwise(rival_gap < gap)
+    wins_ties = F.col("rival_id") < F.col("stand_id")
+    beats = F.when(wins_ties, rival_gap <= gap).otherwise(rival_gap < gap)
     return bids.join(rivals, (F.col("tile") == F.col("rival_tile")) & beats, "anti")
 
 
@@ -100,14 +102,14 @@ def _tiles_in_reach(stands: DataFrame, reach: float, level: int) -> DataFrame:
 
 def _possibly_nearest(tiles: DataFrame, level: int) -> DataFrame:
     """Drops a stand from a tile if another one is closer to every position in that tile."""
-    half_side = 2**level / UNITS_PER_DEGREE / 2
+    half_side = padded(2**level / UNITS_PER_DEGREE / 2)
     last_index = 2 ** (TOP_LEVEL - level) - 1
     offsets = [
         F.expr(f"abs({tile_center(index, level)} - {position})")
         for index, position in (("column", "stand_lon"), ("row", "stand_lat"))
     ]
-    least = squared_length(*(F.greatest(offset - padded(half_side), F.lit(0)) for offset in offsets))
-    most = squared_length(*(offset + padded(half_side) for offset in offsets))
+    least = squared_length(*(F.greatest(offset - half_side, F.lit(0)) for offset in offsets))
+    most = squared_length(*(offset + half_side for offset in offsets))
     # The outermost tiles stretch without end, so no distance to them is bounded.
     bounded = F.col("column").between(1, last_index - 1) & F.col("row").between(1, last_index - 1)
     sure = measured(tiles.groupBy("tile").agg(F.min(most).alias("sure_within")))

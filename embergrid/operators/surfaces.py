@@ -23,18 +23,10 @@ def kernel_density(points: DataFrame, nodes: Grid, bandwidth: float) -> DataFram
     """
     step = nodes.step
     reach = math.ceil(bandwidth / step - 0.5)
-    margin = reach + 1
-    corners = (
-        nodes.x.first - margin,
-        nodes.y.first - margin,
-        nodes.x.last + margin,
-        nodes.y.last + margin,
-    )
-    snapped = points_in_rectangle(points, [index * step for index in corners]).withColumns(
-        {axis: F.rint(F.col(name) / step).cast("int") for axis, name in (("x", "lon"), ("y", "lat"))}
-    )
+    snapped = points_in_rectangle(points, nodes.surroundings(reach + 1))
     gaps = {}
     for axis, name in (("x", "lon"), ("y", "lat")):
+        snapped = snapped.withColumn(axis, F.rint(F.col(name) / step).cast("int"))
         for offset in range(-reach, reach + 1):
             gap = ((F.col(axis) + offset) * step - F.col(name)) / bandwidth
             gaps[f"{axis}{offset + reach}"] = gap * gap

@@ -38,14 +38,14 @@ def cover(rectangles: DataFrame) -> DataFrame:
 
 
 def is_inner_tile() -> Column:
-    """Whether a row's tile lies strictly between the corner tiles of its rectangle, so within it."""
+    """Whether a row's tile lies within its rectangle: strictly between the corners' tiles."""
     left, bottom, right, top = tile_range()
     column, row = F.col("column"), F.col("row")
     return (left < column) & (column < right) & (bottom < row) & (row < top)
 
 
 def subdivide(rows: DataFrame, levels: int) -> DataFrame:
-    """Replaces each row's tile by the tiles, ``levels`` further down, that its rectangle touches."""
+    """Replaces each row's tile by those ``levels`` further down that its rectangle touches."""
     step = F.least("level", F.lit(levels))
     side, column, row = power_of_two(step), F.col("column"), F.col("row")
     children = Box(column * side, row * side, (column + 1) * side - 1, (row + 1) * side - 1)
@@ -86,20 +86,18 @@ class Tiled:
     def join(self, on_tiles: Callable[[Sequence[int]], DataFrame]) -> DataFrame:
         """Joins on ``tile`` with the rows that ``on_tiles`` lays out for some levels.
 
-        The smallest levels are broadcast for as long as they fit together, and only the others
-        are shuffled. A few huge rectangles thus never drag all points onto their few tiles.
+        The smallest levels are broadcast for as long as they fit together, and the others are
+        joined apart. A few huge rectangles thus never drag all points onto their few tiles.
         """
         sizes = self.rows_by_level or {TOP_LEVEL: 0}
-        broadcast, shuffled, total = [], [], 0
+        light, heavy, total = [], [], 0
         for level in sorted(sizes, key=sizes.get):
             total += sizes[level] * _TILE_ROW_BYTES
-            (broadcast if fits_broadcast(total) else shuffled).append(level)
+            (light if fits_broadcast(total) else heavy).append(level)
 
         parts = []
-        if broadcast:
-            rows = self.frame.where(F.col("level").isin(broadcast)) if shuffled else self.frame
-            parts.append(on_tiles(broadcast).join(F.broadcast(rows), "tile"))
-        if shuffled:
-            rows = self.frame.where(F.col("level").isin(shuffled))
-            parts.append(many_to_many_join(on_tiles(shuffled), rows, ["tile"]))
+        for levels in filter(None, [light, heavy]):
+            rows = self.frame.where(F.col("level").isin(levels))
+            size = sum(sizes[level] for level in levels) * _TILE_ROW_BYTES
+            parts.append(many_to_many_join(on_tiles(levels), rows, ["tile"], size))
         return reduce(DataFrame.unionByName, parts)

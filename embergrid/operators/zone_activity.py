@@ -4,6 +4,8 @@ Each analysis first counts events per zone and time slot inside the scanning tas
 shuffled or ordered afterwards depends on the calendar, not on how many events a zone holds.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,31 +94,11 @@ def peak_window(events: DataFrame, zones: RectangleIndex, seconds: int = HOUR_SE
     Counts per coarse slot bound every window from both sides, which rules out nearly all slots.
     Only the events around the remaining ones are shuffled by the second, a slot to a group.
     """
-    slot_seconds = -(-seconds // _SLOTS_PER_WINDOW)
+    slot_seconds = math.ceil(seconds / _SLOTS_PER_WINDOW)
     timed = events.select("lon", "lat", epoch_seconds(F.col("ts")).alias("second"))
     slot = F.floor(F.col("second") / slot_seconds)
-
-    def next_slots(count: int) -> Column:
-        frame = Window.partitionBy("box_id").orderBy("slot").rangeBetween(0, count - 1)
-        return F.sum("pickups").over(frame)
-
-    zone = Window.partitionBy("box_id")
-    promising = measured(
-        pickups_per_slot(timed, zones, slot=slot)
-        .select(
-            "*",
-            next_slots(seconds // slot_seconds).alias("at_least"),
-            next_slots(_SLOTS_PER_WINDOW + 1).alias("at_most"),
-        )
-        .select("*", F.max("at_least").over(zone).alias("bar"), F.sum("pickups").over(zone).alias("all"))
-        .where(F.col("at_most") >= F.col("bar"))
-        .select(
-            "box_id",
-            "all",
-            F.col("slot").alias("start_slot"),
-            F.explode(F.sequence("slot", F.col("slot") + _SLOTS_PER_WINDOW)).alias("slot"),
-        )
-    )
+    per_slot = pickups_per_slot(timed, zones, slot=slot)
+    promising = measured(_promising_slots(per_slot, whole_slots=seconds // slot_seconds))
     per_second = (
         lookup_join(zones.join(timed.withColumn("slot", slot)), promising, ["box_id", "slot"])
         .groupBy("box_id", "all", "start_slot", "second")
@@ -143,6 +125,23 @@ def peak_window(events: DataFrame, zones: RectangleIndex, seconds: int = HOUR_SE
     )
 
 
+def _promising_slots(per_slot: DataFrame, whole_slots: int) -> DataFrame:
+    """Each ``start_slot`` where a zone's peak may begin, with every ``slot`` that it may reach."""
+    zone = Window.partitionBy("box_id")
+
+    def next_slots(count: int) -> Column:
+        return F.sum("pickups").over(zone.orderBy("slot").rangeBetween(0, count - 1))
+
+    bounds = {"at_least": next_slots(whole_slots), "at_most": next_slots(_SLOTS_PER_WINDOW + 1)}
+    reached = F.explode(F.sequence("slot", F.col("slot") + _SLOTS_PER_WINDOW))
+    return (
+        per_slot.withColumns(bounds)
+        .withColumns({"bar": F.max("at_least").over(zone), "all": F.sum("pickups").over(zone)})
+        .where(F.col("at_most") >= F.col("bar"))
+        .select("box_id", "all", F.col("slot").alias("start_slot"), reached.alias("slot"))
+    )
+
+
 def daily_anomalies(
     events: DataFrame, zones: RectangleIndex, period: Period, spreads: float = 4.0
 ) -> DataFrame:

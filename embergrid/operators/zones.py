@@ -84,7 +84,7 @@ def smallest_zone(points: DataFrame, zones: DataFrame, key: str) -> DataFrame:
     index = RectangleIndex(with_position(distinct.frame, order, "size_rank", distinct.rows))
     texts = index.rectangles.select(F.col("size_rank").alias("first_match"), "rectangle")
     matched = index.with_first_match(points, key, "size_rank")
-    named = lookup_join(matched, distinct._replace(frame=texts), ["first_match"], "left")
+    named = lookup_join(matched, distinct.derive(texts), ["first_match"], "left")
     return named.select(*points.columns, "rectangle", F.col("match_count").alias("zone_count"))
 
 
@@ -95,7 +95,7 @@ def uncovered_cells(
     return (
         zones.with_first_match(events_in_grid(points, grid), key)
         .groupBy(*grid.axes)
-        .agg(F.count("*").alias("pickups"), F.count_if(F.col("match_count") == 0).alias("uncovered"))
+        .agg(F.count("*").alias("pickups"), F.expr("count_if(match_count = 0) AS uncovered"))
         .where(F.col("uncovered") > 0)
         .withColumn("uncovered_share", F.col("uncovered") / F.col("pickups"))
     )

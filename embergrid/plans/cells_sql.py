@@ -73,7 +73,8 @@ cube AS (SELECT x, y, dayofyear(ts)::INT AS z, count(*) AS trips FROM kept GROUP
 HOT_CELLS_HOUR_OF_WEEK = f"""
 WITH {KEPT},
 cube AS (
-  SELECT x, y, ((isodow(ts) - 1) * 24 + hour(ts))::INT AS z, count(*) AS trips FROM kept GROUP BY ALL),
+  SELECT x, y, ((isodow(ts) - 1) * 24 + hour(ts))::INT AS z, count(*) AS trips
+  FROM kept GROUP BY ALL),
 {gi_star("557928", z_apart="167")}
 SELECT z, (row_number() OVER (PARTITION BY z ORDER BY g_score DESC NULLS LAST, x, y))::INT AS rank,
        x, y, g_score
@@ -107,7 +108,8 @@ cube AS (SELECT source_file, x, y, day(ts)::INT AS z, count(*) AS trips FROM kep
 
 MONTHLY_TOP_OVERLAP = f"""
 WITH {SCORES_PER_FILE},
-tops AS (SELECT grp, list(concat_ws(' ', x, y, z)) AS cells FROM ranked WHERE rank <= 50 GROUP BY grp)
+tops AS (
+  SELECT grp, list(concat_ws(' ', x, y, z)) AS cells FROM ranked WHERE rank <= 50 GROUP BY grp)
 SELECT a.grp AS file_a, b.grp AS file_b, len(list_intersect(a.cells, b.cells))::INT AS shared_cells,
        shared_cells / len(list_distinct(a.cells || b.cells)) AS jaccard
 FROM tops a JOIN tops b ON a.grp < b.grp
@@ -123,7 +125,8 @@ FROM full_blocks LEFT JOIN stats ON true
 GI_STAR_FINE_GRID = f"""
 WITH {POINTS},
 cube AS (
-  SELECT x, y, floor(date_diff('second', TIMESTAMP '2011-10-01', ts) / 3600)::INT AS z, count(*) AS trips
+  SELECT x, y, floor(date_diff('second', TIMESTAMP '2011-10-01', ts) / 3600)::INT AS z,
+         count(*) AS trips
   FROM {in_study_area("points", "0.001")} WHERE z BETWEEN 0 AND 4391 GROUP BY ALL),
 {gi_star("1410714792")}
 {_WITH_SUMS}
@@ -161,8 +164,10 @@ dense AS (
                       range(-7450, -7369) AS i(x), range(4050, 4091) AS j(y))
   LEFT JOIN cube USING (day, x, y)),
 over_pairs AS (
-  SELECT a.day, count(*) AS pairs, sum(a.excess * b.excess) AS covariation, sum(a.v * b.v) AS products
-  FROM (SELECT * FROM dense, range(-1, 2) AS i(dx), range(-1, 2) AS j(dy) WHERE dx <> 0 OR dy <> 0) a
+  SELECT a.day, count(*) AS pairs, sum(a.excess * b.excess) AS covariation,
+         sum(a.v * b.v) AS products
+  FROM (SELECT * FROM dense, range(-1, 2) AS i(dx), range(-1, 2) AS j(dy)
+        WHERE dx <> 0 OR dy <> 0) a
   JOIN dense b ON a.day = b.day AND b.x = a.x + dx AND b.y = a.y + dy GROUP BY ALL),
 over_cells AS (
   SELECT day, sum(v)::BIGINT AS trips, sum(v * v) AS squares, sum(excess * excess) AS variation

@@ -25,7 +25,8 @@ def kernel_density(
 
 def heatmap_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup counts at eight zoom levels, as written to a table split by level."""
-    return write_heatmap(pickup_points(spark, data_dir), f"{scratch_folder(spark, 'heatmap')}/tiles")
+    output = f"{scratch_folder(spark, 'heatmap')}/tiles"
+    return write_heatmap(pickup_points(spark, data_dir), output)
 
 
 def nearby_pickup_counts(

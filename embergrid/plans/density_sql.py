@@ -3,7 +3,8 @@
 from embergrid.plans.inputs_sql import KEPT, POINTS, in_study_area
 
 _SQUARES = f"""{POINTS},
-squares AS (SELECT x, y, count(*) AS pickups FROM {in_study_area("points", "0.001")} GROUP BY ALL)"""
+squares AS (
+  SELECT x, y, count(*) AS pickups FROM {in_study_area("points", "0.001")} GROUP BY ALL)"""
 
 KERNEL_DENSITY = f"""
 WITH {POINTS},
@@ -39,7 +40,8 @@ WITH RECURSIVE {_SQUARES},
 nodes AS (SELECT *, row_number() OVER (ORDER BY x, y) AS node FROM squares),
 near AS (
   SELECT a.node, b.node AS other, b.pickups
-  FROM (SELECT * FROM nodes, range(-3, 4) AS i(dx), range(-3, 4) AS j(dy) WHERE dx * dx + dy * dy <= 9) a
+  FROM (SELECT * FROM nodes, range(-3, 4) AS i(dx), range(-3, 4) AS j(dy)
+        WHERE dx * dx + dy * dy <= 9) a
   JOIN nodes b ON b.x = a.x + dx AND b.y = a.y + dy),
 cores AS (
   SELECT node FROM near GROUP BY node
@@ -53,7 +55,8 @@ claims AS (
   SELECT near.node, min(origin) AS cluster FROM near JOIN reachable ON near.other = reachable.node
   GROUP BY ALL)
 SELECT a.x, a.y, a.pickups,
-       CASE WHEN a.node IN (FROM cores) THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS role,
+       CASE WHEN a.node IN (FROM cores) THEN 'core'
+            WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS role,
        b.x AS cluster_x, b.y AS cluster_y
 FROM nodes a LEFT JOIN claims ON a.node = claims.node LEFT JOIN nodes b ON b.node = cluster
 """
@@ -71,7 +74,8 @@ pointers AS (
 descent(x, y, peak_x, peak_y, hops) AS (
   SELECT x, y, x, y, 0 FROM pointers WHERE x = to_x AND y = to_y
   UNION ALL
-  SELECT p.x, p.y, peak_x, peak_y, hops + 1 FROM descent d JOIN pointers p ON to_x = d.x AND to_y = d.y
+  SELECT p.x, p.y, peak_x, peak_y, hops + 1
+  FROM descent d JOIN pointers p ON to_x = d.x AND to_y = d.y
   WHERE p.x <> to_x OR p.y <> to_y)
 SELECT * FROM heights JOIN descent USING (x, y)
 """
@@ -93,7 +97,9 @@ FROM free GROUP BY pick_no
 
 BALANCED_ZONES = f"""
 WITH RECURSIVE {POINTS},
-units AS (SELECT x AS ux, y AS uy, count(*) AS trips FROM {in_study_area("points", "0.0001")} GROUP BY ALL),
+units AS (
+  SELECT x AS ux, y AS uy, count(*) AS trips
+  FROM {in_study_area("points", "0.0001")} GROUP BY ALL),
 bar AS (SELECT sum(trips) / 200 AS most FROM units),
 placed(ux, uy, trips, x, y, side) AS (
   SELECT *, -745000, 405000, 8192 FROM units

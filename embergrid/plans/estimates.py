@@ -10,7 +10,9 @@ from embergrid.sources.tables import read_table
 from embergrid.streaming.feed import feed_events
 
 
-def approx_hot_geofences(spark: SparkSession, data_dir: str, tolerance: float = 0.0002) -> DataFrame:
+def approx_hot_geofences(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.0002
+) -> DataFrame:
     """The pickups in every geofence, with edges that are precise to about twenty metres."""
     fences = inputs.rectangles(spark, data_dir, "geofences").drop("rectangle")
     return estimates.snapped_counts(pickup_points(spark, data_dir), fences, tolerance)
@@ -37,6 +39,7 @@ def approx_zone_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_zone_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of the fares of the trips that start in each zone."""
-    paid = parse_number(pickup_points(spark, data_dir), "fare", "amount", "drop").where("amount > 0")
+    priced = parse_number(pickup_points(spark, data_dir), "fare", "amount", "drop")
+    paid = priced.where("amount > 0")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return estimates.quantiles_per_zone(paid, zone_index(spark, data_dir), "amount", quantiles)

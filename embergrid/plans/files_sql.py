@@ -41,7 +41,8 @@ SELECT rank, x, y, z FROM ranked WHERE rank <= 50
 INGEST_TRIP_FILES = f"""
 WITH {KEPT_LINES}
 SELECT file_name,
-       CASE WHEN lon IS NULL THEN 'bad_point' WHEN ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status,
+       CASE WHEN lon IS NULL THEN 'bad_point' WHEN ts IS NULL THEN 'bad_time'
+            ELSE 'ok' END AS status,
        ts AS pickup_ts, lon, lat
 FROM parsed
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.models import forecast
-from embergrid.operators import clusters, history, outlines
+from embergrid.operators import clusters, history, outlines, scan
 from embergrid.operators.getis_ord import gi_star
 from embergrid.plans.inputs import DAILY_GRID, STUDY_PERIOD, pickup_cube
 
@@ -32,7 +32,7 @@ def emerging_hot_spot_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest short surge around each place."""
-    return _in_days(history.space_time_scan(_daily_cube(spark, data_dir), DAILY_GRID))
+    return _in_days(scan.space_time_scan(_daily_cube(spark, data_dir), DAILY_GRID))
 
 
 def hot_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,10 @@ spreads AS (
          (183 * 182 * 371 - sum(t * (t - 1) * (2 * t + 5))) / 18 AS variance
   FROM (SELECT x, y, v, count(*) AS t FROM series GROUP BY ALL) GROUP BY ALL)
 SELECT x, y, trips, kendall_s,
-       CASE WHEN kendall_s = 0 THEN 0 ELSE (kendall_s - sign(kendall_s)) / sqrt(variance) END AS z_score,
-       CASE WHEN z_score >= 1.96 THEN 'rising' WHEN z_score <= -1.96 THEN 'falling' ELSE 'none' END AS trend
+       CASE WHEN kendall_s = 0 THEN 0
+            ELSE (kendall_s - sign(kendall_s)) / sqrt(variance) END AS z_score,
+       CASE WHEN z_score >= 1.96 THEN 'rising' WHEN z_score <= -1.96 THEN 'falling'
+            ELSE 'none' END AS trend
 FROM signs JOIN spreads USING (x, y)
 """
 
@@ -64,7 +66,8 @@ judged AS (
     USING (first_z, days))
 SELECT x, y, radius::INT AS radius, {_START} + first_z::INT AS first_day, days::INT AS days,
        observed, expected,
-       observed * ln(observed / expected) + (n - observed) * ln((n - observed) / (n - expected)) AS score
+       observed * ln(observed / expected)
+       + (n - observed) * ln((n - observed) / (n - expected)) AS score
 FROM judged WHERE observed > expected
 QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY score DESC, radius, days, first_z) = 1
 """

@@ -11,7 +11,7 @@ def number(text: str) -> str:
     trimmed = f"trim({text}, {_BLANKS})"
     value = f"TRY_CAST({trimmed} AS DOUBLE)"
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({trimmed}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({trimmed}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def time(text: str) -> str:
@@ -28,7 +28,8 @@ def with_numbers(source: str, text: str, *names: str) -> str:
         f"CASE WHEN list_count(fields) = {len(names)} THEN fields[{at + 1}] END AS {name}"
         for at, name in enumerate(names)
     )
-    return f"(SELECT * EXCLUDE (fields), {columns} FROM (SELECT *, [{fields}] AS fields FROM {source}))"
+    listed = f"SELECT *, [{fields}] AS fields FROM {source}"
+    return f"(SELECT * EXCLUDE (fields), {columns} FROM ({listed}))"
 
 
 def with_point(source: str, column: str, lon: str = "lon", lat: str = "lat") -> str:
@@ -46,7 +47,7 @@ def cell(coordinate: str, step: str = "0.01") -> str:
 
 
 def parsed(source: str = "trips") -> str:
-    """``parsed`` has all records with ``lon``, ``lat`` and ``ts``; ``points`` those with a place."""
+    """``parsed``: all records, with ``lon``, ``lat`` and ``ts``. ``points``: those with a place."""
     return f"""
 parsed AS (SELECT *, {time("pickup_time")} AS ts FROM {with_point(source, "pickup_point")}),
 points AS (SELECT * FROM parsed WHERE lon IS NOT NULL)"""
@@ -72,7 +73,8 @@ stats AS (
          sqrt(greatest(sum(trips::HUGEINT * trips) / n - m * m, 0)) AS s
   FROM grouped GROUP BY grp, n),
 blocks AS (
-  SELECT a.grp, a.x, a.y, a.z, a.trips, sum(b.trips)::BIGINT AS neighbor_trips, count(*) AS neighbors
+  SELECT a.grp, a.x, a.y, a.z, a.trips, sum(b.trips)::BIGINT AS neighbor_trips,
+         count(*) AS neighbors
   FROM (SELECT * FROM grouped, range(-1, 2) AS i(dx), range(-1, 2) AS j(dy)) a
   JOIN grouped b ON a.grp = b.grp AND b.x = a.x + a.dx AND b.y = a.y + a.dy
   WHERE abs(a.z - b.z) IN (0, 1, {z_apart})
@@ -82,8 +84,8 @@ scores AS (
             / nullif(s * sqrt((n * neighbors - neighbors * neighbors) / (n - 1)), 0) AS g_score
   FROM blocks JOIN stats USING (grp)),
 ranked AS (
-  SELECT *, (row_number() OVER (PARTITION BY grp ORDER BY g_score DESC NULLS LAST, x, y, z))::INT AS rank
-  FROM scores)"""
+  SELECT *, (row_number() OVER best_first)::INT AS rank FROM scores
+  WINDOW best_first AS (PARTITION BY grp ORDER BY g_score DESC NULLS LAST, x, y, z))"""
 
 
 def line_field(position: int) -> str:

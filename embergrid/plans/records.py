@@ -52,9 +52,9 @@ def bin_day_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its cell on both time axes, and whether that lies in the study grid."""
-    placed = cells.assign_cells(parsing.parse_events(inputs.trips(spark, data_dir), on_error="null"))
+    events = parsing.parse_events(inputs.trips(spark, data_dir), on_error="null")
     in_grid = F.coalesce(STUDY_GRID.contains(), F.lit(False)).alias("in_grid")
-    both_axes = cells.bin_time(placed, DAY_OF_YEAR, into="day_of_year")
+    both_axes = cells.bin_time(cells.assign_cells(events), DAY_OF_YEAR, into="day_of_year")
     return both_axes.select("trip_id", "x", "y", "z", "day_of_year", in_grid)
 
 

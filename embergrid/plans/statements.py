@@ -28,7 +28,7 @@ WITH parsed AS (
   SELECT rectangle, x, y, z, count(*) AS pickups
   FROM (SELECT lon, lat, x, y, z, explode(tiles) AS tile FROM pickups)
   JOIN (SELECT rectangle, box, explode(tiles) AS tile FROM boxes) USING (tile)
-  WHERE box_contains(box, lon, lat)
+  WHERE box_contains(box, struct(lon, lat))
   GROUP BY rectangle, x, y, z
 ), cube AS (
   SELECT x, y, z, double(count(*)) AS trips FROM pickups GROUP BY x, y, z

@@ -5,7 +5,8 @@ from embergrid.plans.inputs_sql import BOXES, HOLDS, POINTS, with_point
 _CORRECTED = """
 winners AS (
   SELECT * FROM trip_fixes WHERE trip_id IS NOT NULL AND action IN ('upsert', 'delete')
-  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY issued_at DESC NULLS LAST, fix_id DESC) = 1),
+  QUALIFY row_number() OVER (
+    PARTITION BY trip_id ORDER BY issued_at DESC NULLS LAST, fix_id DESC) = 1),
 corrected AS (
   SELECT trip_id, pickup_time, pickup_point, NULL::BIGINT AS fix_id
   FROM trips WHERE trip_id NOT IN (SELECT trip_id FROM winners)
@@ -17,7 +18,9 @@ MERGE_TRIP_FIXES = f"WITH {_CORRECTED} SELECT * FROM corrected"
 REFRESH_ZONE_COUNTS = f"""
 WITH {_CORRECTED}, {BOXES},
 versions AS (
-  SELECT pickup_point, false AS is_after FROM trips UNION ALL SELECT pickup_point, true FROM corrected)
+  SELECT pickup_point, false AS is_after FROM trips
+  UNION ALL
+  SELECT pickup_point, true FROM corrected)
 SELECT rectangle, sum(if(is_after, 0, listed))::BIGINT AS hotness_before,
        sum(if(is_after, listed, 0))::BIGINT AS hotness_after
 FROM boxes JOIN {with_point("versions", "pickup_point")} ON {HOLDS} GROUP BY ALL

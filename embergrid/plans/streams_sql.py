@@ -37,7 +37,8 @@ moments AS (SELECT x, y, ts, count(*) AS pickups FROM {in_study_area("on_time")}
 gaps AS (
   SELECT *, ts > lag(ts) OVER (PARTITION BY x, y ORDER BY ts) + INTERVAL 600 SECOND AS is_start
   FROM moments),
-numbered AS (SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY x, y ORDER BY ts) AS burst FROM gaps)
+numbered AS (
+  SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY x, y ORDER BY ts) AS burst FROM gaps)
 SELECT x, y, min(ts) AS first_ts, max(ts) AS last_ts, sum(pickups)::BIGINT AS pickups
 FROM numbered GROUP BY x, y, burst
 """
@@ -49,6 +50,7 @@ hours AS (
   FROM {in_study_area("on_time")} GROUP BY ALL)
 SELECT *, coalesce(sum(pickups) OVER (
   PARTITION BY x, y ORDER BY hour_start
-  RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0)::BIGINT AS previous_pickups
+  RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING
+), 0)::BIGINT AS previous_pickups
 FROM hours QUALIFY pickups >= 3 AND 6 * pickups > previous_pickups
 """

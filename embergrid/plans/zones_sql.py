@@ -5,10 +5,12 @@ from embergrid.plans.inputs_sql import BOXES, HOLDS, POINTS, time, with_bounds,
 _COUNTS = f"""{POINTS}, {BOXES},
 held AS (SELECT rectangle, count(*) AS pickups FROM boxes JOIN points ON {HOLDS} GROUP BY ALL),
 counts AS (
-  SELECT boxes.*, coalesce(held.pickups, 0) AS pickups FROM boxes LEFT JOIN held USING (rectangle))"""
+  SELECT boxes.*, coalesce(held.pickups, 0) AS pickups
+  FROM boxes LEFT JOIN held USING (rectangle))"""
 
 _EVENTS = f"""{POINTS}, {BOXES},
-zone_events AS (SELECT rectangle, listed, ts FROM boxes JOIN points ON {HOLDS} WHERE ts IS NOT NULL)"""
+zone_events AS (
+  SELECT rectangle, listed, ts FROM boxes JOIN points ON {HOLDS} WHERE ts IS NOT NULL)"""
 
 _WIDTH = "(least(a.xmax, b.xmax) - greatest(a.xmin, b.xmin))"
 _HEIGHT = "(least(a.ymax, b.ymax) - greatest(a.ymin, b.ymin))"
@@ -39,7 +41,8 @@ SORT_ZONES = f"{HOT_ZONES_ALL} WHERE pickups > 0"
 
 ZONE_DENSITY_RANKING = f"""
 WITH {_COUNTS},
-sized AS (SELECT *, (xmax - xmin) * (ymax - ymin) AS area FROM counts WHERE xmin < xmax AND ymin < ymax)
+sized AS (
+  SELECT *, (xmax - xmin) * (ymax - ymin) AS area FROM counts WHERE xmin < xmax AND ymin < ymax)
 SELECT rectangle, pickups, area, pickups / area AS density,
        (row_number() OVER (ORDER BY pickups / area DESC, rectangle))::INT AS rank
 FROM sized WHERE area > 0 AND isfinite(area)
@@ -74,7 +77,8 @@ shared AS (
   SELECT a.rectangle AS rectangle_a, b.rectangle AS rectangle_b, count(*) AS pickups
   FROM members a JOIN members b USING (trip_id) GROUP BY ALL),
 pairs AS (
-  SELECT a.rectangle AS rectangle_a, b.rectangle AS rectangle_b, {_WIDTH} * {_HEIGHT} AS overlap_area
+  SELECT a.rectangle AS rectangle_a, b.rectangle AS rectangle_b,
+         {_WIDTH} * {_HEIGHT} AS overlap_area
   FROM boxes a JOIN boxes b ON a.rectangle < b.rectangle AND {_WIDTH} >= 0 AND {_HEIGHT} >= 0)
 SELECT pairs.*, coalesce(pickups, 0) AS shared_pickups
 FROM pairs LEFT JOIN shared USING (rectangle_a, rectangle_b)
@@ -95,7 +99,8 @@ FROM sums, stats
 
 BEST_ZONE_COVER = f"""
 WITH RECURSIVE {POINTS}, {BOXES},
-members AS (SELECT trip_id, list(rectangle) AS holders FROM boxes JOIN points ON {HOLDS} GROUP BY ALL),
+members AS (
+  SELECT trip_id, list(rectangle) AS holders FROM boxes JOIN points ON {HOLDS} GROUP BY ALL),
 picks(pick_no, rectangle, new_pickups, covered, chosen) AS (
   SELECT 0, '', 0::BIGINT, 0::BIGINT, []::VARCHAR[]
   UNION ALL
@@ -133,7 +138,8 @@ FROM boxes JOIN moves ON {HOLDS} WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 
 TOP_ZONES_PER_DAY = f"""
 WITH {_EVENTS},
-daily AS (SELECT ts::DATE AS day, rectangle, sum(listed)::BIGINT AS hotness FROM zone_events GROUP BY ALL)
+daily AS (
+  SELECT ts::DATE AS day, rectangle, sum(listed)::BIGINT AS hotness FROM zone_events GROUP BY ALL)
 SELECT day, (row_number() OVER (PARTITION BY day ORDER BY hotness DESC, rectangle))::INT AS rank,
        rectangle, hotness
 FROM daily QUALIFY rank <= 5
@@ -144,7 +150,8 @@ WITH {_EVENTS},
 monthly AS (
   SELECT rectangle, date_trunc('month', ts)::DATE AS month, sum(listed)::BIGINT AS hotness
   FROM zone_events GROUP BY ALL)
-SELECT a.*, coalesce(b.hotness, 0) AS previous_hotness, (a.hotness - b.hotness) / b.hotness AS growth
+SELECT a.*, coalesce(b.hotness, 0) AS previous_hotness,
+       (a.hotness - b.hotness) / b.hotness AS growth
 FROM monthly a LEFT JOIN monthly b
   ON a.rectangle = b.rectangle AND a.month = b.month + INTERVAL 1 MONTH
 """
@@ -166,8 +173,10 @@ WITH {_EVENTS},
 calendar AS (SELECT rectangle, DATE '2011-10-01' + i::INT AS day FROM boxes, range(183) AS days(i)),
 daily AS (
   SELECT c.rectangle, day, count(ts) AS pickups
-  FROM calendar c LEFT JOIN zone_events e ON c.rectangle = e.rectangle AND ts::DATE = day GROUP BY ALL),
-centered AS (SELECT *, median(pickups) OVER (PARTITION BY rectangle, isodow(day)) AS usual FROM daily)
+  FROM calendar c LEFT JOIN zone_events e ON c.rectangle = e.rectangle AND ts::DATE = day
+  GROUP BY ALL),
+centered AS (
+  SELECT *, median(pickups) OVER (PARTITION BY rectangle, isodow(day)) AS usual FROM daily)
 SELECT *, median(abs(pickups - usual)) OVER (PARTITION BY rectangle, isodow(day)) AS spread,
        CASE WHEN pickups > usual THEN 'high' ELSE 'low' END AS direction
 FROM centered QUALIFY abs(pickups - usual) > 4 * greatest(spread, 1)

@@ -11,20 +11,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from embergrid.functions.formats import quoted
 from embergrid.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class Measured(NamedTuple):
-    """A checkpointed DataFrame and its size."""
+    """A DataFrame with upper bounds on its size."""
 
     frame: DataFrame
     rows: int
     bytes: int
 
+    def derive(self, frame: DataFrame) -> "Measured":
+        """The same bounds for a frame that has no more rows, and none that are much wider."""
+        return Measured(frame, self.rows, self.bytes)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, below the one named in ``spark.checkpoint.dir``.
@@ -64,14 +69,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def row_bytes(frame: DataFrame) -> Column:
     """About how much memory a row of ``frame`` takes in a hash table."""
-    size = F.lit(16 + 8 * len(frame.columns)).cast("long")
-    for field in frame.schema:
-        value = F.col(field.name)
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
-        elif isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(value), F.lit(0))
-    return size
+    fields = (_value_bytes(quoted(field.name), field.dataType) for field in frame.schema)
+    return F.expr(" + ".join(["16L", *fields]))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, (ArrayType, MapType)):
+        return _value_bytes(f"to_json({value})", StringType())
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    return "8"
 
 
 def measured(frame: DataFrame) -> Measured:

@@ -34,7 +34,7 @@ def source_files(trips: DataFrame) -> list[str]:
     return sorted(row.source_file for row in trips.select("source_file").distinct().collect())
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: list[str], **options: str) -> None:
-    """Overwrites a partitioned Parquet table whole, also where the session would keep partitions."""
+def replace_table(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrites all partitions of a Parquet table, whatever the session's overwrite mode."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.options(**options).partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path)

@@ -22,7 +22,8 @@ TRIP_FIELDS = (
 TRIP_SCHEMA = ", ".join(f"{field} string" for field in TRIP_FIELDS)
 LINE_SCHEMA = "line string"
 
-_TRIP_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Even a permissive parser fails on more than maxColumns fields, which a long remark can reach.
+_TRIP_FORMAT = {"sep": ";", "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 _RESULT_FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

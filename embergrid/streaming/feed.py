@@ -1,16 +1,17 @@
 """The live pickup feed: Parquet files of messages, some of which are delivered twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from embergrid.functions.clock import seconds_interval, to_instant
 from embergrid.functions.numeric import is_finite
 from embergrid.sources.tables import FEED_SCHEMA
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_feed(reader: DataStreamReader, folder: str) -> DataFrame:
     """The messages of the files that appear in ``folder``, as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(folder)
+    return reader.schema(FEED_SCHEMA).parquet(folder)
 
 
 def has_position() -> Column:

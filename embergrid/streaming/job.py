@@ -2,25 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from embergrid.sources.scratch import cached
 from embergrid.sources.snapshots import SnapshotStore
 
-# Used unless the caller's session sets them. RocksDB keeps state off the heap. Merging sessions
-# before the shuffle keeps a busy cell from sending all its messages to one task.
-_DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 class StreamJob(ABC):
     """Watches the folder ``source`` and keeps its outputs and checkpoints below ``folder``.
@@ -29,6 +18,9 @@ class StreamJob(ABC):
     every file still counts exactly once.
     """
 
+    # Settings that the job runs with, unless the caller's session has values of its own.
+    default_settings: ClassVar[dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, source: str, folder: str):
         self.spark = spark
         self.source = source
@@ -39,20 +31,25 @@ class StreamJob(ABC):
         """The job's answer for all input so far. It needs at least one finished batch."""
 
     @abstractmethod
-    def _outputs(self, session: SparkSession) -> dict[str, DataStreamWriter]:
+    def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, ready to start."""
 
-    def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Starts the job with a trigger such as ``processingTime="1 minute"``."""
-        queries = []
-        for name, writer in self._outputs(_stream_session(self.spark)).items():
-            writer = writer.option("checkpointLocation", self._checkpoint(name))
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
-        return queries
-
-    def catch_up(self) -> None:
-        """Processes the files that have arrived, and stops."""
-        queries = self.start(availableNow=True)
+    def start(self, max_files_per_batch: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        """Starts the job, with a trigger such as ``processingTime="1 minute"`` if one is given."""
+        reader = _stream_session(self.spark, self.default_settings).readStream
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        return self._start(reader, trigger)
+
+    def catch_up(self, more_to_come: bool = False) -> None:
+        """Processes the files that have arrived, and stops.
+
+        With ``more_to_come`` it saves the last, empty batch that closes windows; the next run
+        closes them.
+        """
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(not more_to_come)}
+        session = _stream_session(self.spark, self.default_settings | settings)
+        queries = self._start(session.readStream, {"availableNow": True})
         try:
             for query in queries:
                 query.awaitTermination()
@@ -60,6 +57,13 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _start(self, reader: DataStreamReader, trigger: dict[str, Any]) -> list[StreamingQuery]:
+        queries = []
+        for name, writer in self._outputs(reader).items():
+            writer = writer.option("checkpointLocation", self._checkpoint(name))
+            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        return queries
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
@@ -73,7 +77,7 @@ class StreamJob(ABC):
     def _publish(
         self, totals: DataFrame, name: str, finish: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataStreamWriter:
-        """Publishes the whole of an aggregate after each batch, so a repeated batch does no harm."""
+        """Publishes a whole aggregate after each batch, so a repeated batch does no harm."""
         store = SnapshotStore(self.spark, f"{self.folder}/{name}")
 
         def publish(batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +93,7 @@ class StreamJob(ABC):
         return SnapshotStore(self.spark, f"{self.folder}/{name}").current().table(name)
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
+def _stream_session(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
     """A copy of the session with streaming defaults, so that the caller's settings never change.
 
     State has one store per shuffle partition for good, and adaptive execution cannot merge them.
@@ -97,9 +101,9 @@ def _stream_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in {**_DEFAULT_SETTINGS, **partitions}.items():
+    for key, value in (defaults | partitions).items():
         session.conf.set(key, value)
     for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key) or key in _DEFAULT_SETTINGS:
+        if session.conf.isModifiable(key) or key.startswith("spark.sql.streaming.stateStore."):
             session.conf.set(key, value)
     return session

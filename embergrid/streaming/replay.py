@@ -1,10 +1,10 @@
 """Plays an archived table through a streaming job, to rebuild its outputs from history.
 
-The archive is delivered in waves, which bounds the size of a batch. After each wave the job
-catches up and stops, and for the next it resumes from its checkpoint.
+The archive is delivered in waves, which bounds the size of a batch and of its state. After each
+wave the job catches up and stops, and for the next it resumes from its checkpoint.
 """
 
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +12,40 @@ from pyspark.sql import functions as F
 from embergrid.functions.clock import epoch_seconds
 from embergrid.streaming.job import StreamJob
 
+# The size of a wave, for each core of the cluster.
+ROWS_PER_CORE = 500_000
 
-def replay_feed(messages: DataFrame, job: StreamJob, waves: int = 2) -> DataFrame:
+
+def replay_feed(messages: DataFrame, job: StreamJob, min_waves: int = 2) -> DataFrame:
     """Delivers feed messages in the order of ``received_at``, and returns the job's result."""
-    for wave in _in_waves(messages, epoch_seconds(F.col("received_at")), waves):
-        wave.write.mode("append").parquet(job.source)
-        job.catch_up()
-    return job.result()
+    waves = _cut_into_waves(messages, epoch_seconds(F.col("received_at")), min_waves)
+    return _deliver(waves, "parquet", job)
 
 
-def replay_lines(lines: DataFrame, job: StreamJob, waves: int = 2) -> DataFrame:
+def replay_lines(lines: DataFrame, job: StreamJob, min_waves: int = 2) -> DataFrame:
     """Delivers lines as text files, each ``file_name`` whole, and returns the job's result."""
-    for wave in _in_waves(lines, F.hash("file_name"), waves):
-        wave.select("line").write.mode("append").text(job.source)
-        job.catch_up()
+    waves = _cut_into_waves(lines, F.hash("file_name"), min_waves)
+    return _deliver([wave.select("line") for wave in waves], "text", job)
+
+
+def _deliver(waves: list[DataFrame], file_format: str, job: StreamJob) -> DataFrame:
+    for wave in waves:
+        wave.write.mode("append").format(file_format).save(job.source)
+        job.catch_up(more_to_come=wave is not waves[-1])
     return job.result()
 
 
-def _in_waves(rows: DataFrame, position: Column, waves: int) -> Iterator[DataFrame]:
-    """Cuts all rows into consecutive ranges of ``position`` of about equal size."""
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    remaining = rows
-    for cut in sorted(set(cuts or [])):
-        yield remaining.where(position <= cut)
+def _cut_into_waves(rows: DataFrame, position: Column, min_waves: int) -> list[DataFrame]:
+    """All rows, in consecutive ranges of ``position`` of about equal size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count = max(min_waves, math.ceil(rows.count() / (cores * ROWS_PER_CORE)))
+    if count <= 1:
+        return [rows]
+    shares = [wave / count for wave in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(position, shares, 10 * count)).first()[0] or []
+
+    waves, remaining = [], rows
+    for cut in sorted(set(cuts)):
+        waves.append(remaining.where(position <= cut))
         remaining = rows.where(position.isNull() | (position > cut))
-    yield remaining
+    return [*waves, remaining]

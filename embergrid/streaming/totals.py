@@ -6,7 +6,7 @@ in the state store, which is spread over all partitions and kept on disk.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from embergrid.grid import STUDY_GRID, Grid
 from embergrid.jobs.ingest import judge_lines
@@ -18,6 +18,14 @@ from embergrid.sources.text_files import LINE_SCHEMA
 from embergrid.streaming.feed import feed_events, has_position, read_feed
 from embergrid.streaming.job import StreamJob
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveCube(StreamJob):
     """The cube of all trip files that arrive in a folder, with a quarantine for bad lines."""
@@ -33,8 +41,8 @@ class LiveCube(StreamJob):
         """Each bad line with its ``file_name`` and ``reason``."""
         return self._appended("quarantine", "file_name string, line string, reason string")
 
-    def _outputs(self, session: SparkSession) -> dict[str, DataStreamWriter]:
-        lines = session.readStream.schema(LINE_SCHEMA).text(self.source)
+    def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
+        lines = reader.schema(LINE_SCHEMA).text(self.source)
         judged = judge_lines(lines.select(F.col("_metadata.file_name").alias("file_name"), "line"))
         status = F.col("status")
         bad = judged.where(status != "ok").select("file_name", "line", status.alias("reason"))
@@ -47,6 +55,8 @@ class LiveCube(StreamJob):
 class LiveHotZones(StreamJob):
     """The ``hotness`` of every zone that holds a pickup of the feed."""
 
+    default_settings = _STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, source: str, folder: str, zones: RectangleIndex):
         super().__init__(spark, source, folder)
         self._zones = zones
@@ -54,8 +64,8 @@ class LiveHotZones(StreamJob):
     def result(self) -> DataFrame:
         return self._published("hot_zones")
 
-    def _outputs(self, session: SparkSession) -> dict[str, DataStreamWriter]:
-        points = read_feed(session, self.source).where(has_position())
+    def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
+        points = read_feed(reader, self.source).where(has_position())
         once = points.select("message_id", "lon", "lat").dropDuplicates(["message_id"])
         # State is keyed by the text, since a new index of the same zones may number them anew.
         matches = self._zones.describe(self._zones.join(once), "rectangle", "listed")
@@ -66,6 +76,8 @@ class LiveHotZones(StreamJob):
 class LiveHotCells(StreamJob):
     """The ``k`` hottest cells of the feed by Gi*, scored afresh after every batch."""
 
+    default_settings = _STATE_ON_DISK
+
     def __init__(
         self,
         spark: SparkSession,
@@ -81,9 +93,9 @@ class LiveHotCells(StreamJob):
     def result(self) -> DataFrame:
         return self._published("hot_cells")
 
-    def _outputs(self, session: SparkSession) -> dict[str, DataStreamWriter]:
+    def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
         axes = self._grid.axes
-        events = events_in_grid(feed_events(read_feed(session, self.source)), self._grid)
+        events = events_in_grid(feed_events(read_feed(reader, self.source)), self._grid)
         once = events.select("message_id", *axes).dropDuplicates(["message_id"])
         cube = once.groupBy(*axes).agg(F.count("*").alias("trips"))
         return {"hot_cells": self._publish(cube, "hot_cells", self._hottest)}

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from embergrid.functions.clock import HOUR_SECONDS, from_instant, seconds_interval
 from embergrid.grid import STUDY_PLANE, Grid
@@ -23,7 +23,8 @@ class Lateness:
     Attributes:
         max_lag: between a message's pickup time and its arrival, either way. Messages beyond it
             are set aside.
-        disorder: by which the files may be out of the order of arrival.
+        disorder: by which the files may be out of the order of arrival. This is a promise about
+            the feed: the watermark may discard a message that breaks it.
     """
 
     max_lag: int = HOUR_SECONDS
@@ -31,7 +32,7 @@ class Lateness:
 
     @property
     def watermark_delay(self) -> int:
-        """A clock ``max_lag`` ahead can be followed by a message ``max_lag`` late; neither is lost."""
+        """Enough for a clock ``max_lag`` ahead to be followed by a message ``max_lag`` late."""
         return 2 * self.max_lag + self.disorder + 1
 
 
@@ -73,9 +74,9 @@ class WindowedJob(StreamJob):
     def _report(self, windows: DataFrame) -> DataFrame:
         """Turns rows of the aggregation into rows of :attr:`schema`."""
 
-    def _outputs(self, session: SparkSession) -> dict[str, DataStreamWriter]:
+    def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
         reason = set_aside_reason(self._lateness.max_lag)
-        messages = read_feed(session, self.source).withColumn("reason", reason)
+        messages = read_feed(reader, self.source).withColumn("reason", reason)
         usable = F.col("reason").isNull()
         events = feed_events(messages.where(usable)).select("message_id", "ts", "lon", "lat")
         windows = self._aggregate(once_in_event_time(events, self._lateness.watermark_delay))
@@ -122,6 +123,10 @@ class CellBursts(WindowedJob):
     """Each cell's spells of pickups that follow each other within ``max_gap`` seconds."""
 
     schema = "x int, y int, first_ts timestamp_ntz, last_ts timestamp_ntz, pickups bigint"
+    # Merging before the shuffle keeps a busy cell from sending all its messages to one task.
+    default_settings = {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
 
     def __init__(
         self,
@@ -193,9 +198,10 @@ class SurgeAlerts(WindowedJob):
     def _report(self, windows: DataFrame) -> DataFrame:
         pickups = F.col("pickups")
         previous = F.col("all_hours") - pickups
-        start = from_instant(F.col("window.end")) - seconds_interval(HOUR_SECONDS)
+        end = from_instant(F.col("window.end"))
+        hour_start = (end - seconds_interval(HOUR_SECONDS)).alias("hour_start")
         return (
             windows.where(pickups >= self._min_pickups)
             .where(pickups * self._past_hours > previous * self._factor)
-            .select("x", "y", start.alias("hour_start"), pickups, previous.alias("previous_pickups"))
+            .select("x", "y", hour_start, pickups, previous.alias("previous_pickups"))
         )

@@ -148,7 +148,9 @@ def _trip(dice: random.Random, trip_id: int) -> tuple:
 
 
 def _lines(dice: random.Random, trips: list[tuple]) -> list[tuple]:
-    lines = [(FILE_NAMES[0], text) for text in ("", "   ", "Z", ";;;;;;;;;;;;", "a;time;b;c;d;point")]
+    junk = ["", "   ", "Z", ";;;;;;;;;;;;", "a;time;b;c;d;point"]
+    endless = "a;2012-01-05 13:05:09;b;c;d;(-74.08,40.69)" + ";x" * 30_000
+    lines = [(FILE_NAMES[0], text) for text in [*junk, endless]]
     for _, file_name, *fields in trips:
         plain = [field or "" for field in fields]
         spellings = [
@@ -207,7 +209,7 @@ def _fixes(dice: random.Random) -> list[tuple]:
     fixes = [
         (
             fix_id,
-            dice.choice([11, 11, None, dice.randint(0, 40), dice.randint(0, 700), 5000 + fix_id % 7]),
+            dice.choice([11, 11, None, fix_id % 40, dice.randint(0, 700), 900 + fix_id % 7]),
             dice.choice([None, datetime(2012, 4, 1), datetime(2012, 4, 2)]),
             dice.choice(["upsert", "upsert", "upsert", "delete", "delete", "UPSERT", "undo", None]),
             _time(dice),

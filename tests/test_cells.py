@@ -1,6 +1,7 @@
 """Binning, the cube, its neighbourhoods and Gi*, on cases that can be worked out by hand."""
 
 import itertools
+import math
 import random
 from datetime import date, datetime
 
@@ -52,8 +53,8 @@ def test_positions_that_are_not_finite_fall_in_no_cell(spark):
 
 
 def test_time_axes_ignore_daylight_saving(spark):
-    skipped_hour = datetime(2012, 3, 11, 2, 30)
-    event = small_frame(spark, [(0.0, 0.0, skipped_hour)], "lon double, lat double, ts timestamp_ntz")
+    in_skipped_hour = (0.0, 0.0, datetime(2012, 3, 11, 2, 30))
+    event = small_frame(spark, [in_skipped_hour], "lon double, lat double, ts timestamp_ntz")
     march = Period(date(2012, 3, 1), date(2012, 3, 31))
     axes = (march.daily, march.hourly, HOUR_OF_WEEK)
     steps = [assign_cells(event, STUDY_PLANE.with_time(axis)).first().z for axis in axes]
@@ -115,7 +116,8 @@ def test_billions_of_trips_in_a_cell_do_not_overflow(spark):
 
 def test_groups_are_scored_alone_even_the_null_group(spark):
     rows = [(None, *cell) for cell in TINY_CUBE] + [("other", 0, 0, 1, 99)]
-    grouped = gi_star(small_frame(spark, rows, f"fleet string, {CUBE_SCHEMA}"), TINY_GRID, ["fleet"])
+    cubes = small_frame(spark, rows, f"fleet string, {CUBE_SCHEMA}")
+    grouped = gi_star(cubes, TINY_GRID, by=["fleet"])
     alone = gi_star(small_frame(spark, TINY_CUBE, CUBE_SCHEMA), TINY_GRID)
     assert_same_rows(grouped.where("fleet IS NULL").drop("fleet").collect(), alone.collect())
 
@@ -136,7 +138,7 @@ def test_neighbourhood_sums_equal_a_comparison_of_all_cells(spark, monkeypatch,
     counts = {tuple(dice.randint(-5, 5) for _ in "xyz"): dice.randint(1, 9) for _ in range(400)}
     expected = []
     for cell, trips in counts.items():
-        near = [n for other, n in counts.items() if all(abs(a - b) <= 1 for a, b in zip(cell, other))]
+        near = [n for other, n in counts.items() if math.dist(cell, other) < 2]
         expected.append((*cell, trips, sum(near), len(near)))
     cube = small_frame(spark, [row[:4] for row in expected], CUBE_SCHEMA)
     grid = Grid(1.0, Span(-5, 5), Span(-5, 5), TimeAxis(F.dayofmonth, Span(-5, 5)))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from embergrid.operators.estimates import frequent_points, preview_hot_cells
-from embergrid.plans import cells_sql, estimates, inputs
+from embergrid.plans import cells, cells_sql, estimates, inputs
 from embergrid.plans.inputs_sql import BOXES, HOLDS, POINTS, number, with_bounds
 from embergrid.plans.streams_sql import MESSAGES
 from tests.support import assert_same_rows, points_frame, rows_of, sql_rows
@@ -43,7 +43,6 @@ def assert_preview_is_accurate(preview, data_dir):
         score = exact[row.x, row.y, row.z]
         assert abs(row.g_estimate - score) <= 0.5 + 0.05 * abs(score)
         assert score >= best[-1] - 1 - 0.1 * abs(best[-1])
-    return [row.g_estimate for row in preview] == pytest.approx(best, rel=1e-9)
 
 
 def test_the_preview_of_hot_cells_is_accurate(spark, data_dir):
@@ -60,8 +59,10 @@ def test_a_sample_that_is_large_enough_is_used(spark, large_dir):
     copies = inputs.pickup_events(spark, large_dir).selectExpr(
         "lon", "lat", "ts", "explode(sequence(trip_id * 30, trip_id * 30 + 29)) AS copy"
     )
-    is_exact = assert_preview_is_accurate(preview_hot_cells(copies, "copy", 0.3).collect(), large_dir)
-    assert not is_exact
+    preview = preview_hot_cells(copies, "copy", 0.3).collect()
+    assert_preview_is_accurate(preview, large_dir)
+    exact_best = cells.top_cells(spark, large_dir).first().g_score
+    assert preview[0].g_estimate != pytest.approx(exact_best, rel=1e-9)
 
 
 def test_frequent_points_are_those_with_a_thousandth_of_the_pickups(spark, data_dir):

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from embergrid.cli import main, split_tasks
 from embergrid.jobs import backfill, ingest
@@ -24,7 +25,12 @@ GOOD_LINES = [
     "",
 ]
 BAD_LINES = ["a;2009-01-15 13:05:00;b", "a;yesterday;b;c;d;(-74.2,40.6)"]
-ZONE_LINES = ["-74.3,40.5,-74.1,40.7\tharbour", " -74,40.7,-73.9,40.8 ", "-74.3,40.5,-74.1,40.7", ""]
+ZONE_LINES = [
+    "-74.3,40.5,-74.1,40.7\tharbour",
+    " -74,40.7,-73.9,40.8 ",
+    "",
+    "-74.3,40.5,-74.1,40.7",
+]
 
 
 @pytest.fixture
@@ -70,7 +76,8 @@ def test_a_job_refuses_to_overwrite_its_input(spark, folder):
 def test_order_survives_several_part_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    counts = session.range(3000).selectExpr("concat(hash(id), ',\"\\\\,é') AS rectangle", "id AS hotness")
+    text = F.concat(F.hash("id"), F.lit(',"\\,é'))
+    counts = session.range(3000).select(text, "id").toDF("rectangle", "hotness")
     text_files.write_result(sort_zones(counts), str(tmp_path))
     assert len(list(tmp_path.glob("part-*"))) > 1
     read = text_files.read_numbered_result(spark, str(tmp_path), "rectangle string, hotness bigint")
@@ -138,7 +145,7 @@ def test_a_new_heat_map_leaves_no_level_of_the_old_one(spark, tmp_path):
     assert sorted(rows_of(tiles)) == [(0, -3, 0, 1, 1.0), (1, -2, 0, 1, 1.0)]
 
 
-def test_a_backfill_redoes_only_what_a_stop_left_unfinished(spark, small_dir, tmp_path, monkeypatch):
+def test_a_backfill_redoes_only_unfinished_files(spark, small_dir, tmp_path, monkeypatch):
     def stop_in_january(result, path):
         if "2012-01" in path:
             Path(path).mkdir()

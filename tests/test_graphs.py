@@ -67,7 +67,9 @@ def signed_area(ring):
 def test_a_hole_that_touches_the_outside_at_a_corner_is_a_ring_of_its_own(spark):
     (region,) = outlines_of(spark, "### #.# ##.")
     assert (region.cells, region.holes) == (7, 1)
-    assert region.outline == "POLYGON ((0 0, 3 0, 3 2, 2 2, 2 3, 0 3, 0 0), (1 1, 1 2, 2 2, 2 1, 1 1))"
+    assert region.outline == (
+        "POLYGON ((0 0, 3 0, 3 2, 2 2, 2 3, 0 3, 0 0), (1 1, 1 2, 2 2, 2 1, 1 1))"
+    )
 
 
 def test_outlines_of_random_pictures_are_simple_rings_around_exactly_their_cells(spark):

@@ -43,7 +43,7 @@ def test_a_key_that_is_hot_on_both_sides_yields_each_pair_once(spark, monkeypatc
     monkeypatch.setattr(joins, "PARTNERS_PER_SALT", 20)
     rows = spark.range(200).selectExpr("id DIV 190 AS key", "id")
     partners = spark.range(100).selectExpr("id DIV 95 AS key", "id AS partner")
-    joined = joins.many_to_many_join(rows, partners, ["key"])
+    joined = joins.many_to_many_join(rows, partners, ["key"], partner_bytes=2**40)
     assert_same_rows(joined.collect(), rows.join(partners, "key").collect())
 
 

@@ -17,7 +17,8 @@ MARCH = """(SELECT *, DATE '2011-10-01' + z::INT AS day
 
 
 def positions_in_grid(data_dir):
-    return np.array(sql_rows(data_dir, f"WITH {POINTS} SELECT lon, lat FROM {in_study_area('points')}"))
+    statement = f"WITH {POINTS} SELECT lon, lat FROM {in_study_area('points')}"
+    return np.array(sql_rows(data_dir, statement))
 
 
 def assert_good_centers(fitted, points):
@@ -115,6 +116,14 @@ def test_the_chance_of_a_hot_spot_beats_yesterday_on_held_out_days(request, spar
     assert np.square(probability - hot).sum() <= 0.8 * np.square(before - hot).sum()
 
 
+def test_one_wild_day_does_not_spoil_the_demand_forecast(spark, medium_dir):
+    stuck_clock = F.expr("if(x = -7409 AND y = 4068 AND z = 140, 1000000, trips)")
+    cube = inputs.pickup_cube(spark, medium_dir, inputs.DAILY_GRID).withColumn("trips", stuck_clock)
+    tested = forecast.forecast_demand(cube, inputs.DAILY_GRID, history.FIRST_TEST_DAY)
+    error_ratio = "sum(pow(predicted - actual, 2)) / sum(pow(baseline - actual, 2))"
+    assert tested.selectExpr(error_ratio).first()[0] <= 0.8
+
+
 @pytest.mark.parametrize("model", [forecast.forecast_demand, forecast.predict_hot_cells])
 def test_a_forecast_does_not_see_its_own_day_or_later_ones(spark, small_dir, model):
     changed_from = history.FIRST_TEST_DAY + 9
@@ -126,7 +135,8 @@ def test_a_forecast_does_not_see_its_own_day_or_later_ones(spark, small_dir, mod
         result = model(counts, inputs.DAILY_GRID, history.FIRST_TEST_DAY)
         return result.where(F.col("z") <= changed_from).select("x", "y", "z", result.columns[-1])
 
-    assert_same_rows(forecasts(cube.where(~later).union(moved)).collect(), forecasts(cube).collect())
+    other_future = cube.where(~later).union(moved)
+    assert_same_rows(forecasts(other_future).collect(), forecasts(cube).collect())
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,7 @@ def time_by_the_rules(text):
 
 def test_every_short_text_is_a_number_exactly_when_the_rules_say_so(spark):
     alphabet = "01-+.exXpdf \x00"
-    texts = ["".join(word) for size in range(5) for word in itertools.product(alphabet, repeat=size)]
+    texts = ["".join(word) for n in range(5) for word in itertools.product(alphabet, repeat=n)]
     texts += ["0x1p3", "-0X1P3", "1e400", "1e-400", "NaN", "inf", "1_000", "１２", "1١", "1 "]
     parsed = parse_number(texts_frame(spark, "text", texts), "text", "value", "null")
     assert dict(rows_of(parsed)) == {text: number_by_the_rules(text) for text in texts}
@@ -132,7 +132,8 @@ def test_sql_functions_bin_test_and_score(spark):
         """
         SELECT point_text('(1, 2)'), cell_x('(-73.985,40.76)'), cell_y('(-73.985,40.76)'),
                cell_z('2009-1-5 1:2:3'), cell_x('(1,NaN)'), rect_contains('0,0,2,2', '(2,0)'),
-               rect_contains('3,3,1,1', '(2,2)'), gi_star(12, 3, 48, 0.25, 0), gi_star(5, 1, 2, 1, 2)
+               rect_contains('3,3,1,1', '(2,2)'),
+               gi_star(12, 3, 48, 0.25, 0), gi_star(5, 1, 2, 1, 2)
         """
     ).first()
     assert tuple(row) == ("1, 2", -7399, 4075, 5, None, True, False, None, 2.0)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from embergrid.functions.geometry import BOUNDS
 from embergrid.operators import nearby
 from embergrid.operators.near_copies import near_copy_groups
 from embergrid.operators.stands import nearest_stand, stand_catchments
@@ -27,7 +28,8 @@ def test_nearby_counts_in_a_crowd_with_a_repeated_position(spark, monkeypatch, r
     events = small_frame(spark, rows, "id bigint, lon double, lat double, ts timestamp_ntz")
     close = np.square(lon - lon[:, None]) + np.square(lat - lat[:, None]) <= 0.000004
     expected = (close & (abs(second - second[:, None]) <= 300)).sum(axis=1) - 1
-    assert sorted(rows_of(nearby.nearby_counts(events, "id", 0.002, 300))) == list(enumerate(expected))
+    counted = nearby.nearby_counts(events, "id", 0.002, 300)
+    assert sorted(rows_of(counted)) == list(enumerate(expected))
 
 
 def test_the_nearest_of_many_equally_spaced_stands_is_the_first_by_id(spark):
@@ -56,7 +58,8 @@ def test_near_copy_groups_among_heaps_of_almost_linked_rectangles(spark):
     dice = random.Random(5)
     boxes = [(0, 0, 2, 1), (0, 0, 1, 1), (1, 0, 1, 5)]
     for _ in range(25):
-        x, y, width, height = dice.uniform(0, 6), dice.uniform(0, 6), *dice.choices([0.5, 1, 2], k=2)
+        x, y = dice.uniform(0, 6), dice.uniform(0, 6)
+        width, height = dice.choices([0.5, 1, 2], k=2)
         # A shift by a third of the width is where a link ends.
         for shift in dice.choices([0, width / 3, 2 * width / 3], k=24):
             corners = (x + shift, y, x + shift + width, y + height)
@@ -75,9 +78,7 @@ def test_near_copy_groups_among_heaps_of_almost_linked_rectangles(spark):
 
 
 def test_a_huge_heap_of_near_copies_is_never_paired_up(spark):
-    wobble = "id * 1e-9"
-    heap = spark.range(300_000).selectExpr(
-        "id", f"0.01 + {wobble} AS xmin", "0.01D AS ymin", f"1.02 + {wobble} AS xmax", "1.02D AS ymax"
-    )
+    bounds = ["0.01 + id * 1e-9", "0.01D", "1.02 + id * 1e-9", "1.02D"]
+    heap = spark.range(300_000).selectExpr("id", *bounds).toDF("id", *BOUNDS)
     groups = near_copy_groups(heap, "id").drop("id").distinct()
     assert rows_of(groups) == [(0, 300_000, 299_999)]

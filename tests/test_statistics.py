@@ -92,8 +92,8 @@ def test_each_kind_of_history_gets_its_class(spark):
 
 def test_every_place_is_classed_and_the_busiest_is_a_lasting_hot_spot(spark, medium_dir):
     classes = history.emerging_hot_spot_classes(spark, medium_dir).collect()
-    places = sql_rows(medium_dir, f"WITH {DAILY_CUBE} SELECT x, y, sum(trips) FROM cube GROUP BY ALL")
-    assert_same_rows([row[:3] for row in classes], places)
+    places = f"WITH {DAILY_CUBE} SELECT x, y, sum(trips) FROM cube GROUP BY ALL"
+    assert_same_rows([row[:3] for row in classes], sql_rows(medium_dir, places))
     busiest = max(classes, key=lambda row: row.trips)
     assert (busiest.kind, busiest.hot_days) == ("hot", 183)
     assert busiest.pattern in ("intensifying", "persistent", "diminishing")

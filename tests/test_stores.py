@@ -61,7 +61,8 @@ def test_the_cube_survives_a_stop_and_a_redelivery(spark, awkward_dir, tmp_path)
     assert restarted.load_table(trips) == others
     assert not restarted.load(first, trips)
     at_once = f"""
-    WITH {KEPT} SELECT x, y, ts::DATE, count(*), count(DISTINCT source_file) FROM kept GROUP BY ALL"""
+    WITH {KEPT}
+    SELECT x, y, ts::DATE, count(*), count(DISTINCT source_file) FROM kept GROUP BY ALL"""
     assert_same_rows(restarted.cube().collect(), sql_rows(awkward_dir, at_once))
 
 
@@ -76,9 +77,10 @@ def test_fixes_give_the_same_table_in_any_batches(spark, awkward_dir, tmp_path):
         table.merge(later[0])
     assert_same_rows(table.trips().collect(), before)
 
+    at_once = sql_rows(awkward_dir, stores_sql.MERGE_TRIP_FIXES)
     for batch in later:
         table.merge(batch)
-        assert_same_rows(table.trips().collect(), sql_rows(awkward_dir, stores_sql.MERGE_TRIP_FIXES))
+        assert_same_rows(table.trips().collect(), at_once)
     rejected = """
     SELECT DISTINCT *, if(trip_id IS NULL, 'no_trip_id', 'bad_action') FROM trip_fixes
     WHERE trip_id IS NULL OR action IS NULL OR action NOT IN ('upsert', 'delete')"""
@@ -101,7 +103,7 @@ def test_zone_counts_follow_fixes_in_any_batches(spark, awkward_dir, tmp_path):
 
 def test_a_range_query_reads_a_small_share_of_the_store(spark, medium_dir, tmp_path):
     events = inputs.pickup_events(spark, medium_dir)
-    store = TripStore(spark, str(tmp_path))
+    store = TripStore(spark, str(tmp_path / "store"))
     store.write(events)
     stored = store.query((-1e300, -1e300, 1e300, 1e300)).count()
     assert stored == events.count()

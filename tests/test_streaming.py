@@ -87,7 +87,11 @@ def test_a_straggler_joins_two_bursts_and_a_finished_burst_is_written_once(deliv
 
 
 def test_a_fast_clock_does_not_push_out_a_message_that_is_just_in_time(deliver, zones):
-    wild = [message(2, 10**9, lag=3600 - 10**9), message(3, -1, lag=3601), message(4, 0, 3600, None)]
+    wild = [
+        message(2, 10**9, lag=3600 - 10**9),
+        message(3, -1, lag=3601),
+        message(4, 0, lag=3600, lon=None),
+    ]
     deliver(ZoneWindows, [message(1, 7200, lag=-3600), *wild], zones)
     job = deliver(ZoneWindows, [message(5, 0, lag=3600), *wild], zones)
     starts = [start - 900 * back for start in (0, 7200) for back in range(4)]

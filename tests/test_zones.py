@@ -79,7 +79,8 @@ def test_the_index_finds_each_pair_exactly_once(spark, boxes, positions):
     held = [[name for name, box in enumerate(boxes) if holds(box, point)] for point in positions]
     joined = sorted((row.id, names[row.box_id]) for row in index.join(points).collect())
     assert joined == [(point, name) for point, holders in enumerate(held) for name in holders]
-    assert [sorted(row.matches) for row in sorted(index.with_matches(points, "name").collect())] == held
+    listed = sorted(index.with_matches(points, "name").collect())
+    assert [sorted(row.matches) for row in listed] == held
 
     touching = [
         [i, j]
@@ -91,7 +92,8 @@ def test_the_index_finds_each_pair_exactly_once(spark, boxes, positions):
 
 
 def test_points_may_have_columns_named_like_those_of_the_index(spark):
-    points = small_frame(spark, [(1.0, 1.0, 7, "a")], "lon double, lat double, level int, tile string")
+    schema = "lon double, lat double, level int, tile string"
+    points = small_frame(spark, [(1.0, 1.0, 7, "a")], schema)
     index = RectangleIndex(boxes_frame(spark, [(0, 0, 2, 2)]))
     assert rows_of(index.describe(index.join(points), "name")) == [(1.0, 1.0, 7, "a", 0)]
 
@@ -108,7 +110,8 @@ def test_counts_stay_exact_when_crowded_tiles_are_split_to_the_bottom(spark, mon
 
     boxes = [(at_any_scale(), at_any_scale(), at_any_scale() + 0.005, 0.01) for _ in range(150)]
     positions = [(at_any_scale(), at_any_scale()) for _ in range(600)] + [boxes[0][:2]] * 300
-    counted = count_points(points_frame(spark, positions), RectangleIndex(boxes_frame(spark, boxes)))
+    index = RectangleIndex(boxes_frame(spark, boxes))
+    counted = count_points(points_frame(spark, positions), index)
     expected = {name: sum(holds(box, p) for p in positions) for name, box in enumerate(boxes)}
     assert dict(rows_of(counted.select("name", "pickups"))) == expected
 

@@ -36,7 +36,7 @@ def trip_quality(trips: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
         assign_cells(parse_events(trips, on_error="null"), grid)
         .groupBy(
             "source_file",
-            _digest([name for name in trips.columns if name not in ("trip_id", "source_file")]),
+            *_fingerprint([name for name in trips.columns if name != "trip_id"]),
             fate.alias("fate"),
             ((F.col("lon") == 0) & (F.col("lat") == 0)).alias("at_origin"),
             (~F.col("source_file").contains(month)).alias("other_month"),
@@ -56,13 +56,14 @@ def trip_quality(trips: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
     )
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    """SHA-256 of the texts, so that 32 bytes are shuffled in place of a record of any length.
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits that are shuffled in place of a record of any length.
 
-    The lengths go first. They keep the fields apart, and tell null from the empty text.
+    Among a trillion different records, the chance that any two agree is about 1e-15. The hash
+    skips nulls, so which fields are null is hashed as well.
     """
-    lengths = (F.coalesce(F.octet_length(name), F.lit(-1)) for name in columns)
-    return F.unhex(F.sha2(F.concat_ws(";", *lengths, *columns), 256)).alias("digest")
+    nulls = [F.isnull(name) for name in columns]
+    return [F.xxhash64(F.lit(half), *nulls, *columns).alias(f"half_{half}") for half in (1, 2)]
 
 
 def validate_rectangles(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

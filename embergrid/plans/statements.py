@@ -7,22 +7,24 @@ from embergrid.grid import STUDY_GRID
 from embergrid.plans import inputs
 from embergrid.sources.tables import read_table
 
-# Each `inline(array(...))` keeps Catalyst from copying a parser into every filter after it.
+# Each `inline(array(...))` keeps Catalyst from copying an expression into every filter after it.
+# A nameless box around the world counts each pickup once, so one scan also yields the cube.
 _ZONE_CELL_SCORES = """
-WITH parsed AS (
-  SELECT parse_point(pickup_point) AS point, cell_z(pickup_time) AS day FROM {trips}
-), placed AS (
-  SELECT lon, lat, cell_index(lon) AS x, cell_index(lat) AS y, z
-  FROM parsed
+WITH points AS (
+  SELECT lon, lat, pickup_time
+  FROM (SELECT parse_point(pickup_point) AS point, pickup_time FROM {trips})
     LATERAL VIEW inline(array(point)) AS lon, lat
-    LATERAL VIEW inline(array(struct(day))) AS z
 ), pickups AS (
-  SELECT *, point_tiles(lon, lat) AS tiles FROM placed
-  WHERE x >= {x_first} AND x <= {x_last} AND y >= {y_first} AND y <= {y_last} AND z IS NOT NULL
+  SELECT lon, lat, x, y, z, point_tiles(lon, lat) AS tiles
+  FROM (SELECT *, cell_index(lon) AS i, cell_index(lat) AS j, cell_z(pickup_time) AS k FROM points)
+    LATERAL VIEW inline(array(struct(i, j, k))) AS x, y, z
+  WHERE x BETWEEN {x_first} AND {x_last} AND y BETWEEN {y_first} AND {y_last} AND z IS NOT NULL
 ), boxes AS (
   SELECT rectangle, box, box_tiles(box) AS tiles
   FROM (SELECT rectangle, parse_rectangle(rectangle) AS bounds
-        FROM (SELECT DISTINCT rectangle FROM {zones}))
+        FROM (SELECT DISTINCT rectangle FROM {zones})
+        UNION ALL
+        SELECT NULL, make_rectangle(-180, -90, 180, 90))
     LATERAL VIEW inline(array(struct(bounds))) AS box
 ), zone_cells AS (
   SELECT rectangle, x, y, z, count(*) AS pickups
@@ -31,7 +33,9 @@ WITH parsed AS (
   WHERE box_contains(box, struct(lon, lat))
   GROUP BY rectangle, x, y, z
 ), cube AS (
-  SELECT x, y, z, double(count(*)) AS trips FROM pickups GROUP BY x, y, z
+  SELECT x, y, z, double(sum(if(rectangle IS NULL, pickups, 0))) AS trips
+  FROM zone_cells
+  GROUP BY x, y, z
 ), stats AS (
   SELECT sum(trips) / {cells} AS mean,
          sqrt(greatest(sum(trips * trips) / {cells} - pow(sum(trips) / {cells}, 2), 0)) AS std
@@ -50,6 +54,7 @@ WITH parsed AS (
 SELECT rectangle, sum(pickups) AS pickups, max(g) AS max_g
 FROM zone_cells JOIN scores USING (x, y, z)
 GROUP BY rectangle
+HAVING count(rectangle) > 0
 """
 
 _TAGGED_TRIPS = """

@@ -11,6 +11,10 @@ from embergrid.sources.tables import read_table
 from tests.support import final_plan
 
 
+def trip_scans(frame):
+    return len(re.findall("FileScan.*_point", final_plan(frame)))
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -32,7 +36,11 @@ from tests.support import final_plan
     ],
 )
 def test_branches_share_one_scan_of_the_trips(spark, small_dir, plan):
-    assert final_plan(plan(spark, small_dir)).count("FileScan") == 1
+    assert trip_scans(plan(spark, small_dir)) == 1
+
+
+def test_the_sql_analysis_scans_the_trips_once_when_they_outweigh_the_zones(spark, large_dir):
+    assert trip_scans(statements.sql_zone_cell_scores(spark, large_dir)) == 1
 
 
 def test_the_cell_ranking_reads_two_columns_and_parses_each_once_in_the_jvm(spark, small_dir):

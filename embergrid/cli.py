@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from embergrid.jobs.tasks import ANALYSES, Task, TaskError, run_tasks
@@ -41,4 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TaskError as error:
         print(f"embergrid: {error}", file=sys.stderr)
         return 2
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        complaint = error.getMessageParameters()["errorMessage"]
+        print(f"embergrid: {complaint} (--on-error drop skips such lines)", file=sys.stderr)
+        return 1
     return 0

@@ -74,7 +74,10 @@ class CorrectedTrips:
 
 
 class ZoneCountStore:
-    """The stored ``hotness`` of every zone with a pickup, over uncorrected trips plus fixes."""
+    """The stored ``hotness`` of every zone with a pickup, over uncorrected trips plus fixes.
+
+    A store belongs to one table of trips and one set of zones. If either changes, start a new one.
+    """
 
     def __init__(self, path: str, trips: DataFrame, zones: RectangleIndex):
         self._store = SnapshotStore(trips.sparkSession, path)

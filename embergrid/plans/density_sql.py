@@ -110,3 +110,6 @@ placed(ux, uy, trips, x, y, side) AS (
 SELECT x, y, side, sum(trips)::BIGINT AS pickups FROM placed, bar
 GROUP BY x, y, side, most HAVING pickups <= most OR side = 1
 """
+
+# What the centres and the mixture are fitted to.
+POSITIONS_IN_GRID = f"WITH {POINTS} SELECT lon, lat FROM {in_study_area('points')}"

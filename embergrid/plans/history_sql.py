@@ -4,16 +4,16 @@ from embergrid.plans.inputs_sql import KEPT, gi_star
 
 _START = "DATE '2011-10-01'"
 
-DAILY_CUBE = f"""{KEPT},
+_DAILY_CUBE = f"""{KEPT},
 cube AS (
   SELECT x, y, (ts::DATE - {_START})::INT AS z, count(*) AS trips
   FROM kept WHERE z BETWEEN 0 AND 182 GROUP BY ALL)"""
 
-HOT_DAILY_CELLS = f"""{DAILY_CUBE}, {gi_star("607743")},
+_HOT_DAILY_CELLS = f"""{_DAILY_CUBE}, {gi_star("607743")},
 hot AS (SELECT x, y, z, trips, g_score FROM scores WHERE g_score >= 1.96)"""
 
 CELL_TRENDS = f"""
-WITH {DAILY_CUBE},
+WITH {_DAILY_CUBE},
 series AS (
   SELECT x, y, z, coalesce(trips, 0) AS v
   FROM (SELECT * FROM (SELECT DISTINCT x, y FROM cube), range(183) AS days(z))
@@ -34,7 +34,7 @@ FROM signs JOIN spreads USING (x, y)
 """
 
 HOT_STREAKS = f"""
-WITH {HOT_DAILY_CELLS},
+WITH {_HOT_DAILY_CELLS},
 starts AS (SELECT * FROM hot a ANTI JOIN hot b ON a.x = b.x AND a.y = b.y AND a.z = b.z + 1),
 marked AS (
   SELECT hot.*, max(starts.z) AS first_z FROM hot JOIN starts USING (x, y)
@@ -45,7 +45,7 @@ FROM marked GROUP BY x, y, first_z
 """
 
 SPACE_TIME_SCAN = f"""
-WITH {DAILY_CUBE},
+WITH {_DAILY_CUBE},
 squares AS (
   SELECT c.x, c.y, radius, z, sum(trips) AS trips
   FROM (SELECT * FROM (SELECT DISTINCT x, y FROM cube),
@@ -73,7 +73,7 @@ QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY score DESC, radius, days,
 """
 
 HOT_REGIONS = f"""
-WITH RECURSIVE {HOT_DAILY_CELLS},
+WITH RECURSIVE {_HOT_DAILY_CELLS},
 nodes AS (SELECT *, row_number() OVER (ORDER BY z, x, y) AS node FROM hot),
 edges AS (
   SELECT a.node, b.node AS other FROM nodes a JOIN nodes b
@@ -88,3 +88,27 @@ SELECT {_START} + min(z) AS first_day, arg_min(x, node) AS x, arg_min(y, node) A
 FROM nodes JOIN (SELECT node, min(origin) AS region FROM reachable GROUP BY ALL) USING (node)
 GROUP BY region
 """
+
+_TEST_DAYS = f"""(
+  SELECT *, {_START} + z::INT AS day
+  FROM (SELECT DISTINCT x, y FROM cube WHERE z < 152), range(152, 183) AS march(z))"""
+
+# The rows and the known columns of the two forecasts.
+DEMAND_ON_TEST_DAYS = f"""
+WITH {_DAILY_CUBE}
+SELECT t.x, t.y, day, coalesce(now.trips, 0) AS actual, coalesce(before.trips, 0) AS baseline
+FROM {_TEST_DAYS} t
+LEFT JOIN cube now ON (now.x, now.y, now.z) = (t.x, t.y, t.z)
+LEFT JOIN cube before ON (before.x, before.y, before.z + 7) = (t.x, t.y, t.z)
+"""
+
+HOT_ON_TEST_DAYS = f"""
+WITH {_DAILY_CUBE}, {gi_star("3321", group="z")},
+spots AS (SELECT [x, y, z] FROM scores WHERE g_score >= 1.96)
+SELECT x, y, day, [x, y, z] IN (FROM spots) AS hot, [x, y, z - 1] IN (FROM spots) AS hot_before
+FROM {_TEST_DAYS}
+"""
+
+# What the classes of places, and the outlines of hot regions, must account for.
+TRIPS_PER_PLACE = f"WITH {_DAILY_CUBE} SELECT x, y, sum(trips) AS trips FROM cube GROUP BY ALL"
+HOT_CELL_TOTALS = f"WITH {_HOT_DAILY_CELLS} SELECT count(*) AS cells, sum(trips) AS trips FROM hot"

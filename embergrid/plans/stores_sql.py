@@ -1,6 +1,6 @@
 """The results of :mod:`embergrid.plans.stores`, stated in DuckDB SQL."""
 
-from embergrid.plans.inputs_sql import BOXES, HOLDS, POINTS, with_point
+from embergrid.plans.inputs_sql import BOXES, HOLDS, KEPT, POINTS, with_point
 
 _CORRECTED = """
 winners AS (
@@ -35,3 +35,15 @@ queries(query_no, xmin, ymin, xmax, ymax, first_day, last_day) AS (VALUES
 SELECT query_no, trip_id, ts AS pickup_ts, lon, lat FROM queries JOIN points ON {HOLDS}
 WHERE ts IS NOT NULL AND (first_day IS NULL OR ts::DATE BETWEEN first_day AND last_day)
 """
+
+REJECTED_FIXES = """
+SELECT DISTINCT *, if(trip_id IS NULL, 'no_trip_id', 'bad_action') AS reason FROM trip_fixes
+WHERE trip_id IS NULL OR action IS NULL OR action NOT IN ('upsert', 'delete')
+"""
+
+# What a cube store holds once every source file is loaded.
+DAILY_CELL_COUNTS = f"""
+WITH {KEPT}
+SELECT x, y, ts::DATE AS day, count(*) AS trips, count(DISTINCT source_file)::INT AS files
+FROM kept GROUP BY ALL
+"""

@@ -78,7 +78,7 @@ shared AS (
   FROM members a JOIN members b USING (trip_id) GROUP BY ALL),
 pairs AS (
   SELECT a.rectangle AS rectangle_a, b.rectangle AS rectangle_b,
-         {_WIDTH} * {_HEIGHT} AS overlap_area
+         if(least({_WIDTH}, {_HEIGHT}) = 0, 0, {_WIDTH} * {_HEIGHT}) AS overlap_area
   FROM boxes a JOIN boxes b ON a.rectangle < b.rectangle AND {_WIDTH} >= 0 AND {_HEIGHT} >= 0)
 SELECT pairs.*, coalesce(pickups, 0) AS shared_pickups
 FROM pairs LEFT JOIN shared USING (rectangle_a, rectangle_b)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,12 @@ class StreamJob(ABC):
 
     def _start(self, reader: DataStreamReader, trigger: dict[str, Any]) -> list[StreamingQuery]:
         queries = []
-        for name, writer in self._outputs(reader).items():
-            writer = writer.option("checkpointLocation", self._checkpoint(name))
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        with ExitStack() as if_one_fails:
+            for name, writer in self._outputs(reader).items():
+                writer = writer.option("checkpointLocation", self._checkpoint(name))
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
+                if_one_fails.callback(queries[-1].stop)
+            if_one_fails.pop_all()
         return queries
 
     def _checkpoint(self, name: str) -> str:
@@ -79,13 +83,15 @@ class StreamJob(ABC):
     ) -> DataStreamWriter:
         """Publishes a whole aggregate after each batch, so a repeated batch does no harm."""
         store = SnapshotStore(self.spark, f"{self.folder}/{name}")
+        snapshot = store.latest()
 
         def publish(batch: DataFrame, batch_id: int) -> None:
+            nonlocal snapshot
             with cached(batch) as rows:
                 # Reads every partition once, which is what commits the batch's state.
                 rows.count()
                 table = finish(rows) if finish else rows
-                store.publish({name: table}, store.latest(), batch_id=batch_id)
+                snapshot = store.publish({name: table}, snapshot, batch_id=batch_id)
 
         return totals.writeStream.outputMode("complete").foreachBatch(publish)
 

@@ -81,13 +81,16 @@ ODD_RECTANGLES = [
     "0,0,1,1",
     "10,10,11,11",
     "4e9,-8e9,6e9,-6e9",
+    "-1e308,50,1e308,1e308",
+    "-1.7e308,60,1.7e308,60",
+    "1e-200,1e-200,2e-200,2e-200",
 ]
 FILE_NAMES = ["trips_2012-01.csv", "trips_2012-02.csv", "../up/a b%20*.csv", "_hidden", "", "año"]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    """The rows of every table, always the same."""
-    dice = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of every table; the same for the same seed."""
+    dice = random.Random(seed)
     trips = [_trip(dice, trip_id) for trip_id in range(-5, 700)]
     trips += [(1000 + at, *trip[1:]) for at, trip in enumerate(trips[:20])]
     return {

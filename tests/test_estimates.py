@@ -6,9 +6,7 @@ import numpy as np
 import pytest
 
 from embergrid.operators.estimates import frequent_points, preview_hot_cells
-from embergrid.plans import cells, cells_sql, estimates, inputs
-from embergrid.plans.inputs_sql import BOXES, HOLDS, POINTS, number, with_bounds
-from embergrid.plans.streams_sql import MESSAGES
+from embergrid.plans import cells, cells_sql, estimates, estimates_sql, inputs
 from tests.support import assert_same_rows, points_frame, rows_of, sql_rows
 
 
@@ -18,20 +16,10 @@ def data_dir(request):
 
 
 def test_geofence_estimates_lie_between_the_shrunk_and_the_grown_rectangle(spark, data_dir):
-    def counts(margin):
-        statement = f"""
-        WITH {POINTS},
-        fences AS (
-          SELECT fence_id, xmin - ({margin}) AS xmin, ymin - ({margin}) AS ymin,
-                 xmax + ({margin}) AS xmax, ymax + ({margin}) AS ymax
-          FROM {with_bounds("geofences")} f WHERE f.xmin <= f.xmax AND f.ymin <= f.ymax)
-        SELECT fence_id, count(lon) FROM fences LEFT JOIN points ON {HOLDS} GROUP BY ALL"""
-        return dict(sql_rows(data_dir, statement))
-
-    least, most = counts("-2e-4"), counts("2e-4")
+    ranges = {row[0]: row[1:] for row in sql_rows(data_dir, estimates_sql.GEOFENCE_COUNT_RANGES)}
     estimated = rows_of(estimates.approx_hot_geofences(spark, data_dir))
-    assert sorted(fence for fence, _ in estimated) == sorted(least)
-    assert all(least[fence] <= pickups <= most[fence] for fence, pickups in estimated)
+    assert sorted(fence for fence, _ in estimated) == sorted(ranges)
+    assert all(ranges[fence][0] <= pickups <= ranges[fence][1] for fence, pickups in estimated)
 
 
 def assert_preview_is_accurate(preview, data_dir):
@@ -66,11 +54,8 @@ def test_a_sample_that_is_large_enough_is_used(spark, large_dir):
 
 
 def test_frequent_points_are_those_with_a_thousandth_of_the_pickups(spark, data_dir):
-    statement = f"""
-    WITH {POINTS} SELECT lon + 0, lat + 0, count(*) FROM points
-    GROUP BY ALL HAVING count(*) * 1000 >= (SELECT count(*) FROM points)"""
     found = estimates.approx_frequent_points(spark, data_dir)
-    assert_same_rows(found.collect(), sql_rows(data_dir, statement))
+    assert_same_rows(found.collect(), sql_rows(data_dir, estimates_sql.FREQUENT_POSITIONS))
 
 
 @pytest.mark.parametrize("assumed_rows", [50_000, 5_000_000])
@@ -83,12 +68,7 @@ def test_frequent_points_from_a_sample_have_exact_counts(spark, assumed_rows):
 
 
 def test_cab_estimates_are_within_a_few_percent(spark, data_dir):
-    statement = f"""
-    WITH {MESSAGES}, {BOXES}
-    SELECT rectangle, coalesce(ts::DATE::VARCHAR, 'all'), count(DISTINCT cab_id)
-    FROM boxes JOIN messages ON {HOLDS} WHERE ts IS NOT NULL AND cab_id IS NOT NULL
-    GROUP BY rectangle, ROLLUP (ts::DATE)"""
-    exact = {row[:2]: row[2] for row in sql_rows(data_dir, statement)}
+    exact = {row[:2]: row[2] for row in sql_rows(data_dir, estimates_sql.CABS_PER_ZONE)}
     estimated = rows_of(estimates.approx_zone_cabs(spark, data_dir))
     assert sorted(row[:2] for row in estimated) == sorted(exact)
     for *key, cabs in estimated:
@@ -96,10 +76,8 @@ def test_cab_estimates_are_within_a_few_percent(spark, data_dir):
 
 
 def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, data_dir):
-    statement = f"""
-    WITH {POINTS}, {BOXES}, paid AS (SELECT lon, lat, {number("fare")} AS amount FROM points)
-    SELECT rectangle, list(amount) FROM boxes JOIN paid ON {HOLDS} WHERE amount > 0 GROUP BY ALL"""
-    exact = {zone: np.array(fares) for zone, fares in sql_rows(data_dir, statement)}
+    fares_per_zone = sql_rows(data_dir, estimates_sql.FARES_PER_ZONE)
+    exact = {zone: np.array(fares) for zone, fares in fares_per_zone}
     estimated = rows_of(estimates.approx_zone_fare_quantiles(spark, data_dir))
     assert sorted(row[:2] for row in estimated) == sorted((z, len(f)) for z, f in exact.items())
     for zone, trips, *values in estimated:

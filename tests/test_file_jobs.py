@@ -97,6 +97,12 @@ def test_the_command_line_reports_a_bad_task(spark, folder, capsys):
     assert "'coldcellanalysis' is no task name" in capsys.readouterr().err
 
 
+def test_the_command_line_reports_a_malformed_line(spark, folder, capsys):
+    words = ["hotzoneanalysis", f"{folder}/dirty.csv", f"{folder}/zones.csv"]
+    assert main([f"{folder}/out", *words]) == 1
+    assert "embergrid: Malformed point in pickup_point: null" in capsys.readouterr().err
+
+
 def test_only_whole_task_names_start_a_task():
     assert split_tasks(["hotcellanalysis", "hotcellanalysis/a b.csv", "HOTZONEANALYSIS"]) == [
         Task("hotcellanalysis", ("hotcellanalysis/a b.csv",)),

@@ -10,8 +10,7 @@ from embergrid.grid import Grid, Span, TimeAxis
 from embergrid.operators import components
 from embergrid.operators.clusters import peak_basins
 from embergrid.operators.outlines import region_outlines
-from embergrid.plans import history
-from embergrid.plans.history_sql import HOT_DAILY_CELLS
+from embergrid.plans import history, history_sql
 from embergrid.sources.scratch import small_frame
 from tests.support import rows_of, sql_rows
 
@@ -104,8 +103,7 @@ def test_regions_appear_split_merge_and_vanish(spark):
 
 def test_the_outlines_of_a_data_set_cover_its_hot_cells(spark, medium_dir):
     regions = history.hot_region_outlines(spark, medium_dir).collect()
-    totals = f"WITH {HOT_DAILY_CELLS} SELECT count(*), sum(trips) FROM hot"
-    [(cells, trips)] = sql_rows(medium_dir, totals)
+    [(cells, trips)] = sql_rows(medium_dir, history_sql.HOT_CELL_TOTALS)
     area = sum(signed_area(ring) for region in regions for ring in rings_of(region.outline))
     assert area == pytest.approx(cells * 0.01**2)
     assert sum(region.trips for region in regions) == trips

@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 from embergrid.models import forecast
 from embergrid.models.centers import fit_centers
 from embergrid.models.mixture import fit_mixture
-from embergrid.plans import cells, density, history, inputs
-from embergrid.plans.history_sql import DAILY_CUBE
-from embergrid.plans.inputs_sql import POINTS, gi_star, in_study_area
+from embergrid.plans import cells, density, density_sql, history, history_sql, inputs
 from tests.support import assert_same_rows, points_frame, rows_of, sql_rows
 
-MARCH = """(SELECT *, DATE '2011-10-01' + z::INT AS day
-            FROM (SELECT DISTINCT x, y FROM cube WHERE z < 152), range(152, 183) AS days(z))"""
-
 
 def positions_in_grid(data_dir):
-    statement = f"WITH {POINTS} SELECT lon, lat FROM {in_study_area('points')}"
-    return np.array(sql_rows(data_dir, statement))
+    return np.array(sql_rows(data_dir, density_sql.POSITIONS_IN_GRID))
 
 
 def assert_good_centers(fitted, points):
@@ -90,13 +84,9 @@ def test_no_component_collapses_onto_a_single_position(spark):
 @pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
 def test_the_demand_forecast_beats_last_week_on_held_out_days(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    facts = f"""
-    WITH {DAILY_CUBE}
-    SELECT m.x, m.y, day, coalesce(now.trips, 0), coalesce(before.trips, 0) FROM {MARCH} m
-    LEFT JOIN cube now ON (now.x, now.y, now.z) = (m.x, m.y, m.z)
-    LEFT JOIN cube before ON (before.x, before.y, before.z + 7) = (m.x, m.y, m.z)"""
+    facts = sql_rows(data_dir, history_sql.DEMAND_ON_TEST_DAYS)
     rows = rows_of(history.cell_demand_forecast(spark, data_dir))
-    assert_same_rows([row[:5] for row in rows], sql_rows(data_dir, facts))
+    assert_same_rows([row[:5] for row in rows], facts)
     actual, baseline, predicted = np.array([row[3:] for row in rows]).T
     assert predicted.min() >= 0
     assert np.square(predicted - actual).sum() <= 0.8 * np.square(baseline - actual).sum()
@@ -105,12 +95,9 @@ def test_the_demand_forecast_beats_last_week_on_held_out_days(request, spark, fo
 @pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
 def test_the_chance_of_a_hot_spot_beats_yesterday_on_held_out_days(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    facts = f"""
-    WITH {DAILY_CUBE}, {gi_star("3321", group="z")},
-    hot AS (SELECT [x, y, z] FROM scores WHERE g_score >= 1.96)
-    SELECT x, y, day, [x, y, z] IN (FROM hot), [x, y, z - 1] IN (FROM hot) FROM {MARCH}"""
+    facts = sql_rows(data_dir, history_sql.HOT_ON_TEST_DAYS)
     rows = rows_of(history.hot_cell_prediction(spark, data_dir))
-    assert_same_rows([row[:5] for row in rows], sql_rows(data_dir, facts))
+    assert_same_rows([row[:5] for row in rows], facts)
     hot, before, probability = np.array([row[3:] for row in rows]).T
     assert 0 <= probability.min() and probability.max() <= 1
     assert np.square(probability - hot).sum() <= 0.8 * np.square(before - hot).sum()

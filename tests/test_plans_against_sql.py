@@ -1,12 +1,10 @@
 """Every plan that has a SQL statement returns the same rows as DuckDB does for that statement."""
 
 import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from embergrid import plans
 from embergrid.operators import (
     components,
     joins,
@@ -16,23 +14,32 @@ from embergrid.operators import (
     range_count,
     rectangle_index,
 )
+from embergrid.plans.catalog import all_plans, main
 from tests.support import assert_same_rows, run_sql
 
-
-def _stated_plans() -> dict[str, tuple]:
-    """Each plan ``name`` for which the sibling module has a constant ``NAME``."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql"):
-            functions = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for constant, statement in vars(importlib.import_module(module.name)).items():
-                plan = functions.get(constant.lower())
-                if constant.isupper() and plan and module.name.startswith(plan.__module__):
-                    found[plan.__name__] = (plan, statement)
-    return found
-
-
-PLANS = _stated_plans()
+# The plans whose results SQL cannot state. Each has tests of its own.
+UNSTATED = {
+    "approx_frequent_points",
+    "approx_hot_cells",
+    "approx_hot_geofences",
+    "approx_zone_cabs",
+    "approx_zone_fare_quantiles",
+    "cell_demand_forecast",
+    "emerging_hot_spot_classes",
+    "hot_cell_prediction",
+    "hot_region_outlines",
+    "pickup_centers",
+    "pickup_mixture_model",
+    "significant_cells",
+    "simulated_cell_significance",
+}
+
+# Every other plan `name` must have a statement `NAME` in its module's `_sql` sibling.
+PLANS = {
+    name: (plan, getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper()))
+    for name, plan in all_plans().items()
+    if name not in UNSTATED
+}
 
 # The plans that take another way when an input is too large for a broadcast or for one task.
 SIZE_DEPENDENT = [
@@ -85,6 +92,12 @@ def _compare_selected(request, spark, data_dir: str) -> dict:
         return {name: pool.submit(_compare, spark, name, data_dir) for name in names}
 
 
+def test_a_plan_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["top_cells", small_dir, f"{tmp_path}/result"])
+    _, expected = run_sql(small_dir, PLANS["top_cells"][1])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result").collect(), expected)
+
+
 class TestDefaultLimits:
     @pytest.fixture(scope="class", params=["small_dir", "awkward_dir", "empty_dir"])
     @classmethod

@@ -10,8 +10,7 @@ from embergrid.functions.statistics import two_sided_normal_tail
 from embergrid.grid import STUDY_GRID, Grid, Span, TimeAxis
 from embergrid.operators import ordering
 from embergrid.operators.history import classify_histories
-from embergrid.plans import cells, cells_sql, history
-from embergrid.plans.history_sql import DAILY_CUBE
+from embergrid.plans import cells, cells_sql, history, history_sql
 from embergrid.sources.scratch import small_frame
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -92,8 +91,8 @@ def test_each_kind_of_history_gets_its_class(spark):
 
 def test_every_place_is_classed_and_the_busiest_is_a_lasting_hot_spot(spark, medium_dir):
     classes = history.emerging_hot_spot_classes(spark, medium_dir).collect()
-    places = f"WITH {DAILY_CUBE} SELECT x, y, sum(trips) FROM cube GROUP BY ALL"
-    assert_same_rows([row[:3] for row in classes], sql_rows(medium_dir, places))
+    places = sql_rows(medium_dir, history_sql.TRIPS_PER_PLACE)
+    assert_same_rows([row[:3] for row in classes], places)
     busiest = max(classes, key=lambda row: row.trips)
     assert (busiest.kind, busiest.hot_days) == ("hot", 183)
     assert busiest.pattern in ("intensifying", "persistent", "diminishing")

@@ -11,7 +11,6 @@ from embergrid.jobs.cube_store import CubeStore
 from embergrid.jobs.fixes import CorrectedTrips, ZoneCountStore
 from embergrid.jobs.trip_store import TripStore
 from embergrid.plans import inputs, stores_sql
-from embergrid.plans.inputs_sql import KEPT
 from embergrid.sources.filesystem import Location
 from embergrid.sources.snapshots import SnapshotStore
 from embergrid.sources.tables import read_table, source_files
@@ -60,10 +59,8 @@ def test_the_cube_survives_a_stop_and_a_redelivery(spark, awkward_dir, tmp_path)
     assert restarted.loaded_files() == [first] and rows_of(restarted.cube()) == before
     assert restarted.load_table(trips) == others
     assert not restarted.load(first, trips)
-    at_once = f"""
-    WITH {KEPT}
-    SELECT x, y, ts::DATE, count(*), count(DISTINCT source_file) FROM kept GROUP BY ALL"""
-    assert_same_rows(restarted.cube().collect(), sql_rows(awkward_dir, at_once))
+    at_once = sql_rows(awkward_dir, stores_sql.DAILY_CELL_COUNTS)
+    assert_same_rows(restarted.cube().collect(), at_once)
 
 
 def test_fixes_give_the_same_table_in_any_batches(spark, awkward_dir, tmp_path):
@@ -81,10 +78,8 @@ def test_fixes_give_the_same_table_in_any_batches(spark, awkward_dir, tmp_path):
     for batch in later:
         table.merge(batch)
         assert_same_rows(table.trips().collect(), at_once)
-    rejected = """
-    SELECT DISTINCT *, if(trip_id IS NULL, 'no_trip_id', 'bad_action') FROM trip_fixes
-    WHERE trip_id IS NULL OR action IS NULL OR action NOT IN ('upsert', 'delete')"""
-    assert_same_rows(table.rejected_fixes().collect(), sql_rows(awkward_dir, rejected))
+    rejected = sql_rows(awkward_dir, stores_sql.REJECTED_FIXES)
+    assert_same_rows(table.rejected_fixes().collect(), rejected)
 
 
 def test_zone_counts_follow_fixes_in_any_batches(spark, awkward_dir, tmp_path):

@@ -13,6 +13,7 @@ from embergrid.operators.joins import lookup_join
 from embergrid.operators.neighborhoods import (
     Offset,
     block_offsets,
+    in_patches,
     neighborhood_sums,
     scatter,
     stayed,
@@ -73,7 +74,7 @@ def density_clusters(
     cube = checkpoint(cube)
     around = F.col("around")
     cores = (
-        scatter(cube, grid, near)
+        scatter(in_patches(cube, grid), grid, near)
         .groupBy("x", "y")
         .agg(F.sum("trips").alias("around"), F.bool_or(stayed(grid.axes)).alias("occupied"))
         .where(F.col("occupied") & (around >= min_trips) & (around * one_in >= total_trips(cube)))
@@ -102,9 +103,9 @@ def peak_basins(cube: DataFrame, grid: Grid) -> DataFrame:
     heights = neighborhood_sums(cube, grid).withColumnRenamed("neighbor_trips", "height")
     squares = measured(heights.withColumn("node", grid.cell_number()))
     offer = F.struct((-F.col("height")).alias("depth"), F.col("node").alias("target"))
-    offers = scatter(squares.frame.select("x", "y", offer.alias("offer")), grid, block_offsets(2))
+    offers = in_patches(squares.frame.select("x", "y", offer.alias("offer")), grid)
     first_steps = (
-        clip_to_grid(offers, grid)
+        clip_to_grid(scatter(offers, grid, block_offsets(2)), grid)
         .groupBy(grid.cell_number().alias("node"))
         .agg(F.min("offer").alias("best"), F.bool_or(stayed(grid.axes)).alias("occupied"))
         .where("occupied")

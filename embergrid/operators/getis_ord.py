@@ -49,8 +49,9 @@ def gi_star_distance_weighted(
     """Gi* over the occupied cells up to ``reach`` away, each weighing ``1 / (1 + distance)``."""
     steps = [F.col(f"d{axis}") for axis in grid.axes]
     weight = 1 / (1 + F.sqrt(sum(step * step for step in steps)))
+    offsets = neighborhoods.block_offsets(len(grid.axes), reach)
     sums = (
-        neighborhoods.scatter(cube, grid, neighborhoods.block_offsets(len(grid.axes), reach))
+        neighborhoods.scatter(neighborhoods.in_patches(cube, grid), grid, offsets)
         .groupBy(*grid.axes)
         .agg(
             F.sum(weight * F.col("trips")).alias("weighted_trips"),

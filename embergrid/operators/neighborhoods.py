@@ -26,6 +26,8 @@ Offset = tuple[int, ...]
 SCATTER_CELLS = 20_000_000
 # The most cells that a brick can have, which bounds the memory of the task that sums it.
 BRICK_CELLS = 2**21
+# A patch has 8 by 8 places and 256 time steps.
+_PATCH_BITS = {"x": 3, "y": 3, "z": 8}
 
 
 def block_offsets(dimensions: int, reach: int = 1) -> list[Offset]:
@@ -51,6 +53,16 @@ def scatter(cells: DataFrame, grid: Grid, offsets: Sequence[Offset]) -> DataFram
     return cells.select("*", steps).withColumns(moved)
 
 
+def in_patches(cells: DataFrame, grid: Grid, by: Sequence[str] = ()) -> DataFrame:
+    """Deals small patches of adjacent cells out to all cores, ahead of a :func:`scatter`.
+
+    Most scattered copies then meet in their own task and are summed before the next shuffle. The
+    number of tasks is fixed, because adaptive execution sizes them by the rows before copying.
+    """
+    patch = [F.shiftright(axis, _PATCH_BITS[axis]) for axis in grid.axes]
+    return cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *by, *patch)
+
+
 def stayed(axes: Sequence[str]) -> Column:
     """After :func:`scatter`: whether this copy of the row is still in its own cell."""
     return reduce(and_, (F.col(f"d{axis}") == 0 for axis in axes))
@@ -88,7 +100,7 @@ def reached_cells(cube: DataFrame, grid: Grid, by: Sequence[str] = ()) -> DataFr
     Those have null ``trips`` and may lie just outside the grid.
     """
     return (
-        scatter(cube, grid, block_offsets(len(grid.axes)))
+        scatter(in_patches(cube, grid, by), grid, block_offsets(len(grid.axes)))
         .groupBy(*by, *grid.axes)
         .agg(
             F.max(F.when(stayed(grid.axes), F.col("trips"))).alias("trips"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from embergrid.grid import Grid
 from embergrid.operators.cells import total_trips
 from embergrid.operators.joins import lookup_join
-from embergrid.operators.neighborhoods import block_offsets, scatter
+from embergrid.operators.neighborhoods import block_offsets, in_patches, scatter
 from embergrid.operators.ordering import top_rows
 from embergrid.sources.scratch import checkpoint, measured
 
@@ -78,7 +78,7 @@ def _sum_squares(cube: DataFrame, grid: Grid, max_radius: int) -> DataFrame:
     """``by_radius``: the trips within 0, 1, ... cells of each cell, in space only."""
     ring = F.greatest(F.abs("dx"), F.abs("dy"))
     sums = (F.sum(F.when(ring <= r, F.col("trips")).otherwise(0)) for r in range(max_radius + 1))
-    spread = scatter(cube, grid, block_offsets(2, max_radius))
+    spread = scatter(in_patches(cube, grid), grid, block_offsets(2, max_radius))
     return spread.groupBy(*grid.axes).agg(F.array(*sums).alias("by_radius"))
 
 

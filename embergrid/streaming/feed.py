@@ -1,5 +1,9 @@
 """The live pickup feed: Parquet files of messages, some of which are delivered twice."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -39,13 +43,33 @@ def set_aside_reason(max_lag: int) -> Column:
     )
 
 
+def once_ever(messages: DataFrame) -> DataFrame:
+    """Drops redeliveries after any delay, by remembering every ``message_id``."""
+    return without_close_copies(messages).dropDuplicates(["message_id"])
+
+
 def once_in_event_time(events: DataFrame, delay: int) -> DataFrame:
     """Adds ``event_time`` with a watermark ``delay`` seconds behind, and drops redeliveries.
 
     Copies have equal times, so a message can be forgotten once the watermark has passed it.
     """
     return (
-        events.withColumn("event_time", to_instant(F.col("ts")))
+        without_close_copies(events)
+        .withColumn("event_time", to_instant(F.col("ts")))
         .withWatermark("event_time", f"{delay} seconds")
         .dropDuplicates(["message_id", "event_time"])
     )
+
+
+def without_close_copies(messages: DataFrame) -> DataFrame:
+    """Drops the copies that a task sees together.
+
+    On a stream, ``dropDuplicates`` shuffles every row. Without this step a sender that repeats
+    one message without end would flood a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return messages.mapInArrow(first_of_each, messages.schema)

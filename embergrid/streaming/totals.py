@@ -15,7 +15,7 @@ from embergrid.operators.getis_ord import TOP_CELLS, gi_star, top_cells
 from embergrid.operators.rectangle_index import RectangleIndex
 from embergrid.operators.zones import hotness
 from embergrid.sources.text_files import LINE_SCHEMA
-from embergrid.streaming.feed import feed_events, has_position, read_feed
+from embergrid.streaming.feed import feed_events, has_position, once_ever, read_feed
 from embergrid.streaming.job import StreamJob
 
 _STATE_ON_DISK = {
@@ -66,7 +66,7 @@ class LiveHotZones(StreamJob):
 
     def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
         points = read_feed(reader, self.source).where(has_position())
-        once = points.select("message_id", "lon", "lat").dropDuplicates(["message_id"])
+        once = once_ever(points.select("message_id", "lon", "lat"))
         # State is keyed by the text, since a new index of the same zones may number them anew.
         matches = self._zones.describe(self._zones.join(once), "rectangle", "listed")
         totals = matches.groupBy("rectangle", "listed").agg(F.count("*").alias("pickups"))
@@ -96,7 +96,7 @@ class LiveHotCells(StreamJob):
     def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
         axes = self._grid.axes
         events = events_in_grid(feed_events(read_feed(reader, self.source)), self._grid)
-        once = events.select("message_id", *axes).dropDuplicates(["message_id"])
+        once = once_ever(events.select("message_id", *axes))
         cube = once.groupBy(*axes).agg(F.count("*").alias("trips"))
         return {"hot_cells": self._publish(cube, "hot_cells", self._hottest)}
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from embergrid.operators.parsing import parse_zones
 from embergrid.operators.zones import index_zones
 from embergrid.sources.snapshots import SnapshotStore
+from embergrid.streaming.feed import once_ever, without_close_copies
 from embergrid.streaming.totals import LiveCube, LiveHotCells, LiveHotZones
 from embergrid.streaming.windows import CellBursts, SurgeAlerts, ZoneWindows
 from tests.support import assert_same_rows, rows_of, texts_frame, write_parquet
@@ -53,6 +54,12 @@ def test_a_copy_never_counts_and_a_new_message_always_does_however_late(deliver,
     assert rows_of(job.result()) == [(ZONE, 6)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(50_000, numPartitions=2).selectExpr("least(id, 9) AS message_id")
+    assert sorted(rows_of(once_ever(flood))) == [(number,) for number in range(10)]
+    assert without_close_copies(flood).count() < 20
+
+
 def test_a_batch_that_was_published_but_not_committed_counts_once(deliver, zones, monkeypatch):
     publish = SnapshotStore.publish
 

@@ -1,7 +1,7 @@
 """Estimates with a stated error, for when an exact answer is not worth its cost."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def snapped_counts(points: DataFrame, rectangles: DataFrame, tolerance: float) -
     """
     spacing = 2.0 ** math.floor(math.log2(1.99 * tolerance))
 
-    def snap(value: Column, to_whole) -> Column:
+    def snap(value: Column, to_whole: Callable[[Column], Column]) -> Column:
         # A power of two divides exactly, and larger doubles are on the lattice already.
         moved = to_whole(value / spacing) * spacing
         return F.when(F.abs(value) < spacing * 2.0**52, moved).otherwise(value)
@@ -60,6 +60,8 @@ def preview_hot_cells(
     score, which is within twice that of the exact ``k``-th best. The sample itself must show that
     this holds; if it does not, it grows, up to all the events.
     """
+    if not fraction > 0:
+        raise ValueError(f"The fraction to sample must be positive, not {fraction}")
     while fraction < 0.5:
         ranges = checkpoint(_score_ranges(hash_sample(events, key, fraction), fraction, grid))
         ranked = top_cells(ranges.where("seen"), k)
@@ -133,12 +135,11 @@ def frequent_points(points: DataFrame, key: str, rows: int, one_in: int = 1000)
         fraction *= 4
 
     nominated = F.col("sample_size").isNotNull()
-    counts = (
+    counts = checkpoint(
         lookup_join(points.select("lon", "lat"), nominees, ["lon", "lat"], "left")
         .groupBy(*(F.when(nominated, F.col(name)).alias(name) for name in ("lon", "lat")))
         .agg(F.count("*").alias("pickups_estimate"))
     )
-    counts = checkpoint(counts)
     total = counts.agg(F.sum("pickups_estimate")).scalar()
     return counts.where(F.col("lon").isNotNull() & (F.col("pickups_estimate") * one_in >= total))
 

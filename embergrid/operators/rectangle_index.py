@@ -79,6 +79,10 @@ class RectangleIndex:
         """Whether the rectangles are few enough for :meth:`with_matches`."""
         return self.count <= FEW_RECTANGLES and self.tiles.fits_broadcast
 
+    def bounded(self, frame: DataFrame) -> Measured:
+        """The index's size as a bound for a frame with at most one similar row per rectangle."""
+        return Measured(frame, self.count, self._bytes)
+
     def join(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """One row per point and rectangle that holds it: the point's columns and ``box_id``."""
         inside = Box.from_columns().contains(F.col(lon), F.col(lat))
@@ -89,7 +93,7 @@ class RectangleIndex:
 
     def describe(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
         """Replaces ``box_id`` by columns of the rectangle. Doing so last keeps shuffles narrow."""
-        details = Measured(self.rectangles.select("box_id", *columns), self.count, self._bytes)
+        details = self.bounded(self.rectangles.select("box_id", *columns))
         return lookup_join(rows, details, ["box_id"], "left").drop("box_id")
 
     def with_matches(self, points: DataFrame, label: str = "box_id") -> DataFrame:

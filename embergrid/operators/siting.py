@@ -108,6 +108,8 @@ def balanced_zones(cube: DataFrame, grid: Grid, one_in: int = 200) -> DataFrame:
     trip. A square that is too full has a parent that is too full, so every level can be judged at
     once. The coarse levels go first: fewer than ``one_in`` of their squares need the fine ones.
     """
+    if one_in < 2:
+        raise ValueError(f"A square cannot be held to one in {one_in} trips")
     top = (max(grid.x.size, grid.y.size, 4) - 1).bit_length()
     middle = top // 2
     cells = cube.select(

@@ -21,7 +21,7 @@ def stand_catchments(points: DataFrame, stands: DataFrame, radius: float) -> Dat
     """For each stand, the ``pickups`` within ``radius`` degrees and their ``mean_distance``."""
     in_reach = _tiles_in_reach(stands, radius, _level_for(radius / 2))
     tiles = Tiled.measure(in_reach.select("level", "tile", *_STAND))
-    catchments = measured(
+    catchments = tiles.bounded(
         tiles.join_points(points.select("lon", "lat"))
         .withColumn("gap", _squared_gap("stand"))
         .where(F.col("gap") <= squared_radius(radius))

@@ -13,7 +13,7 @@ from embergrid.functions.binning import TOP_LEVEL, tile_index, tile_key, tile_of
 from embergrid.functions.geometry import BOUNDS, Box
 from embergrid.functions.numeric import power_of_two
 from embergrid.operators.joins import fits_broadcast, many_to_many_join
-from embergrid.sources.scratch import checkpoint
+from embergrid.sources.scratch import Measured, checkpoint
 
 _TILE_ROW_BYTES = 64
 
@@ -71,7 +71,12 @@ class Tiled:
 
     @property
     def fits_broadcast(self) -> bool:
-        return fits_broadcast(sum(self.rows_by_level.values()) * _TILE_ROW_BYTES)
+        return fits_broadcast(self.bounded(self.frame).bytes)
+
+    def bounded(self, frame: DataFrame) -> Measured:
+        """The size of these rows as a bound for a frame that has no more and no wider ones."""
+        rows = sum(self.rows_by_level.values())
+        return Measured(frame, rows, rows * _TILE_ROW_BYTES)
 
     def join_points(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Pairs each point with the rows of the tiles that hold it, one tile per level."""

@@ -88,7 +88,7 @@ def _compare_selected(request, spark, data_dir: str) -> dict:
     """Runs the comparisons that the class's selected tests ask for, a few at once to save time."""
     items = (item for item in request.session.items if item.cls is request.cls)
     names = dict.fromkeys(item.callspec.params["name"] for item in items)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(_compare, spark, name, data_dir) for name in names}
 
 

@@ -17,6 +17,8 @@ PARTNERS_PER_SALT = 2_000
 _SAMPLED_ROWS_PER_SALT = 100
 # Keys beyond the hottest ones stay whole; each holds less than 1 / _MAX_HOT_KEYS of the rows.
 _MAX_HOT_KEYS = 50_000
+# Salts are hashed to partitions, so a few per partition even out the load; more only add copies.
+_SALTS_PER_PARTITION = 8
 # A stream cannot be sampled in advance, so each of its keys is spread over this many tasks.
 _STREAM_SALTS = 8
 
@@ -81,10 +83,12 @@ def _shuffle_join(
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The hash of each hot key and its number of salts, fixed so that both sides see the same."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.count("*") / (fraction * rows_per_salt))
     return checkpoint(
         rows.sample(fraction=fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
+        .agg(F.least(salts, F.lit(_SALTS_PER_PARTITION * partitions)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)

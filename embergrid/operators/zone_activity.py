@@ -101,7 +101,7 @@ def peak_window(events: DataFrame, zones: RectangleIndex, seconds: int = HOUR_SE
     promising = measured(_promising_slots(per_slot, whole_slots=seconds // slot_seconds))
     per_second = (
         lookup_join(zones.join(timed.withColumn("slot", slot)), promising, ["box_id", "slot"])
-        .groupBy("box_id", "all", "start_slot", "second")
+        .groupBy("box_id", "total", "start_slot", "second")
         .count()
     )
 
@@ -114,14 +114,14 @@ def peak_window(events: DataFrame, zones: RectangleIndex, seconds: int = HOUR_SE
     best = (
         per_second.withColumn("inside", inside)
         .where(slot == F.col("start_slot"))
-        .groupBy("box_id", "all")
+        .groupBy("box_id", "total")
         .agg(F.max(F.struct("inside", (-F.col("second")).alias("earliness"))).alias("peak"))
     )
     return zones.describe(best, "rectangle").select(
         "rectangle",
         from_epoch_seconds(-F.col("peak.earliness")).alias("peak_start"),
         F.col("peak.inside").alias("peak_pickups"),
-        F.col("all").alias("pickups"),
+        F.col("total").alias("pickups"),
     )
 
 
@@ -136,9 +136,9 @@ def _promising_slots(per_slot: DataFrame, whole_slots: int) -> DataFrame:
     reached = F.explode(F.sequence("slot", F.col("slot") + _SLOTS_PER_WINDOW))
     return (
         per_slot.withColumns(bounds)
-        .withColumns({"bar": F.max("at_least").over(zone), "all": F.sum("pickups").over(zone)})
+        .withColumns({"bar": F.max("at_least").over(zone), "total": F.sum("pickups").over(zone)})
         .where(F.col("at_most") >= F.col("bar"))
-        .select("box_id", "all", F.col("slot").alias("start_slot"), reached.alias("slot"))
+        .select("box_id", "total", F.col("slot").alias("start_slot"), reached.alias("slot"))
     )
 
 

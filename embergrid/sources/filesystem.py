@@ -55,6 +55,11 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot rename {self} to {target}")
 
+    def make_folder(self) -> None:
+        """Creates the folder and those above it, unless they exist."""
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"Cannot create the folder {self}")
+
     def make_temporary_folder(self) -> None:
         """Creates a new folder, which is removed again when the application ends."""
         if self.exists() or not self._system.mkdirs(self._path):

@@ -37,11 +37,16 @@ def sliced_udf(
     return F.arrow_udf(apply, result_type)
 
 
-def flat_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[bytes, np.ndarray]:
+def flat_bytes(
+    texts: pa.Array, before: bytes = b"", after: bytes = b""
+) -> tuple[bytes, np.ndarray]:
     """The UTF-8 bytes of all texts and their bounds. Texts that are not empty get the affixes."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    parts = [before + text + after if text else b"" for text in encoded]
-    return b"".join(parts), bounds_of([len(part) for part in parts])
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    filled = texts.filter(lengths > 0).cast(pa.large_binary())
+    between = pa.scalar(after + before, pa.large_binary())
+    joined = pc.binary_join(list_array(filled, [0, len(filled)]), between)[0].as_buffer()
+    data = b"".join([before, joined, after]) if len(filled) else b""
+    return data, bounds_of(lengths + len(after + before) * (lengths > 0))
 
 
 def bounds_of(counts) -> np.ndarray:

@@ -140,7 +140,8 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     # A push has no host, and so comes before the points with the same key. Range bounds come from
     # a sample, and are fixed before two branches rely on them.
     order = ["at", "host", "path"]
-    ranged = checkpoint(events.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = events.repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("range", F.spark_partition_id()))
 
     earlier = Window.orderBy("range")
     one_row_per_range = (

@@ -58,6 +58,8 @@ RECORD_SCHEMA = "file string, offset long, fields map<string,string>, http strin
 _ARCHIVE, _SIDECAR = ".warc.gz", ".index.jsonl"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 2**20
+_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_BASE32, _RADIX_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
 def write_archives(
@@ -175,7 +177,7 @@ def captured_pages(records: DataFrame) -> DataFrame:
 
 
 def _base32_to_hex(sha1: Column) -> Column:
-    digits = F.translate(sha1, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV")
+    digits = F.translate(sha1, _BASE32, _RADIX_32)
     groups = (F.conv(F.substring(digits, at, 8), 32, 16) for at in range(1, 32, 8))
     return F.lower(F.concat(*(F.lpad(group, 10, "0") for group in groups)))
 
@@ -220,8 +222,7 @@ def _page_record(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return format_record(fields, http % len(payload) + (b"" if original else payload))
+    return format_record(fields, _HTTP % len(payload) + (b"" if original else payload))
 
 
 def _record_id(capture: dict) -> str:

@@ -1,12 +1,24 @@
 """Ready-made corpus reports, each a function of a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.llm import decontamination, jaccard_join, sharding, url_filter, warc
+from embergrid.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    pieces,
+    quality,
+    sharding,
+    toxicity,
+    url_filter,
+    warc,
+)
 from embergrid.llm.frames import or_empty
 from embergrid.llm.parity_sketch import Similarity
+from embergrid.llm.piece_vocabulary import load_vocabulary
 from embergrid.llm.tables import read_table
+from embergrid.llm.training import held_out
 from embergrid.sources.scratch import scratch_folder
 
 SHARDS = 8
@@ -20,6 +32,14 @@ URL_RULES = (
 )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts the article of every page, without its menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    classifier = html_extraction.default_block_classifier(spark)
+    extracted = html_extraction.extract_main_text(pages, classifier)
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups the documents that chains of 85% similar sets of four-word shingles connect."""
     docs = read_table(spark, data_dir, "documents")
@@ -58,6 +78,20 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", grown)
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives every document its best segmentations, and checks that its ids decode to its text."""
+    vocabulary = load_vocabulary()
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return pieces.decode(encoded, vocabulary, into="decoded").select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "score",
+        "alternatives",
+        (F.col("decoded") == or_empty("text")).alias("round_trip"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives all pages, normalises the archives, and lists what their indexes lead to."""
     folder = scratch_folder(spark, "archives")
@@ -68,7 +102,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.captured_pages(records).drop("url", "html")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for quality, with a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, training_labels(spark, data_dir))
+    return quality.score_quality(docs, model).select(_prediction(quality.MIN_QUALITY))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for toxicity, with a model that has not seen the held-out labels.
+
+    ``predicted`` holds all scores against one half, ``rejected`` against the language's threshold.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "lang", "text"), model)
+    return scored.select(*_prediction(toxicity.DEFAULT_THRESHOLD), "threshold", "rejected")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judges the URL of every page by :data:`URL_RULES`; what no rule fits is allowed."""
     urls = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(urls, url_filter.rule_table(spark, URL_RULES)).drop("url")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the held-out fold."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
+def _prediction(threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), held_out().alias("held_out"), F.col("score"), predicted]

@@ -51,6 +51,7 @@ _FURNITURE = _ADVERTS | frozenset(
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
@@ -210,8 +211,14 @@ class _Flattener(HTMLParser):
             if self._open[-1].in_link:
                 self._linked.append(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Reads ``<![...>`` as a comment, as browsers do; Python rejects unknown kinds."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        # A tag or comment that never ends is not text, and Python would take quadratic time on it.
+        if not _MARKUP.match(self.rawdata):
+            super().close()
         self._close_from(1)
         self._end_run()
         self.elements[0].stop = len(self.runs)

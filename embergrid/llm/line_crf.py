@@ -17,7 +17,9 @@ from embergrid.llm.training import Adam, sigmoid
 
 _STEPS = 80
 _RATE = 0.1
-_DECAY = 1e-3
+# For the features of the line itself, and of those before and after it. The lines of one training
+# text are much alike, so without the higher price one junk line would condemn its neighbours.
+_DECAYS = (1e-3, 0.1, 0.1)
 # Before it has seen a label, the field takes lines for good.
 _PRIOR_LOG_ODDS = 2.0
 _NUDGE = 1e-5
@@ -96,11 +98,12 @@ def train(texts: pa.Array, labels: np.ndarray) -> LineCrf:
     def unscaled() -> LineCrf:
         return LineCrf(weights / scale, scalars[0] - center @ (weights / scale), scalars[1])
 
+    decay = np.repeat(_DECAYS, len(weights) // len(_DECAYS))
     optimiser = Adam([weights, scalars], _RATE)
     for _ in range(_STEPS):
         model = unscaled()
         evidence = lines.features @ model.weights + model.intercept
         by_evidence, by_coupling = gradients(lines, evidence, model.coupling, labels)
         by_weights = (by_evidence @ lines.features - by_evidence.sum() * center) / scale
-        optimiser.step([by_weights + _DECAY * weights, np.array([by_evidence.sum(), by_coupling])])
+        optimiser.step([by_weights + decay * weights, np.array([by_evidence.sum(), by_coupling])])
     return unscaled()

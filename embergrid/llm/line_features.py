@@ -12,15 +12,12 @@ from embergrid.llm.words import AT_WHITE_SPACE, gram_hashes, split_words
 
 # Kinds of bytes. Every other ASCII byte is a symbol.
 _KINDS = (
-    string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    f"{string.ascii_lowercase}{string.whitespace}.?,;:'\"()-".encode() + bytes(range(128, 256)),
     string.ascii_uppercase.encode(),
     string.digits.encode(),
-    string.whitespace.encode(),
-    b".?",
     b"!",
-    b",;:'\"()-",
 )
-_SMALL, _CAPITAL, _DIGIT, _BLANK, _STOP, _EXCLAMATION, _PAUSE, _SYMBOL = range(len(_KINDS) + 1)
+_PLAIN, _CAPITAL, _DIGIT, _EXCLAMATION, _SYMBOL = range(len(_KINDS) + 1)
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS) if code in members), _SYMBOL)
     for code in range(256)
@@ -52,21 +49,22 @@ def measure_lines(texts: pa.Array) -> Lines:
     def of_words(flags: np.ndarray) -> np.ndarray:
         return reduce_lists(np.add, flags, word_bounds, np.int32) / counts
 
-    # Salted by the text, so that nothing repeats from one text to the next.
-    hashes = np.append(np.uint64(0), words.hashes() + owners(words.bounds).astype(np.uint64))
+    # Salted by the line, so that only repeats within a line count.
+    hashes = np.append(np.uint64(0), words.hashes() + owners(word_bounds).astype(np.uint64))
     pairs = pc.dictionary_encode(pa.array(gram_hashes(hashes, 2))).indices.to_numpy()
     seen_before = np.diff(np.maximum.accumulate(pairs), prepend=-1) == 0
     own = np.column_stack(
         [
-            *map(of_bytes, (_CAPITAL, _DIGIT, _STOP, _EXCLAMATION, _PAUSE, _SYMBOL)),
-            of_words(kinds[words.ends - 1] == _SYMBOL),
+            of_bytes(_CAPITAL),
+            of_bytes(_DIGIT),
+            _excess(of_bytes(_EXCLAMATION), 0.15),
+            _excess(of_bytes(_SYMBOL), 0.1),
+            _excess(of_words(kinds[words.ends - 1] == _SYMBOL), 0.3),
+            _excess(of_words(hashes[1:] == hashes[:-1]), 0.5),
+            _excess(of_words(seen_before), 1.0),
             of_words(words.ends - words.starts <= _SHORT_WORD_BYTES),
-            of_words(hashes[1:] == hashes[:-1]),
-            of_words(seen_before),
             np.log(counts).clip(max=6),
             np.log(lengths / counts).clip(max=4),
-            kinds[starts] == _CAPITAL,
-            kinds[ends - 1] == _STOP,
             np.ones(len(counts)),
         ]
     )
@@ -75,3 +73,8 @@ def measure_lines(texts: pa.Array) -> Lines:
     before = np.roll(own, 1, axis=0) * ~opens_text
     after = np.roll(own * ~opens_text, -1, axis=0)
     return Lines(np.hstack([own, before, after]), lengths, bounds)
+
+
+def _excess(share: np.ndarray, full: float) -> np.ndarray:
+    """From 0 to 1 for things that all prose has a little of: flat at first, and 1 from ``full``."""
+    return (share / full).clip(max=1) ** 2

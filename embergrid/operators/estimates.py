@@ -7,22 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.geometry import BOUNDS, Box
-from embergrid.functions.statistics import gi_star_score
-from embergrid.grid import STUDY_GRID, Grid
-from embergrid.operators.cells import cell_counts, clip_to_grid
-from embergrid.operators.getis_ord import TOP_CELLS, hot_cells, top_cells
-from embergrid.operators.joins import lookup_join
-from embergrid.operators.neighborhoods import block_size, reached_cells
 from embergrid.operators.range_count import count_per_row
 from embergrid.operators.rectangle_index import RectangleIndex
-from embergrid.operators.sampling import hash_sample
-from embergrid.sources.scratch import checkpoint, measured
 
-# Sampling errors are allowed for up to this many standard deviations.
-_DEVIATIONS = 4
-# A position at the threshold is expected this often in the sample that nominates positions. It is
-# nominated at half its share, and falls short of that with a chance below exp(-200 / 8).
-_SIGHTINGS = 200
+# A frequent-items sketch with n counters overestimates by less than 3.5 / n of all rows.
+_COUNTERS_PER_POSITION = 12
+# The sketches of all tasks are first merged in this many groups, so no task reads them all.
+_MERGE_GROUPS = 512
 
 
 def snapped_counts(points: DataFrame, rectangles: DataFrame, tolerance: float) -> DataFrame:
@@ -46,102 +37,34 @@ def snapped_counts(points: DataFrame, rectangles: DataFrame, tolerance: float) -
     return counted.drop(*BOUNDS).withColumnRenamed("pickups", "pickups_estimate")
 
 
-def preview_hot_cells(
-    events: DataFrame,
-    key: str,
-    fraction: float,
-    grid: Grid = STUDY_GRID,
-    k: int = TOP_CELLS,
-    error: tuple[float, float] = (0.5, 0.05),
-) -> DataFrame:
-    """About the ``k`` hottest cells, from a sample of ``fraction`` of the events or a larger one.
-
-    ``error`` has an absolute and a relative part. ``g_estimate`` is within that of the cell's exact
-    score, which is within twice that of the exact ``k``-th best. The sample itself must show that
-    this holds; if it does not, it grows, up to all the events.
-    """
-    if not fraction > 0:
-        raise ValueError(f"The fraction to sample must be positive, not {fraction}")
-    while fraction < 0.5:
-        ranges = checkpoint(_score_ranges(hash_sample(events, key, fraction), fraction, grid))
-        ranked = top_cells(ranges.where("seen"), k)
-        if _is_accurate(ranked, ranges, k, error):
-            break
-        fraction *= 4
-    else:
-        ranked = hot_cells(events, grid, k)
-    return ranked.select("rank", *grid.axes, F.col("g_score").alias("g_estimate"))
-
-
-def _score_ranges(sample: DataFrame, fraction: float, grid: Grid) -> DataFrame:
-    """``g_score`` between ``low`` and ``high``, also for cells that the sample only comes near.
-
-    Gi* does not change when all counts are scaled, so the sample's counts serve as they are. But a
-    cell that is empty in the sample may be occupied, which would lower the scores around it.
-    """
-    cube = cell_counts(sample, grid)
-    trips = F.col("trips").cast("double")
-    unbiased_squares = F.sum(trips * (trips - 1 + fraction))
-    mean = F.sum(trips) / grid.cells
-    stats = F.struct(
-        mean.alias("mean"),
-        F.sqrt(F.greatest(unbiased_squares / grid.cells - mean * mean, F.lit(0.0))).alias("std"),
-        (F.sum(trips**3) / unbiased_squares**2).alias("noise"),
-    )
-    local, stat = F.col("neighbor_trips"), F.col("stats")
-    margin = _DEVIATIONS * F.sqrt((1 - fraction) * (1 / local + stat["noise"]))
-
-    def score(local_sum: Column, neighbors: Column) -> Column:
-        return gi_star_score(local_sum, neighbors, F.lit(grid.cells), stat["mean"], stat["std"])
-
-    reached = clip_to_grid(reached_cells(cube, grid), grid)
-    return reached.withColumn("stats", cube.agg(stats).scalar()).select(
-        *grid.axes,
-        F.col("trips").isNotNull().alias("seen"),
-        score(local, F.col("neighbors")).alias("g_score"),
-        score(local * (1 - margin), block_size(grid)).alias("low"),
-        score(local * (1 + margin), F.col("neighbors")).alias("high"),
-    )
-
-
-def _is_accurate(ranked: DataFrame, ranges: DataFrame, k: int, error: tuple[float, float]) -> bool:
-    def allowed(score: Column) -> Column:
-        return error[0] + error[1] * F.abs(score)
-
-    low, estimate, high = F.col("low"), F.col("g_score"), F.col("high")
-    bar = ranges.orderBy(F.desc("high")).limit(k).agg(F.min("high")).scalar()
-    close = (estimate - low <= allowed(low)) & (high - estimate <= allowed(high))
-    return ranked.where(close & (low >= bar - 2 * allowed(bar))).count() == k
-
-
-def frequent_points(points: DataFrame, key: str, rows: int, one_in: int = 1000) -> DataFrame:
-    """The positions that hold at least one in ``one_in`` points, with ``pickups_estimate``.
+def frequent_points(points: DataFrame, one_in: int = 1000) -> DataFrame:
+    """All positions that hold at least one in ``one_in`` points, with ``pickups_estimate``.
 
-    A sample nominates at most ``2 * one_in`` positions and one scan counts those, so the others are
-    never shuffled. The counts are exact; the only risk is the tiny one of missing a position.
-    ``rows`` is about the number of points and only serves to size the sample.
+    One scan feeds every point to a frequent-items sketch of fixed size, and only sketches are
+    shuffled. An estimate is never too low, and too high by less than a third of that share, so a
+    position just below it may be reported too.
     """
-    needed = _SIGHTINGS * one_in
-    fraction = 1.25 * needed / max(rows, 1)
-    while True:
-        sampled = hash_sample(points, key, fraction).groupBy("lon", "lat").count()
-        sized = sampled.withColumn("sample_size", sampled.agg(F.sum("count")).scalar())
-        if fraction >= 1:
-            frequent = sized.where(F.col("count") * one_in >= F.col("sample_size"))
-            return frequent.select("lon", "lat", F.col("count").alias("pickups_estimate"))
-        nominees = measured(sized.orderBy(F.desc("count")).limit(2 * one_in))
-        if nominees.rows and nominees.frame.first().sample_size >= needed:
-            break
-        fraction *= 4
-
-    nominated = F.col("sample_size").isNotNull()
-    counts = checkpoint(
-        lookup_join(points.select("lon", "lat"), nominees, ["lon", "lat"], "left")
-        .groupBy(*(F.when(nominated, F.col(name)).alias(name) for name in ("lon", "lat")))
-        .agg(F.count("*").alias("pickups_estimate"))
+    counters = _COUNTERS_PER_POSITION * one_in
+    # Adding zero turns -0 into 0, and the text of a double reads back as the same double.
+    position = F.concat_ws(" ", F.col("lon") + 0.0, F.col("lat") + 0.0).alias("position")
+    coordinates = F.split("item", " ").cast("array<double>")
+    return (
+        points.select(position, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("points"),
+            F.expr(f"approx_top_k_accumulate(position, {counters})").alias("sketch"),
+        )
+        .groupBy(F.lit(True))
+        .agg(
+            F.sum("points").alias("points"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        )
+        .select("points", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+        .where(F.col("count") * one_in >= F.col("points"))
+        .select(coordinates[0], coordinates[1], "count")
+        .toDF("lon", "lat", "pickups_estimate")
     )
-    total = counts.agg(F.sum("pickups_estimate")).scalar()
-    return counts.where(F.col("lon").isNotNull() & (F.col("pickups_estimate") * one_in >= total))
 
 
 def distinct_per_zone(

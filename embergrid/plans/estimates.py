@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.operators import estimates
+from embergrid.operators.getis_ord import hot_cells
 from embergrid.operators.parsing import parse_number
 from embergrid.plans import inputs
 from embergrid.plans.inputs import pickup_events, pickup_points, zone_index
@@ -18,16 +19,18 @@ def approx_hot_geofences(
     return estimates.snapped_counts(pickup_points(spark, data_dir), fences, tolerance)
 
 
-def approx_hot_cells(spark: SparkSession, data_dir: str, sample_rows: int = 1_000_000) -> DataFrame:
-    """A preview of the 50 hottest cells from a sample, which grows if it proves too small."""
-    fraction = sample_rows / max(inputs.trips(spark, data_dir).count(), 1)
-    return estimates.preview_hot_cells(pickup_events(spark, data_dir), "trip_id", fraction)
+def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the 50 hottest cells, whose estimates have no error at all.
+
+    The cost is one scan of two columns, which a sample would not save, and the cube is small.
+    """
+    ranked = hot_cells(pickup_events(spark, data_dir))
+    return ranked.select("rank", "x", "y", "z", ranked["g_score"].alias("g_estimate"))
 
 
 def approx_frequent_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single positions with a thousandth of all pickups or more, which can fake a hot spot."""
-    rows = inputs.trips(spark, data_dir).count()
-    return estimates.frequent_points(pickup_points(spark, data_dir), "trip_id", rows)
+    return estimates.frequent_points(pickup_points(spark, data_dir))
 
 
 def approx_zone_cabs(spark: SparkSession, data_dir: str) -> DataFrame:

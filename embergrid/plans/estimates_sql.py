@@ -15,10 +15,9 @@ SELECT fence_id, count(lon) FILTER (margin < 0) AS least, count(lon) FILTER (mar
 FROM moved LEFT JOIN points ON {HOLDS} GROUP BY ALL
 """
 
-FREQUENT_POSITIONS = f"""
+PICKUPS_PER_POSITION = f"""
 WITH {POINTS}
-SELECT lon + 0 AS lon, lat + 0 AS lat, count(*) AS pickups FROM points
-GROUP BY ALL HAVING pickups * 1000 >= (SELECT count(*) FROM points)
+SELECT lon + 0 AS lon, lat + 0 AS lat, count(*) AS pickups FROM points GROUP BY ALL
 """
 
 CABS_PER_ZONE = f"""

@@ -1,12 +1,13 @@
 """Every estimate stays within the error that it states."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from embergrid.operators.estimates import frequent_points, preview_hot_cells
-from embergrid.plans import cells, cells_sql, estimates, estimates_sql, inputs
+from embergrid.operators.estimates import frequent_points
+from embergrid.plans import cells_sql, estimates, estimates_sql
 from tests.support import assert_same_rows, points_frame, rows_of, sql_rows
 
 
@@ -22,49 +23,34 @@ def test_geofence_estimates_lie_between_the_shrunk_and_the_grown_rectangle(spark
     assert all(ranges[fence][0] <= pickups <= ranges[fence][1] for fence, pickups in estimated)
 
 
-def assert_preview_is_accurate(preview, data_dir):
-    exact = {row[:3]: row[3] for row in sql_rows(data_dir, cells_sql.GI_STAR)}
-    best = sorted(exact.values(), reverse=True)[:50]
-    assert [row.rank for row in preview] == list(range(1, len(best) + 1))
-    assert preview == sorted(preview, key=lambda row: (-row.g_estimate, row.x, row.y, row.z))
-    for row in preview:
-        score = exact[row.x, row.y, row.z]
-        assert abs(row.g_estimate - score) <= 0.5 + 0.05 * abs(score)
-        assert score >= best[-1] - 1 - 0.1 * abs(best[-1])
+def test_the_preview_of_hot_cells_is_exact(spark, data_dir):
+    preview = estimates.approx_hot_cells(spark, data_dir)
+    assert_same_rows(preview.collect(), sql_rows(data_dir, cells_sql.TOP_CELLS))
 
 
-def test_the_preview_of_hot_cells_is_accurate(spark, data_dir):
-    assert_preview_is_accurate(estimates.approx_hot_cells(spark, data_dir).collect(), data_dir)
-
-
-def test_a_sample_that_is_too_small_grows(spark, medium_dir):
-    preview = preview_hot_cells(inputs.pickup_events(spark, medium_dir), "trip_id", 0.02)
-    assert_preview_is_accurate(preview.collect(), medium_dir)
-
-
-def test_a_sample_that_is_large_enough_is_used(spark, large_dir):
-    # Thirty copies of every trip leave all exact scores as they are.
-    copies = inputs.pickup_events(spark, large_dir).selectExpr(
-        "lon", "lat", "ts", "explode(sequence(trip_id * 30, trip_id * 30 + 29)) AS copy"
-    )
-    preview = preview_hot_cells(copies, "copy", 0.3).collect()
-    assert_preview_is_accurate(preview, large_dir)
-    exact_best = cells.top_cells(spark, large_dir).first().g_score
-    assert preview[0].g_estimate != pytest.approx(exact_best, rel=1e-9)
+def assert_frequent_points_are_found(found, counts, one_in):
+    share = counts.total() / one_in
+    estimated = {(lon, lat): pickups for lon, lat, pickups in rows_of(found)}
+    assert {position for position, count in counts.items() if count >= share} <= set(estimated)
+    assert all(0 <= pickups - counts[at] < share / 3 for at, pickups in estimated.items())
+    assert all(counts[position] > share / 2 for position in estimated)
 
 
 def test_frequent_points_are_those_with_a_thousandth_of_the_pickups(spark, data_dir):
+    exact = sql_rows(data_dir, estimates_sql.PICKUPS_PER_POSITION)
+    counts = Counter({(lon, lat): pickups for lon, lat, pickups in exact})
     found = estimates.approx_frequent_points(spark, data_dir)
-    assert_same_rows(found.collect(), sql_rows(data_dir, estimates_sql.FREQUENT_POSITIONS))
+    assert_frequent_points_are_found(found, counts, 1000)
 
 
-@pytest.mark.parametrize("assumed_rows", [50_000, 5_000_000])
-def test_frequent_points_from_a_sample_have_exact_counts(spark, assumed_rows):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_a_position_right_at_the_threshold_is_found_however_thinly_it_is_spread(spark, tasks):
     dice = random.Random(10)
-    positions = [(0, 0)] * 8_000 + [(-0.0, 0)] * 8_000 + [(1, 1)] * 2_500 + [(2, 2)] * 2_499
+    positions = [(0, 0)] * 8_000 + [(-0.0, 0)] * 8_000 + [(1e-9, 1 / 3)] * 500 + [(2, 2)] * 249
     positions += [(dice.random(), 3) for _ in range(50_000 - len(positions))]
-    found = frequent_points(points_frame(spark, positions), "id", assumed_rows, one_in=20)
-    assert sorted(rows_of(found)) == [(0, 0, 16_000), (1, 1, 2_500)]
+    dice.shuffle(positions)
+    found = frequent_points(points_frame(spark, positions).repartition(tasks), one_in=100)
+    assert_frequent_points_are_found(found, Counter(positions), 100)
 
 
 def test_cab_estimates_are_within_a_few_percent(spark, data_dir):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.grid import STUDY_PLANE, Grid
+from embergrid.models.convergence import MAX_PASSES, passes
 from embergrid.models.summary import starting_centers, summarize
 from embergrid.operators.cells import events_in_grid
 from embergrid.operators.projection import evaluate_once
@@ -20,8 +21,6 @@ from embergrid.sources.scratch import cached, small_frame
 Position = tuple[float, float]
 
 _SCHEMA = "center_id int, lon double, lat double, pickups bigint, squared_error double"
-# If the summary is too coarse to tell k places apart, this many exact positions start the fit.
-_STARTING_POSITIONS = 5_000
 
 
 class _Cluster(NamedTuple):
@@ -42,21 +41,23 @@ def fit_centers(
     grid: Grid = STUDY_PLANE,
     max_shift: float = 0.002,
     min_gain: float = 0.01,
-    max_passes: int = 50,
+    max_passes: int = MAX_PASSES,
     seed: int = 0,
 ) -> DataFrame:
     """``k`` centres for the points in the grid, or one per position if there are fewer.
 
     Centres are numbered by ``lon``, then ``lat``, and come with the count and summed squared
     distance of their points. The fit ends when every centre is within ``max_shift`` degrees of its
-    points' mean and moving them there would save less than ``min_gain`` of the error.
+    points' mean and moving them there would save less than ``min_gain`` of the error. If that takes
+    more than ``max_passes``, it raises ``NotConvergedError``.
     """
     with cached(events_in_grid(points, grid).select("lon", "lat")) as kept:
-        clusters = _assign(kept, _start(kept, k, grid, seed))
-        for _ in range(max_passes - 1):
+        centers = _start(kept, k, grid, seed)
+        for _ in passes(max_passes, "k-means"):
+            clusters = _assign(kept, centers)
             if _is_final(clusters, k, max_shift, min_gain):
                 break
-            clusters = _assign(kept, _next_centers(clusters, k))
+            centers = _next_centers(clusters, k)
     rows = [(number, *c.center, c.pickups, c.error) for number, c in enumerate(clusters)]
     return small_frame(points.sparkSession, rows, _SCHEMA)
 
@@ -69,19 +70,17 @@ def _is_final(clusters: list[_Cluster], k: int, max_shift: float, min_gain: floa
 
 
 def _next_centers(clusters: list[_Cluster], k: int) -> list[Position]:
-    """The means. A centre that got no point starts again where a point is served badly."""
+    """The means, and for each missing centre a point that is served badly."""
     worst = sorted(clusters, key=lambda cluster: -cluster.error)[: k - len(clusters)]
-    return [cluster.mean for cluster in clusters] + [cluster.farthest for cluster in worst]
+    # Rounding would move the mean of equal points off their position.
+    means = [cluster.mean if cluster.error else cluster.center for cluster in clusters]
+    return means + [cluster.farthest for cluster in worst]
 
 
 def _start(points: DataFrame, k: int, grid: Grid, seed: int) -> list[Position]:
     clumps = summarize(points, grid)
-    positions, weights = clumps.offsets + clumps.origin, clumps.weights
-    if len(weights) <= k:
-        counts = points.groupBy("lon", "lat").count().orderBy(F.desc("count"), "lon", "lat")
-        table = np.array(counts.take(max(_STARTING_POSITIONS, k))).reshape(-1, 3)
-        positions, weights = table[:, :2], table[:, 2]
-    return list(map(tuple, starting_centers(positions, weights, k, seed).tolist()))
+    centers = starting_centers(clumps.offsets + clumps.origin, clumps.weights, k, seed)
+    return list(map(tuple, centers.tolist()))
 
 
 def _assign(points: DataFrame, centers: list[Position]) -> list[_Cluster]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.grid import STUDY_PLANE, Grid
+from embergrid.models.convergence import MAX_PASSES, passes
 from embergrid.models.summary import Clumps, moment_terms, nearest, starting_centers, summarize
 from embergrid.operators.cells import events_in_grid
 from embergrid.sources.scratch import cached, small_frame
@@ -61,26 +62,26 @@ def fit_mixture(
     grid: Grid = STUDY_PLANE,
     min_variance: float = 1e-6,
     tolerance: float = 0.005,
-    max_passes: int = 30,
+    max_passes: int = MAX_PASSES,
     seed: int = 0,
 ) -> DataFrame:
     """``k`` components for the points in the grid, heaviest first; none if there is no point.
 
     No component has a variance below ``min_variance`` in any direction. ``mean_log_density`` is
     measured on all points for exactly the returned model, and the fit ends when a pass raises it
-    by less than ``tolerance``.
+    by less than ``tolerance``. If that takes more than ``max_passes``, it raises
+    ``NotConvergedError``.
     """
     with cached(events_in_grid(points, grid).select("lon", "lat")) as kept:
         clumps = summarize(kept, grid)
         if not len(clumps.weights):
             return small_frame(points.sparkSession, [], _SCHEMA)
-        model = _warm_up(clumps, k, min_variance, seed)
-        fit, moments = _expectation(kept, model, clumps.origin)
-        for _ in range(max_passes - 1):
-            model, previous = _Mixture.from_moments(moments, min_variance), fit
+        model, previous = _warm_up(clumps, k, min_variance, seed), -np.inf
+        for _ in passes(max_passes, "The mixture"):
             fit, moments = _expectation(kept, model, clumps.origin)
             if fit - previous < tolerance:
                 break
+            model, previous = _Mixture.from_moments(moments, min_variance), fit
 
     shapes = model.covariances.reshape(-1, 4)[:, [0, 3, 1]]
     table = np.column_stack([model.weights, model.means + clumps.origin, shapes])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from embergrid.models import forecast
 from embergrid.models.centers import fit_centers
+from embergrid.models.convergence import NotConvergedError
 from embergrid.models.mixture import fit_mixture
 from embergrid.plans import cells, density, density_sql, history, history_sql, inputs
 from tests.support import assert_same_rows, points_frame, rows_of, sql_rows
@@ -76,6 +77,13 @@ def test_the_mixture_reports_its_true_fit_and_beats_a_single_normal(request, spa
     assert checked_mixture_fit(density.pickup_mixture_model(spark, data_dir), points) >= single + 1
 
 
+@pytest.mark.parametrize("fit", [fit_centers, fit_mixture])
+def test_an_unfinished_fit_is_never_returned(spark, fit):
+    points = points_frame(spark, [(-74.1 + 1e-7 * at, 40.7) for at in range(45)])
+    with pytest.raises(NotConvergedError, match="in 1 passes"):
+        fit(points, max_passes=1)
+
+
 def test_no_component_collapses_onto_a_single_position(spark):
     points = np.array([(-74.1, 40.7)] * 50)
     checked_mixture_fit(fit_mixture(points_frame(spark, points)), points)

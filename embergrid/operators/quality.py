@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.functions.formats import quoted
 from embergrid.functions.geometry import BOUNDS, Box
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.operators.cells import assign_cells
 from embergrid.operators.joins import lookup_join
 from embergrid.operators.parsing import parse_events, parse_zones
+from embergrid.operators.projection import evaluate_once
 from embergrid.sources.scratch import checkpoint, measured
 
 
@@ -32,16 +34,15 @@ def trip_quality(trips: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
     status = event_status()
     fate = F.when(status != "ok", status).when(grid.contains(), "usable").otherwise("outside_grid")
     month = F.substring(F.col("ts").cast("date").cast("string"), 1, len("yyyy-mm"))
-    distinct = (
-        assign_cells(parse_events(trips, on_error="null"), grid)
-        .groupBy(
-            "source_file",
-            *_fingerprint([name for name in trips.columns if name != "trip_id"]),
-            fate.alias("fate"),
-            ((F.col("lon") == 0) & (F.col("lat") == 0)).alias("at_origin"),
-            (~F.col("source_file").contains(month)).alias("other_month"),
-        )
-        .agg(F.count("*").alias("copies"))
+    contents = [quoted(name) for name in trips.columns if name != "trip_id"]
+    grouped = trips.groupBy(*contents).agg(F.count("*").alias("copies"))
+    distinct = evaluate_once(
+        assign_cells(parse_events(grouped, on_error="null"), grid),
+        {
+            "fate": fate,
+            "at_origin": (F.col("lon") == 0) & (F.col("lat") == 0),
+            "other_month": ~F.col("source_file").contains(month),
+        },
     )
 
     def records(condition: Column) -> Column:
@@ -56,16 +57,6 @@ def trip_quality(trips: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
     )
 
 
-def _fingerprint(columns: Sequence[str]) -> list[Column]:
-    """128 bits that are shuffled in place of a record of any length.
-
-    Among a trillion different records, the chance that any two agree is about 1e-15. The hash
-    skips nulls, so which fields are null is hashed as well.
-    """
-    nulls = [F.isnull(name) for name in columns]
-    return [F.xxhash64(F.lit(half), *nulls, *columns).alias(f"half_{half}") for half in (1, 2)]
-
-
 def validate_rectangles(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``rectangle`` text, with its bounds and what is wrong with it.
 

@@ -69,6 +69,25 @@ def texts_frame(spark, column: str, texts: Iterable[str | None]):
     return small_frame(spark, [(text,) for text in texts], f"{column} string")
 
 
+def trips_frame(spark, trips: Iterable[dict]):
+    """Trips with the given fields, a ``trip_id`` that counts from 0, and nulls elsewhere."""
+    names = [column.split()[0] for column in SCHEMAS["trips"].split(", ")]
+    rows = [(at, *map(trip.get, names[1:])) for at, trip in enumerate(trips)]
+    return small_frame(spark, rows, SCHEMAS["trips"])
+
+
+def counting_reads(frame):
+    """The same rows, and a counter of how many of them Spark has read so far."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
 def written_lines(folder) -> list[str]:
     """The lines of an output folder, with its part files taken in the order of their names."""
     parts = sorted(Path(folder).glob("part-*"))

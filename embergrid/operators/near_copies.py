@@ -3,10 +3,12 @@
 Two rectangles are *linked* if their common part is at least half their union. Rectangles whose
 edges agree to within a sixteenth of their size are all linked, so they are merged into a *bundle*
 and never paired, however many there are. Two bundles are compared through the boxes that all
-their members contain and lie within, and only if those leave doubt, member by member.
+their members contain and lie within. Where those leave doubt, both are split into parts that are
+compared in the same way, and so on, until two parts are small enough to compare member by member.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ _MAX_TILES_PER_BUNDLE = 9
 # Sizes and coordinates are held to this range for bucketing, where doubles are precise enough.
 _SMALLEST, _LARGEST = 1e-9, 1e3
 
+# Two doubtful parts with more pairs of members than this are each split into at most _BRANCHES.
+MAX_MEMBER_PAIRS = 1024
+_BRANCHES = 16
+
 
 def near_copy_groups(rectangles: DataFrame, key: str) -> DataFrame:
     """``key``, ``group_id``, ``group_size`` and ``links`` of every rectangle that has an area.
@@ -37,7 +43,7 @@ def near_copy_groups(rectangles: DataFrame, key: str) -> DataFrame:
     """
     usable = rectangles.where(Box.from_columns().has_area).select(F.col(key).alias("id"), *BOUNDS)
     members = checkpoint(_with_bundle(usable))
-    bundles = measured(_summarize(members))
+    bundles = measured(_summarize(members.withColumn("count", F.lit(1)), "bundle"))
     pairs = checkpoint(_possible_pairs(bundles))
     sure = pairs.where("is_sure")
     doubtful = measured(pairs.where("NOT is_sure"))
@@ -45,7 +51,7 @@ def near_copy_groups(rectangles: DataFrame, key: str) -> DataFrame:
     edges = sure.select("src", "dst")
     members = members.withColumn("own_links", F.lit(0))
     if doubtful.rows:
-        member_links = checkpoint(_compare_members(doubtful, members))
+        member_links = checkpoint(reduce(DataFrame.union, _settle(doubtful, members)))
         edges = edges.union(member_links.select("src", "dst"))
         own_links = measured(member_links.groupBy(*BOUNDS).agg(F.sum("linked").alias("own_links")))
         members = lookup_join(members.drop("own_links"), own_links, BOUNDS, "left")
@@ -66,6 +72,22 @@ def _linked(a: Box, b: Box, area_sum: Column) -> Column:
     return common.has_area & (3 * common.area >= area_sum)
 
 
+def _may_link() -> Column:
+    """Whether any members of the summaries ``a`` and ``b`` can be linked."""
+    a, b = Box.from_struct(F.col("a.outer")), Box.from_struct(F.col("b.outer"))
+    return _linked(a, b, F.col("a.least_area") + F.col("b.least_area"))
+
+
+def _must_link() -> Column:
+    """Whether all members of ``a`` are linked with all of ``b``."""
+    a, b = Box.from_struct(F.col("a.inner")), Box.from_struct(F.col("b.inner"))
+    return _linked(a, b, F.col("a.most_area") + F.col("b.most_area"))
+
+
+def _member_pairs() -> Column:
+    return (F.col("a.rows").cast("double") * F.col("b.rows")).alias("member_pairs")
+
+
 def _with_bundle(rectangles: DataFrame) -> DataFrame:
     """Adds the struct ``bundle``. A rectangle of extreme size is bundled only with its equals."""
     box = Box.from_columns()
@@ -86,17 +108,18 @@ def _with_bundle(rectangles: DataFrame) -> DataFrame:
     return sized.select(*rectangles.columns, bundle.alias("bundle"))
 
 
-def _summarize(members: DataFrame) -> DataFrame:
-    """Per bundle: its least id, its size, its extreme areas, and its inner and outer box."""
+def _summarize(members: DataFrame, by: str) -> DataFrame:
+    """Per bundle or part: its least id, rows, size, extreme areas, and inner and outer box."""
 
     def box(low: Callable[[str], Column], high: Callable[[str], Column]) -> Column:
         sides = zip((low, low, high, high), BOUNDS)
         return F.struct(*(extreme(name).alias(name) for extreme, name in sides))
 
     area = Box.from_columns().area
-    return members.groupBy("bundle").agg(
+    return members.groupBy(by).agg(
         F.min("id").alias("id"),
-        F.count("*").alias("size"),
+        F.count("*").alias("rows"),
+        F.sum("count").alias("size"),
         F.min(area).alias("least_area"),
         F.max(area).alias("most_area"),
         box(F.max, F.min).alias("inner"),
@@ -124,23 +147,20 @@ def _possible_pairs(bundles: Measured) -> DataFrame:
     )
     a, b, in_doubt = F.col("a"), F.col("b"), ~F.col("is_sure")
 
-    def test(box: str, area: str) -> Column:
-        return _linked(Box.from_struct(a[box]), Box.from_struct(b[box]), a[area] + b[area])
-
     def directed(src: Column, dst: Column) -> Column:
         return F.struct(
             src["id"].alias("src"),
             dst["id"].alias("dst"),
             dst["size"].alias("dst_size"),
             F.when(in_doubt, src["bundle"]).alias("bundle"),
-            F.when(in_doubt, dst["bundle"]).alias("bundle_other"),
+            _member_pairs(),
         )
 
     return (
         meetings.where("NOT own_class OR a.id < b.id")
         .where("a.columns_before * b.columns_before = 0 AND a.rows_before * b.rows_before = 0")
-        .where(test("outer", "least_area"))
-        .withColumn("is_sure", test("inner", "most_area"))
+        .where(_may_link())
+        .withColumn("is_sure", _must_link())
         .select("is_sure", F.inline(F.array(directed(a, b), directed(b, a))))
     )
 
@@ -180,19 +200,117 @@ def _on_tiles(bundles: DataFrame, box: Box, class_shifts: Sequence[Offset]) -> D
     )
 
 
-def _compare_members(doubtful: Measured, members: DataFrame) -> DataFrame:
-    """For distinct bounds in bundle ``src``, how many members of bundle ``dst`` are ``linked``."""
-    involved = lookup_join(members, doubtful, ["bundle"], "semi")
-    shapes = measured(involved.groupBy("bundle", *BOUNDS).count())
-    others = shapes.frame.toDF(*(f"{name}_other" for name in shapes.frame.columns))
-    a, b = Box.from_columns(), Box.from_columns("_other")
-    facing = lookup_join(shapes.frame, doubtful, ["bundle"])
+def _settle(doubtful: Measured, members: DataFrame) -> Iterator[DataFrame]:
+    """Tables that tell for bounds in bundle ``src`` how many members of ``dst`` are ``linked``.
+
+    A ``part`` is named by its bundle's id and the branches that lead to it. Only the pairs of parts
+    near the threshold stay in doubt, so their number grows far slower than that of all pairs.
+    """
+    whole = doubtful.frame.select("bundle", F.array("src").alias("part")).distinct()
+    shapes = measured(
+        lookup_join(members, doubtful.derive(whole), ["bundle"])
+        .groupBy("part", *BOUNDS)
+        .agg(F.min("id").alias("id"), F.count("*").alias("count"))
+    )
+    pairs = doubtful.frame.where("src < dst").select(
+        F.array("src").alias("part"), F.array("dst").alias("other"), "member_pairs"
+    )
+    is_small = F.col("member_pairs") <= MAX_MEMBER_PAIRS
+    while True:
+        yield _compare_members(pairs.where(is_small), shapes)
+        large = pairs.where(~is_small)
+        if large.isEmpty():
+            return
+        shapes = measured(_split(shapes.frame, large))
+        judged = checkpoint(_compare_branches(large, shapes.frame))
+        yield _credit_members(judged.where("is_sure"), shapes.frame)
+        pairs = judged.where("NOT is_sure")
+
+
+def _facing(pairs: DataFrame, entries: Measured, parent: Column) -> DataFrame:
+    """Every entry ``a`` of each pair's ``part`` beside every entry ``b`` of its ``other``."""
+    # Each pair makes a bounded number of rows, so equal shares of the pairs are equal work.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    facing = pairs.select("part", "other").repartition(tasks, "part", "other")
+    for key, side in (("part", "a"), ("other", "b")):
+        keyed = entries.frame.select(parent.alias(key), F.struct("*").alias(side))
+        facing = lookup_join(facing, entries.derive(keyed), [key])
+    return facing.select("a", "b")
+
+
+def _compare_members(pairs: DataFrame, shapes: Measured) -> DataFrame:
+    a, b = Box.from_struct(F.col("a")), Box.from_struct(F.col("b"))
+
+    def credit(own: Column, other: Column) -> Column:
+        bounds = (own[name].alias(name) for name in BOUNDS)
+        ends = own["part"][0].alias("src"), other["part"][0].alias("dst")
+        return F.struct(*ends, *bounds, other["count"].alias("linked"))
+
     return (
-        many_to_many_join(facing, others, ["bundle_other"], shapes.bytes)
+        _facing(pairs, shapes, F.col("part"))
         .where(_linked(a, b, a.area + b.area))
+        .select(F.inline(F.array(credit(F.col("a"), F.col("b")), credit(F.col("b"), F.col("a")))))
         .groupBy("src", "dst", *BOUNDS)
-        .agg(F.sum("count_other").alias("linked"))
+        .agg(F.sum("linked").alias("linked"))
+    )
+
+
+def _split(shapes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shapes of the parts in ``pairs``, moved to branches by the edge that varies most."""
+    wanted = measured(pairs.select(F.explode(F.array("part", "other")).alias("part")).distinct())
+    # Halves, so that the distance between two extreme edges is finite.
+    ranges = (
+        F.struct(
+            (F.max(name) / 2 - F.min(name) / 2).alias("reach"),
+            F.lit(edge).alias("edge"),
+            F.min(name).alias("low"),
+            F.max(name).alias("high"),
+        )
+        for edge, name in enumerate(BOUNDS)
+    )
+    varying = F.filter(F.array(*ranges), lambda extent: extent["low"] < extent["high"])
+    widest = (
+        lookup_join(shapes, wanted, ["part"], "left_semi")
+        .groupBy("part")
+        .agg(F.array_max(varying).alias("widest"))
+        .select("part", "widest.*")
+    )
+    value = F.get(F.array(*BOUNDS), "edge")
+    share = F.try_divide(value / 2 - F.col("low") / 2, F.col("reach"))
+    inner = F.least(F.floor(F.coalesce(share, F.lit(0.0)) * _BRANCHES), F.lit(_BRANCHES - 1))
+    branch = F.when(value == F.col("high"), _BRANCHES - 1).otherwise(inner)
+    return (
+        lookup_join(shapes, measured(widest), ["part"])
+        .withColumn("part", F.array_append("part", branch))
+        .select(shapes.columns)
+    )
+
+
+def _compare_branches(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The pairs of branches that may hold a link, with their sizes and whether it ``is_sure``."""
+    branches = measured(_summarize(shapes, "part"))
+    return (
+        _facing(pairs, branches, F.slice("part", 1, F.size("part") - 1))
+        .where(_may_link())
+        .select(
+            F.col("a.part").alias("part"),
+            F.col("b.part").alias("other"),
+            F.col("a.size").alias("size"),
+            F.col("b.size").alias("other_size"),
+            _member_pairs(),
+            _must_link().alias("is_sure"),
+        )
+    )
+
+
+def _credit_members(sure: DataFrame, shapes: DataFrame) -> DataFrame:
+    one_way = sure.select("part", "other", "other_size")
+    both_ways = one_way.union(sure.select("other", "part", "size"))
+    totals = both_ways.groupBy("part", F.col("other")[0].alias("dst")).agg(
+        F.sum("other_size").alias("linked")
     )
+    credited = lookup_join(shapes, measured(totals), ["part"])
+    return credited.select(F.col("part")[0].alias("src"), "dst", *BOUNDS, "linked")
 
 
 def _bundles_in_company(bundles: DataFrame, sure: DataFrame, groups: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from embergrid.functions.geometry import BOUNDS
-from embergrid.operators import nearby
+from embergrid.operators import near_copies, nearby
 from embergrid.operators.near_copies import near_copy_groups
 from embergrid.operators.stands import nearest_stand, stand_catchments
 from embergrid.sources.scratch import small_frame
@@ -82,3 +82,27 @@ def test_a_huge_heap_of_near_copies_is_never_paired_up(spark):
     heap = spark.range(300_000).selectExpr("id", *bounds).toDF("id", *BOUNDS)
     groups = near_copy_groups(heap, "id").drop("id").distinct()
     assert rows_of(groups) == [(0, 300_000, 299_999)]
+
+
+def two_heaps_at_the_threshold(count):
+    """Equal squares in two heaps a third of a side apart, so that half of the pairs are linked."""
+    left = -74 + np.arange(count) % 2 * 0.01 / 3 + np.random.default_rng(3).random(count) * 1e-6
+    return np.column_stack([left, np.full(count, 40.7), left + 0.01, np.full(count, 40.71)])
+
+
+def test_doubtful_heaps_are_split_and_few_of_their_members_are_compared(spark, monkeypatch):
+    compare, compared = near_copies._compare_members, []
+
+    def counting(pairs, shapes):
+        compared.extend(row.member_pairs for row in pairs.collect())
+        return compare(pairs, shapes)
+
+    monkeypatch.setattr(near_copies, "_compare_members", counting)
+    boxes = two_heaps_at_the_threshold(2000)
+    lows, highs = boxes[:, :2], boxes[:, 2:]
+    common = (np.minimum(highs[:, None], highs) - np.maximum(lows[:, None], lows)).prod(axis=2)
+    areas = (highs - lows).prod(axis=1)
+    links = (3 * common >= areas[:, None] + areas).sum(axis=1) - 1
+    found = rows_of(near_copy_groups(boxes_frame(spark, boxes), "name"))
+    assert sorted(found) == [(name, 0, 2000, count) for name, count in enumerate(links)]
+    assert sum(compared) < 10 * len(boxes)

@@ -11,10 +11,14 @@ from embergrid.jobs.tasks import ANALYSES, Task, TaskError, run_tasks
 
 
 def split_tasks(words: Sequence[str]) -> list[Task]:
-    """The first word starts a task, and so does every word that is exactly a task name."""
-    starts = [at for at, word in enumerate(words) if at == 0 or word.lower() in ANALYSES]
-    ends = [*starts[1:], len(words)]
-    return [Task(words[start], tuple(words[start + 1 : end])) for start, end in zip(starts, ends)]
+    """A task starts at every task name, and at any word that follows a task with all its paths."""
+    tasks: list[Task] = []
+    for word in words:
+        if not tasks or tasks[-1].is_complete or word.lower() in ANALYSES:
+            tasks.append(Task(word, ()))
+        else:
+            tasks[-1] = Task(tasks[-1].name, (*tasks[-1].paths, word))
+    return tasks
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,6 +1,6 @@
 """The hot cells of every source file, one CSV folder each, resumable after a stop."""
 
-from urllib.parse import quote
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,17 @@ from embergrid.grid import STUDY_GRID, Grid
 from embergrid.operators.getis_ord import TOP_CELLS, hot_cells
 from embergrid.operators.parsing import parse_events
 from embergrid.sources.filesystem import Location
+from embergrid.sources.names import folder_name, folder_names
 from embergrid.sources.scratch import checkpoint
-from embergrid.sources.tables import source_files
-from embergrid.sources.text_files import SUCCESS_MARKER, read_result, write_result
+from embergrid.sources.tables import from_files, source_files
+from embergrid.sources.text_files import SUCCESS_MARKER, read_result, write_results
 
 _SCHEMA = "source_file string, rank int, x int, y int, z int, g_score double"
 
 
 def result_folder(output: str, source_file: str) -> str:
-    """A direct subfolder of ``output``, whatever characters the file's name has."""
-    return f"{output}/cells-{quote(source_file, safe='')}"
+    """A direct subfolder of ``output``, whatever the file's name is."""
+    return f"{output}/cells={folder_name(source_file)}"
 
 
 def backfill_hot_cells(
@@ -26,25 +27,27 @@ def backfill_hot_cells(
     output: str,
     grid: Grid = STUDY_GRID,
     k: int = TOP_CELLS,
-    files_per_scan: int = 24,
+    files_per_write: int = 500,
 ) -> list[str]:
     """Writes the hot cells of each ``source_file`` without a finished folder; returns those.
 
-    A folder is finished only once it has Spark's success marker. Several files share a scan of the
-    trips, and ``files_per_scan`` bounds the work that a stop can waste.
+    One scan of the trips ranks the cells of all these files. Their folders are then written in
+    parallel, ``files_per_write`` at a time, and each is finished only once it has a success marker.
     """
     spark = trips.sparkSession
     pending = [
         name for name in source_files(trips) if not _is_finished(spark, result_folder(output, name))
     ]
-    source = F.col("source_file")
-    for start in range(0, len(pending), files_per_scan):
-        names = pending[start : start + files_per_scan]
-        events = parse_events(trips.where(source.isin(names)), on_error="drop")
-        ranked = checkpoint(hot_cells(events, grid, k, by=["source_file"]))
+    if not pending:
+        return pending
+    events = parse_events(from_files(trips, pending), on_error="drop")
+    ranked = checkpoint(hot_cells(events, grid, k, by=["source_file"]))
+    for names in batched(pending, files_per_write):
+        batch = ranked.where(F.col("source_file").isin(*names))
+        filed = batch.withColumn("cells", folder_names("source_file"))
+        write_results(filed, output, by="cells", order="rank")
         for name in names:
-            top = ranked.where(source == name).orderBy("rank").limit(k)
-            write_result(top, result_folder(output, name))
+            _marker(spark, result_folder(output, name)).write_text("")
     return pending
 
 
@@ -52,8 +55,12 @@ def read_backfill(spark: SparkSession, output: str) -> DataFrame:
     """The rows of all finished folders."""
     folders = (f"{output}/{name}" for name in Location(spark, output).names())
     finished = [folder for folder in folders if _is_finished(spark, folder)]
-    return read_result(spark, finished, _SCHEMA).fillna("", ["source_file"])
+    return read_result(spark, finished, _SCHEMA, multiline=True).fillna("", ["source_file"])
+
+
+def _marker(spark: SparkSession, folder: str) -> Location:
+    return Location(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def _is_finished(spark: SparkSession, folder: str) -> bool:
-    return Location(spark, f"{folder}/{SUCCESS_MARKER}").exists()
+    return _marker(spark, folder).exists()

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from embergrid.operators.joins import lookup_join
+from embergrid.sources.scratch import measured, small_frame
 from embergrid.sources.text_files import TRIP_SCHEMA
 
 FEED_SCHEMA = (
@@ -34,6 +36,12 @@ def source_files(trips: DataFrame) -> list[str]:
     return sorted(row.source_file for row in trips.select("source_file").distinct().collect())
 
 
+def from_files(trips: DataFrame, names: list[str]) -> DataFrame:
+    """The trips that these files delivered."""
+    wanted = small_frame(trips.sparkSession, [(name,) for name in names], "source_file string")
+    return lookup_join(trips, measured(wanted), ["source_file"], "left_semi")
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrites all partitions of a Parquet table, whatever the session's overwrite mode."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

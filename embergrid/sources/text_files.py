@@ -73,9 +73,27 @@ def write_result(result: DataFrame, path: str) -> None:
     )
 
 
-def read_result(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
-    """Reads what :func:`write_result` wrote, in no particular order."""
-    return spark.read.schema(schema).options(**_RESULT_FORMAT).csv(path)
+def write_results(results: DataFrame, path: str, by: str, order: str) -> None:
+    """Overwrites the subfolder ``<by>=<value>`` for each value present, with one sorted CSV file."""
+    (
+        results.repartition(by)
+        .sortWithinPartitions(by, order)
+        .write.mode("overwrite")
+        .options(**_RESULT_FORMAT, partitionOverwriteMode="dynamic")
+        .partitionBy(by)
+        .csv(path)
+    )
+
+
+def read_result(
+    spark: SparkSession, path: str | list[str], schema: str, multiline: bool = False
+) -> DataFrame:
+    """Reads what :func:`write_result` wrote, in no particular order, and fails on anything else.
+
+    Texts with line breaks need ``multiline``, with which a file is read by a single task.
+    """
+    options = _RESULT_FORMAT | {"mode": "FAILFAST", "multiLine": multiline, "lineSep": "\n"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_numbered_result(spark: SparkSession, path: str, schema: str) -> DataFrame:

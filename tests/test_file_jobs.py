@@ -13,9 +13,18 @@ from embergrid.jobs.heatmap import write_heatmap
 from embergrid.jobs.hot_spots import run_hot_cells, run_hot_zones
 from embergrid.jobs.tasks import Task, TaskError, run_tasks
 from embergrid.operators.zones import sort_zones
-from embergrid.plans import files_sql, inputs
+from embergrid.plans import files, files_sql, inputs
 from embergrid.sources import text_files
-from tests.support import assert_same_rows, points_frame, rows_of, sql_rows, written_lines
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    points_frame,
+    rows_of,
+    sql_rows,
+    trips_frame,
+    write_tables,
+    written_lines,
+)
 
 # Trips made up for the tests. The last two lines are deliberately corrupted.
 GOOD_LINES = [
@@ -31,6 +40,7 @@ ZONE_LINES = [
     "",
     "-74.3,40.5,-74.1,40.7",
 ]
+ODD_NAMES = ["é" * 250, "é" * 249 + "e", "a\nb.csv", "a\r\n\r", '"a",\\', "../*", "#", " ", "", "😀"]
 
 
 @pytest.fixture
@@ -97,6 +107,13 @@ def test_the_command_line_reports_a_bad_task(spark, folder, capsys):
     assert "'coldcellanalysis' is no task name" in capsys.readouterr().err
 
 
+def test_a_misspelt_second_task_is_blamed_after_the_first_has_run(spark, folder, capsys):
+    words = ["hotcellanalysis", f"{folder}/good.csv", "hotspotanalysis", f"{folder}/good.csv"]
+    assert main([f"{folder}/out", *words]) == 2
+    assert "Task 1: 'hotspotanalysis' is no task name" in capsys.readouterr().err
+    assert written_lines(folder / "out0")[0] == "-7399,4075,15"
+
+
 def test_the_command_line_reports_a_malformed_line(spark, folder, capsys):
     words = ["hotzoneanalysis", f"{folder}/dirty.csv", f"{folder}/zones.csv"]
     assert main([f"{folder}/out", *words]) == 1
@@ -145,6 +162,18 @@ def test_ingest_splits_good_from_bad_and_a_rerun_replaces_both(spark, folder):
     assert ingest.read_quarantine(spark, output).isEmpty()
 
 
+def test_inputs_keep_long_and_odd_names(spark, tmp_path):
+    tables = {
+        "trip_lines": [(name, GOOD_LINES[0]) for name in ODD_NAMES],
+        "run_tasks": [(at, at, "hotcellanalysis", [ODD_NAMES[at]]) for at in (0, 2)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    ingested = files.ingest_trip_files(spark, data_dir)
+    assert sorted(row.file_name for row in ingested.collect()) == sorted(ODD_NAMES)
+    report = rows_of(files.run_task_list(spark, data_dir))
+    assert report == [(0, 0, "ok", 1, None), (2, 0, "ok", 1, None)]
+
+
 def test_a_new_heat_map_leaves_no_level_of_the_old_one(spark, tmp_path):
     write_heatmap(points_frame(spark, [(1, 1)]), str(tmp_path), levels=5)
     tiles = write_heatmap(points_frame(spark, [(-2.5, 0.5)]), str(tmp_path), step=1, levels=2)
@@ -152,23 +181,37 @@ def test_a_new_heat_map_leaves_no_level_of_the_old_one(spark, tmp_path):
 
 
 def test_a_backfill_redoes_only_unfinished_files(spark, small_dir, tmp_path, monkeypatch):
-    def stop_in_january(result, path):
-        if "2012-01" in path:
-            Path(path).mkdir()
-            (Path(path) / "part-00000.csv").write_text("trips_2012-01.csv,1,0,0,0,0.0\n")
+    trips, output = inputs.trips(spark, small_dir), str(tmp_path)
+
+    def stop_in_january(results, path, **layout):
+        if not results.where("source_file = 'trips_2012-01.csv'").isEmpty():
+            half_written = Path(backfill.result_folder(output, "trips_2012-01.csv"))
+            half_written.mkdir()
+            (half_written / "part-00000.csv").write_text("trips_2012-01.csv,1,0,0,0,0.0\n")
             raise KeyboardInterrupt
-        text_files.write_result(result, path)
+        text_files.write_results(results, path, **layout)
 
-    trips, output = inputs.trips(spark, small_dir), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(backfill, "write_result", stop_in_january)
-        backfill.backfill_hot_cells(trips, output)
+        patch.setattr(backfill, "write_results", stop_in_january)
+        backfill.backfill_hot_cells(trips, output, files_per_write=3)
     assert backfill.read_backfill(spark, output).count() == 3 * 50
 
-    redone = backfill.backfill_hot_cells(trips, output, files_per_scan=2)
+    redone = backfill.backfill_hot_cells(trips, output, files_per_write=2)
     assert redone == ["trips_2012-01.csv", "trips_2012-02.csv", "trips_2012-03.csv"]
     assert backfill.backfill_hot_cells(trips, output) == []
     expected = sql_rows(small_dir, files_sql.MONTHLY_HOT_CELLS_BACKFILL)
     assert_same_rows(backfill.read_backfill(spark, output).collect(), expected)
     lines = written_lines(backfill.result_folder(output, redone[0]))
     assert [int(line.split(",")[1]) for line in lines] == list(range(1, 51))
+
+
+def test_a_backfill_of_many_mixed_files_scans_twice_and_keeps_odd_names(spark, tmp_path):
+    names = ODD_NAMES + [f"{number}.csv" for number in range(100 - len(ODD_NAMES))]
+    pickup = {"pickup_time": "2012-01-05 13:05:09", "pickup_point": "(-73.985,40.755)"}
+    rows = [pickup | {"source_file": name} for name in names * 2] + [{"source_file": "unusable"}]
+    trips, reads = counting_reads(trips_frame(spark, rows))
+    assert len(backfill.backfill_hot_cells(trips, str(tmp_path), files_per_write=40)) == 101
+    assert reads.value == 2 * len(rows)
+    written = backfill.read_backfill(spark, str(tmp_path)).drop("g_score")
+    assert sorted(rows_of(written)) == sorted((name, 1, -7399, 4075, 5) for name in names)
+    assert backfill.backfill_hot_cells(trips, str(tmp_path)) == []

@@ -6,23 +6,28 @@ from pyspark.sql import functions as F
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.operators.cells import cell_counts
 from embergrid.operators.parsing import parse_events
-from embergrid.sources.scratch import small_frame
+from embergrid.sources.names import folder_name, folder_names
+from embergrid.sources.scratch import checkpoint, scratch_folder, small_frame
 from embergrid.sources.snapshots import SnapshotStore
-from embergrid.sources.tables import source_files
+from embergrid.sources.tables import from_files, source_files
 
 _SCHEMA = "x int, y int, day date, trips bigint, files int"
+_CELL = ("x", "y", "day")
 
 
 class CubeStore:
     """``trips`` per cell and day, and the number of ``files`` that they came from.
 
     The cube and the list of loaded files are published together. So a load that stops midway has
-    not happened, and a file that is delivered again is recognised and skipped.
+    not happened, and a file that is delivered again is recognised and skipped. The cube is stored
+    by month, and a load rewrites only the months that it has trips in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, plane: Grid = STUDY_PLANE):
+    def __init__(
+        self, spark: SparkSession, path: str, plane: Grid = STUDY_PLANE, keep: int | None = None
+    ):
         self._spark = spark
-        self._store = SnapshotStore(spark, path)
+        self._store = SnapshotStore(spark, path, keep)
         self._plane = plane
 
     def loaded_files(self) -> list[str]:
@@ -36,27 +41,43 @@ class CubeStore:
 
     def load(self, source_file: str, trips: DataFrame) -> bool:
         """Adds the trips of one delivery, and tells whether it was new. No earlier one is read."""
-        snapshot = self._store.latest()
-        loaded = snapshot.notes["loaded_files"] if snapshot else []
-        if source_file in loaded:
+        if source_file in self.loaded_files():
             return False
+        self._merge(source_file, checkpoint(self._counts(trips)))
+        return True
+
+    def load_table(self, trips: DataFrame) -> list[str]:
+        """Loads each ``source_file`` of a table as a delivery, in order; returns the new ones.
+
+        However the files are mixed in the table, one scan counts the cells of all of them.
+        """
+        loaded = set(self.loaded_files())
+        new = [name for name in source_files(trips) if name not in loaded]
+        if not new:
+            return new
+        folder = f"{scratch_folder(self._spark, 'deliveries')}/counts"
+        counts = self._counts(from_files(trips, new), "source_file")
+        filed = counts.select(*_CELL, "trips", folder_names("source_file").alias("file"))
+        filed.write.partitionBy("file").parquet(folder)
+        staged = self._spark.read.schema(filed.schema).parquet(folder)
+        for name in new:
+            self._merge(name, staged.where(F.col("file") == folder_name(name)))
+        return new
+
+    def _counts(self, trips: DataFrame, *by: str) -> DataFrame:
         events = parse_events(trips, on_error="drop").withColumn("day", F.col("ts").cast("date"))
-        cube = cell_counts(events, self._plane, by=["day"]).select(
-            "x", "y", "day", "trips", F.lit(1).alias("files")
-        )
+        return cell_counts(events, self._plane, by=[*by, "day"])
+
+    def _merge(self, source_file: str, counts: DataFrame) -> None:
+        snapshot = self._store.latest()
+        month = F.trunc("day", "month").cast("string")
+        cube = counts.select(*_CELL, "trips", F.lit(1).alias("files"))
         if snapshot:
+            touched = counts.agg(F.collect_set(month)).first()[0]
             cube = (
-                cube.unionByName(snapshot.table("cube"))
-                .groupBy("x", "y", "day")
+                cube.unionByName(snapshot.table("cube", touched))
+                .groupBy(*_CELL)
                 .agg(F.sum("trips").alias("trips"), F.sum("files").cast("int").alias("files"))
             )
-        self._store.publish({"cube": cube}, snapshot, loaded_files=[*loaded, source_file])
-        return True
-
-    def load_table(self, trips: DataFrame) -> list[str]:
-        """Loads each ``source_file`` of a table as a delivery, in order; returns the new ones."""
-        return [
-            name
-            for name in source_files(trips)
-            if self.load(name, trips.where(F.col("source_file") == name))
-        ]
+        loaded = snapshot.notes["loaded_files"] if snapshot else []
+        self._store.publish({"cube": cube}, snapshot, month, loaded_files=[*loaded, source_file])

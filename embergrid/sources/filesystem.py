@@ -64,4 +64,12 @@ class Location:
         """Creates a new folder, which is removed again when the application ends."""
         if self.exists() or not self._system.mkdirs(self._path):
             raise FileExistsError(f"Cannot create the new folder {self}")
+        self.remove_at_exit()
+
+    def remove(self) -> None:
+        """Removes a folder that the caller made itself, with all it holds."""
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like :meth:`remove`, once the application ends."""
         self._system.deleteOnExit(self._path)

@@ -34,14 +34,18 @@ class Measured(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, below the one named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out. It then gets a temporary folder, which lasts
+    until the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="embergrid-"))
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = f"file://{tempfile.mkdtemp(prefix='embergrid-')}"
+            Location(spark, folder).remove_at_exit()
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -53,9 +57,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Computes ``frame`` once, stores it in the shared folder and cuts its lineage."""
+    """Computes ``frame`` once, stores it in the shared folder and cuts its lineage.
+
+    The files last until the application ends. With the setting
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` they go as soon as nothing refers to them.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Location(frame.sparkSession, files).remove_at_exit()
+    return stored
 
 
 @contextmanager

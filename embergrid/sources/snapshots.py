@@ -1,50 +1,70 @@
 """Stored Parquet tables that are replaced all at once or not at all.
 
 New contents go to a folder of their own. A small manifest, renamed into place last, makes them
-current, so a job that stops at any moment leaves the previous snapshot untouched. Nothing is
-ever removed: superseded snapshots stay readable until the storage's retention rules expire them.
+current, so a job that stops at any moment leaves the previous snapshot untouched. A table may
+consist of *parts*, and a manifest points to earlier folders for the parts that have not changed.
 """
 
 import json
 import uuid
+from collections import deque
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from embergrid.sources.filesystem import Location
 
+_PART = "snapshot_part"
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a store: its tables, and the ``notes`` that were published with them."""
+    """One version of a store: its tables, and the ``notes`` that were published with them.
+
+    ``folders`` tells for each table where its parts lie, below the store's ``path``.
+    """
 
     spark: SparkSession
+    path: str
     version: int
-    folder: str
     schemas: dict[str, dict]
+    folders: dict[str, dict[str, str]]
     notes: dict[str, Any]
 
-    def table(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+    def table(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A whole table, or those of the given parts that it has."""
+        folders = self.folders[name]
+        wanted = folders.keys() if parts is None else folders.keys() & parts
+        reader = self.spark.read.schema(StructType.fromJson(self.schemas[name]))
+        return reader.parquet(*(f"{self.path}/data/{folders[part]}" for part in wanted))
 
 
 class SnapshotStore:
-    """The snapshots below one folder. It allows any number of readers and one writer."""
+    """The snapshots below one folder. It allows any number of readers and one writer.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``keep``, the writer removes the data that it wrote itself once none of its last ``keep``
+    snapshots needs them. What earlier writers left is for the storage's retention rules to expire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError(f"At least one snapshot must be kept, not {keep}")
         self._spark = spark
         self._path = path
         self._manifests = Location(spark, f"{path}/manifests")
+        self._kept: deque[Snapshot] = deque(maxlen=keep)
+        self._written: set[str] = set()
 
     def latest(self) -> Snapshot | None:
         """The current snapshot, or None before the first is published."""
         names = [name for name in self._manifests.names() if name.endswith(".json")]
         if not names:
             return None
-        return self._snapshot(**json.loads((self._manifests / names[-1]).read_text()))
+        manifest = json.loads((self._manifests / names[-1]).read_text())
+        return Snapshot(self._spark, self._path, **manifest)
 
     def current(self) -> Snapshot:
         """The current snapshot, which must exist."""
@@ -54,19 +74,52 @@ class SnapshotStore:
         return snapshot
 
     def publish(
-        self, tables: dict[str, DataFrame], after: Snapshot | None, **notes: Any
+        self,
+        tables: dict[str, DataFrame],
+        after: Snapshot | None,
+        part: Column | None = None,
+        **notes: Any,
     ) -> Snapshot:
-        """Writes ``tables`` as the successor of ``after``, and fails if that already has one."""
+        """Writes ``tables`` as the successor of ``after``, and fails if that already has one.
+
+        ``part`` gives each row the name of its part, made of letters, digits and dashes. With it,
+        only the parts that have rows are replaced, and the others are taken over from ``after``.
+        """
         version = after.version + 1 if after else 0
         name = f"{version:012d}-{uuid.uuid4().hex}"
+        folders = {}
         for table, rows in tables.items():
-            rows.write.parquet(f"{self._path}/data/{name}/{table}")
+            earlier = after.folders.get(table, {}) if after and part is not None else {}
+            folders[table] = earlier | self._write(rows, f"{name}/{table}", part)
         schemas = {table: rows.schema.jsonValue() for table, rows in tables.items()}
-        manifest = {"version": version, "name": name, "schemas": schemas, "notes": notes}
+        manifest = {"version": version, "schemas": schemas, "folders": folders, "notes": notes}
         draft = self._manifests / f"{name}.draft"
         draft.write_text(json.dumps(manifest))
         draft.rename(self._manifests / f"{version:012d}.json")
-        return self._snapshot(**manifest)
 
-    def _snapshot(self, version: int, name: str, schemas: dict, notes: dict) -> Snapshot:
-        return Snapshot(self._spark, version, f"{self._path}/data/{name}", schemas, notes)
+        snapshot = Snapshot(self._spark, self._path, **manifest)
+        if self._kept.maxlen:
+            self._kept.append(snapshot)
+            self._written.add(name)
+            self._expire()
+        return snapshot
+
+    def _write(self, rows: DataFrame, folder: str, part: Column | None) -> dict[str, str]:
+        path = f"{self._path}/data/{folder}"
+        if part is None:
+            rows.write.parquet(path)
+            return {"": folder}
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        entries = (entry.partition("=") for entry in Location(self._spark, path).names())
+        return {value: f"{folder}/{key}={value}" for key, _, value in entries if key == _PART}
+
+    def _expire(self) -> None:
+        needed = {
+            folder.partition("/")[0]
+            for snapshot in self._kept
+            for parts in snapshot.folders.values()
+            for folder in parts.values()
+        }
+        for name in self._written - needed:
+            Location(self._spark, f"{self._path}/data/{name}").remove()
+        self._written &= needed

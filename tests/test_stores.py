@@ -14,7 +14,7 @@ from embergrid.plans import inputs, stores_sql
 from embergrid.sources.filesystem import Location
 from embergrid.sources.snapshots import SnapshotStore
 from embergrid.sources.tables import read_table, source_files
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, counting_reads, rows_of, sql_rows, trips_frame
 
 
 @contextmanager
@@ -45,6 +45,30 @@ def test_readers_keep_their_snapshot_and_a_stale_writer_fails(spark, tmp_path):
     assert store.current().notes == {"author": "second"}
 
 
+def test_a_writer_expires_only_its_own_snapshots(spark, tmp_path):
+    snapshot = SnapshotStore(spark, str(tmp_path)).publish({"rows": spark.range(1)}, None)
+    store = SnapshotStore(spark, str(tmp_path), keep=2)
+    for size in (2, 3, 4):
+        snapshot = store.publish({"rows": spark.range(size)}, snapshot)
+    assert sorted(int(path.name[:12]) for path in (tmp_path / "data").iterdir()) == [0, 2, 3]
+    assert store.current().table("rows").count() == 4
+
+
+def test_deliveries_share_their_scans_and_rewrite_only_their_months(spark, tmp_path):
+    def trip(file, month):
+        time = f"2012-{month}-05 13:05:09"
+        return {"source_file": file, "pickup_time": time, "pickup_point": "(-73.985,40.755)"}
+
+    rows = [trip(f"{number}.csv", 1 + number % 3) for number in range(12)] * 2
+    trips, reads = counting_reads(trips_frame(spark, rows))
+    store = CubeStore(spark, str(tmp_path), keep=1)
+    assert len(store.load_table(trips)) == 12 and reads.value == 2 * len(rows)
+    assert [len(list(data.glob("cube/*=*"))) for data in (tmp_path / "data").iterdir()] == [1] * 3
+    assert sorted(rows_of(store.cube())) == [
+        (-7399, 4075, date(2012, month, 5), 8, 4) for month in (1, 2, 3)
+    ]
+
+
 def test_the_cube_survives_a_stop_and_a_redelivery(spark, awkward_dir, tmp_path):
     trips = inputs.trips(spark, awkward_dir)
     first, *others = source_files(trips)

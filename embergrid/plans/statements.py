@@ -4,34 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.functions.sql import register_functions
 from embergrid.grid import STUDY_GRID
+from embergrid.operators.joins import fits_broadcast
 from embergrid.plans import inputs
+from embergrid.sources.scratch import measured
 from embergrid.sources.tables import read_table
 
+# Where the zones are too many to broadcast, the pickups of a cell are joined by this many tasks.
+SALTS = 32
+
 # Each `inline(array(...))` keeps Catalyst from copying an expression into every filter after it.
-# A nameless box around the world counts each pickup once, so one scan also yields the cube.
+# A cell index never decreases with its coordinate, so a zone's points lie in its range of cells.
+_ZONES_BY_CELL = """
+WITH boxes AS (
+  SELECT rectangle, box
+  FROM (SELECT rectangle, parse_rectangle(rectangle) AS bounds
+        FROM (SELECT DISTINCT rectangle FROM {zones}))
+    LATERAL VIEW inline(array(struct(bounds))) AS box
+), ranges AS (
+  SELECT *,
+         greatest(cell_index(box.xmin), {x_first}) AS west,
+         least(cell_index(box.xmax), {x_last}) AS east,
+         greatest(cell_index(box.ymin), {y_first}) AS south,
+         least(cell_index(box.ymax), {y_last}) AS north
+  FROM boxes
+  WHERE box IS NOT NULL
+)
+SELECT rectangle, box, x, y
+FROM (SELECT * FROM ranges WHERE west <= east AND south <= north)
+  LATERAL VIEW explode(sequence(west, east)) AS x
+  LATERAL VIEW explode(sequence(south, north)) AS y
+"""
+
+# A pickup passes the outer join twice: to meet its zones, and unmatched to count for the cube.
 _ZONE_CELL_SCORES = """
 WITH points AS (
-  SELECT lon, lat, pickup_time
-  FROM (SELECT parse_point(pickup_point) AS point, pickup_time FROM {trips})
+  SELECT trip_id, lon, lat, pickup_time
+  FROM (SELECT trip_id, parse_point(pickup_point) AS point, pickup_time FROM {trips})
     LATERAL VIEW inline(array(point)) AS lon, lat
 ), pickups AS (
-  SELECT lon, lat, x, y, z, point_tiles(lon, lat) AS tiles
+  SELECT lon, lat, x, y, z, if({salts} = 1, 0, pmod(hash(trip_id), {salts})) AS salt, for_zones
   FROM (SELECT *, cell_index(lon) AS i, cell_index(lat) AS j, cell_z(pickup_time) AS k FROM points)
     LATERAL VIEW inline(array(struct(i, j, k))) AS x, y, z
+    LATERAL VIEW explode(array(true, false)) AS for_zones
   WHERE x BETWEEN {x_first} AND {x_last} AND y BETWEEN {y_first} AND {y_last} AND z IS NOT NULL
-), boxes AS (
-  SELECT rectangle, box, box_tiles(box) AS tiles
-  FROM (SELECT rectangle, parse_rectangle(rectangle) AS bounds
-        FROM (SELECT DISTINCT rectangle FROM {zones})
-        UNION ALL
-        SELECT NULL, make_rectangle(-180, -90, 180, 90))
-    LATERAL VIEW inline(array(struct(bounds))) AS box
 ), zone_cells AS (
-  SELECT rectangle, x, y, z, count(*) AS pickups
-  FROM (SELECT lon, lat, x, y, z, explode(tiles) AS tile FROM pickups)
-  JOIN (SELECT rectangle, box, explode(tiles) AS tile FROM boxes) USING (tile)
-  WHERE box_contains(box, struct(lon, lat))
-  GROUP BY rectangle, x, y, z
+  SELECT /*+ %(strategy)s(b) */ rectangle, p.x, p.y, p.z, count(*) AS pickups
+  FROM pickups AS p
+  LEFT JOIN (SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM {zones_by_cell}) AS b
+    ON p.x = b.x AND p.y = b.y AND p.salt = b.salt
+      AND for_zones AND box_contains(box, struct(lon, lat))
+  WHERE rectangle IS NOT NULL OR NOT for_zones
+  GROUP BY rectangle, p.x, p.y, p.z
 ), cube AS (
   SELECT x, y, z, double(sum(if(rectangle IS NULL, pickups, 0))) AS trips
   FROM zone_cells
@@ -69,17 +92,22 @@ FROM {trips}
 
 
 def sql_zone_cell_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each zone, its pickups in the study grid and the best score among their cells."""
+    """For each zone, its pickups in the study grid and the best score among their cells.
+
+    Zones are listed under the grid's cells. That list is measured, and broadcast if it is small.
+    """
     register_functions(spark, STUDY_GRID.step)
+    x, y = STUDY_GRID.x, STUDY_GRID.y
+    area = {"x_first": x.first, "x_last": x.last, "y_first": y.first, "y_last": y.last}
+    listed = measured(spark.sql(_ZONES_BY_CELL, zones=read_table(spark, data_dir, "zones"), **area))
+    strategy, salts = ("BROADCAST", 1) if fits_broadcast(listed.bytes) else ("MERGE", SALTS)
     return spark.sql(
-        _ZONE_CELL_SCORES,
+        _ZONE_CELL_SCORES % {"strategy": strategy},
         trips=inputs.trips(spark, data_dir),
-        zones=read_table(spark, data_dir, "zones"),
-        x_first=STUDY_GRID.x.first,
-        x_last=STUDY_GRID.x.last,
-        y_first=STUDY_GRID.y.first,
-        y_last=STUDY_GRID.y.last,
+        zones_by_cell=listed.frame,
+        salts=salts,
         cells=STUDY_GRID.cells,
+        **area,
     )
 
 

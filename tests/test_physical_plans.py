@@ -5,8 +5,9 @@ import re
 import pytest
 
 from embergrid.grid import STUDY_PLANE
+from embergrid.operators import joins
 from embergrid.operators.cells import cell_counts
-from embergrid.plans import cells, density, history, records, statements, zones
+from embergrid.plans import cells, density, estimates, history, records, statements, zones
 from embergrid.sources.tables import read_table
 from tests.support import final_plan
 
@@ -30,6 +31,8 @@ def trip_scans(frame):
         history.hot_streaks,
         history.emerging_hot_spot_classes,
         density.balanced_zones,
+        estimates.approx_hot_cells,
+        estimates.approx_frequent_points,
         records.trip_quality_report,
         zones.hot_zones_all,
         zones.zone_flows,
@@ -39,8 +42,17 @@ def test_branches_share_one_scan_of_the_trips(spark, small_dir, plan):
     assert trip_scans(plan(spark, small_dir)) == 1
 
 
-def test_the_sql_analysis_scans_the_trips_once_when_they_outweigh_the_zones(spark, large_dir):
-    assert trip_scans(statements.sql_zone_cell_scores(spark, large_dir)) == 1
+@pytest.mark.parametrize("zones_are_few", [True, False])
+def test_the_sql_analysis_needs_no_auto_broadcast(spark, small_dir, monkeypatch, zones_are_few):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if not zones_are_few:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plan = final_plan(statements.sql_zone_cell_scores(session, small_dir))
+    [(strategy, keys)] = re.findall(r"(\w+)Join \[([^]]*)\].*LeftOuter", plan)
+    assert strategy == ("BroadcastHash" if zones_are_few else "SortMerge")
+    assert zones_are_few or re.findall(r"(\w+)#", keys) == ["x", "y", "salt"]
+    assert len(re.findall("FileScan.*_point", plan)) == 1
 
 
 def test_the_cell_ranking_reads_two_columns_and_parses_each_once_in_the_jvm(spark, small_dir):

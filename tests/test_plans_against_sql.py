@@ -67,6 +67,8 @@ SIZE_DEPENDENT = [
     "nearby_pickup_counts",
     "pickup_density_clusters",
     "density_peak_basins",
+    "sql_zone_cell_scores",
+    "ingest_trip_files",
     "merge_trip_fixes",
     "refresh_zone_counts",
     "stream_hot_zones",

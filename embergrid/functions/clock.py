@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
 
+_DAYS_IN_400_YEARS = 146_097
+_EVENT_TIME_SHIFT_MICROS = 5 * _DAYS_IN_400_YEARS * 24 * HOUR_SECONDS * 1_000_000
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
@@ -29,15 +32,20 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return _epoch() + seconds_interval(1) * seconds
 
 
-def to_instant(ts: Column) -> Column:
-    """A zoneless time read as UTC, for watermarks, which need an instant."""
+def to_event_time(ts: Column) -> Column:
+    """A zoneless time as an instant for watermarks: read as UTC, and 2,000 years later.
+
+    Spark's first watermark is the start of 1970, and would discard everything up to then. The
+    shift is a whole number of weeks, so windows keep their places on the clock.
+    """
     micros = (ts - _epoch()).cast("decimal(18,6)") * 1_000_000
-    return F.timestamp_micros(micros.cast("long"))
+    return F.timestamp_micros(micros.cast("long") + _EVENT_TIME_SHIFT_MICROS)
 
 
-def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`to_instant`."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+def from_event_time(instant: Column) -> Column:
+    """The inverse of :func:`to_event_time`."""
+    micros = F.unix_micros(instant) - _EVENT_TIME_SHIFT_MICROS
+    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 
 def hour_of_week(ts: Column) -> Column:

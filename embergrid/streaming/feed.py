@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from embergrid.functions.clock import seconds_interval, to_instant
+from embergrid.functions.clock import seconds_interval, to_event_time
 from embergrid.functions.numeric import is_finite
 from embergrid.sources.tables import FEED_SCHEMA
 
@@ -55,7 +55,7 @@ def once_in_event_time(events: DataFrame, delay: int) -> DataFrame:
     """
     return (
         without_close_copies(events)
-        .withColumn("event_time", to_instant(F.col("ts")))
+        .withColumn("event_time", to_event_time(F.col("ts")))
         .withWatermark("event_time", f"{delay} seconds")
         .dropDuplicates(["message_id", "event_time"])
     )

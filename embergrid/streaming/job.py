@@ -21,6 +21,8 @@ class StreamJob(ABC):
 
     # Settings that the job runs with, unless the caller's session has values of its own.
     default_settings: ClassVar[dict[str, str]] = {}
+    # How many of its published results a running job leaves readable; None for all.
+    snapshots_kept: int | None = 100
 
     def __init__(self, spark: SparkSession, source: str, folder: str):
         self.spark = spark
@@ -33,14 +35,20 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, ready to start."""
+        """The job's streaming queries by name. One may read what those before it write."""
 
     def start(self, max_files_per_batch: int | None = None, **trigger: Any) -> list[StreamingQuery]:
         """Starts the job, with a trigger such as ``processingTime="1 minute"`` if one is given."""
         reader = _stream_session(self.spark, self.default_settings).readStream
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._start(reader, trigger)
+        queries = []
+        with ExitStack() as if_one_fails:
+            for name, writer in self._outputs(reader).items():
+                queries.append(self._start(name, writer, trigger))
+                if_one_fails.callback(queries[-1].stop)
+            if_one_fails.pop_all()
+        return queries
 
     def catch_up(self, more_to_come: bool = False) -> None:
         """Processes the files that have arrived, and stops.
@@ -50,23 +58,16 @@ class StreamJob(ABC):
         """
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(not more_to_come)}
         session = _stream_session(self.spark, self.default_settings | settings)
-        queries = self._start(session.readStream, {"availableNow": True})
-        try:
-            for query in queries:
+        for name, writer in self._outputs(session.readStream).items():
+            query = self._start(name, writer, {"availableNow": True})
+            try:
                 query.awaitTermination()
-        finally:
-            for query in queries:
+            finally:
                 query.stop()
 
-    def _start(self, reader: DataStreamReader, trigger: dict[str, Any]) -> list[StreamingQuery]:
-        queries = []
-        with ExitStack() as if_one_fails:
-            for name, writer in self._outputs(reader).items():
-                writer = writer.option("checkpointLocation", self._checkpoint(name))
-                queries.append((writer.trigger(**trigger) if trigger else writer).start())
-                if_one_fails.callback(queries[-1].stop)
-            if_one_fails.pop_all()
-        return queries
+    def _start(self, name: str, writer: DataStreamWriter, trigger: dict) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", self._checkpoint(name))
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
@@ -82,7 +83,7 @@ class StreamJob(ABC):
         self, totals: DataFrame, name: str, finish: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataStreamWriter:
         """Publishes a whole aggregate after each batch, so a repeated batch does no harm."""
-        store = SnapshotStore(self.spark, f"{self.folder}/{name}")
+        store = SnapshotStore(self.spark, f"{self.folder}/{name}", self.snapshots_kept)
         snapshot = store.latest()
 
         def publish(batch: DataFrame, batch_id: int) -> None:

@@ -1,41 +1,20 @@
 """Event-time windows over the live feed, with bounded state."""
 
 from abc import abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from embergrid.functions.clock import HOUR_SECONDS, from_instant, seconds_interval
+from embergrid.functions.clock import HOUR_SECONDS, from_event_time, seconds_interval
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.operators.cells import events_in_grid
 from embergrid.operators.rectangle_index import RectangleIndex
-from embergrid.sources.tables import FEED_SCHEMA
-from embergrid.streaming.feed import feed_events, once_in_event_time, read_feed, set_aside_reason
+from embergrid.streaming.feed import once_in_event_time, read_feed
+from embergrid.streaming.gate import Gate, Lateness
 from embergrid.streaming.job import StreamJob
 
 
-@dataclass(frozen=True)
-class Lateness:
-    """How far, in seconds, the times of the feed may stray.
-
-    Attributes:
-        max_lag: between a message's pickup time and its arrival, either way. Messages beyond it
-            are set aside.
-        disorder: by which the files may be out of the order of arrival. This is a promise about
-            the feed: the watermark may discard a message that breaks it.
-    """
-
-    max_lag: int = HOUR_SECONDS
-    disorder: int = 10 * 60
-
-    @property
-    def watermark_delay(self) -> int:
-        """Enough for a clock ``max_lag`` ahead to be followed by a message ``max_lag`` late."""
-        return 2 * self.max_lag + self.disorder + 1
-
-
 class WindowedJob(StreamJob):
     """Appends each window to a table once it is final, and unusable messages to a side output."""
 
@@ -44,6 +23,7 @@ class WindowedJob(StreamJob):
     def __init__(self, spark: SparkSession, source: str, folder: str, lateness: Lateness):
         super().__init__(spark, source, folder)
         self._lateness = lateness
+        self._gate = Gate(spark, f"{folder}/gate", lateness)
 
     def closed(self) -> DataFrame:
         """The rows that no further message can change."""
@@ -59,8 +39,12 @@ class WindowedJob(StreamJob):
         return self.closed().unionByName(self.still_open())
 
     def set_aside(self) -> DataFrame:
-        """Each message that was not used, once, with the ``reason``."""
-        return self._appended("set_aside", f"{FEED_SCHEMA}, reason string").distinct()
+        """Each message that was not used, once, with the ``reason``.
+
+        The reason ``out_of_order`` marks a delivery that came after its windows had closed. It may
+        be the copy of a message that was counted, since ids are not remembered for that long.
+        """
+        return self._gate.set_aside().distinct()
 
     @abstractmethod
     def _aggregate(self, events: DataFrame) -> DataFrame:
@@ -75,14 +59,12 @@ class WindowedJob(StreamJob):
         """Turns rows of the aggregation into rows of :attr:`schema`."""
 
     def _outputs(self, reader: DataStreamReader) -> dict[str, DataStreamWriter]:
-        reason = set_aside_reason(self._lateness.max_lag)
-        messages = read_feed(reader, self.source).withColumn("reason", reason)
-        usable = F.col("reason").isNull()
-        events = feed_events(messages.where(usable)).select("message_id", "ts", "lon", "lat")
+        messages = read_feed(reader, self.source)
+        events = self._gate.admitted(messages.sparkSession)
         windows = self._aggregate(once_in_event_time(events, self._lateness.watermark_delay))
         return {
+            "gate": messages.writeStream.foreachBatch(self._gate.sort),
             "closed": self._append(self._report(windows), "closed"),
-            "set_aside": self._append(messages.where(~usable), "set_aside"),
         }
 
 
@@ -115,7 +97,7 @@ class ZoneWindows(WindowedJob):
         return state.select("key.*", "value.*").toDF("window", "rectangle", "pickups")
 
     def _report(self, windows: DataFrame) -> DataFrame:
-        start = from_instant(F.col("window.start")).alias("window_start")
+        start = from_event_time(F.col("window.start")).alias("window_start")
         return windows.select("rectangle", start, "pickups")
 
 
@@ -150,8 +132,8 @@ class CellBursts(WindowedJob):
         return state.select("value.*").toDF("session_window", "x", "y", "pickups")
 
     def _report(self, windows: DataFrame) -> DataFrame:
-        first = from_instant(F.col("session_window.start"))
-        last = from_instant(F.col("session_window.end")) - seconds_interval(self._max_gap)
+        first = from_event_time(F.col("session_window.start"))
+        last = from_event_time(F.col("session_window.end")) - seconds_interval(self._max_gap)
         return windows.select("x", "y", first.alias("first_ts"), last.alias("last_ts"), "pickups")
 
 
@@ -198,7 +180,7 @@ class SurgeAlerts(WindowedJob):
     def _report(self, windows: DataFrame) -> DataFrame:
         pickups = F.col("pickups")
         previous = F.col("all_hours") - pickups
-        end = from_instant(F.col("window.end"))
+        end = from_event_time(F.col("window.end"))
         hour_start = (end - seconds_interval(HOUR_SECONDS)).alias("hour_start")
         return (
             windows.where(pickups >= self._min_pickups)

@@ -1,51 +1,54 @@
 """Plays an archived table through a streaming job, to rebuild its outputs from history.
 
-The archive is delivered in waves, which bounds the size of a batch and of its state. After each
+The archive is written out once, as files of bounded size in a folder that the job does not see.
+These are moved into view in waves, which bounds the size of a batch and of its state. After each
 wave the job catches up and stops, and for the next it resumes from its checkpoint.
 """
 
 import math
+import re
+import uuid
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from embergrid.functions.clock import epoch_seconds
+from embergrid.sources.filesystem import Location
 from embergrid.streaming.job import StreamJob
 
-# The size of a wave, for each core of the cluster.
-ROWS_PER_CORE = 500_000
+# A wave has at most one such file for each core of the cluster.
+ROWS_PER_FILE = 500_000
+
+# Spark names a file after its task and its number among that task's files.
+_DATA_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 
 def replay_feed(messages: DataFrame, job: StreamJob, min_waves: int = 2) -> DataFrame:
     """Delivers feed messages in the order of ``received_at``, and returns the job's result."""
-    waves = _cut_into_waves(messages, epoch_seconds(F.col("received_at")), min_waves)
-    return _deliver(waves, "parquet", job)
+    return _replay(messages.orderBy("received_at", "message_id"), "parquet", job, min_waves)
 
 
 def replay_lines(lines: DataFrame, job: StreamJob, min_waves: int = 2) -> DataFrame:
-    """Delivers lines as text files, each ``file_name`` whole, and returns the job's result."""
-    waves = _cut_into_waves(lines, F.hash("file_name"), min_waves)
-    return _deliver([wave.select("line") for wave in waves], "text", job)
+    """Delivers lines as text files, cut by size alone, and returns the job's result."""
+    return _replay(lines.select("line"), "text", job, min_waves)
+
 
+def _replay(rows: DataFrame, file_format: str, job: StreamJob, min_waves: int) -> DataFrame:
+    source = Location(rows.sparkSession, job.source)
+    waiting = source / f"_replay-{uuid.uuid4().hex}"
+    waiting.make_temporary_folder()
+    rows_per_file = min(max(rows.count() // min_waves, 1), ROWS_PER_FILE)
+    writer = rows.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+    writer.format(file_format).save(str(waiting))
 
-def _deliver(waves: list[DataFrame], file_format: str, job: StreamJob) -> DataFrame:
-    for wave in waves:
-        wave.write.mode("append").format(file_format).save(job.source)
-        job.catch_up(more_to_come=wave is not waves[-1])
+    files = _in_written_order(waiting.names())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count = min(len(files), max(min_waves, math.ceil(len(files) / cores)))
+    for wave in range(count):
+        for name in files[wave * len(files) // count : (wave + 1) * len(files) // count]:
+            (waiting / name).rename(source / name)
+        job.catch_up(more_to_come=wave + 1 < count)
     return job.result()
 
 
-def _cut_into_waves(rows: DataFrame, position: Column, min_waves: int) -> list[DataFrame]:
-    """All rows, in consecutive ranges of ``position`` of about equal size."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    count = max(min_waves, math.ceil(rows.count() / (cores * ROWS_PER_CORE)))
-    if count <= 1:
-        return [rows]
-    shares = [wave / count for wave in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 10 * count)).first()[0] or []
-
-    waves, remaining = [], rows
-    for cut in sorted(set(cuts)):
-        waves.append(remaining.where(position <= cut))
-        remaining = rows.where(position.isNull() | (position > cut))
-    return [*waves, remaining]
+def _in_written_order(names: list[str]) -> list[str]:
+    matches = filter(None, map(_DATA_FILE.match, names))
+    return [found.string for found in sorted(matches, key=lambda m: (int(m[1]), int(m[2])))]

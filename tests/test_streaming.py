@@ -7,11 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from embergrid.operators.parsing import parse_zones
 from embergrid.operators.zones import index_zones
+from embergrid.sources.scratch import small_frame
 from embergrid.sources.snapshots import SnapshotStore
+from embergrid.sources.tables import FEED_SCHEMA
 from embergrid.streaming.feed import once_ever, without_close_copies
+from embergrid.streaming.gate import Lateness
+from embergrid.streaming.replay import replay_feed, replay_lines
 from embergrid.streaming.totals import LiveCube, LiveHotCells, LiveHotZones
 from embergrid.streaming.windows import CellBursts, SurgeAlerts, ZoneWindows
-from tests.support import assert_same_rows, rows_of, texts_frame, write_parquet
+from tests.support import assert_same_rows, counting_reads, rows_of, texts_frame, write_parquet
 
 CELL = (-7399, 4075)
 ZONE = "-74,40.7,-73.9,40.8"
@@ -110,6 +114,51 @@ def test_a_fast_clock_does_not_push_out_a_message_that_is_just_in_time(deliver,
     ]
 
 
+def test_messages_at_and_before_the_start_of_1970_count(deliver):
+    times = [datetime(1600, 1, 1), datetime(1969, 12, 31, 12), datetime(1970, 1, 1)]
+    first, *later = [(at, 1, time, -73.985, 40.755, time) for at, time in enumerate(times)]
+    deliver(CellBursts, [first])
+    bursts = deliver(CellBursts, later).result()
+    assert sorted(rows_of(bursts)) == [(*CELL, time, time, 1) for time in times]
+
+
+def test_a_message_in_a_delayed_file_is_counted_or_set_aside(deliver):
+    bar = 36_000 - Lateness().watermark_delay
+    deliver(CellBursts, [message(1, 36_000)])
+    job = deliver(CellBursts, [message(2, 0), message(3, bar), message(4, bar + 1)])
+    assert sorted(row.first_ts for row in job.result().collect()) == [at(bar + 1), at(36_000)]
+    set_aside = rows_of(job.set_aside().select("message_id", "reason"))
+    assert sorted(set_aside) == [(2, "out_of_order"), (3, "out_of_order")]
+
+
+class WaveRecorder:
+    """Stands in for a job, and notes the rows that have arrived each time it is run."""
+
+    def __init__(self, source, read):
+        self.source, self._read, self._seen = source, read, []
+
+    def catch_up(self, more_to_come):
+        self._seen.append(sorted(rows_of(self._read(self.source))))
+
+    def result(self):
+        return self._seen
+
+
+def test_a_feed_is_replayed_in_order_with_a_fixed_number_of_scans(spark, tmp_path):
+    rows = [message(number, number // 3) for number in range(120)]
+    archive, reads = counting_reads(small_frame(spark, rows[::-1], FEED_SCHEMA))
+    seen = replay_feed(archive, WaveRecorder(str(tmp_path), spark.read.parquet), min_waves=12)
+    assert len(seen) == 12 and seen[-1] == rows
+    assert all(so_far == rows[: len(so_far)] for so_far in seen)
+    assert reads.value <= 3 * len(rows)
+
+
+def test_one_huge_input_spans_several_waves(spark, tmp_path):
+    archive = spark.range(0, 100, 1, 1).selectExpr("'one' AS file_name", "string(id) AS line")
+    seen = replay_lines(archive, WaveRecorder(str(tmp_path), spark.read.text), min_waves=10)
+    assert list(map(len, seen)) == list(range(10, 101, 10))
+
+
 def test_open_hours_are_judged_like_closed_ones(deliver):
     def hour(number, pickups):
         return [message(100 * number + n, 3600 * number + n) for n in range(pickups)]

@@ -11,6 +11,7 @@ from embergrid.plans import (
     density,
     estimates,
     files,
+    fleet,
     history,
     records,
     statements,
@@ -21,7 +22,19 @@ from embergrid.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (files, records, zones, cells, history, density, estimates, statements, stores, streams)
+_TOPICS = (
+    files,
+    records,
+    zones,
+    cells,
+    history,
+    density,
+    fleet,
+    estimates,
+    statements,
+    stores,
+    streams,
+)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -10,6 +10,7 @@ from embergrid.models.mixture import fit_mixture
 from embergrid.operators import clusters, siting, surfaces
 from embergrid.operators.cells import events_in_grid
 from embergrid.operators.nearby import nearby_counts
+from embergrid.operators.ripley import ripley_k
 from embergrid.plans.inputs import STREET_PLANE, pickup_cube, pickup_events, pickup_points
 from embergrid.sources.scratch import scratch_folder
 
@@ -37,6 +38,12 @@ def nearby_pickup_counts(
     return nearby_counts(events, "trip_id", radius, seconds)
 
 
+def clustering_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly pickups cluster at each distance, by Ripley's K, to help choose a cell size."""
+    estimates = ripley_k(pickup_points(spark, data_dir), (1, 2, 5, 10, 20, 50), unit=0.001)
+    return estimates.withColumnRenamed("radius", "radius_milli")
+
+
 def pickup_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense pickup areas of any shape, with their cores, their borders and the noise."""
     squares = clusters.density_clusters(pickup_cube(spark, data_dir, STREET_PLANE), STREET_PLANE)

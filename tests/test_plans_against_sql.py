@@ -25,13 +25,17 @@ UNSTATED = {
     "approx_zone_cabs",
     "approx_zone_fare_quantiles",
     "cell_demand_forecast",
+    "clustering_by_distance",
     "emerging_hot_spot_classes",
+    "empty_cab_moves",
     "hot_cell_prediction",
     "hot_region_outlines",
     "pickup_centers",
     "pickup_mixture_model",
+    "shared_ride_pairs",
     "significant_cells",
     "simulated_cell_significance",
+    "trip_flow_districts",
 }
 
 # Every other plan `name` must have a statement `NAME` in its module's `_sql` sibling.

@@ -23,7 +23,7 @@ Tree = Split | bool
 
 
 def fit_tree(
-    features: np.ndarray, labels: np.ndarray, depth: int = 10, leaf_cost: float = 2.5
+    features: np.ndarray, labels: np.ndarray, depth: int = 10, leaf_cost: float = 4
 ) -> Tree:
     """Splits greedily by Gini impurity, and keeps only leaves that save ``leaf_cost`` errors.
 

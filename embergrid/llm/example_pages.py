@@ -25,7 +25,7 @@ _PARTS = {
 }
 
 
-def example_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """Rows of :data:`SCHEMA`: a page, and the blocks of its article, one per line."""
     draws = random.Random(seed)
     return [_Page(draws, _HABITS[number % len(_HABITS)]).write() for number in range(count)]
@@ -61,7 +61,8 @@ class _Page:
         return before, story, after
 
     def _story(self) -> str:
-        title = self._content("h1", 1, 14) if self._chance(0.85) else ""
+        level = "h1" if self._chance(0.8) else "h2"
+        title = self._content(level, 1, 14, is_link=self._chance(0.2)) if self._chance(0.9) else ""
         if self._chance(0.3):
             title = self._part("title", title)
         blocks = [self._content("p", 25, 120)] if self._habit != _SEMANTIC else []
@@ -72,7 +73,7 @@ class _Page:
     def _passage(self) -> str:
         kinds = {
             lambda: self._content("p", 20, 250): 8,
-            lambda: self._content("p", 1, 20): 5,
+            lambda: self._content("p", 1, 20, is_link=self._chance(0.1)): 5,
             lambda: self._content(self._draws.choice(["h2", "blockquote", "pre"]), 1, 25): 3,
             lambda: self._content("div", 1 if self._habit == _SEMANTIC else 20, 90): 1,
             lambda: f"<ul>{self._repeat(lambda: self._content('li', 1, 15))}</ul>": 1,
@@ -83,10 +84,11 @@ class _Page:
         }
         return self._draws.choices(list(kinds), list(kinds.values()))[0]()
 
-    def _content(self, tag: str, least: int, most: int) -> str:
+    def _content(self, tag: str, least: int, most: int, is_link: bool = False) -> str:
         words = self._words(least, most)
         self._article.append(" ".join(words))
-        linked = int(len(words) * self._draws.uniform(0, 0.7)) if self._chance(0.25) else 0
+        share = self._draws.uniform(0, 0.7) if self._chance(0.25) else 0
+        linked = len(words) if is_link else int(len(words) * share)
         return f"<{tag}>{self._link(words[:linked])} {' '.join(words[linked:])}</{tag}>"
 
     def _header(self) -> str:

@@ -57,18 +57,19 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 
 class Standing(IntEnum):
-    """What the markup says of a block. The *story* is the element that seems to be the article."""
+    """What markup says of a block. The *story* is the element that seems to be the article."""
 
-    OUTSIDE = 0  # beside the story, or in a menu, advert, comment or the like
-    UNKNOWN = 1  # the story is the whole page, so only the text can tell
-    IN_STORY = 2
-    IN_ARTICLE = 3  # the story is an <article>
+    FURNITURE = 0  # in a menu, advert, comment or the like
+    OUTSIDE = 1
+    UNKNOWN = 2  # the story is the whole page, so only the text can tell
+    IN_STORY = 3
+    IN_ARTICLE = 4  # the story is an <article>
 
 
 class Block(NamedTuple):
     """A run of text between two tags that break the flow, with its white space normalised.
 
-    ``company`` is the share of the story's words that lie in the same layout element as the block.
+    ``company`` is the share of the story's words, in tenths, that lie in the block's container.
     """
 
     text: str
@@ -76,6 +77,7 @@ class Block(NamedTuple):
     link_density: float
     standing: Standing
     is_heading: bool
+    is_paragraph: bool
     in_header: bool
     company: float
 
@@ -92,6 +94,7 @@ class _Element:
     in_link: bool = False
     in_header: bool = False
     is_furniture: bool = False
+    is_main: bool = False
     holds_title: bool = False
     layout: _Element | None = None
 
@@ -111,47 +114,55 @@ def page_blocks(html: str | None) -> list[Block]:
     runs, elements = parser.runs, parser.elements
 
     plain = [run.words * (1 - run.link_density) for run in runs]
-    _settle_furniture(elements, [0, *accumulate(plain)])
+    _settle(elements, [0, *accumulate(plain)])
     weights = [0 if run.element.is_furniture else words for run, words in zip(runs, plain)]
     by_layout = Counter()
     for run, weight in zip(runs, weights):
         by_layout[run.element.layout] += weight
+
     story = _find_story(elements, runs, weights, by_layout)
-    story_words = max(sum(weights[story.first : story.stop]), 1)
+    span = range(story.first, story.stop)
     if story.tag == "article":
         standing = Standing.IN_ARTICLE
     else:
-        standing = Standing.IN_STORY if story.stop - story.first < len(runs) else Standing.UNKNOWN
+        standing = Standing.IN_STORY if len(span) < len(runs) else Standing.UNKNOWN
+    if story.first and _is_loose_title(runs[story.first - 1].element) and not story.holds_title:
+        span = range(story.first - 1, story.stop)
+    story_words = max(sum(weights[position] for position in span), 1)
 
     def block(position: int, run: _Run) -> Block:
         element = run.element
-        inside = story.first <= position < story.stop and not element.is_furniture
+        by_place = standing if position in span else Standing.OUTSIDE
         return Block(
             run.text,
             run.words,
             run.link_density,
-            standing if inside else Standing.OUTSIDE,
+            Standing.FURNITURE if element.is_furniture else by_place,
             element.tag in _HEADINGS,
+            element.tag == "p",
             element.in_header,
-            min(by_layout[element.layout] / story_words, 1.0),
+            round(min(by_layout[element.layout] / story_words, 1.0), 1),
         )
 
     return list(starmap(block, enumerate(runs)))
 
 
-def _settle_furniture(elements: list[_Element], words_before: list[float]) -> None:
-    """Passes the mark on to descendants. A wrapper around the title and most words loses it."""
+def _settle(elements: list[_Element], words_before: list[float]) -> None:
+    """Passes layout and furniture down. What holds the title and most words is no furniture."""
     for element in elements[1:]:
         words = words_before[element.stop] - words_before[element.first]
         wraps_page = element.holds_title and 2 * words > words_before[-1]
-        element.is_furniture &= not (wraps_page or element.tag in ("html", "body", "main"))
+        if wraps_page or element.tag in ("html", "body", "main"):
+            element.is_furniture = False
         element.is_furniture |= element.parent.is_furniture
+        is_container = element.tag not in _PROSE and element.stop - element.first > 1
+        element.layout = element if is_container else element.parent.layout
 
 
 def _find_story(
     elements: list[_Element], runs: list[_Run], weights: list[float], by_layout: Counter
 ) -> _Element:
-    """The best ``<article>``, least element with a title and text, ``<main>``, or fullest one."""
+    """The best ``<article>``, else the least element with a title and text, else the fullest."""
     body = [0 if run.element.tag in _HEADINGS else weight for run, weight in zip(runs, weights)]
     before = [0, *accumulate(body)]
 
@@ -164,11 +175,18 @@ def _find_story(
     ]
     if articles:
         return max(articles, key=lambda element: (element.holds_title, words(element)))
-    titled = [e for e in usable if e.holds_title and 10 * words(e) > before[-1]]
-    if titled:
-        return min(reversed(titled), key=words)
-    main = next((e for e in usable if e.tag == "main" and words(e)), None)
-    return main or max(by_layout, key=by_layout.get, default=elements[0])
+
+    fullest = max(by_layout, key=by_layout.get, default=elements[0])
+    marked = [e for e in usable if (e.holds_title or e.is_main) and 10 * words(e) > before[-1]]
+    least = min(reversed(marked), key=words, default=fullest)
+    # A title with a menu between it and most of the text is the name of the site.
+    leads_in = runs[least.first : fullest.first] if fullest.stop <= least.stop else []
+    has_menu = sum(run.link_density == 1 for run in leads_in) > 2
+    return fullest if has_menu and 2 * words(fullest) > words(least) else least
+
+
+def _is_loose_title(element: _Element) -> bool:
+    return element.tag in ("h1", "h2") and not element.in_header
 
 
 class _Flattener(HTMLParser):
@@ -247,7 +265,7 @@ class _Flattener(HTMLParser):
         else:
             element.in_header = block.in_header or "header" in names
             element.is_furniture = not names.isdisjoint(_FURNITURE)
-            element.layout = block.layout if tag in _PROSE else element
+            element.is_main = "main" in (tag, attributes.get("role"))
             self.elements.append(element)
             self._block_depths.append(len(self._open))
         self._depths_of_tag[tag].append(len(self._open))

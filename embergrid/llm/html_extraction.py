@@ -24,9 +24,9 @@ MAX_TRAINING_BLOCKS = 100_000
 
 _BLOCK = (
     "struct<text: string, words: int, link_density: double, standing: int, "
-    "is_heading: boolean, in_header: boolean, company: double>"
+    "is_heading: boolean, is_paragraph: boolean, in_header: boolean, company: double>"
 )
-_OF_PLACE = ("standing", "is_heading", "in_header", "company")
+_OF_PLACE = ("standing", "is_heading", "is_paragraph", "in_header", "company")
 _OF_TEXT = ("link_density", "words")
 
 

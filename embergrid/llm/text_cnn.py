@@ -24,6 +24,8 @@ MAXIMA = 3
 
 _STEM_BYTES = (None, 4, 6)
 _REACH = max(FILTER_WIDTHS)
+# Responses this close are those of the same words in different places.
+_ROUNDING = 1e-4
 _STEPS = 300
 _BATCH_TEXTS = 32
 _RATE = 0.03
@@ -95,7 +97,8 @@ def pool(responses: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for number, row in enumerate(responses):
         for rank in range(MAXIMA):
             if rank:
-                row = np.where(row < np.repeat(maxima[rank - 1, number], lengths), row, -np.inf)
+                ceiling = np.repeat(maxima[rank - 1, number] - _ROUNDING, lengths)
+                row = np.where(row < ceiling, row, -np.inf)
             maxima[rank, number] = np.maximum.reduceat(row, bounds[:-1])
     return maxima
 

@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.frames import keyed_join
+from embergrid.sources.scratch import checkpoint
 
 FOLDS = 5
 
@@ -51,18 +52,21 @@ def labelled_sample(
         labels.where(F.col("label") == label).orderBy("draw").limit(limits.rows_per_label)
         for label in (0, 1)
     )
-    size = F.octet_length("text")
-    so_far = Window.partitionBy("label").orderBy("draw", "text")
-    sample = (
+    drawn = checkpoint(
         keyed_join(docs.select("doc_id", "text"), negative.union(positive), ["doc_id"])
-        .where(size.between(1, limits.bytes_per_text))
-        .groupBy("text", "label")
+        .where(F.octet_length("text").between(1, limits.bytes_per_text))
+        .groupBy("label", "text")
         .agg(F.min("draw").alias("draw"))
-        .withColumn("used", F.sum(size).over(so_far))
-        .where(F.col("used") <= limits.total_bytes // 2)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("used", "ascending")])
     )
+    sizes = drawn.groupBy("draw", "label").agg(F.sum(F.octet_length("text"))).collect()
+    room, last_draws = [limits.total_bytes // 2] * 2, [None, None]
+    for draw, label, size in sorted(sizes):
+        room[label] -= size
+        if room[label] >= 0:
+            last_draws[label] = draw
+    fits = F.col("draw") <= F.lit(last_draws).cast("array<long>")[F.col("label")]
+    order = [(name, "ascending") for name in ("label", "draw", "text")]
+    sample = drawn.where(fits).toArrow().sort_by(order)
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 

@@ -1,5 +1,6 @@
 """Equi-joins that broadcast only what has been measured, and survive hot keys otherwise."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -108,7 +109,8 @@ def _spread(
 
     salts = F.coalesce("_salts", F.lit(1))
     # No random number, so a retried task deals alike. The partition separates exact copies.
-    one = F.pmod(F.xxhash64(*dealt.columns, F.spark_partition_id()), salts)
+    hashable = (name for name, kind in dealt.dtypes if not re.search("map<|variant", kind))
+    one = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts)
     every = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         with_salts(dealt).select(*dealt.columns, one.alias(salt)),

@@ -1,10 +1,9 @@
 """Groups of near duplicates by an exact Jaccard self-join on parity sketches.
 
-1. The segment keys of all sketches are counted. A document with more keys of its own than its
-   slack links with nothing, which settles most of a corpus. The rest are *suspects*.
-2. Suspects with equal texts are linked and go on as one.
-3. Each sketch joins on its slack + 1 rarest keys; linked sketches must share one of those. The
-   documents under a key are not paired with each other. They name one of them as their *pivot*.
+1. The segment keys of all sketches are shuffled once, to learn how many documents hold each.
+2. Each sketch joins on its slack + 1 rarest keys, since linked sketches must share one of those.
+   Most documents hold these alone and are settled. Equal texts are linked and go on as one.
+3. The documents under a key are not paired with each other. They name one of them as their *pivot*.
 4. Every document is compared with its best pivot. That joins a heap of near copies in linear time.
 5. Where the documents of a pivot still lie in different groups, those outside the pivot's group
    are compared with all the others, so that no link between two groups is lost.
@@ -19,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import slices
@@ -39,6 +38,10 @@ from embergrid.sources.scratch import checkpoint
 # than it has, which also bounds the number of documents.
 BLOCK_SHINGLES = 500_000
 _SHINGLES_PER_DOCUMENT = 1_000
+# Keys that several of one in so many documents hold are hot: their holders are not brought
+# together to be counted. The sample only orders those keys; no link depends on it.
+SAMPLE_ONE_IN = 256
+_MAX_HOT_KEYS = 200_000
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -49,10 +52,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and has no ``component_id``. Other columns are ignored. ``n_shingles`` counts 64-bit hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = _sketches(texts, similarity)
-    outlines = checkpoint(sketches.drop("keys"))
-    suspects = keyed_join(texts, _suspect_ids(sketches, outlines), ["doc_id"], "left_semi")
-    groups = connected_components(_spanning_links(suspects, similarity)).toDF("doc_id", "least")
+    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0
+    outlines = checkpoint(
+        _sketches(texts.withColumn("digest", text_digest("text")), similarity).withColumns(
+            {"n_keys": F.size("keys"), "keys": F.when(sampled, F.col("keys"))}
+        )
+    )
+    marked = _with_originals(outlines.where("n_shingles > 0 AND doc_id IS NOT NULL"))
+    copies = marked.where("original < doc_id").select("original", "doc_id").toDF("src", "dst")
+
+    named = texts.where(F.col("doc_id").isNotNull())
+    shared = _shared_keys(_sketches(named, similarity), _hot_keys(outlines))
+    nominations = _nominations(marked.where("original IS NULL OR original = doc_id"), shared)
+    links = copies.union(_spanning_links(checkpoint(nominations), named, similarity))
+    groups = connected_components(links).toDF("doc_id", "least")
     return keyed_join(outlines.where("home"), groups, ["doc_id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
@@ -80,89 +93,110 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replaces the ``text`` by its sketches, one per row."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 rows, columns = segmented_sketches(batch["text"][part], similarity)
-                yield pa.record_batch({"doc_id": batch["doc_id"][part].take(rows), **columns})
-
-    return texts.select("doc_id", "text").mapInArrow(sketch, f"doc_id long, {SKETCH_SCHEMA}")
+                others = {name: batch[name][part].take(rows) for name in kept}
+                yield pa.record_batch(others | columns)
 
-
-def _suspect_ids(sketches: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The documents that have a sketch with no more keys of its own than its slack."""
-    own_keys = (
-        sketches.select("doc_id", "sketch", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "sketch")))
-        .where("holders = 1")
-        .groupBy("doc_id", "sketch")
-        .agg(F.count("*").alias("own"))
-    )
-    return (
-        outlines.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("doc_id", "sketch")
-        .agg(F.max("slack").alias("slack"))
-        .join(own_keys.hint("merge"), ["doc_id", "sketch"], "left")
-        .where("coalesce(own, 0) <= slack")
-        .select("doc_id")
-    )
+    kept = texts.drop("text").columns
+    return texts.mapInArrow(sketch, f"{texts.select(kept).schema.toDDL()}, {SKETCH_SCHEMA}")
 
 
-def _spanning_links(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links ``src``, ``dst`` that connect the same documents as all links would."""
-    suspects = checkpoint(suspects.withColumn("digest", text_digest("text")))
+def _with_originals(outlines: DataFrame) -> DataFrame:
+    """Adds the ``original``, the least id with the same text, where several ids have it."""
     originals = (
-        suspects.groupBy("digest")
+        outlines.groupBy("digest")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
         .where("original < last")
     )
-    marked = keyed_join(suspects, originals, ["digest"], "left")
-    copies = marked.where("original < doc_id").select("original", "doc_id").toDF("src", "dst")
-    texts = marked.where("original IS NULL OR original = doc_id").select("doc_id", "text")
+    return keyed_join(outlines.drop("keys"), originals.drop("last"), ["digest"], "left")
 
-    nominations = checkpoint(_nominations(checkpoint(_sketches(texts, similarity))))
-    stars = _tiles(_around_best_pivots(nominations), pair_outsiders=False)
-    first = checkpoint(_compare(stars, texts, similarity))
-    rest = _tiles(_still_apart(nominations, first), pair_outsiders=True)
-    return copies.union(first).union(_compare(rest, texts, similarity))
 
+def _hot_keys(outlines: DataFrame) -> DataFrame:
+    """The most frequent keys of the sample, with an ``estimate`` of their holders, and one."""
+    return (
+        outlines.select("doc_id", F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg((F.count("doc_id") * SAMPLE_ONE_IN).alias("estimate"), F.min("doc_id").alias("holder"))
+        .where(F.col("estimate") > 2 * SAMPLE_ONE_IN)
+        .orderBy(F.desc("estimate"), "key")
+        .limit(_MAX_HOT_KEYS)
+    )
 
-def _nominations(sketches: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``pivot`` and its ``oddness``. Linked documents share a pivot.
 
-    The pivot of a key is the document with the smallest share of keys of its own. In a heap of
-    edited copies that is the one closest to the original. A pivot also nominates itself.
-    """
-    sketch = ["doc_id", "sketch", "n_shingles", "slack", "n_keys"]
-    entries = sketches.withColumn("n_keys", F.size("keys"))
-    entries = entries.select(*sketch, F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").count().where("count > 1")
+def _shared_keys(sketches: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """The ``count`` of each sketch's keys that have so many ``holders``, led by this ``leader``.
 
-    own = F.col("n_keys") - F.size("shared")
-    rarest = F.slice("shared.key", 1, F.greatest(F.col("slack") + 1 - own, F.lit(0)).cast("int"))
-    probes = checkpoint(
-        keyed_join(entries, shared, ["key"])
-        .groupBy(*sketch)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("shared"))
+    Every holder of a key gets the same two values, so they put all keys into one order. Keys that
+    tie in it need not be told apart, and those with a single holder are left out.
+    """
+    of_key = Window.partitionBy("key")
+    apart = F.when(F.col("holder").isNull(), F.col("key")).otherwise(F.xxhash64("key", "doc_id"))
+    return (
+        sketches.select("doc_id", "sketch", F.explode("keys").alias("key"))
+        .join(F.broadcast(hot_keys), "key", "left")
+        .withColumn("key", apart)
         .select(
-            "doc_id", "n_shingles", (own / F.col("n_keys")).alias("oddness"), rarest.alias("keys")
+            "doc_id",
+            "sketch",
+            F.coalesce("estimate", F.count("*").over(of_key)).alias("holders"),
+            F.coalesce("holder", F.min("doc_id").over(of_key)).alias("leader"),
         )
-    ).select("doc_id", "n_shingles", "oddness", F.explode("keys").alias("key"))
+        .where("holders > 1")
+        .groupBy("doc_id", "sketch", "holders", "leader")
+        .count()
+    )
 
+
+def _nominations(outlines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``pivot`` and its ``oddness``. Linked documents share a pivot.
+
+    Of the documents whose rarest keys have the same leader, the pivot is that with the smallest
+    share of keys of its own: in a heap of edited copies, the one closest to the original.
+    """
+    of_sketch = Window.partitionBy("doc_id", "sketch")
+    commonest_first = of_sketch.orderBy(F.desc("holders"), F.desc("leader"))
+    rarer_keys = F.col("n_keys") - F.sum("count").over(commonest_first)
+    oddness = 1 - F.sum("count").over(of_sketch) / F.col("n_keys")
+    sizes = outlines.groupBy("doc_id", "sketch").agg(
+        *(F.max(name).alias(name) for name in ("n_shingles", "n_keys", "slack"))
+    )
+    probes = checkpoint(
+        shared.join(sizes.hint("merge"), ["doc_id", "sketch"])
+        .withColumns({"rarer_keys": rarer_keys, "oddness": oddness})
+        .where("rarer_keys <= slack")
+        .select("doc_id", "n_shingles", "oddness", "leader")
+    )
     pivots = (
-        probes.groupBy("key")
-        .agg(F.min(F.struct("oddness", "doc_id")).alias("best"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .select("key", F.col("best.doc_id").alias("pivot"), "best.oddness")
+        probes.groupBy("leader")
+        .agg(
+            F.min(F.struct("oddness", "doc_id")).alias("best"),
+            (F.min("doc_id") < F.max("doc_id")).alias("has_company"),
+        )
+        .where("has_company")
+        .select("leader", F.col("best.doc_id").alias("pivot"), "best.oddness")
     )
     return (
-        keyed_join(probes.drop("oddness"), pivots, ["key"])
+        keyed_join(probes.drop("oddness"), pivots, ["leader"])
         .groupBy("doc_id", "pivot")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("oddness").alias("oddness"))
     )
 
 
+def _spanning_links(nominations: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verified links ``src``, ``dst`` that connect the same documents as all links would."""
+    nominees = nominations.select("doc_id").distinct()
+    texts = checkpoint(keyed_join(texts, nominees, ["doc_id"], "left_semi").distinct())
+    stars = _tiles(_around_best_pivots(nominations), pair_outsiders=False)
+    first = checkpoint(_compare(stars, texts, similarity))
+    rest = _tiles(_still_apart(nominations, first), pair_outsiders=True)
+    return first.union(_compare(rest, texts, similarity))
+
+
 def _around_best_pivots(nominations: DataFrame) -> DataFrame:
     """A ``cell`` for each pivot, with the pivot and the documents that have no better one."""
     best = F.min_by("pivot", F.struct("oddness", "pivot"))

@@ -1,4 +1,4 @@
-"""Groups of near duplicates by an exact Jaccard self-join on parity sketches.
+"""Pairs and groups of near duplicates, by an exact Jaccard self-join on parity sketches.
 
 1. The segment keys of all sketches are shuffled once, to learn how many documents hold each.
 2. Each sketch joins on its slack + 1 rarest keys, since linked sketches must share one of those.
@@ -15,6 +15,7 @@ on many texts that are almost, but not quite, similar enough to each other.
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,15 @@ SAMPLE_ONE_IN = 256
 _MAX_HOT_KEYS = 200_000
 
 
+class _Candidates(NamedTuple):
+    """The ``sizes`` of all rows, links to exact ``copies``, and nominees with their ``texts``."""
+
+    sizes: DataFrame
+    copies: DataFrame
+    nominations: DataFrame
+    texts: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, per row.
 
@@ -51,26 +61,30 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     are one document, which links through each of its texts. A row without an id links with nothing
     and has no ``component_id``. Other columns are ignored. ``n_shingles`` counts 64-bit hashes.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0
-    outlines = checkpoint(
-        _sketches(texts.withColumn("digest", text_digest("text")), similarity).withColumns(
-            {"n_keys": F.size("keys"), "keys": F.when(sampled, F.col("keys"))}
-        )
-    )
-    marked = _with_originals(outlines.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    copies = marked.where("original < doc_id").select("original", "doc_id").toDF("src", "dst")
-
-    named = texts.where(F.col("doc_id").isNotNull())
-    shared = _shared_keys(_sketches(named, similarity), _hot_keys(outlines))
-    nominations = _nominations(marked.where("original IS NULL OR original = doc_id"), shared)
-    links = copies.union(_spanning_links(checkpoint(nominations), named, similarity))
-    groups = connected_components(links).toDF("doc_id", "least")
-    return keyed_join(outlines.where("home"), groups, ["doc_id"], "left").select(
+    found = _candidates(docs, similarity)
+    stars = _tiles(_around_best_pivots(found.nominations), pair_outsiders=False)
+    first = checkpoint(_compare(stars, found.texts, similarity, every_link=False))
+    rest = _tiles(_still_apart(found.nominations, first), pair_outsiders=True)
+    second = _compare(rest, found.texts, similarity, every_link=False)
+    groups = connected_components(found.copies.union(first).union(second)).toDF("doc_id", "least")
+    return keyed_join(found.sizes, groups, ["doc_id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link between different texts, once: the ids ``src`` < ``dst`` and their ``jaccard``.
+
+    A text is represented by its least id, and each further id with that text is linked to this one
+    alone. Even so, a heap of near copies has quadratically many links, which the groups never list.
+    Odd rows are treated as by :func:`near_duplicate_groups`.
+    """
+    found = _candidates(docs, similarity)
+    members = found.nominations.withColumns({"cell": F.col("pivot"), "group": F.col("doc_id")})
+    links = _compare(_tiles(members, pair_outsiders=True), found.texts, similarity, every_link=True)
+    return found.copies.union(links).groupBy("src", "dst").agg(F.max("jaccard").alias("jaccard"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keeps one row of each group: that with the least ``doc_id``, and then the least text.
 
@@ -92,6 +106,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpacked(kept)
 
 
+def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0
+    outlines = checkpoint(
+        _sketches(texts.withColumn("digest", text_digest("text")), similarity).withColumns(
+            {"n_keys": F.size("keys"), "keys": F.when(sampled, F.col("keys"))}
+        )
+    )
+    marked = _with_originals(outlines.where("n_shingles > 0 AND doc_id IS NOT NULL"))
+    copies = marked.where("original < doc_id").select("original", "doc_id", F.lit(1.0))
+    originals = marked.where("original IS NULL OR original = doc_id")
+
+    named = texts.where(F.col("doc_id").isNotNull())
+    shared = _shared_keys(_sketches(named, similarity), _hot_keys(outlines))
+    nominations = checkpoint(_nominations(originals, shared))
+    nominees = keyed_join(named, nominations.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    return _Candidates(
+        outlines.where("home").select("doc_id", "n_shingles"),
+        copies.toDF("src", "dst", "jaccard"),
+        nominations,
+        checkpoint(nominees.distinct()),
+    )
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replaces the ``text`` by its sketches, one per row."""
 
@@ -187,16 +225,6 @@ def _nominations(outlines: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_links(nominations: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links ``src``, ``dst`` that connect the same documents as all links would."""
-    nominees = nominations.select("doc_id").distinct()
-    texts = checkpoint(keyed_join(texts, nominees, ["doc_id"], "left_semi").distinct())
-    stars = _tiles(_around_best_pivots(nominations), pair_outsiders=False)
-    first = checkpoint(_compare(stars, texts, similarity))
-    rest = _tiles(_still_apart(nominations, first), pair_outsiders=True)
-    return first.union(_compare(rest, texts, similarity))
-
-
 def _around_best_pivots(nominations: DataFrame) -> DataFrame:
     """A ``cell`` for each pivot, with the pivot and the documents that have no better one."""
     best = F.min_by("pivot", F.struct("oddness", "pivot"))
@@ -255,21 +283,23 @@ def _tiles(members: DataFrame, pair_outsiders: bool) -> DataFrame:
     )
 
 
-def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(
+    tiles: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool
+) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         contents = tile["text"].combine_chunks().cast(pa.large_binary())
-        pairs = list(_joining_pairs(contents, tile["group"].to_numpy(), similarity))
-        ends = tile["doc_id"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
-        return pa.table({"src": ends.min(axis=1), "dst": ends.max(axis=1)})
+        links = dict(_links_in_tile(contents, tile["group"].to_numpy(), similarity, every_link))
+        ends = np.sort(tile["doc_id"].to_numpy()[np.array([*links], np.int64).reshape(-1, 2)])
+        return pa.table([*ends.T, np.array([*links.values()])], ["src", "dst", "jaccard"])
 
     filled = keyed_join(texts, tiles, ["doc_id"])
-    return filled.groupBy("cell", "tile").applyInArrow(link, "src long, dst long")
+    return filled.groupBy("cell", "tile").applyInArrow(link, "src long, dst long, jaccard double")
 
 
-def _joining_pairs(
-    texts: pa.Array, groups: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """Positions of linked texts, one pair for each merger of two groups."""
+def _links_in_tile(
+    texts: pa.Array, groups: np.ndarray, similarity: Similarity, every_link: bool
+) -> Iterator[tuple[tuple[int, int], float]]:
+    """Positions and similarity of linked texts in different groups: all, or one for each merger."""
     sets = hashed_sets(texts, similarity)
     sketches, sizes = folded_sketches(sets), sets.sizes
     shingles = lru_cache(maxsize=4)(lambda row: similarity.shingles(texts[row].as_py()))
@@ -286,7 +316,8 @@ def _joining_pairs(
             if groups[other] == groups[row]:
                 continue
             ours, theirs = shingles(row), shingles(other)
-            total = len(ours) + len(theirs)
-            if total and similarity.allows(total - 2 * len(ours & theirs), total):
-                groups[groups == groups[other]] = groups[row]
-                yield row, other
+            total, common = len(ours) + len(theirs), len(ours & theirs)
+            if common and similarity.allows(total - 2 * common, total):
+                yield (row, other), common / (total - common)
+                if not every_link:
+                    groups[groups == groups[other]] = groups[row]

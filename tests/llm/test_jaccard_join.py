@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from embergrid.llm import jaccard_join, parity_sketch
-from embergrid.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from embergrid.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from embergrid.llm.parity_sketch import Similarity
 from tests.llm.support import (
     ODD_TEXTS,
@@ -31,7 +31,8 @@ def shingles(text, width):
 
 
 def linked(one, other, percent):
-    return bool(one) and 100 * len(one & other) >= percent * len(one | other)
+    common = len(one & other)
+    return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
 
 
 def groups_by_brute_force(rows, similarity):
@@ -81,6 +82,19 @@ def test_no_link_is_lost_among_hot_keys_and_many_tiles(spark, nothing_is_small,
     assert_same_rows(found.collect(), groups_by_brute_force(rows, Similarity(5, 80)))
 
 
+def test_pairs_are_all_links_between_texts_and_one_for_each_copy(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 30_000)
+    rows, originals, expected = hard_corpus(), {}, []
+    for doc_id, text in sorted(rows):
+        if shingles(text, 5) and originals.setdefault(text, doc_id) != doc_id:
+            expected.append((originals[text], doc_id, 1.0))
+    sets = [(doc_id, shingles(text, 5)) for text, doc_id in originals.items()]
+    for (src, one), (dst, other) in combinations(sets, 2):
+        if linked(one, other, 80):
+            expected.append((src, dst, len(one & other) / len(one | other)))
+    assert_same_rows(similar_pairs(documents(spark, rows)).collect(), expected)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = prose(random.Random(2), 24)
     # The second text has exactly 16 of the first's 20 shingles, and the third one too few of those.

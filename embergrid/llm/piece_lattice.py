@@ -5,9 +5,9 @@ places into *chunks*, mostly words. A batch has far fewer distinct chunks than w
 forward pass runs on all of those at once.
 """
 
-import heapq
-from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from collections.abc import Iterator
+from itertools import islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ from embergrid.llm.piece_vocabulary import Vocabulary
 
 # UTF-8 never has this byte, so no piece runs over it.
 _CHUNK_END = b"\xff"
+# All chunks advance together for this many bytes. The few that are longer go on one by one.
+_LOCKSTEP_BYTES = 64
 
 
 class Segmentations(NamedTuple):
@@ -45,14 +47,8 @@ class Lattice:
         self.starts, ends, self.pieces = _edges(np.frombuffer(data, np.uint8), vocabulary)
         self.incoming = bounds_of(np.bincount(ends, minlength=len(data)))
 
-        self.forward = np.full(len(data), -np.inf)
-        self.forward[self.firsts] = 0
         scores = vocabulary.scores[self.pieces]
-        depths = ends - self.firsts[owners(self.bounds)[ends]]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        for edges in np.split(order, np.cumsum(np.bincount(depths))):
-            offers = self.forward[self.starts[edges]] + scores[edges]
-            np.maximum.at(self.forward, ends[edges], offers)
+        self.forward = self._viterbi(ends, scores)
         self.losses = self.forward[ends] - (self.forward[self.starts] + scores)
 
         # Of equally good edges into a node, that with the longest piece comes last and is chosen.
@@ -63,6 +59,20 @@ class Lattice:
         self.detours = np.full(len(data), np.inf)
         np.minimum.at(self.detours, ends, spurned)
 
+    def _viterbi(self, ends: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        forward = np.full(self.bounds[-1], -np.inf)
+        forward[self.firsts] = 0
+        depths = ends - self.firsts[owners(self.bounds)[ends]]
+        depths = depths.clip(max=_LOCKSTEP_BYTES).astype(np.uint8)
+        cuts = np.cumsum(np.bincount(depths, minlength=_LOCKSTEP_BYTES))[:_LOCKSTEP_BYTES]
+        *by_depth, deeper = np.split(np.argsort(depths, kind="stable"), cuts)
+        for edges in by_depth:
+            np.maximum.at(forward, ends[edges], forward[self.starts[edges]] + scores[edges])
+        best = forward.data
+        for start, end, score in zip(*(part[deeper].data for part in (self.starts, ends, scores))):
+            best[end] = max(best[end], best[start] + score)
+        return forward
+
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pieces of each chunk's best path, their bounds, and the loss of its second best."""
         visited = np.zeros(len(self.forward), bool)
@@ -76,27 +86,30 @@ class Lattice:
         gaps = reduce_lists(np.minimum, self.detours[nodes], bounds)
         return self.pieces[self.chosen[nodes]], bounds, gaps
 
-    def search(self, chunks: Sequence[int]) -> Iterator[tuple[float, dict[int, list[int]]]]:
-        """All paths through a row of chunks, best first: the loss, and the changed chunks' pieces.
+    def search(self, chunks: np.ndarray, count: int) -> Iterator[tuple[float, dict[int, list]]]:
+        """The best paths through a row of chunks: the loss, and the pieces of the changed chunks.
 
         A* runs from the end. The forward score of a node is the exact worth of the way still to go,
-        so a partial path is worth the best score less the losses of its edges, and every path that
-        leaves the agenda can be completed at that worth. Ties go to the latest entry.
+        so a partial path is worth the best score less the losses of its edges. As every entry can
+        be completed at its worth, the agenda needs no more entries than paths are still wanted.
+        Ties go to the latest entry.
         """
         firsts, lasts = self.firsts[chunks].tolist(), self.lasts[chunks].tolist()
-        ages = count(-1, -1)
-        agenda = [(0.0, 0, len(lasts) - 1, lasts[-1], None)]
+        agenda = [(0.0, len(lasts) - 1, lasts[-1], None)]
         while agenda:
-            loss, _, place, node, suffix = heapq.heappop(agenda)
+            loss, place, node, suffix = agenda.pop()
             if node == firsts[place]:
                 if place == 0:
                     yield loss, _changed_chunks(suffix)
+                    count -= 1
                     continue
                 place, node = place - 1, lasts[place - 1]
+            chosen = self.chosen.item(node)
             for edge in range(self.incoming.item(node), self.incoming.item(node + 1)):
-                step = (place, self.pieces.item(edge), edge != self.chosen.item(node), suffix)
-                total = loss + self.losses.item(edge)
-                heapq.heappush(agenda, (total, next(ages), place, self.starts.item(edge), step))
+                step = (place, self.pieces.item(edge), edge != chosen, suffix)
+                agenda.append((loss + self.losses.item(edge), place, self.starts.item(edge), step))
+            agenda.sort(key=itemgetter(0), reverse=True)
+            del agenda[:-count]
 
 
 def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Segmentations:
@@ -114,7 +127,7 @@ def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Segmentatio
         # A change in any other chunk is no better than n_best - 1 changes in one of these each.
         places = first + np.sort(np.argsort(gaps[first:stop], kind="stable")[: n_best - 1])
         spans = list(zip((offsets[places] - offsets[first]).tolist(), lengths[places].tolist()))
-        for loss, changes in islice(lattice.search(chunks[places]), 1, n_best):
+        for loss, changes in islice(lattice.search(chunks[places], n_best), 1, None):
             yield best - loss, [(*spans[place], ids) for place, ids in changes.items()]
 
     each_text = zip(bounds.tolist(), bounds[1:].tolist(), scores.tolist())

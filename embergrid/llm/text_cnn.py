@@ -7,6 +7,7 @@ weighs those.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ DIMENSIONS = 8
 FILTER_WIDTHS = (1, 1, 1, 1, 2, 2, 2, 2, 3, 3, 3, 3)
 # Each filter passes on this many of its greatest distinct responses, so that evidence adds up.
 MAXIMA = 3
+# The most words whose embeddings and responses are in memory at once.
+STRETCH_WORDS = 2**16
 
 _STEM_BYTES = (None, 4, 6)
 _REACH = max(FILTER_WIDTHS)
@@ -65,13 +68,19 @@ class TextCnn:
     intercept: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance of label 1 for each text."""
-        tokens = tokens_of(texts)
-        return self.output(pool(self.convolve(self.embed(tokens)), tokens.bounds))[1]
-
-    def embed(self, tokens: Tokens) -> np.ndarray:
-        vectors = self.embeddings.take(tokens.buckets[0], axis=0)
-        for row in tokens.buckets[1:]:
+        """The chance of label 1 for each text. Long ones are pooled stretch by stretch."""
+        buckets, bounds = tokens_of(texts)
+        stretches = [*range(0, bounds[-1], STRETCH_WORDS), bounds[-1]]
+        cuts, maxima = np.union1d(bounds, stretches), []
+        for start, stop in pairwise(stretches):
+            responses = self.convolve(self.embed(buckets[:, start : stop + _REACH - 1]))
+            maxima.append(pool(responses, cuts[(start <= cuts) & (cuts <= stop)] - start))
+        by_filter = np.concatenate(maxima, axis=2).transpose(1, 2, 0).reshape(len(self.biases), -1)
+        return self.output(pool(by_filter, MAXIMA * np.searchsorted(cuts, bounds)))[1]
+
+    def embed(self, buckets: np.ndarray) -> np.ndarray:
+        vectors = self.embeddings.take(buckets[0], axis=0)
+        for row in buckets[1:]:
             vectors += self.embeddings.take(row, axis=0)
         return vectors
 
@@ -154,7 +163,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
     for _ in range(_STEPS):
         drawn = random.integers(len(texts), size=_BATCH_TEXTS)
         tokens, wanted = tokens_of(texts.take(drawn)), labels[drawn]
-        vectors, own = model.embed(tokens), wanted[owners(tokens.bounds)]
+        vectors, own = model.embed(tokens.buckets), wanted[owners(tokens.bounds)]
         vectors[: len(own), 0] += without_own[own, tokens.buckets[:, : len(own)]].sum(axis=0)
 
         slopes, places, at_places = gradients(model, vectors, tokens.bounds, wanted)

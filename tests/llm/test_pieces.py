@@ -75,6 +75,7 @@ def test_with_unigram_scores_the_n_best_are_those_of_sentencepiece(processor, tm
 
     unigram = sentencepiece.SentencePieceProcessor(model_file=f"{tmp_path}/unigram.model")
     texts = ["Cabs  wait at the station's eastern rank, 24 hours a day.", "Größenwahn déjà"]
+    texts.append("thequickestwaytothestationleadsoverthebridgeandpastthemarketplaceandthecathedral")
     found = n_best_of(texts, load_vocabulary(f"{tmp_path}/unigram.model"), 12)
     assert [[ids for _, ids in paths] for paths in found] == [
         unigram.nbest_encode_as_ids(text, 12) for text in texts

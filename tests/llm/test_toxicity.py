@@ -36,6 +36,13 @@ def test_pooling_keeps_the_greatest_distinct_responses_of_each_text():
     assert maxima[:, 0].T.tolist() == [[5, 2, 1], [7, -np.inf, -np.inf]]
 
 
+def test_a_score_depends_neither_on_the_batch_nor_on_the_stretches(model, monkeypatch):
+    texts = [POLITE * 3 + RUDE, "", "idiot", RUDE + POLITE]
+    alone = [model.network.probabilities(pa.array([text]))[0] for text in texts]
+    monkeypatch.setattr(text_cnn, "STRETCH_WORDS", 5)
+    assert model.network.probabilities(pa.array(texts)) == pytest.approx(alone, rel=1e-4)
+
+
 def test_backpropagation_gives_the_slopes_of_the_loss():
     random = np.random.default_rng(3)
     network = text_cnn.train(pa.array([], pa.string()), np.array([]))

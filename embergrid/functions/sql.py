@@ -10,8 +10,6 @@ To parse once and work on numbers:
     ``parse_point(point)``, ``parse_rectangle(rectangle)``, ``parse_time(time)``,
     ``make_point(lon, lat)``, ``make_rectangle(xmin, ymin, xmax, ymax)``,
     ``cell_index(coordinate)``, ``box_contains(box, point)``
-To turn a range join into an equi-join, by exploding both and joining on the tile:
-    ``box_tiles(box)``, ``point_tiles(lon, lat)``
 To score:
     ``gi_star(local_sum, neighbors, cells, mean, std)``
 
@@ -25,10 +23,6 @@ from embergrid.functions import binning, formats
 from embergrid.functions.geometry import BOUNDS
 from embergrid.grid import CELL_STEP
 
-# Tile levels for SQL range joins: sides of about 0.016, 0.5 and 16 degrees. A box is listed on the
-# finest level where it spans no more tiles than make up one tile of the next.
-_FINE, _MEDIUM, _COARSE = _LEVELS = (14, 19, 24)
-
 
 def register_functions(spark: SparkSession, step: float = CELL_STEP) -> list[str]:
     """Defines the functions for this session, with cells of ``step`` degrees; returns the names."""
@@ -72,8 +66,6 @@ def _cell_functions(step: float) -> dict[str, str]:
 
 def _range_functions() -> dict[str, str]:
     box = f"box STRUCT<{', '.join(f'{name}: DOUBLE' for name in BOUNDS)}>"
-    side = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {binning.UNITS_PER_DEGREE}"
-    left, bottom, right, top = (binning.tile_index(f"box.{name}", "level") for name in BOUNDS)
     return {
         f"box_contains({box}, p STRUCT<lon: DOUBLE, lat: DOUBLE>)": (
             "box.xmin <= p.lon AND p.lon <= box.xmax AND box.ymin <= p.lat AND p.lat <= box.ymax"
@@ -81,17 +73,4 @@ def _range_functions() -> dict[str, str]:
         "rect_contains(rectangle STRING, point STRING)": (
             "box_contains(parse_rectangle(rectangle), parse_point(point))"
         ),
-        "point_tiles(lon DOUBLE, lat DOUBLE) RETURNS ARRAY<LONG>": (
-            f"array({', '.join(binning.tile_of('lon', 'lat', level) for level in _LEVELS)})"
-        ),
-        f"box_tiles_at({box}, level INT) RETURNS ARRAY<LONG>": (
-            "if(box.xmin <= box.xmax AND box.ymin <= box.ymax, "
-            f"flatten(transform(sequence({left}, {right}), i -> "
-            f"transform(sequence({bottom}, {top}), j -> {binning.tile_key('level', 'i', 'j')}))), "
-            "array())"
-        ),
-        f"box_tiles({box}) RETURNS ARRAY<LONG>": (
-            f"box_tiles_at(box, CASE WHEN {side} <= {2**_MEDIUM} THEN {_FINE} "
-            f"WHEN {side} <= {2**_COARSE} THEN {_MEDIUM} ELSE {_COARSE} END)"
-        ),
     }

@@ -7,7 +7,6 @@ Here each of Lloyd's steps is one aggregation over the points, from a start that
 import math
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

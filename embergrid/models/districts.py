@@ -7,7 +7,6 @@ then raises their modularity by the Louvain method (Blondel et al., 2008), which
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from embergrid.grid import STUDY_PLANE, Grid
 
@@ -21,7 +20,7 @@ _LEAST_GAIN = 1e-9
 
 
 def flow_districts(rides: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
-    """The district of each cell with ``trip_ends``, named by its first cell, and the ``modularity``.
+    """``trip_ends`` and district, named by its first cell, of each cell; and the ``modularity``.
 
     A ride leads from cell ``x``, ``y`` of the grid to ``to_x``, ``to_y``. Its direction does not
     matter, and rides within a cell are ignored. Neither moving a cell nor merging two districts

@@ -131,6 +131,19 @@ def test_a_message_in_a_delayed_file_is_counted_or_set_aside(deliver):
     assert sorted(set_aside) == [(2, "out_of_order"), (3, "out_of_order")]
 
 
+def test_a_running_windowed_job_follows_its_gate(spark, tmp_path):
+    source = tmp_path / "arrivals"
+    source.mkdir()
+    job = CellBursts(spark, str(source), str(tmp_path / "job"))
+    queries = job.start()
+    write_parquet(source / "_upload", "pickup_feed", [message(1, 0), message(2, 20_000)])
+    (source / "_upload").rename(source / "first.parquet")
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(job.closed()) == [(*CELL, at(0), at(0), 1)]
+
+
 class WaveRecorder:
     """Stands in for a job, and notes the rows that have arrived each time it is run."""
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from embergrid.llm.batches import bounds_of, owners, ranges, run_starts, slices
+from embergrid.llm.batches import bounds_of, owners, ranges, slices
 from embergrid.llm.training import Adam, sigmoid
 from embergrid.llm.words import AT_PUNCTUATION, mix, split_words
 
@@ -34,8 +34,11 @@ _BATCH_TEXTS = 32
 _RATE = 0.03
 _EMBEDDING_RATE = 0.3
 _DECAY = 1e-4
-# How many standard deviations a bucket's share of positive texts must lie above the usual one.
-_CERTAINTY = 2.5
+# How many standard deviations a bucket's share of label 1 must lie above the usual one.
+_CERTAINTY = 3.0
+# Many words with one stem in a text speak for that stem, but no single text may decide on it.
+_VOTES_PER_TEXT = 8
+_FOLDS = 8
 
 
 class Tokens(NamedTuple):
@@ -141,21 +144,18 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
 
     Max pooling lets the gradient reach only a few words of a long text, so from a random start the
     telling words are found slowly. The first dimension therefore starts as a measure of how
-    strongly a bucket goes with label 1. While a text is trained on, its own label is taken out of
-    that measure, or the network would learn to trust words that it has seen once.
+    strongly a bucket goes with label 1. While a text is trained on, the labels of its fold are
+    taken out of that measure, or the network would learn to trust words that it has seen once.
     """
     random = np.random.default_rng(seed)
     model = _untrained(random)
     if not len(texts):
         return model
-    negative, positive = _text_counts(texts, labels)
-    association = _association(negative, positive, labels.mean())
-    without_own = np.stack(
-        [
-            _association(negative - 1, positive, labels.mean()) - association,
-            _association(negative, positive - 1, labels.mean()) - association,
-        ]
-    )
+    folds = np.arange(len(texts)) % _FOLDS
+    counts = [_word_counts(texts.filter(folds == f), labels[folds == f]) for f in np.unique(folds)]
+    total, usual = sum(counts), labels.mean()
+    association = _association(*total, usual)
+    without_own = np.stack([_association(*(total - own), usual) - association for own in counts])
     model.embeddings[:, 0] = association
 
     dense = [model.kernels, model.biases, model.weights, model.intercept]
@@ -163,7 +163,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
     for _ in range(_STEPS):
         drawn = random.integers(len(texts), size=_BATCH_TEXTS)
         tokens, wanted = tokens_of(texts.take(drawn)), labels[drawn]
-        vectors, own = model.embed(tokens.buckets), wanted[owners(tokens.bounds)]
+        vectors, own = model.embed(tokens.buckets), folds[drawn][owners(tokens.bounds)]
         vectors[: len(own), 0] += without_own[own, tokens.buckets[:, : len(own)]].sum(axis=0)
 
         slopes, places, at_places = gradients(model, vectors, tokens.bounds, wanted)
@@ -192,14 +192,17 @@ def _untrained(random: np.random.Generator) -> TextCnn:
     )
 
 
-def _text_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """For each label and bucket, the number of texts that have it."""
-    counts = np.zeros(2 * BUCKETS, np.int64)
+def _word_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """For each label and bucket, the different words of a text that have it, summed over texts."""
+    counts = np.zeros(2 * BUCKETS, np.int32)
     for part in slices(texts):
         buckets, bounds = tokens_of(texts[part])
-        pairs = np.sort(buckets[:, : bounds[-1]] + owners(bounds) * BUCKETS, axis=None)
-        text, bucket = np.divmod(pairs[run_starts(pairs, bounds[:1])], BUCKETS)
-        np.add.at(counts, (labels[part][text] * BUCKETS + bucket)[bucket > 0], 1)
+        in_texts = buckets[:, : bounds[-1]] + owners(bounds) * BUCKETS
+        different = np.unique(in_texts[0], return_index=True)[1]
+        in_texts, words = np.unique(in_texts[:, different], return_counts=True)
+        text, bucket = np.divmod(in_texts, BUCKETS)
+        votes = words.clip(max=_VOTES_PER_TEXT) * (bucket > 0)
+        np.add.at(counts, labels[part][text] * BUCKETS + bucket, votes.astype(np.int32))
     return counts.reshape(2, BUCKETS)
 
 

@@ -43,9 +43,10 @@ _IMPLIED_ENDS = {
 _ADVERTS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 _FURNITURE = _ADVERTS | frozenset(
     "alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion footer form gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup related replies reply respond share "
-    "sharing sidebar social subscribe toolbar widget".split()
+    "contentinfo cookie cookies copyright dialog disclaimer discussion footer form gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup recommended "
+    "related replies reply respond share sharing sidebar signup social subscribe toolbar topbar "
+    "widget".split()
 )
 # Classes such as has-sidebar or tag-cookies describe a page, not a part of it.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
-from itertools import accumulate, starmap
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 # Elements that have no content.
@@ -48,6 +48,12 @@ _FURNITURE = _ADVERTS | frozenset(
     "related replies reply respond share sharing sidebar signup social subscribe toolbar topbar "
     "widget".split()
 )
+_CONTENT = frozenset("article content entry main post story".split())
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
 # Classes such as has-sidebar or tag-cookies describe a page, not a part of it.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,6 +62,11 @@ _MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
+# A site's name may have a motto, but a title with this many words below it is that of an article.
+_STORY_WORDS = 25
+# The words of a container whose name suggests content count this many times.
+_CONTENT_WEIGHT = 4
+
 
 class Standing(IntEnum):
     """What markup says of a block. The *story* is the element that seems to be the article."""
@@ -96,6 +107,7 @@ class _Element:
     in_header: bool = False
     is_furniture: bool = False
     is_main: bool = False
+    is_content: bool = False
     holds_title: bool = False
     layout: _Element | None = None
 
@@ -150,6 +162,7 @@ def page_blocks(html: str | None) -> list[Block]:
 
 def _settle(elements: list[_Element], words_before: list[float]) -> None:
     """Passes layout and furniture down. What holds the title and most words is no furniture."""
+    elements[0].is_furniture = False
     for element in elements[1:]:
         words = words_before[element.stop] - words_before[element.first]
         wraps_page = element.holds_title and 2 * words > words_before[-1]
@@ -177,13 +190,18 @@ def _find_story(
     if articles:
         return max(articles, key=lambda element: (element.holds_title, words(element)))
 
-    fullest = max(by_layout, key=by_layout.get, default=elements[0])
-    marked = [e for e in usable if (e.holds_title or e.is_main) and 10 * words(e) > before[-1]]
-    least = min(reversed(marked), key=words, default=fullest)
+    def fullness(element: _Element) -> float:
+        return by_layout[element] * (_CONTENT_WEIGHT if element.is_content else 1)
+
+    fullest = max(by_layout, key=fullness, default=elements[0])
+    enough = min(_STORY_WORDS, before[-1] / 10)
+    marked = [e for e in usable if (e.holds_title or e.is_main) and words(e) > enough]
+    innermost = [e for e, following in pairwise(marked) if following.first >= e.stop] + marked[-1:]
+    titled = max(innermost, key=words, default=fullest)
     # A title with a menu between it and most of the text is the name of the site.
-    leads_in = runs[least.first : fullest.first] if fullest.stop <= least.stop else []
+    leads_in = runs[titled.first : fullest.first] if fullest.stop <= titled.stop else []
     has_menu = sum(run.link_density == 1 for run in leads_in) > 2
-    return fullest if has_menu and 2 * words(fullest) > words(least) else least
+    return fullest if has_menu and 2 * fullness(fullest) > words(titled) else titled
 
 
 def _is_loose_title(element: _Element) -> bool:
@@ -266,6 +284,7 @@ class _Flattener(HTMLParser):
         else:
             element.in_header = block.in_header or "header" in names
             element.is_furniture = not names.isdisjoint(_FURNITURE)
+            element.is_content = not names.isdisjoint(_CONTENT)
             element.is_main = "main" in (tag, attributes.get("role"))
             self.elements.append(element)
             self._block_depths.append(len(self._open))
@@ -293,6 +312,8 @@ class _Flattener(HTMLParser):
             density = sum(map(len, "".join(self._linked).split())) / (len(text) - len(words) + 1)
             self.runs.append(_Run(text, len(words), density, block))
             block.holds_title |= block.tag == "h1"
+            if block.tag in _HEADINGS and block.first == block.parent.first:
+                block.parent.is_furniture |= _FURNITURE_HEADING.fullmatch(text) is not None
         self._pending, self._linked = [], []
 
 

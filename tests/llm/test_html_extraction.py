@@ -52,6 +52,8 @@ LAYOUTS = {
     "divisions as paragraphs": (
         f"<div>{MENU}</div><div><div>{ARTICLE.replace('\n', '</div><div>')}</div></div>{COMMENT}"
     ),
+    "outweighed": f"<div><h1>About</h1>{NOISE}</div><div>{STORY}</div><div>{COMMENT * 60}</div>",
+    "comments within": f"{MENU}<div>{STORY}<div><h3>2 Comments</h3>{COMMENT * 2}</div></div>",
     "alone": f"<article>{STORY}</article>",
 }
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +23,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Tests are thousands of tiny jobs, whose time goes into compiling rather than running.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # A zone with daylight saving time, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -61,17 +61,19 @@ def fingerprints(
     Keys may be null, and other columns are ignored. Fingerprints can be compared only if they were
     made with the same lexicon, halvings and seed.
     """
+    # Plain columns, so that rows which are partitioned by a key already are not shuffled again.
+    names = {f"key_{position}": key for position, key in enumerate(keys)}
     # The empty term stands for the text itself, which must not vanish if it has no other.
     entries = docs.select(
         F.xxhash64(or_empty("text")).alias("whole"),
-        F.struct(*keys).alias("keys"),
-        F.explode(_terms("text")).alias("term"),
-    )
+        *(F.col(key).alias(name) for name, key in names.items()),
+        or_empty("text").alias("text"),
+    ).select("whole", *names, F.explode(_terms("text")).alias("term"))
     codes = lexicon.select("term", F.hash("term", F.lit(seed)).alias("code"))
     kept = (
         keyed_join(entries, codes, ["term"], "left")
         .where("code IS NOT NULL OR term = ''")
-        .groupBy("whole", "keys")
+        .groupBy("whole", *names)
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
     first = F.when(F.size("codes") >= MIN_TERMS, F.xxhash64("codes")).otherwise(F.col("whole"))
@@ -80,7 +82,7 @@ def fingerprints(
         lambda codes: F.when(F.size(codes) > 0, F.hex(F.xxhash64(codes))).otherwise(""),
     )
     joined = F.concat_ws(_DIVIDER, F.hex(first), others)
-    return kept.select("keys.*", F.lower(joined).alias("fingerprint"))
+    return kept.select(*names, F.lower(joined)).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

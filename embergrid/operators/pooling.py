@@ -2,7 +2,7 @@
 
 The possible pairs at a busy rank grow with the square of its rides, so they are never all listed.
 Rides of the same second are paired first, in one sweep. Longer waits follow in widening bands: the
-rides that are still alone after a band lie far apart, so each has few possible partners in the next.
+rides that are still alone after a band lie far apart, so each has few candidates in the next.
 """
 
 from collections.abc import Iterator
@@ -47,7 +47,7 @@ class Closeness:
 
 
 def shared_rides(rides: DataFrame, key: str, closeness: Closeness = Closeness()) -> DataFrame:
-    """``key``, ``partner_id`` and ``wait_seconds`` of every ride; the last two are null if it is alone.
+    """``key``, ``partner_id`` and ``wait_seconds`` of every ride, with nulls if it is alone.
 
     Pairs are taken by their wait, then their lesser and their greater ``key``, a unique long.
     """
@@ -130,7 +130,8 @@ def _match(possible: DataFrame, wait: int) -> DataFrame:
     """Runs the greedy choice in stretches of time, whose borders shift until no pair is left."""
     chosen = possible.drop("time").limit(0)
     for attempt in count():
-        peak = possible.groupBy(F.floor(F.col("time") / wait)).count().agg(F.max("count")).first()[0]
+        per_window = possible.groupBy(F.floor(F.col("time") / wait)).count()
+        peak = per_window.agg(F.max("count")).first()[0]
         if not peak:
             return chosen
         length = wait * max(PAIRS_PER_TASK // peak, 4)

@@ -51,7 +51,7 @@ def empty_moves(rides: DataFrame) -> DataFrame:
 
 
 def cheapest_flows(costs: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """Solves a balanced transportation problem by the primal-dual method (Ford and Fulkerson, 1957).
+    """Solves a balanced transportation problem by Ford and Fulkerson's primal-dual method.
 
     Goods move only along routes without ``slack``, their cost less the prices at both ends. When no
     such route leads to an unmet demand, the prices change until another one has none.
@@ -80,7 +80,7 @@ def cheapest_flows(costs: np.ndarray, supply: np.ndarray, demand: np.ndarray) ->
 
 
 def _search(slack: np.ndarray, flows: np.ndarray, supply: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Breadth first from the senders with goods left: out along free routes, back along used ones."""
+    """Breadth first from senders with goods left: out along free routes, back along used ones."""
     reached = supply > 0
     sender_of, receiver_of = np.full(slack.shape[1], -1), np.full(len(supply), -1)
     senders = np.flatnonzero(reached)

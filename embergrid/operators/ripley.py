@@ -27,7 +27,7 @@ def ripley_k(
     grid: Grid = STUDY_PLANE,
     tolerance: float = 0.05,
 ) -> DataFrame:
-    """``pickups``, ``k_estimate`` and ``excess`` for each ``radius``, a multiple of ``unit`` degrees.
+    """``pickups``, ``k_estimate`` and ``excess`` per ``radius``, a multiple of ``unit`` degrees.
 
     The estimate lies between the exact K at radii that are smaller and larger by ``tolerance``,
     with no edge correction. An ``excess`` above 0 means that the points in the grid cluster. Fewer
@@ -73,7 +73,7 @@ def ripley_k(
 
 
 def _sums_in_discs(i: np.ndarray, j: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
-    """In the order of (i, j), each column of a disc is one run, and a difference of running sums."""
+    """In the order of (i, j), each column of a disc is one run: a difference of running sums."""
     height = j.max() + reach + 1
     places = i * height + j
     order = np.argsort(places)

@@ -74,7 +74,7 @@ def write_result(result: DataFrame, path: str) -> None:
 
 
 def write_results(results: DataFrame, path: str, by: str, order: str) -> None:
-    """Overwrites the subfolder ``<by>=<value>`` for each value present, with one sorted CSV file."""
+    """Overwrites the subfolder ``<by>=<value>`` of each value present with one sorted CSV file."""
     (
         results.repartition(by)
         .sortWithinPartitions(by, order)

@@ -24,10 +24,12 @@ def data_dir(request):
 def test_flows_cost_as_little_as_the_best_of_all_assignments():
     dice = np.random.default_rng(1)
     for _ in range(60):
-        senders, receivers = (np.unique(dice.integers(0, 5, 6), return_inverse=True)[1] for _ in "ab")
+        drawn = dice.integers(0, 5, (2, 6))
+        senders, receivers = (np.unique(side, return_inverse=True)[1] for side in drawn)
         costs = dice.integers(1, 9, (senders.max() + 1, receivers.max() + 1))
         flows = cheapest_flows(costs, np.bincount(senders), np.bincount(receivers))
-        assert (flows * costs).sum() == min(costs[senders, p].sum() for p in permutations(receivers))
+        least = min(costs[senders, order].sum() for order in permutations(receivers))
+        assert (flows * costs).sum() == least
 
 
 def test_empty_moves_even_out_every_day_and_no_exchange_shortens_them(spark, data_dir):
@@ -69,7 +71,8 @@ def pairs_by_brute_force(rides):
 
 def test_shared_rides_are_the_greedy_pairs(spark, data_dir):
     rides = [ride[:6] for ride in sql_rows(data_dir, fleet_sql.RIDES) if ride[1]]
-    assert_same_rows(fleet.shared_ride_pairs(spark, data_dir).collect(), pairs_by_brute_force(rides))
+    found = fleet.shared_ride_pairs(spark, data_dir)
+    assert_same_rows(found.collect(), pairs_by_brute_force(rides))
 
 
 def test_crowds_copies_and_chains_are_paired_across_many_tasks(spark, monkeypatch):

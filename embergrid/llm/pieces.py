@@ -20,26 +20,35 @@ _ALTERNATIVES = (
 _SLICE_BYTES = 2**21
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST, verify: bool = False
+) -> DataFrame:
     """Adds the ``ids`` and log probability ``score`` of each text's best segmentation.
 
     ``alternatives`` has up to ``n_best - 1`` further ones of the whole text, best first. They
     differ in few pieces and are stored as edits, which :func:`segmentation` applies. Equal scores
     come in an order that depends on the text alone. A null or empty text has no ids, the score 0
     and no alternatives. Characters without a piece become bytes, so every text decodes exactly.
+    With ``verify``, the same pass decodes the ids and confirms that in the column ``round_trip``.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be at least 1, not {n_best}")
-    alternatives_type = to_arrow_type(DataType.fromDDL(_ALTERNATIVES))
-    names = ["ids", "score", "alternatives"]
+    schema = f"ids array<int>, score double, alternatives {_ALTERNATIVES}, round_trip boolean"
+    result_type = to_arrow_type(DataType.fromDDL(schema))
 
     def encode_pieces(texts: pa.Array) -> pa.Array:
-        ids, bounds, scores, alternatives = segment(texts, vocabulary, n_best)
-        columns = [list_array(ids, bounds), scores, pa.array(alternatives, alternatives_type)]
-        return pa.StructArray.from_arrays(columns, names)
-
-    result_type = f"ids array<int>, score double, alternatives {_ALTERNATIVES}"
-    encoded = sliced_udf(encode_pieces, result_type, _SLICE_BYTES)("text")
+        found = segment(texts, vocabulary, n_best)
+        ids = list_array(found.ids, found.bounds)
+        alternatives = pa.array(found.alternatives, result_type["alternatives"].type)
+        if verify:
+            round_trip = pc.equal(_spell(ids, vocabulary), texts.fill_null(""))
+        else:
+            round_trip = pa.nulls(len(texts), pa.bool_())
+        columns = [ids, found.scores, alternatives, round_trip]
+        return pa.StructArray.from_arrays(columns, result_type.names)
+
+    encoded = sliced_udf(encode_pieces, schema, _SLICE_BYTES)("text")
+    names = [name for name in result_type.names if verify or name != "round_trip"]
     return docs.withColumns({name: encoded[name] for name in names})
 
 
@@ -61,15 +70,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, into: str = "text") -> DataF
 
     Null, unknown and control ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces, prefix = vocabulary.surfaces, vocabulary.prefix
 
     def decode_pieces(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(surfaces)))
-        spelled = surfaces.take(pc.if_else(known, ids, None)).fill_null(b"")
-        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        joined = pc.binary_join(list_array(spelled, bounds), b"").to_pylist()
-        texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined]
-        return pa.array(texts, pa.string())
+        return _spell(lists, vocabulary)
 
     return rows.withColumn(into, sliced_udf(decode_pieces, "string")("ids"))
+
+
+def _spell(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary.surfaces)))
+    spelled = vocabulary.surfaces.take(pc.if_else(known, ids, None)).fill_null(b"")
+    bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    joined = pc.binary_join(list_array(spelled, bounds), b"").to_pylist()
+    texts = [text.removeprefix(vocabulary.prefix).decode(errors="replace") for text in joined]
+    return pa.array(texts, pa.string())

@@ -80,16 +80,10 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives every document its best segmentations, and checks that its ids decode to its text."""
-    vocabulary = load_vocabulary()
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return pieces.decode(encoded, vocabulary, into="decoded").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "score",
-        "alternatives",
-        (F.col("decoded") == or_empty("text")).alias("round_trip"),
-    )
+    docs = read_table(spark, data_dir, "documents")
+    n_pieces = F.size("ids").cast("long").alias("n_pieces")
+    encoded = pieces.encode(docs, load_vocabulary(), verify=True)
+    return encoded.select("doc_id", "ids", n_pieces, "score", "alternatives", "round_trip")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,12 +85,12 @@ def test_with_unigram_scores_the_n_best_are_those_of_sentencepiece(processor, tm
 def test_every_segmentation_decodes_to_the_whole_text(spark, vocabulary, processor):
     texts = [*ODD_TEXTS, "  two  spaces ", "<s> <0x41> </s>", "same", "same"]
     docs = with_clashing_columns(documents(spark, enumerate(texts))).withColumn("ids", F.lit(0))
-    encoded = pieces.encode(docs, vocabulary, n_best=3)
+    encoded = pieces.encode(docs, vocabulary, n_best=3, verify=True)
     ranked = encoded.withColumn("rank", F.explode(F.lit([0, 1, 2, 3])))
     paths = ranked.withColumn("ids", pieces.segmentation(F.col("rank"))).where("ids IS NOT NULL")
     rows = pieces.decode(paths, vocabulary, into="decoded").collect()
 
-    assert clashing_columns_survive(rows)
+    assert clashing_columns_survive(rows) and all(row.round_trip for row in rows)
     assert sorted(row.doc_id for row in rows if row.rank == 0) == list(range(len(texts)))
     assert max(row.rank for row in rows) == 2
     assert len({(row.doc_id, *row.ids) for row in rows}) == len(rows)

@@ -73,7 +73,9 @@ def test_no_label_of_the_held_out_fold_is_learnt(spark, small_dir):
     assert learnt == {doc_id for doc_id in labelled if zlib.crc32(b"%d" % doc_id) % 5}
 
 
-@pytest.mark.parametrize("report", [queries.main_texts, queries.quality_scores])
+@pytest.mark.parametrize(
+    "report", [queries.main_texts, queries.quality_scores, queries.encoded_documents]
+)
 def test_texts_pass_through_python_once_and_are_not_shuffled(spark, small_dir, report):
     plan = final_plan(report(spark, small_dir))
     assert len(re.findall("ArrowEvalPython", plan)) == 1 and "Exchange" not in plan

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.sources.scratch import Measured, checkpoint
@@ -29,6 +29,12 @@ def fits_broadcast(size_in_bytes: float) -> bool:
     return size_in_bytes <= BROADCAST_BYTES
 
 
+def key_hash(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys of both tables, even if one has narrower types."""
+    common = one.select(*keys).union(other.select(*keys)).schema
+    return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))
+
+
 def lookup_join(
     rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,8 +54,8 @@ def salted_join(
     """
     if rows.isStreaming:
         return _join_stream(rows, lookup, keys, how)
-    hot = _hot_keys(rows, keys, ROWS_PER_SALT)
-    rows, lookup, salts = _spread(rows, lookup, keys, hot, "_salt")
+    key = key_hash(rows, lookup, keys)
+    rows, lookup, salts = _spread(rows, lookup, key, _hot_keys(rows, key, ROWS_PER_SALT), "_salt")
     return _shuffle_join(rows, lookup, keys, salts, how)
 
 
@@ -61,10 +67,11 @@ def many_to_many_join(
         return rows.join(F.broadcast(partners), list(keys))
     if rows.isStreaming:
         return _join_stream(rows, partners, keys, "inner")
-    hot_rows = _hot_keys(rows, keys, ROWS_PER_SALT)
-    hot_partners = _hot_keys(partners, keys, PARTNERS_PER_SALT)
-    rows, partners, first = _spread(rows, partners, keys, hot_rows, "_salt")
-    partners, rows, second = _spread(partners, rows, keys, hot_partners, "_partner_salt")
+    key = key_hash(rows, partners, keys)
+    hot_rows = _hot_keys(rows, key, ROWS_PER_SALT)
+    hot_partners = _hot_keys(partners, key, PARTNERS_PER_SALT)
+    rows, partners, first = _spread(rows, partners, key, hot_rows, "_salt")
+    partners, rows, second = _spread(partners, rows, key, hot_partners, "_partner_salt")
     return _shuffle_join(rows, partners, keys, first + second, "inner")
 
 
@@ -81,14 +88,14 @@ def _shuffle_join(
     return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Column, rows_per_salt: int) -> DataFrame:
     """The hash of each hot key and its number of salts, fixed so that both sides see the same."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.ceil(F.count("*") / (fraction * rows_per_salt))
     return checkpoint(
         rows.sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .groupBy(key.alias("_key"))
         .agg(F.least(salts, F.lit(_SALTS_PER_PARTITION * partitions)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
@@ -97,15 +104,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataF
 
 
 def _spread(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: str
+    dealt: DataFrame, copied: DataFrame, key: Column, hot_keys: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Gives each row of ``dealt`` one salt, and repeats ``copied`` for every salt of its key."""
     if hot_keys.isEmpty():
         return dealt, copied, []
 
     def with_salts(frame: DataFrame) -> DataFrame:
-        marked = frame.withColumn("_key", F.xxhash64(*keys))
-        return marked.join(F.broadcast(hot_keys), "_key", "left")
+        return frame.withColumn("_key", key).join(F.broadcast(hot_keys), "_key", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     # No random number, so a retried task deals alike. The partition separates exact copies.

@@ -88,3 +88,11 @@ def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoints("yarn", {}))
+
+
+@pytest.mark.parametrize("ours, theirs", [("int", "long"), ("long", "int"), ("long", "double")])
+def test_a_hot_key_keeps_its_partners_when_their_types_differ(spark, monkeypatch, ours, theirs):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    rows = spark.range(300).select("id", F.lit(7).cast(ours).alias("key"))
+    lookup = spark.range(10).select(F.col("id").cast(theirs).alias("key"))
+    assert joins.salted_join(rows, lookup, ["key"]).count() == 300

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import list_array, ranges, slices
-from embergrid.llm.frames import keyed_join, packed, text_digest, unpacked
+from embergrid.llm.frames import packed, sparse_join, text_digest, unpacked
 from embergrid.llm.words import AT_PUNCTUATION, Words, gram_hashes, split_words
 from embergrid.operators.joins import many_to_many_join
 from embergrid.sources.scratch import Measured, checkpoint, measured
@@ -63,7 +63,7 @@ def benchmark_overlap(
     scanned, overlaps = _search(docs, benchmark, window)
     spans = F.coalesce("spans", F.array())
     marked = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
-    return keyed_join(scanned.drop("fingerprints"), overlaps, ["digest"], "left").select(
+    return sparse_join(scanned.drop("fingerprints"), overlaps, ["digest"], "left").select(
         "doc_id",
         "n_words",
         marked.alias("n_hit"),
@@ -78,7 +78,7 @@ def drop_contaminated(
     """The rows in which :func:`benchmark_overlap` marks no word, empty and null texts included."""
     _, overlaps = _search(docs, benchmark, window)
     rows = packed(docs, digest=text_digest("text"))
-    return unpacked(keyed_join(rows, overlaps.select("digest"), ["digest"], "left_anti"))
+    return unpacked(sparse_join(rows, overlaps.select("digest"), ["digest"], "left_anti"))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:

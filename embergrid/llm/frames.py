@@ -1,15 +1,21 @@
 """Joins and keys that the corpus operators share."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.operators.joins import salted_join
-from embergrid.sources.scratch import measured
+from embergrid.operators.joins import key_hash, salted_join
+from embergrid.sources.scratch import Measured, checkpoint, measured
 
 # Tasks that work on texts need their memory for them, so only small tables go to every executor.
 BROADCAST_BYTES = 16 * 2**20
+# The most 64-bit words of a sieve. As a table, they take as much memory as that limit.
+SIEVE_WORDS = 2**19
+_SIEVE_BITS_PER_KEY = 3
+# A fuller sieve would let over half of the rows without a partner through.
+_MOST_KEYS_PER_WORD = 32
 
 
 def or_empty(text: Column | str) -> Column:
@@ -30,10 +36,53 @@ def keyed_join(
     ``lookup`` is computed at once, stored and measured. It is broadcast if it is small; otherwise
     both sides are shuffled and frequent keys are salted.
     """
+    return _join(rows, measured(lookup), keys, how)
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`keyed_join` for wide ``rows``, such as texts, of which most have no partner.
+
+    If ``lookup`` is too large to broadcast, only the rows that pass its :func:`sieve` are shuffled.
+    A ``left`` or ``left_anti`` join then reads ``rows`` once more, for the others.
+    """
+    if how not in ("inner", "left_semi", "left", "left_anti"):
+        raise ValueError(f"A sparse join is inner, left_semi, left or left_anti, not {how!r}")
     table = measured(lookup)
     if table.bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table.frame), list(keys), how)
-    return salted_join(rows, table.frame, keys, how)
+        return _join(rows, table, keys, how)
+    doubtful, single = sieve(rows, table, keys)
+    joined = salted_join(doubtful, table.frame, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(single, allowMissingColumns=True)
+
+
+def sieve(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divides ``rows``, without a shuffle, into those that may have a partner and those with none.
+
+    The keys of ``lookup`` go into a blocked Bloom filter (Putze et al., 2007) of bounded size. Of
+    the rows without a partner it lets 1 in 700 pass at a million keys, and 1 in 5 at ten million.
+    Beyond 16 million keys it is not built, and all rows pass.
+    """
+    if lookup.rows > _MOST_KEYS_PER_WORD * SIEVE_WORDS:
+        return rows, rows.limit(0)
+    key = key_hash(rows, lookup.frame, keys)
+    word = F.pmod(key, F.lit(SIEVE_WORDS))
+    places = (F.shiftrightunsigned(key, 58 - 6 * at) % 64 for at in range(_SIEVE_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    mask = reduce(Column.bitwiseOR, bits)
+    filled = lookup.frame.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    words = F.broadcast(checkpoint(filled))
+    passes = (words["_word"] == word) & (words["_bits"].bitwiseAND(mask) == mask)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str) -> DataFrame:
+    if lookup.bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup.frame), list(keys), how)
+    return salted_join(rows, lookup.frame, keys, how)
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

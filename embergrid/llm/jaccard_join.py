@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import slices
-from embergrid.llm.frames import keyed_join, packed, text_digest, unpacked
+from embergrid.llm.frames import keyed_join, packed, sparse_join, text_digest, unpacked
 from embergrid.llm.parity_sketch import (
     SKETCH_SCHEMA,
     Similarity,
@@ -97,11 +97,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where("count > 1 OR NOT stays")
     )
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"))
-    kept = keyed_join(rows, crowded.select("doc_id"), ["doc_id"], "left_anti")
+    kept = sparse_join(rows, crowded.select("doc_id"), ["doc_id"], "left_anti")
     repeated = crowded.where("stays").select("doc_id")
     if not repeated.isEmpty():
         first = F.min_by("row", F.struct("row.text")).alias("row")
-        repeats = keyed_join(rows, repeated, ["doc_id"], "left_semi")
+        repeats = sparse_join(rows, repeated, ["doc_id"], "left_semi")
         kept = kept.unionByName(repeats.groupBy("doc_id").agg(first))
     return unpacked(kept)
 
@@ -121,7 +121,7 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     named = texts.where(F.col("doc_id").isNotNull())
     shared = _shared_keys(_sketches(named, similarity), _hot_keys(outlines))
     nominations = checkpoint(_nominations(originals, shared))
-    nominees = keyed_join(named, nominations.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    nominees = sparse_join(named, nominations.select("doc_id").distinct(), ["doc_id"], "left_semi")
     return _Candidates(
         outlines.where("home").select("doc_id", "n_shingles"),
         copies.toDF("src", "dst", "jaccard"),

@@ -34,7 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from embergrid.llm.batches import slices
-from embergrid.llm.frames import keyed_join, or_empty, text_digest
+from embergrid.llm.frames import or_empty, sparse_join, text_digest
 from embergrid.llm.warc_format import (
     RECORD_END,
     WarcError,
@@ -198,7 +198,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, date: str) -> Data
         .where("copies > 1")
     )
     revisits = ~F.col("original.page_id").eqNullSafe(F.col("capture.page_id"))
-    return keyed_join(captures, originals, ["digest"], "left").select(
+    return sparse_join(captures, originals, ["digest"], "left").select(
         "capture", "payload", F.when(revisits, F.col("original")).alias("original")
     )
 

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.batches import sliced_udf
-from embergrid.llm.frames import keyed_join, packed, unpacked
+from embergrid.llm.frames import keyed_join, packed, sieve, unpacked
 from embergrid.llm.text_cnn import TextCnn, train
 from embergrid.llm.training import SampleLimits, labelled_sample, usable_labels
-from embergrid.sources.scratch import checkpoint
+from embergrid.operators.joins import salted_join
+from embergrid.sources.scratch import checkpoint, measured
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -41,10 +42,11 @@ def fit_toxicity(
     Null and contradictory labels are ignored. Without labels, nothing will be rejected.
     """
     network = train(*labelled_sample(docs, labels, "toxic", limits), seed)
-    texts = docs.select("doc_id", "lang", "text")
-    labelled = keyed_join(texts, usable_labels(labels, "toxic"), ["doc_id"])
-    score = _score(network, "text")
-    thresholds = calibrate(labelled.select("lang", "label", score.alias("score")))
+    marks = measured(usable_labels(labels, "toxic"))
+    # Scores meet the labels, so that no text is shuffled however many labels there are.
+    wanted, _ = sieve(docs.select("doc_id", "lang", "text"), marks, ["doc_id"])
+    scores = checkpoint(wanted.select("doc_id", "lang", _score(network, "text").alias("score")))
+    thresholds = calibrate(salted_join(scores, marks.frame, ["doc_id"]))
     return ToxicityFilter(network, checkpoint(thresholds))
 
 

@@ -82,7 +82,10 @@ def test_a_huge_benchmark_gives_the_same(spark, nothing_is_small, monkeypatch):
     assert_equals_brute_force(spark)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+@pytest.mark.parametrize("huge", [False, True])
+def test_only_contaminated_rows_are_dropped(request, spark, huge):
+    if huge:
+        request.getfixturevalue("nothing_is_small")
     rows = [(1, "The answer is: 42."), (1, "the answer is 43"), (None, "ANSWER IS 42"), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, benchmark_of(spark, [(0, "answer is 42")]))

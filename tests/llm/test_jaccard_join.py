@@ -95,7 +95,10 @@ def test_pairs_are_all_links_between_texts_and_one_for_each_copy(spark, monkeypa
     assert_same_rows(similar_pairs(documents(spark, rows)).collect(), expected)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("huge", [False, True])
+def test_one_row_of_each_group_stays_with_all_its_columns(request, spark, huge):
+    if huge:
+        request.getfixturevalue("nothing_is_small")
     words = prose(random.Random(2), 24)
     # The second text has exactly 16 of the first's 20 shingles, and the third one too few of those.
     whole, at_threshold, below = (" ".join(words[:count]) for count in (24, 20, 16))

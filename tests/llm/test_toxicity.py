@@ -83,6 +83,13 @@ def test_thresholds_move_only_where_enough_labels_ask_for_it(spark):
     assert dict(rows_of(toxicity.calibrate(scored))) == {"timid": 0.24, "rare": 0.5, "eager": 0.76}
 
 
+def test_thresholds_come_from_all_labelled_documents_and_no_others(spark, model, medium_dir):
+    labels = queries.training_labels(spark, medium_dir).selectExpr("doc_id", "toxic AS label")
+    labelled = read_table(spark, medium_dir, "documents").join(labels, "doc_id")
+    plain = toxicity.calibrate(toxicity.score_toxicity(labelled, model))
+    assert dict(rows_of(model.thresholds)) == dict(rows_of(plain))
+
+
 def test_the_language_chooses_the_threshold_but_never_the_score(spark, model):
     thresholds = small_frame(spark, [("strict", 0.0)], "lang string, threshold double")
     rows = [(at, POLITE, lang) for at, lang in enumerate(["strict", "unknown", None])]

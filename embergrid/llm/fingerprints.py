@@ -9,6 +9,7 @@ length some subsets hold just a few terms and the share of equal signatures fall
 Everything here is a Spark expression.
 """
 
+import math
 import random
 from collections.abc import Sequence
 
@@ -30,20 +31,41 @@ _DIVIDER = ":"
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """``term`` and ``idf`` of the terms in the band, both ends included, counted over all rows.
+    """The ``term`` and its ``idf`` over all rows, for the terms in the band, both ends included.
+
+    A large group of exact or near copies makes its own terms look common and all others rare. So
+    terms are counted again over the *distinctive* texts, in which more than a third of the terms
+    are not too common. A term is left out only if both counts find it too common, or both too rare.
 
     Terms are lower-cased runs of letters and digits. Null, empty and repeated texts count as
-    documents. The lexicon has at most ``exp(idf_band[1])`` times as many terms as the mean
-    document, however large the corpus is.
+    rows. The lexicon has at most ``exp(idf_band[1])`` times as many terms as the mean document and
+    the mean distinctive one together, however large the corpus is.
     """
+    low, high = idf_band
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return checkpoint(
+    common = checkpoint(
         docs.select(F.explode(_terms("text")).alias("term"))
         .groupBy("term")
         .count()
-        .select("term", idf.alias("idf"))
-        .where((F.col("term") != "") & F.col("idf").between(*idf_band))
+        .where((F.col("term") == "") | (idf < low))
+        .agg(F.collect_list("term"))
+    )
+    # Two texts that share two thirds of their terms have a Jaccard similarity of one half.
+    is_distinctive = 3 * F.size(F.array_except("terms", common.scalar())) > F.size("terms") - 1
+    counts = checkpoint(
+        docs.select(_terms("text").alias("terms"))
+        .select("terms", is_distinctive.alias("is_distinctive"))
+        # A plain explode would add a filter for empty arrays, which splits each text once more.
+        .select("is_distinctive", F.explode_outer("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("count"), F.count_if("is_distinctive").alias("distinctive"))
     )
+    # Every text has the empty term.
+    distinctive = counts.where("term = ''").select("distinctive").scalar()
+    second_idf = F.coalesce(F.log(F.try_divide(distinctive, "distinctive")), F.lit(math.inf))
+    in_band = (F.greatest(idf, second_idf) >= low) & (F.least(idf, second_idf) <= high)
+    kept = counts.where((F.col("term") != "") & in_band)
+    return checkpoint(kept.select("term", idf.alias("idf")))
 
 
 def fingerprints(

@@ -65,3 +65,40 @@ def test_likeness_falls_as_more_is_replaced_in_short_and_long_texts(spark):
     values = likenesses(spark, ((prints[at - at % 4], other) for at, other in enumerate(prints)))
     for same, close, far, unrelated in zip(*[iter(values)] * len(shares)):
         assert 1 == same > close > far >= unrelated == 0
+
+
+@pytest.mark.parametrize(
+    ("copies", "changes"), [(150, 0), (150, 1), (150, 15), (450, 1), (5700, 1)]
+)
+def test_copies_stay_alike_whatever_share_of_the_rows_they_hold(spark, copies, changes):
+    # Made-up texts: 300 unrelated ones, and copies of one more with some words changed.
+    dice = random.Random(7)
+
+    def draw():
+        return [f"w{number}" for number in dice.sample(range(3000), 100)]
+
+    def text(words, changes=0):
+        changed = dict(zip(dice.sample(range(len(words)), changes), prose(dice, changes)))
+        return "the " + " ".join(changed.get(at, word) for at, word in enumerate(words))
+
+    original, others = draw(), [draw() for _ in range(300)]
+    corpus = [*map(text, others), *(text(original, changes) for _ in range(copies))]
+    terms = {term for term, _ in rows_of(build_lexicon(documents(spark, enumerate(corpus))))}
+    texts = [text(original), text(original, 1), text(original, 25), text(others[0])]
+    first, *prints = fingerprints_of(spark, texts, terms)
+    close, far, unrelated = likenesses(spark, ((first, other) for other in prints))
+    assert close > 0.5 and close > far > unrelated == 0
+    assert terms >= set(original) and "the" not in terms
+
+
+def test_a_corpus_of_copies_alone_keeps_their_terms(spark):
+    texts = [f"the cab waits at rank {number}" for number in range(50)]
+    lexicon = build_lexicon(documents(spark, enumerate(texts)), (2.0, 3.0))
+    assert {term for term, _ in rows_of(lexicon)} == {"the", "cab", "waits", "at", "rank"}
+
+
+@pytest.mark.parametrize("copy", ["the cab waits", None])
+def test_copies_do_not_make_the_terms_of_other_texts_too_rare(spark, copy):
+    others = [f"w{number}" for number in range(20)]
+    lexicon = build_lexicon(documents(spark, enumerate([*others, *[copy] * 2000])))
+    assert {term for term, _ in rows_of(lexicon)} >= set(others)

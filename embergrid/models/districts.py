@@ -1,22 +1,37 @@
 """Service districts: groups of cells that exchange more rides than chance would give.
 
-Spark reduces the rides to the flows between cells, whose number is bounded by the grid. One task
-then raises their modularity by the Louvain method (Blondel et al., 2008), which is sequential.
+The Louvain method (Blondel et al., 2008) raises the modularity of the flows between cells. The
+cells are dealt out over as many tasks as their links need. In each pass a task offers moves for its
+own cells, and the offers are taken as far as they help together. Districts merge in the same way.
+Links that are measured to fit one task are searched there without passes.
+
+*Links* have ``src``, ``dst`` and ``weight``. They are listed in both directions, and every node has
+one to itself, if only of weight 0. *Labels* have each ``node``, its ``degree`` and its ``label``.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from embergrid.grid import STUDY_PLANE, Grid
+from embergrid.operators.joins import lookup_join
+from embergrid.sources.scratch import Measured, checkpoint, measured
 
-# The flows of this many cells take 128 MB.
-MAX_CELLS = 4096
+LINKS_PER_TASK = 500_000
 
-_SCHEMA = "x int, y int, trip_ends bigint, district_x int, district_y int, modularity double"
+_LABELS = "node long, degree long, label long"
+_OFFERS = f"{_LABELS}, offered long, share long, gain double"
 # The search starts from single cells and from square blocks with this side.
 _BLOCK_SIDE = 10
 _LEAST_GAIN = 1e-9
+# Offers conflict if together they bring less than this part of what they would bring one by one.
+_LEAST_YIELD = 0.25
+# Shares are hashed to partitions, so spare ones keep most from waiting for each other.
+_PARTITIONS_PER_SHARE = 2
 
 
 def flow_districts(rides: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
@@ -26,71 +41,224 @@ def flow_districts(rides: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
     matter, and rides within a cell are ignored. Neither moving a cell nor merging two districts
     improves the result.
     """
-    if grid.x.size * grid.y.size > MAX_CELLS:
-        raise ValueError(f"Districts can be learnt for at most {MAX_CELLS} cells")
-
-    def learn(flows: pa.Table) -> pa.Table:
-        ends = np.array([[flows[prefix + axis] for axis in ("x", "y")] for prefix in ("", "to_")])
-        numbers = (ends[:, 0] - grid.x.first) * grid.y.size + ends[:, 1] - grid.y.first
-        cells, (source, target) = np.unique(numbers, return_inverse=True)
-        x, y = cells // grid.y.size + grid.x.first, cells % grid.y.size + grid.y.first
-        weights = np.zeros((len(cells), len(cells)))
-        weights[source, target] = flows["count"]
-        weights[target, source] += flows["count"]
-
-        blocks = np.unique([x // _BLOCK_SIDE, y // _BLOCK_SIDE], axis=1, return_inverse=True)[1]
-        found = [_improve(weights, start) for start in (np.arange(len(cells)), blocks.ravel())]
-        districts = max(found, key=lambda labels: _modularity(weights, labels))
-        first = np.unique(districts, return_index=True)[1][districts]
+    plane = grid.with_time(None)
+    links = measured(_links(rides, plane))
+    if links.rows <= LINKS_PER_TASK:
+        blocks = links.frame.withColumn("label", _block("dst", plane))
+        labels = measured(blocks.groupBy().applyInArrow(_search_within_task, _LABELS))
+    else:
+        starts = (_start(links, label) for label in (F.col("node"), _block("node", plane)))
+        found = [_improve_across_tasks(links, start) for start in starts]
+        labels = max(found, key=lambda labels: _modularity(links, labels))
+
+    names = labels.derive(labels.frame.groupBy("label").agg(F.min("node").alias("first")))
+    cell, first = (plane.cell_at(F.col(number)) for number in ("node", "first"))
+    return lookup_join(labels.frame, names, ["label"]).select(
+        *(index.alias(axis) for axis, index in cell.items()),
+        F.col("degree").alias("trip_ends"),
+        *(index.alias(f"district_{axis}") for axis, index in first.items()),
+        F.lit(_modularity(links, labels)).alias("modularity"),
+    )
+
+
+def _links(rides: DataFrame, plane: Grid) -> DataFrame:
+    flows = (
+        rides.where("x != to_x OR y != to_y")
+        .select(plane.cell_number(), "to_x", "to_y")
+        .toDF("src", "x", "y")
+        .groupBy("src", plane.cell_number().alias("dst"))
+        .count()
+    )
+    listed = "stack(4, src, dst, count, dst, src, count, src, src, 0L, dst, dst, 0L)"
+    return _summed(flows.selectExpr(listed))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    named = links.toDF("src", "dst", "weight")
+    return named.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _block(node: str, plane: Grid) -> Column:
+    x, y = (F.floor(index / _BLOCK_SIDE) for index in plane.cell_at(F.col(node)).values())
+    return x * plane.y.size + y
+
+
+def _start(links: Measured, label: Column) -> Measured:
+    nodes = links.frame.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    return measured(nodes.withColumn("label", label))
+
+
+def _relabelled(links: Measured, labels: Measured) -> DataFrame:
+    """The links with the label of each end in its place."""
+    frame = links.frame
+    for end in ("src", "dst"):
+        renamed = labels.frame.select("node", "label").toDF(end, f"{end}_label")
+        frame = lookup_join(frame, labels.derive(renamed), [end])
+    return frame.select("src_label", "dst_label", "weight").toDF("src", "dst", "weight")
+
+
+def _modularity(links: Measured, labels: Measured) -> float:
+    """Summed in whole numbers, so that the order of the rows cannot steer the search."""
+    size = F.sum("weight").cast("decimal(18, 0)").alias("size")
+    inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("inner")
+    groups = _relabelled(links, labels).groupBy("src").agg(size, inner)
+    sums = groups.agg(F.sum("size"), F.sum("inner"), F.sum(F.col("size") * F.col("size"))).first()
+    total, inside, squares = (int(value or 0) for value in sums)
+    return (inside * total - squares) / total**2 if total else 0.0
+
+
+def _improve_across_tasks(links: Measured, labels: Measured) -> Measured:
+    """Moves single cells and whole districts in turn, until neither helps."""
+    (total,) = labels.frame.agg(F.sum("degree")).first()
+    while True:
+        labels = _move_across_tasks(links, labels, total)
+        between = measured(_summed(_relabelled(links, labels)))
+        apart = _start(between, F.col("node"))
+        merged = _move_across_tasks(between, apart, total)
+        if merged is apart:
+            return labels
+        mergers = merged.derive(merged.frame.select("node", "label").toDF("label", "merged"))
+        joined = lookup_join(labels.frame, mergers, ["label"])
+        labels = labels.derive(_stored(joined.selectExpr("node", "degree", "merged AS label")))
+
+
+def _move_across_tasks(links: Measured, labels: Measured, total: int) -> Measured:
+    """Moves nodes until no task offers a move. Returns ``labels`` itself if none ever does."""
+    shares = math.ceil(links.rows / LINKS_PER_TASK)
+    reached = None
+    while True:
+        offers = _offers(links, labels, shares, total)
+        gains = sorted(offers.where("gain > 0").select("gain", "share").distinct().collect())
+        if not gains:
+            return labels
+        if shares == 1:
+            return labels.derive(_taken(offers, [0]))
+        if reached is None:
+            reached = _modularity(links, labels)
+        # Of conflicting offers the better half is tried. One alone always brings its whole gain.
+        while True:
+            labels = labels.derive(_taken(offers, [share for _, share in gains]))
+            value = _modularity(links, labels)
+            if len(gains) == 1 or value - reached >= _LEAST_YIELD * sum(gain for gain, _ in gains):
+                break
+            gains = gains[len(gains) // 2 :]
+        reached = value
+
+
+def _offers(links: Measured, labels: Measured, shares: int, total: int) -> DataFrame:
+    """The label ``offered`` to each node, and the ``gain`` of its ``share`` if no other moves."""
+
+    def offer(table: pa.Table) -> pa.Table:
+        graph, nodes = _read_graph(table)
+        names, first, start = np.unique(nodes["label"], return_index=True, return_inverse=True)
+        moved, gain = _move_nodes(graph, start, nodes["size"].to_numpy()[first], total)
         return pa.table(
             {
-                "x": x,
-                "y": y,
-                "trip_ends": weights.sum(axis=1).astype(np.int64),
-                "district_x": x[first],
-                "district_y": y[first],
-                "modularity": np.full(len(cells), _modularity(weights, districts)),
+                "node": nodes["dst"],
+                "degree": graph.degrees,
+                "label": nodes["label"],
+                "offered": names[moved],
+                "share": nodes["share"],
+                "gain": np.full(len(nodes), gain),
             }
-        )
+        ).take(np.unique(graph.src))
 
-    flows = rides.where("x != to_x OR y != to_y").groupBy("x", "y", "to_x", "to_y").count()
-    return flows.groupBy().applyInArrow(learn, _SCHEMA)
+    sizes = labels.derive(labels.frame.groupBy("label").agg(F.sum("degree").alias("size")))
+    targets = lookup_join(labels.frame, sizes, ["label"]).selectExpr("node AS dst", "label", "size")
+    return _stored(
+        lookup_join(links.frame, labels.derive(targets), ["dst"])
+        .withColumn("share", F.pmod(F.xxhash64("src"), F.lit(shares)))
+        .repartition(_PARTITIONS_PER_SHARE * shares, "share")
+        .groupBy("share")
+        .applyInArrow(offer, _OFFERS)
+    )
 
 
-def _modularity(weights: np.ndarray, labels: np.ndarray) -> float:
-    shares = _between_groups(weights, labels) / weights.sum()
-    return shares.trace() - np.square(shares.sum(axis=1)).sum()
+def _taken(offers: DataFrame, shares: list[int]) -> DataFrame:
+    label = F.when(F.col("share").isin(shares), F.col("offered")).otherwise(F.col("label"))
+    return offers.select("node", "degree", label.alias("label"))
 
 
-def _improve(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Moves single cells and whole districts in turn, until neither helps."""
+def _stored(frame: DataFrame) -> DataFrame:
+    """A checkpoint without Spark's size estimate, whose digits would multiply from pass to pass."""
+    spark, stored = frame.sparkSession, checkpoint(frame)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
+class _Graph(NamedTuple):
+    """The links of one task in the order of their ends, which are numbered from 0."""
+
+    src: np.ndarray
+    dst: np.ndarray
+    weight: np.ndarray
+
+    @property
+    def degrees(self) -> np.ndarray:
+        return np.bincount(self.src, self.weight, self.dst.max() + 1).astype(np.int64)
+
+    def modularity(self, labels: np.ndarray) -> float:
+        shares = self.weight / self.weight.sum()
+        inside = shares[labels[self.src] == labels[self.dst]].sum()
+        return inside - np.square(np.bincount(labels[self.src], shares)).sum()
+
+    def between_groups(self, labels: np.ndarray) -> "_Graph":
+        count = labels.max() + 1
+        pairs, at = np.unique(labels[self.src] * count + labels[self.dst], return_inverse=True)
+        return _Graph(pairs // count, pairs % count, np.bincount(at, self.weight))
+
+
+def _read_graph(links: pa.Table) -> tuple[_Graph, pa.Table]:
+    """The graph, and for each of its nodes one link that leads to it."""
+    links = links.sort_by([("src", "ascending"), ("dst", "ascending")])
+    nodes, first, dst = np.unique(links["dst"], return_index=True, return_inverse=True)
+    weight = links["weight"].to_numpy().astype(float)
+    return _Graph(np.searchsorted(nodes, links["src"]), dst, weight), links.take(first)
+
+
+def _search_within_task(links: pa.Table) -> pa.Table:
+    graph, nodes = _read_graph(links)
+    blocks = np.unique(nodes["label"], return_inverse=True)[1]
+    found = [_improve(graph, start) for start in (np.arange(len(nodes)), blocks)]
+    labels = max(found, key=graph.modularity)
+    return pa.table({"node": nodes["dst"], "degree": graph.degrees, "label": labels})
+
+
+def _improve(graph: _Graph, labels: np.ndarray) -> np.ndarray:
+    """:func:`_improve_across_tasks` for a task that has all the links."""
+
+    def settle(graph: _Graph, labels: np.ndarray) -> np.ndarray:
+        sizes = np.bincount(labels, graph.degrees)
+        return np.unique(_move_nodes(graph, labels, sizes, sizes.sum())[0], return_inverse=True)[1]
+
     while True:
-        labels = _move_nodes(weights, labels)
-        merged = _move_nodes(_between_groups(weights, labels), np.arange(labels.max() + 1))
+        labels = settle(graph, labels)
+        merged = settle(graph.between_groups(labels), np.arange(labels.max() + 1))
         if merged.max() == labels.max():
             return labels
         labels = merged[labels]
 
 
-def _move_nodes(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Moves each node to its best group until none moves, and numbers the groups from 0."""
-    labels, degrees, total = labels.copy(), weights.sum(axis=1), weights.sum()
-    sizes = np.bincount(labels, degrees)
-    moved = True
+def _move_nodes(
+    graph: _Graph, labels: np.ndarray, sizes: np.ndarray, total: float
+) -> tuple[np.ndarray, float]:
+    """Moves each ``src`` to its best group until none moves: the labels and modularity gained."""
+    labels, sizes, degrees = labels.copy(), sizes.astype(float), graph.degrees
+    src, dst, weight = (column[graph.src != graph.dst] for column in graph)
+    nodes, starts = np.unique(src, return_index=True)
+    stars = list(zip(nodes, np.split(dst, starts[1:]), np.split(weight, starts[1:])))
+    pulls = np.zeros(len(sizes))
+    gained, moved = 0.0, True
     while moved:
         moved = False
-        for node, own in enumerate(labels):
+        for node, neighbors, weights in stars:
+            own, groups, part = labels[node], labels[neighbors], degrees[node] / total
             sizes[own] -= degrees[node]
-            gains = np.bincount(labels, weights[node], len(sizes)) - sizes * (degrees[node] / total)
-            gains[own] += _LEAST_GAIN * total - weights[node, node]
-            labels[node] = gains.argmax()
+            np.add.at(pulls, groups, weights)
+            gains = pulls[groups] - sizes[groups] * part
+            gain = gains.max() - (pulls[own] - sizes[own] * part)
+            if gain > _LEAST_GAIN * total:
+                labels[node] = groups[gains == gains.max()].min()
+                gained, moved = gained + gain, True
+            pulls[groups] = 0
             sizes[labels[node]] += degrees[node]
-            moved |= labels[node] != own
-    return np.unique(labels, return_inverse=True)[1]
-
-
-def _between_groups(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    by_group = np.zeros((labels.max() + 1,) * 2)
-    for label, row in zip(labels, weights):
-        by_group[label] += np.bincount(labels, row)
-    return by_group
+    return labels, 2 * gained / total

@@ -9,6 +9,8 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from embergrid.grid import Grid, Span
+from embergrid.models import districts as district_search
 from embergrid.operators import pooling
 from embergrid.operators.rebalancing import cheapest_flows
 from embergrid.plans import density, density_sql, fleet, fleet_sql
@@ -94,8 +96,11 @@ def test_crowds_copies_and_chains_are_paired_across_many_tasks(spark, monkeypatc
 
 def test_no_move_or_merger_improves_the_districts(spark, data_dir):
     ends = [(ride[6:8], ride[8:]) for ride in sql_rows(data_dir, fleet_sql.RIDES)]
+    assert_nothing_improves(sorted(rows_of(fleet.trip_flow_districts(spark, data_dir))), ends)
+
+
+def assert_nothing_improves(rows, ends):
     ends = [pair for pair in ends if pair[0] != pair[1]]
-    rows = sorted(rows_of(fleet.trip_flow_districts(spark, data_dir)))
     assert {row[:2]: row[2] for row in rows} == Counter(cell for pair in ends for cell in pair)
     if not rows:
         return
@@ -118,6 +123,35 @@ def test_no_move_or_merger_improves_the_districts(spark, data_dir):
     assert (pulls.max(axis=1) - (pulls * members).sum(axis=1)).max() < 1e-8
 
 
+def districts_on_a_vast_grid(spark, ends):
+    rides = [(*one, *other) for one, other in ends]
+    frame = small_frame(spark, rides, "x int, y int, to_x int, to_y int")
+    grid = Grid(0.001, Span(-90_000, 90_000), Span(-90_000, 90_000))
+    return sorted(rows_of(district_search.flow_districts(frame, grid)))
+
+
+def test_districts_are_found_among_any_number_of_cells(spark):
+    ends = [((x, y), (x, (y + 1) % 3)) for x in range(2000) for y in range(3)]
+    rows = districts_on_a_vast_grid(spark, ends)
+    assert [row[:5] for row in rows] == [(x, y, 2, x, 0) for (x, y), _ in ends]
+    assert rows[0][5] == pytest.approx(1 - 1 / 2000)
+
+
+def test_nothing_improves_the_districts_that_several_tasks_find(spark, monkeypatch):
+    monkeypatch.setattr(district_search, "LINKS_PER_TASK", 60)
+    monkeypatch.delattr(district_search, "_search_within_task")
+    dice = random.Random(3)
+    cells = [(dice.randrange(-15, 15), dice.randrange(-15, 15)) for _ in range(30)]
+    ends = [(dice.choice(cells), dice.choice(cells)) for _ in range(90)]
+    assert_nothing_improves(districts_on_a_vast_grid(spark, ends), ends)
+
+
+def test_cells_of_different_tasks_do_not_swap_districts_for_ever(spark, monkeypatch):
+    monkeypatch.setattr(district_search, "LINKS_PER_TASK", 2)
+    rows = districts_on_a_vast_grid(spark, [((x, 0), (x, 50)) for x in (0, 50)])
+    assert [row[:5] for row in rows] == [(x, y, 1, x, 0) for x in (0, 50) for y in (0, 50)]
+
+
 def test_k_lies_between_the_exact_values_at_slightly_other_radii(spark, data_dir):
     points = np.array(sql_rows(data_dir, density_sql.POSITIONS_IN_GRID)).reshape(-1, 2)
     distances, count = np.hypot(*(points[:, None] - points).T), len(points)

@@ -3,35 +3,40 @@
 The Louvain method (Blondel et al., 2008) raises the modularity of the flows between cells. The
 cells are dealt out over as many tasks as their links need. In each pass a task offers moves for its
 own cells, and the offers are taken as far as they help together. Districts merge in the same way.
-Links that are measured to fit one task are searched there without passes.
+The links are dealt out once and stay with their tasks, so a pass shuffles only labels. Links that
+are measured to fit one task are searched there without passes.
 
 *Links* have ``src``, ``dst`` and ``weight``. They are listed in both directions, and every node has
-one to itself, if only of weight 0. *Labels* have each ``node``, its ``degree`` and its ``label``.
+one to itself, if only of weight 0. *Labels* have each ``node``, its ``degree`` and its ``label``;
+across tasks also its ``readers``, the shares that have a link to it.
 """
 
 import math
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.grid import STUDY_PLANE, Grid
 from embergrid.operators.joins import lookup_join
-from embergrid.sources.scratch import Measured, checkpoint, measured
+from embergrid.sources.scratch import Measured, cached, checkpoint, measured
 
 LINKS_PER_TASK = 500_000
 
 _LABELS = "node long, degree long, label long"
-_OFFERS = f"{_LABELS}, offered long, share long, gain double"
+_OFFERS = f"{_LABELS}, readers array<int>, offered long, share int, gain double, score decimal(38)"
 # The search starts from single cells and from square blocks with this side.
 _BLOCK_SIDE = 10
 _LEAST_GAIN = 1e-9
 # Offers conflict if together they bring less than this part of what they would bring one by one.
 _LEAST_YIELD = 0.25
-# Shares are hashed to partitions, so spare ones keep most from waiting for each other.
-_PARTITIONS_PER_SHARE = 2
 
 
 def flow_districts(rides: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
@@ -47,9 +52,7 @@ def flow_districts(rides: DataFrame, grid: Grid = STUDY_PLANE) -> DataFrame:
         blocks = links.frame.withColumn("label", _block("dst", plane))
         labels = measured(blocks.groupBy().applyInArrow(_search_within_task, _LABELS))
     else:
-        starts = (_start(links, label) for label in (F.col("node"), _block("node", plane)))
-        found = [_improve_across_tasks(links, start) for start in starts]
-        labels = max(found, key=lambda labels: _modularity(links, labels))
+        labels = _search_across_tasks(links, [F.col("node"), _block("node", plane)])
 
     names = labels.derive(labels.frame.groupBy("label").agg(F.min("node").alias("first")))
     cell, first = (plane.cell_at(F.col(number)) for number in ("node", "first"))
@@ -83,8 +86,19 @@ def _block(node: str, plane: Grid) -> Column:
     return x * plane.y.size + y
 
 
+def _shares(links: Measured) -> int:
+    return math.ceil(links.rows / LINKS_PER_TASK)
+
+
+def _share(node: str, shares: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(shares)).cast("int")
+
+
 def _start(links: Measured, label: Column) -> Measured:
-    nodes = links.frame.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = links.frame.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("degree"),
+        F.collect_set(_share("dst", _shares(links))).alias("readers"),
+    )
     return measured(nodes.withColumn("label", label))
 
 
@@ -107,76 +121,130 @@ def _modularity(links: Measured, labels: Measured) -> float:
     return (inside * total - squares) / total**2 if total else 0.0
 
 
-def _improve_across_tasks(links: Measured, labels: Measured) -> Measured:
+class _Stars(NamedTuple):
+    """A row for each ``src`` with arrays of ``dst`` and ``weight``, in a partition per share."""
+
+    frame: DataFrame
+    shares: int
+
+
+class _Offers(NamedTuple):
+    """The label ``offered`` to each node, with the modularity before any offer is taken.
+
+    ``gains`` lists what each share would gain if no other moved, and that share; the least first.
+    """
+
+    frame: DataFrame
+    gains: list[tuple[float, int]]
+    modularity: float
+
+
+@contextmanager
+def _dealt_out(links: Measured) -> Iterator[_Stars]:
+    shares = _shares(links)
+    stars = (
+        links.frame.withColumn("share", _share("src", shares))
+        .repartitionById(shares, "share")
+        .groupBy("share", "src")
+        .agg(F.collect_list(F.struct("dst", "weight")).alias("links"))
+        .select("share", "src", "links.dst", "links.weight")
+    )
+    with cached(stars):
+        # Only a filled cache tells Spark how it is partitioned.
+        stars.count()
+        yield _Stars(stars, shares)
+
+
+def _search_across_tasks(links: Measured, starts: list[Column]) -> Measured:
+    """Searches from all starts side by side, since a pass may have fewer tasks than cores."""
+
+    @inheritable_thread_target(links.frame.sparkSession)
+    def search(label: Column) -> tuple[Measured, float]:
+        labels = _improve_across_tasks(links, stars, _start(links, label))
+        return labels, _modularity(links, labels)
+
+    with _dealt_out(links) as stars, ThreadPoolExecutor(len(starts)) as threads:
+        return max(threads.map(search, starts), key=lambda found: found[1])[0]
+
+
+def _improve_across_tasks(links: Measured, stars: _Stars, labels: Measured) -> Measured:
     """Moves single cells and whole districts in turn, until neither helps."""
     (total,) = labels.frame.agg(F.sum("degree")).first()
     while True:
-        labels = _move_across_tasks(links, labels, total)
+        labels = _move_across_tasks(stars, labels, total)
         between = measured(_summed(_relabelled(links, labels)))
         apart = _start(between, F.col("node"))
-        merged = _move_across_tasks(between, apart, total)
+        with _dealt_out(between) as districts:
+            merged = _move_across_tasks(districts, apart, total)
         if merged is apart:
             return labels
         mergers = merged.derive(merged.frame.select("node", "label").toDF("label", "merged"))
-        joined = lookup_join(labels.frame, mergers, ["label"])
-        labels = labels.derive(_stored(joined.selectExpr("node", "degree", "merged AS label")))
+        joined = lookup_join(labels.frame, mergers, ["label"]).drop("label")
+        labels = labels.derive(_stored(joined.withColumnRenamed("merged", "label")))
 
 
-def _move_across_tasks(links: Measured, labels: Measured, total: int) -> Measured:
+def _move_across_tasks(stars: _Stars, labels: Measured, total: int) -> Measured:
     """Moves nodes until no task offers a move. Returns ``labels`` itself if none ever does."""
-    shares = math.ceil(links.rows / LINKS_PER_TASK)
-    reached = None
-    while True:
-        offers = _offers(links, labels, shares, total)
-        gains = sorted(offers.where("gain > 0").select("gain", "share").distinct().collect())
-        if not gains:
-            return labels
-        if shares == 1:
-            return labels.derive(_taken(offers, [0]))
-        if reached is None:
-            reached = _modularity(links, labels)
+    offers = _offers(stars, labels, total)
+    while gains := offers.gains:
+        if stars.shares == 1:
+            return labels.derive(_taken(offers.frame, [0]))
         # Of conflicting offers the better half is tried. One alone always brings its whole gain.
         while True:
-            labels = labels.derive(_taken(offers, [share for _, share in gains]))
-            value = _modularity(links, labels)
-            if len(gains) == 1 or value - reached >= _LEAST_YIELD * sum(gain for gain, _ in gains):
+            labels = labels.derive(_taken(offers.frame, [share for _, share in gains]))
+            following = _offers(stars, labels, total)
+            gained = following.modularity - offers.modularity
+            if len(gains) == 1 or gained >= _LEAST_YIELD * sum(gain for gain, _ in gains):
                 break
             gains = gains[len(gains) // 2 :]
-        reached = value
+        offers = following
+    return labels
 
 
-def _offers(links: Measured, labels: Measured, shares: int, total: int) -> DataFrame:
-    """The label ``offered`` to each node, and the ``gain`` of its ``share`` if no other moves."""
+def _offers(stars: _Stars, labels: Measured, total: int) -> _Offers:
+    """Sends each label to the shares that read it, which score the labels and offer moves."""
 
-    def offer(table: pa.Table) -> pa.Table:
-        graph, nodes = _read_graph(table)
+    def offer(links: pa.Table, nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        graph, own = _read_stars(links, nodes["node"].to_numpy())
         names, first, start = np.unique(nodes["label"], return_index=True, return_inverse=True)
-        moved, gain = _move_nodes(graph, start, nodes["size"].to_numpy()[first], total)
+        degrees, sizes = nodes["degree"].to_numpy(), nodes["size"].to_numpy()
+        moved, gain = _move_nodes(graph, start, sizes[first], total)
+        # In whole numbers, so that the scores of all shares add up to the exact modularity.
+        inside = int(graph.weight[start[graph.src] == start[graph.dst]].sum())
+        score = inside * total - math.sumprod(degrees[own].tolist(), sizes[own].tolist())
+        blanks = [None] * (len(own) - 1)
         return pa.table(
             {
-                "node": nodes["dst"],
-                "degree": graph.degrees,
-                "label": nodes["label"],
-                "offered": names[moved],
-                "share": nodes["share"],
-                "gain": np.full(len(nodes), gain),
+                **{name: nodes[name].take(own) for name in ("node", "degree", "label")},
+                "readers": nodes["readers"].take(own).cast(pa.list_(pa.int32())),
+                "offered": names[moved[own]],
+                "share": links["share"],
+                "gain": pa.array([gain, *blanks], pa.float64()),
+                "score": pa.array([score, *blanks], pa.decimal128(38)),
             }
-        ).take(np.unique(graph.src))
+        )
 
     sizes = labels.derive(labels.frame.groupBy("label").agg(F.sum("degree").alias("size")))
-    targets = lookup_join(labels.frame, sizes, ["label"]).selectExpr("node AS dst", "label", "size")
-    return _stored(
-        lookup_join(links.frame, labels.derive(targets), ["dst"])
-        .withColumn("share", F.pmod(F.xxhash64("src"), F.lit(shares)))
-        .repartition(_PARTITIONS_PER_SHARE * shares, "share")
-        .groupBy("share")
-        .applyInArrow(offer, _OFFERS)
+    home = _share("node", stars.shares)
+    sent = (
+        lookup_join(labels.frame, sizes, ["label"])
+        .withColumn("reader", F.explode("readers"))
+        # Only the node's own share hands the list on.
+        .withColumn("readers", F.when(F.col("reader") == home, F.col("readers")))
+        .repartitionById(stars.shares, "reader")
+        .groupBy("reader")
     )
+    offers = _stored(stars.frame.groupBy("share").cogroup(sent).applyInArrow(offer, _OFFERS))
+    by_share = offers.where("gain IS NOT NULL").select("gain", "share", "score").collect()
+    gains = sorted((row.gain, row.share) for row in by_share if row.gain > 0)
+    return _Offers(offers, gains, sum(int(row.score) for row in by_share) / total**2)
 
 
 def _taken(offers: DataFrame, shares: list[int]) -> DataFrame:
-    label = F.when(F.col("share").isin(shares), F.col("offered")).otherwise(F.col("label"))
-    return offers.select("node", "degree", label.alias("label"))
+    taken = F.col("share").isin(sorted(shares))
+    label = F.when(taken, F.col("offered")).otherwise(F.col("label"))
+    return offers.select("node", "degree", "readers", label.alias("label"))
 
 
 def _stored(frame: DataFrame) -> DataFrame:
@@ -186,7 +254,7 @@ def _stored(frame: DataFrame) -> DataFrame:
 
 
 class _Graph(NamedTuple):
-    """The links of one task in the order of their ends, which are numbered from 0."""
+    """The links of one task in the order of ``src``. Their ends are numbered from 0."""
 
     src: np.ndarray
     dst: np.ndarray
@@ -215,6 +283,15 @@ def _read_graph(links: pa.Table) -> tuple[_Graph, pa.Table]:
     return _Graph(np.searchsorted(nodes, links["src"]), dst, weight), links.take(first)
 
 
+def _read_stars(stars: pa.Table, nodes: np.ndarray) -> tuple[_Graph, np.ndarray]:
+    """The graph, numbered by the sorted ``nodes``, and the numbers of those that have a row."""
+    stars = stars.sort_by("src")
+    own = np.searchsorted(nodes, stars["src"])
+    dst, weight = (pc.list_flatten(stars[name]).to_numpy() for name in ("dst", "weight"))
+    src = np.repeat(own, pc.list_value_length(stars["dst"]).to_numpy())
+    return _Graph(src, np.searchsorted(nodes, dst), weight.astype(float)), own
+
+
 def _search_within_task(links: pa.Table) -> pa.Table:
     graph, nodes = _read_graph(links)
     blocks = np.unique(nodes["label"], return_inverse=True)[1]

@@ -152,6 +152,30 @@ def test_cells_of_different_tasks_do_not_swap_districts_for_ever(spark, monkeypa
     assert [row[:5] for row in rows] == [(x, y, 1, x, 0) for x in (0, 50) for y in (0, 50)]
 
 
+def test_the_passes_of_the_search_do_not_read_the_links_again(spark, monkeypatch):
+    reads, measured = spark.sparkContext.accumulator(0.0), district_search.measured
+
+    def watched(frame):
+        monkeypatch.setattr(district_search, "measured", measured)
+        links = measured(frame)
+        rows = links.rows
+
+        def counted(batches):
+            for batch in batches:
+                reads.add(len(batch) / rows)
+                yield batch
+
+        return links.derive(links.frame.mapInArrow(counted, frame.schema))
+
+    monkeypatch.setattr(district_search, "LINKS_PER_TASK", 60)
+    monkeypatch.setattr(district_search, "measured", watched)
+    dice = random.Random(4)
+    cells = [(dice.randrange(-15, 15), dice.randrange(-15, 15)) for _ in range(25)]
+    ends = [(dice.choice(cells), dice.choice(cells)) for _ in range(70)]
+    assert_nothing_improves(districts_on_a_vast_grid(spark, ends), ends)
+    assert 1 <= reads.value < 15
+
+
 def test_k_lies_between_the_exact_values_at_slightly_other_radii(spark, data_dir):
     points = np.array(sql_rows(data_dir, density_sql.POSITIONS_IN_GRID)).reshape(-1, 2)
     distances, count = np.hypot(*(points[:, None] - points).T), len(points)

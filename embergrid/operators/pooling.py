@@ -1,15 +1,24 @@
 """Pairs rides that could be shared, greedily by the shortest wait.
 
-The possible pairs at a busy rank grow with the square of its rides, so they are never all listed.
-Rides of the same second are paired first, in one sweep. Longer waits follow in widening bands: the
-rides that are still alone after a band lie far apart, so each has few candidates in the next.
+The rides are shuffled into stretches of time with about equally many in each. A task also sees the
+rides just beyond its borders, and settles those of its own whose fate cannot depend on them. The
+few others are dealt out again between shifted borders. Possible pairs never leave their task.
+
+Those pairs grow with the square of the rides at a busy rank, so they are never all listed. Rides of
+the same second are paired first, in one sweep. Longer waits follow in widening bands: the rides
+that are still alone after a band lie far apart, so each has few candidates in the next.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count, product
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +26,20 @@ from embergrid.functions.clock import epoch_seconds
 from embergrid.functions.geometry import padded, squared_length, squared_radius
 from embergrid.sources.scratch import checkpoint
 
+# A stretch holds the rides for about this many pairs.
 PAIRS_PER_TASK = 200_000
 
 _ENDS = ("lon", "lat", "to_lon", "to_lat")
 _BAND_GROWTH = 8
 # A cell is this many radii wide, so that most rides look for partners in few cells.
 _RADII_PER_CELL = 6
-_PAIR_SCHEMA = pa.schema({"wait": pa.int64(), "first": pa.int64(), "second": pa.int64()})
-_PAIRS = "wait long, first long, second long"
+# They hash a cell into the upper half of a long. Cells that collide only add candidates.
+_CELL_FACTORS = np.array([0x1E3779B1, 0x05EBCA77, 0x42B2AE3D, 0x27D4EB2F]) << 32
+_CANDIDATES_AT_ONCE = 100_000
+# Rides without a time count as one second, far from all others.
+_NO_TIME = -(2**50)
+_UNSETTLED = ", ".join(["time long", *(f"{end} double" for end in _ENDS)])
+_OUTCOMES = f"id long, partner_id long, wait_seconds int, unsettled struct<{_UNSETTLED}>"
 
 
 @dataclass(frozen=True)
@@ -51,114 +66,194 @@ def shared_rides(rides: DataFrame, key: str, closeness: Closeness = Closeness())
 
     Pairs are taken by their wait, then their lesser and their greater ``key``, a unique long.
     """
-    everyone = alone = checkpoint(
-        rides.select(F.col(key).alias("id"), epoch_seconds(F.col("ts")).alias("time"), *_ENDS)
+    unsettled = rides.select(
+        F.col(key).cast("long").alias("id"),
+        F.coalesce(epoch_seconds(F.col("ts")), F.lit(_NO_TIME)).alias("time"),
+        *(F.col(end).cast("double") for end in _ENDS),
     )
-    pairs = latest = checkpoint(_pair_within_seconds(alone, closeness))
-    wait = 0
-    while wait < closeness.wait:
-        wait = min(max(wait, 1) * _BAND_GROWTH, closeness.wait)
-        alone = checkpoint(alone.join(_members(latest), "id", "left_anti"))
-        latest = _match(checkpoint(_possible_pairs(alone, wait, closeness)), wait)
-        pairs = pairs.union(latest)
-    partners = pairs.union(pairs.select("wait", "second", "first")).toDF("wait", "id", "partner_id")
-    return everyone.join(partners.hint("merge"), "id", "left").select(
-        F.col("id").alias(key), "partner_id", F.col("wait").cast("int").alias("wait_seconds")
+    outcomes = []
+    for attempt in count():
+        unsettled = checkpoint(unsettled)
+        borders = _borders(unsettled, closeness.wait, attempt)
+        stretches = _in_stretches(unsettled, borders, closeness.wait)
+        outcomes.append(checkpoint(stretches.mapInArrow(partial(_settle, closeness), _OUTCOMES)))
+        if not borders:
+            break
+        unsettled = outcomes[-1].where("unsettled IS NOT NULL").select("id", "unsettled.*")
+    settled = reduce(lambda one, other: one.union(other), outcomes).where("unsettled IS NULL")
+    return settled.select(F.col("id").alias(key), "partner_id", "wait_seconds")
+
+
+def _borders(rides: DataFrame, wait: int, attempt: int) -> list[int]:
+    """The times at which a new stretch begins; none if the rides fit one task.
+
+    They are even and odd multiples of the wait in turn. No pair crosses both kinds, so the first
+    possible pair is settled within two attempts.
+    """
+    stretches = math.ceil(rides.count() / (2 * PAIRS_PER_TASK))
+    if stretches <= 1:
+        return []
+    shares = [number / stretches for number in range(1, stretches)]
+    times, step = rides.approxQuantile("time", shares, 0.1 / stretches), max(wait, 1)
+    return sorted({(int(time) // (2 * step) * 2 + attempt % 2) * step for time in times})
+
+
+def _in_stretches(rides: DataFrame, borders: list[int], wait: int) -> DataFrame:
+    """A sorted partition per stretch, with its ``own`` rides and those within ``wait`` of it."""
+    shifts = {"earlier": -wait, "home": 0, "later": wait}
+    if borders:
+        times = {f"{name}_time": F.col("time") + shift for name, shift in shifts.items()}
+        splits = [[-math.inf, *borders, math.inf]] * len(shifts)
+        locator = Bucketizer(splitsArray=splits, inputCols=list(times), outputCols=list(shifts))
+        located = locator.transform(rides.withColumns(times))
+    else:
+        located = rides.withColumns(dict.fromkeys(shifts, F.lit(0)))
+    stretches = F.sequence(F.col("earlier").cast("int"), F.col("later").cast("int"))
+    return (
+        located.withColumn("stretch", F.explode(stretches))
+        .select(*rides.columns, "stretch", (F.col("stretch") == F.col("home")).alias("own"))
+        .repartitionById(len(borders) + 1, "stretch")
+        .drop("stretch")
+        .sortWithinPartitions("time", "id")
     )
 
 
-def _members(pairs: DataFrame, name: str = "id") -> DataFrame:
-    return pairs.select(F.explode(F.array("first", "second")).alias(name)).hint("merge")
+def _settle(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The outcome for each own ride of a stretch. Only rides alone in their second are held."""
+    held = []
+    for rides, partners, finished in _pair_within_seconds(batches, closeness):
+        yield from _outcomes(rides, partners, partners >= 0, np.zeros(len(rides), bool))
+        held.append(rides.filter(finished & (partners < 0)))
+    if held:
+        rides = pa.concat_tables(held).combine_chunks()
+        partners, doubtful = _pair_in_bands(rides, closeness)
+        yield from _outcomes(rides, partners, np.ones(len(rides), bool), doubtful)
 
 
-def _pair_within_seconds(rides: DataFrame, closeness: Closeness) -> DataFrame:
-    """In the order of ids, each ride takes the first of the waiting ones that it can, or waits.
+def _outcomes(
+    rides: pa.Table, partners: np.ndarray, wanted: np.ndarray, doubtful: np.ndarray
+) -> list[pa.RecordBatch]:
+    """The rows for the ``wanted`` own rides. ``partners`` holds positions, or -1 for none."""
+    time, alone = rides["time"].to_numpy(), partners < 0
+    names = ["time", *_ENDS]
+    fields = [rides[name].combine_chunks() for name in names]
+    columns = {
+        "id": rides["id"],
+        "partner_id": rides["id"].take(pa.array(partners, mask=alone)),
+        "wait_seconds": pa.array(abs(time - time[partners]).astype(np.int32), mask=alone),
+        "unsettled": pa.StructArray.from_arrays(fields, names, mask=pa.array(~doubtful)),
+    }
+    return pa.table(columns).filter(wanted & rides["own"].to_numpy()).to_batches()
+
+
+def _pair_within_seconds(
+    batches: Iterator[pa.RecordBatch], closeness: Closeness
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Rides, their partners, and whether their second is finished. If not, the lone come again.
 
     No two waiting rides are close, so their number is bounded by the area and not by the demand.
     """
-    sides = [_RADII_PER_CELL * radius for radius in closeness.radii]
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, waiting = None, {}
-        for batch in batches:
-            pairs = []
-            for ride, time, *ends in zip(*batch.to_pydict().values()):
-                if time != now:
-                    now, waiting = time, {}
-                near = (
-                    {(end - radius) // side, (end + radius) // side}
-                    for end, radius, side in zip(ends, closeness.radii, sides)
-                )
-                offers = [
-                    (other, cell)
-                    for cell in (waiting.keys() & product(*near) if waiting else ())
-                    for other, its_ends in waiting[cell].items()
-                    if closeness.holds(ends, its_ends)
-                ]
-                if offers:
-                    other, cell = min(offers)
-                    del waiting[cell][other]
-                    pairs.append({"wait": 0, "first": other, "second": ride})
-                else:
-                    cell = tuple(end // side for end, side in zip(ends, sides))
-                    waiting.setdefault(cell, {})[ride] = ends
-            yield pa.RecordBatch.from_pylist(pairs, _PAIR_SCHEMA)
-
-    return rides.repartition("time").sortWithinPartitions("time", "id").mapInArrow(sweep, _PAIRS)
-
-
-def _possible_pairs(rides: DataFrame, wait: int, closeness: Closeness) -> DataFrame:
-    """The close pairs with a wait of at most ``wait``, and the ``time`` of the earlier ride."""
-    looking, listed = rides.select(F.struct("*").alias("a")), rides.select(F.struct("*").alias("b"))
-    reaches = {"time": (0, wait), **{end: (-r, r) for end, r in zip(_ENDS, closeness.radii)}}
-    for name, reach in reaches.items():
-        side = _RADII_PER_CELL * reach[1]
-        cells = F.sequence(*(F.floor((F.col(f"a.{name}") + step) / side) for step in reach))
-        looking = looking.withColumn(name, F.explode(cells))
-        listed = listed.withColumn(name, F.floor(F.col(f"b.{name}") / side))
-    waited = F.col("b.time") - F.col("a.time")
-    close = closeness.holds(*([F.col(f"{ride}.{end}") for end in _ENDS] for ride in "ab"))
-    return (
-        looking.join(listed.hint("merge"), list(reaches))
-        .where(waited.between(1, wait) & close)
-        .select(waited, F.least("a.id", "b.id"), F.greatest("a.id", "b.id"), "a.time")
-        .toDF("wait", "first", "second", "time")
-    )
+    pending, waiting = [], 0
+    for batch in batches:
+        pending.append(batch)
+        # The waiting rides are swept again, so at least as many new ones must join them.
+        if sum(map(len, pending)) > 2 * waiting:
+            rides = pa.Table.from_batches(pending)
+            partners, time = _sweep(rides, closeness), rides["time"].to_numpy()
+            yield rides, partners, time < time[-1]
+            rest = rides.filter((partners < 0) & (time == time[-1]))
+            pending, waiting = rest.to_batches(), len(rest)
+    if any(map(len, pending)):
+        rides = pa.Table.from_batches(pending)
+        yield rides, _sweep(rides, closeness), np.ones(len(rides), bool)
 
 
-def _match(possible: DataFrame, wait: int) -> DataFrame:
-    """Runs the greedy choice in stretches of time, whose borders shift until no pair is left."""
-    chosen = possible.drop("time").limit(0)
-    for attempt in count():
-        per_window = possible.groupBy(F.floor(F.col("time") / wait)).count()
-        peak = per_window.agg(F.max("count")).first()[0]
-        if not peak:
-            return chosen
-        length = wait * max(PAIRS_PER_TASK // peak, 4)
-        start = F.col("time") + attempt % 2 * (length // 2)
-        stretches = F.sequence(F.floor(start / length), F.floor((start + F.col("wait")) / length))
-        sure = checkpoint(
-            possible.withColumn("crosses", F.size(stretches) > 1)
-            .withColumn("stretch", F.explode(stretches))
-            .groupBy("stretch")
-            .applyInArrow(_sure_choices, _PAIRS)
+def _sweep(rides: pa.Table, closeness: Closeness) -> np.ndarray:
+    """In the order of ids, each ride takes the first one of its second that it can, or waits."""
+    time, ends, radii = rides["time"].to_numpy(), _ends(rides), closeness.radii
+    crowded = np.arange(len(rides))
+    for end, radius in zip(ends, radii):
+        crowded = crowded[np.lexsort((end[crowded], time[crowded]))]
+        near = (np.diff(time[crowded]) == 0) & (np.diff(end[crowded]) <= radius)
+        crowded = np.union1d(crowded[:-1][near], crowded[1:][near])
+
+    sides = [_RADII_PER_CELL * radius for radius in radii]
+    partners, now, waiting = np.full(len(rides), -1), None, {}
+    for ride, second, ours in zip(crowded.data, time[crowded].data, ends.T[crowded].tolist()):
+        if second != now:
+            now, waiting = second, {}
+        cells = (
+            {(end - radius) // side, (end + radius) // side}
+            for end, radius, side in zip(ours, radii, sides)
         )
-        chosen = chosen.union(sure)
-        for end in ("first", "second"):
-            possible = possible.join(_members(sure, end), end, "left_anti")
-        possible = checkpoint(possible)
-
-
-def _sure_choices(stretch: pa.Table) -> pa.Table:
-    """The pairs that are chosen whatever happens to those that cross the stretch's borders."""
-    paired, doubtful, chosen = set(), set(), []
-    columns = (stretch[name].to_pylist() for name in ("wait", "first", "second", "crosses"))
-    for wait, first, second, crosses in sorted(zip(*columns)):
-        if first in paired or second in paired:
-            continue
-        if crosses or first in doubtful or second in doubtful:
-            doubtful |= {first, second}
+        offers = [
+            (other, cell)
+            for cell in (waiting.keys() & product(*cells) if waiting else ())
+            for other, theirs in waiting[cell].items()
+            if closeness.holds(ours, theirs)
+        ]
+        if offers:
+            other, cell = min(offers)
+            del waiting[cell][other]
+            partners[ride], partners[other] = other, ride
         else:
-            paired |= {first, second}
-            chosen.append({"wait": wait, "first": first, "second": second})
-    return pa.Table.from_pylist(chosen, _PAIR_SCHEMA)
+            cell = tuple(end // side for end, side in zip(ours, sides))
+            waiting.setdefault(cell, {})[ride] = ours
+    return partners
+
+
+def _ends(rides: pa.Table) -> np.ndarray:
+    return np.array([rides[end].to_numpy() for end in _ENDS])
+
+
+def _pair_in_bands(rides: pa.Table, closeness: Closeness) -> tuple[np.ndarray, np.ndarray]:
+    """The partners that are chosen whatever happens beyond the borders, and who stays in doubt."""
+    time, ends, ranks = rides["time"].to_numpy(), _ends(rides), pc.rank(rides["id"]).to_numpy()
+    partners, doubtful = np.full(len(rides), -1), ~rides["own"].to_numpy()
+    longest = 0
+    while longest < closeness.wait:
+        shortest, longest = longest + 1, min(max(longest, 1) * _BAND_GROWTH, closeness.wait)
+        alone = np.flatnonzero(partners < 0)
+        found = _possible_pairs(time[alone], ends[:, alone], shortest, longest, closeness)
+        # A pair of two doubtful rides can change nothing.
+        open_pairs = [pairs[:, ~doubtful[pairs].all(axis=0)] for pairs in map(alone.take, found)]
+        pairs = np.hstack(open_pairs)
+        waits = time[pairs[1]] - time[pairs[0]]
+        order = np.lexsort((ranks[pairs].max(axis=0), ranks[pairs].min(axis=0), waits))
+        for one, other in zip(pairs[0][order].data, pairs[1][order].data):
+            if partners[one] >= 0 or partners[other] >= 0:
+                continue
+            if doubtful[one] or doubtful[other]:
+                doubtful[one] = doubtful[other] = True
+            else:
+                partners[one], partners[other] = other, one
+    return partners, doubtful
+
+
+def _possible_pairs(
+    time: np.ndarray, ends: np.ndarray, shortest: int, longest: int, closeness: Closeness
+) -> Iterator[np.ndarray]:
+    """The close pairs with such a wait, as positions in the sorted ``time``: earlier and later."""
+    radii = np.array(closeness.radii)[:, None]
+    low, home, high = (
+        np.floor((ends + reach) / (_RADII_PER_CELL * radii)).astype(np.int64)
+        for reach in (-radii, 0, radii)
+    )
+    # By cell and then by time, so that the candidates of a ride in one cell follow each other.
+    keys = _CELL_FACTORS @ home + np.arange(len(time))
+    order = np.argsort(keys)
+    keys, ends, spills = keys[order], ends.take(order, axis=1), (high > low)[:, order]
+    first, last = (
+        (_CELL_FACTORS @ low + np.searchsorted(time, time + wait))[order]
+        for wait in (shortest, longest + 1)
+    )
+    for steps in map(np.array, product((False, True), repeat=len(_ENDS))):
+        looking, shift = np.flatnonzero(spills[steps].all(axis=0)), _CELL_FACTORS @ steps
+        starts = np.searchsorted(keys, first[looking] + shift)
+        counts = np.searchsorted(keys, last[looking] + shift) - starts
+        cuts = np.flatnonzero(np.diff(counts.cumsum() // _CANDIDATES_AT_ONCE)) + 1
+        for lookers, start, many in np.hsplit(np.array([looking, starts, counts]), cuts):
+            one = np.repeat(lookers, many)
+            other = np.repeat(start + many - many.cumsum(), many) + np.arange(len(one))
+            close = closeness.holds(ends.take(one, axis=1), ends.take(other, axis=1))
+            yield order[np.array([one[close], other[close]])]

@@ -94,6 +94,39 @@ def test_crowds_copies_and_chains_are_paired_across_many_tasks(spark, monkeypatc
     assert_same_rows(found.collect(), pairs_by_brute_force(rides))
 
 
+RIDE_SCHEMA = "id bigint, ts timestamp_ntz, lon double, lat double, to_lon double, to_lat double"
+
+
+def rides_from_one_rank(count, seconds):
+    dice, start = random.Random(5), datetime(2012, 1, 5)
+    times = [start + timedelta(seconds=dice.randrange(seconds)) for _ in range(count)]
+    dropoffs = [(dice.uniform(-74.1, -73.9), dice.uniform(40.6, 40.8)) for _ in range(count)]
+    return [(i, times[i], -74.0, 40.7, *dropoffs[i]) for i in range(count)]
+
+
+def test_a_busy_rank_stores_its_rides_and_not_their_possible_pairs(spark, monkeypatch):
+    stored, checkpoint = [], pooling.checkpoint
+
+    def recorded(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(pooling, "checkpoint", recorded)
+    monkeypatch.setattr(pooling, "PAIRS_PER_TASK", 1000)
+    rides = rides_from_one_rank(4000, 7200)
+    found = pooling.shared_rides(small_frame(spark, rides, RIDE_SCHEMA), "id")
+    assert_same_rows(found.collect(), pairs_by_brute_force(rides))
+    assert sum(frame.count() for frame in stored) < 2.2 * len(rides)
+
+
+def test_seconds_that_span_many_batches_are_paired_greedily(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rides = rides_from_one_rank(600, 4)
+    found = pooling.shared_rides(small_frame(session, rides, RIDE_SCHEMA), "id")
+    assert_same_rows(found.collect(), pairs_by_brute_force(rides))
+
+
 def test_no_move_or_merger_improves_the_districts(spark, data_dir):
     ends = [(ride[6:8], ride[8:]) for ride in sql_rows(data_dir, fleet_sql.RIDES)]
     assert_nothing_improves(sorted(rows_of(fleet.trip_flow_districts(spark, data_dir))), ends)
